@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 MISSING_TOKEN = "\\N"
 NULL_TOKENS = (MISSING_TOKEN, "NULL")
 MISSING_SPELLINGS = ("", *NULL_TOKENS)
+_MISSING_SQL = ", ".join(f"r'{spelling}'" for spelling in MISSING_SPELLINGS)
 
 # Spark's casts also accept tabs, "NaN", "7d" and hexadecimal, so the shape is checked first.
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -18,29 +19,27 @@ _ELEMENT = r'(?:null|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
 _STRING_ARRAY = rf"\A{_SPACE}\[{_SPACE}(?:{_ELEMENT}(?:,{_SPACE}{_ELEMENT})*+)?\]{_SPACE}\z"
 
 
-def cell(raw: Column | str) -> Column:
+def cell(name: str) -> Column:
     """The text without surrounding spaces, or null if it spells a missing value."""
-    text = F.trim(raw)
-    return F.when(~text.isin(*MISSING_SPELLINGS), text)
+    return F.expr(f"CASE WHEN trim(`{name}`) NOT IN ({_MISSING_SQL}) THEN trim(`{name}`) END")
 
 
 def to_integer(name: str) -> Column:
     """A cell as a 32-bit integer: an optional sign and ASCII digits. Null if unreadable."""
-    text = F.col(name)
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.expr(f"CASE WHEN `{name}` RLIKE r'{_INTEGER}' THEN try_cast(`{name}` AS int) END")
 
 
 def to_decimal(name: str) -> Column:
     """A cell as a finite double, with optional point and exponent. Null if unreadable."""
-    text = F.col(name)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast(`{name}` AS double)"
+    readable = f"`{name}` RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf')"
+    return F.expr(f"CASE WHEN {readable} THEN {number} END")
 
 
 def distinct_items(pieces: Column | str) -> Column:
     """The trimmed, non-missing elements of an array, each once, in order of first appearance."""
     trimmed = F.transform(pieces, lambda piece: F.trim(piece))
-    return F.array_except(trimmed, F.lit(list(MISSING_SPELLINGS)))
+    return F.array_except(trimmed, F.expr(f"array({_MISSING_SQL})"))
 
 
 def list_items(text: Column | str) -> Column:

@@ -138,4 +138,4 @@ def _for_each_dataset(dumps: Dumps, check: Callable[[DataFrame, Dataset], DataFr
 
 
 def _rows_where(condition: Column, count: str = "count") -> Column:
-    return F.sum(F.when(condition, F.col(count)).otherwise(0))
+    return F.zeroifnull(F.sum(F.when(condition, F.col(count))))

@@ -104,7 +104,7 @@ def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
         join = partial(Skew.measure(cast, "person_id", "movie_id").join, on=["person_id", DATE])
         of_new_credits = join(cast.where(fresh), names)
         of_new_names = join(cast.where(earlier), names.where(fresh))
-        links.add(of_new_credits.unionByName(of_new_names), batch_id)
+        links.add(of_new_credits.union(of_new_names).drop(BATCH), batch_id)
 
     named = read_cells(people, person_id="nconst", person_name="primary_name").dropna()
     arrivals = stage_credits(credits, role="category").unionByName(named, allowMissingColumns=True)
