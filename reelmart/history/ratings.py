@@ -9,7 +9,7 @@ from reelmart.functions.scores import TOP_MOVIES, popularity
 from reelmart.operators.ranking import ranked_top
 from reelmart.operators.snapshots import with_calendar
 from reelmart.plans.strict_silver import clean_movies, clean_ratings
-from reelmart.session import small_frame
+from reelmart.session import lookup_frame
 from reelmart.sources.datasets import DATE
 from reelmart.sources.dumps import Dumps, dump_dates
 
@@ -46,12 +46,12 @@ def scores_as_of(dumps: Dumps) -> DataFrame:
         if (earlier := bisect_right(title_dates, day))
     ]
     spark = dumps.titles.sparkSession
-    calendar = small_frame(spark, matches, "rating_date date, catalogue_date date")
+    calendar = lookup_frame(spark, matches, "rating_date date, catalogue_date date")
     movies = clean_movies(dumps.titles).withColumnRenamed(DATE, "catalogue_date")
     return (
         clean_ratings(dumps.ratings)
         .withColumnRenamed(DATE, "rating_date")
-        .join(F.broadcast(calendar), "rating_date")
+        .join(calendar, "rating_date")
         .join(movies, ["movie_id", "catalogue_date"])
         .select(
             "rating_date",

@@ -5,9 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.network.graph import PERSON, TITLE, CreditGraph, credit_edges, latest_credits
+from reelmart.network.graph import PERSON, TITLE, CreditGraph, credit_edges
 from reelmart.plans.strict_silver import DIRECTOR, stage_credits
 from reelmart.session import small_frame, stack
+from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import Folder, scratch_path
 from reelmart.sources.tables import LogTable, Table
 
@@ -50,7 +51,7 @@ def distances_from(edges: DataFrame, source: str) -> DataFrame:
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far everyone in the newest dump is from its most prolific director."""
-    credits = latest_credits(spark, data_dir)
+    credits = Dumps.at(spark, data_dir).latest().credits
     source = most_prolific_director(credits)
     if source is None:
         return small_frame(spark, [], f"{PERSON} string, source_id string, distance int")

@@ -10,8 +10,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.network.graph import PERSON, TITLE, credit_edges, latest_credits
+from reelmart.network.graph import PERSON, TITLE, credit_edges
 from reelmart.operators.skew import Skew
+from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import stash
 
 
@@ -41,7 +42,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups into which shared titles join the people of the newest dump."""
-    return connected_groups(credit_edges(latest_credits(spark, data_dir)))
+    return connected_groups(credit_edges(Dumps.at(spark, data_dir).latest().credits))
 
 
 def _contract_to_stars(links: DataFrame) -> DataFrame:

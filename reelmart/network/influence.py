@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.network.graph import PERSON, TITLE, CreditGraph, credit_edges, latest_credits
+from reelmart.network.graph import PERSON, TITLE, CreditGraph, credit_edges
+from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import stash
 
 _ITERATIONS_PER_STASH = 4
@@ -33,4 +34,4 @@ def rank_people(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85
 
 def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The influence of everyone credited in the newest dump."""
-    return rank_people(credit_edges(latest_credits(spark, data_dir)))
+    return rank_people(credit_edges(Dumps.at(spark, data_dir).latest().credits))

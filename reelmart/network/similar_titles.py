@@ -9,8 +9,9 @@ people sort last, so they count in the similarity but produce no candidates.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.network.graph import PERSON, TITLE, credit_edges, latest_credits
+from reelmart.network.graph import PERSON, TITLE, credit_edges
 from reelmart.operators.skew import Skew
+from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import stash
 
 # Keeps floating-point error from making a filter stricter than the threshold it stands for.
@@ -51,7 +52,7 @@ def similar_crews(
 
 def similar_titles_by_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely sequels and double entries in the newest dump."""
-    return similar_crews(credit_edges(latest_credits(spark, data_dir)))
+    return similar_crews(credit_edges(Dumps.at(spark, data_dir).latest().credits))
 
 
 def _prefixes(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import missing_count
+from reelmart.sources.folders import stash
 from reelmart.sources.tables import DELETED, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What one upsert did. After an unconditional merge, `written` is the table's size."""
+    """What one upsert did. After a merge that rewrites, `written` is the table's size."""
 
     inserted: int
     updated: int
@@ -50,6 +51,7 @@ def upsert(
     *,
     update_when: UpdateRule | None = None,
     delete_missing: bool = False,
+    sparse: bool = False,
 ) -> MergeCounts:
     """Merge `source` into `table` on the table's key, all or nothing.
 
@@ -58,15 +60,26 @@ def upsert(
     columns get `run_date` as the creation or update stamp.
 
     An unconditional merge touches most rows and rewrites the table. A conditional one writes only
-    the rows that changed.
+    the rows that changed. So does a `sparse` one, for sources that name few of the stored keys, as
+    the batches of a stream do; it also spares the other stored rows the shuffle.
     """
-    matches = match_rows(table, source, update_when=update_when, delete_missing=delete_missing)
-    return apply_matches(table, matches, run_date, rewrite=update_when is None)
+    if sparse and delete_missing:
+        raise ValueError("a sparse merge does not look at the keys that its source lacks")
+    stored, rewrite = table.read(), update_when is None and not sparse
+    if sparse and table.revision().generation:
+        # Once stashed, the source has a known size, and Spark broadcasts its keys if they are few.
+        source = stash(source)
+        stored = stored.join(source.select(*table.key), list(table.key), "left_semi")
+    matches = match_rows(
+        stored, source, table.key, update_when=update_when, delete_missing=delete_missing
+    )
+    return apply_matches(table, matches, run_date, rewrite=rewrite)
 
 
 def match_rows(
-    table: SnapshotTable,
+    stored: DataFrame,
     source: DataFrame,
+    key: Sequence[str],
     *,
     update_when: UpdateRule | None = None,
     delete_missing: bool = False,
@@ -75,7 +88,6 @@ def match_rows(
 
     The action is insert, update, delete, keep, or refuse for a key that breaks the primary key.
     """
-    key, stored = list(table.key), table.read()
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(F.col("_violation"), "refuse")
@@ -84,10 +96,9 @@ def match_rows(
         .when(update_when(old, new) if update_when else F.lit(True), "update")
         .otherwise("keep")
     )
-    needs_unmatched = delete_missing or update_when is None
     return (
         stored.select(*key, _values(stored, key).alias("old"))
-        .join(_one_per_key(source, key), key, "full" if needs_unmatched else "right")
+        .join(_one_per_key(source, key), list(key), "full")
         .select(*key, old, new, action.alias("action"))
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelmart.session import shuffle_partitions
 
 SALT = "_salt"
+COPY = "copy"
 
 _PROBE_FRACTION = 0.02
 _MIN_SIGHTINGS = 30
@@ -104,16 +105,16 @@ class Skew:
 
 
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
-    """Turn counted rows back into single ones, dropping the count column `times`.
+    """Turn counted rows back into single ones: `times` gives way to `copy`, numbered from 0.
 
     A large count is cut into blocks that are dealt out over the cluster before they are expanded.
     """
     count, start = F.col(times), F.col("_block_start")
     starts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_BLOCK))
     blocks = frame.where(count > 0).withColumn("_block_start", F.explode(starts))
-    copies = F.sequence(F.lit(1), F.least(count - start, F.lit(_COPIES_PER_BLOCK)))
+    copies = F.sequence(start, F.least(count, start + _COPIES_PER_BLOCK) - 1)
     return (
         blocks.repartition(frame.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
-        .withColumn("_copy", F.explode(copies))
-        .drop(times, "_block_start", "_copy")
+        .withColumn(COPY, F.explode(copies))
+        .drop(times, "_block_start")
     )

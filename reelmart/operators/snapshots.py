@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import small_frame
+from reelmart.session import lookup_frame
 from reelmart.sources.datasets import DATE
 
 
@@ -16,12 +16,12 @@ def with_calendar(frame: DataFrame, dates: Sequence[date]) -> DataFrame:
     The calendar has one row per day at most, whatever the size of the dumps, and is broadcast.
     """
     padded = [None, *dates, None]
-    calendar = small_frame(
+    calendar = lookup_frame(
         frame.sparkSession,
         [(day, number, padded[number], padded[number + 2]) for number, day in enumerate(dates)],
         f"{DATE} date, dump_number int, previous_date date, next_date date",
     )
-    return frame.join(F.broadcast(calendar), DATE)
+    return frame.join(calendar, DATE)
 
 
 def beside_previous(frame: DataFrame, key: Sequence[str], dates: Sequence[date]) -> DataFrame:

@@ -1,7 +1,7 @@
 """From the landing zone into all-text bronze tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.cells import MISSING_TOKEN
 from reelmart.operators.ranking import top
-from reelmart.plans.steps import Steps
+from reelmart.plans.steps import Steps, failures_logged
 from reelmart.session import small_frame, stack
 from reelmart.sources.datasets import DATASETS, DATE, LOADED, Dataset
 from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import Folder, scratch_path
 from reelmart.sources.landing import (
+    ByHeader,
     Delivery,
     LandedLines,
     Landing,
-    deliveries_in,
+    changed_deliveries,
     is_known_dataset,
-    with_load_action,
 )
-from reelmart.sources.tables import LogTable, PartitionedTable
+from reelmart.sources.tables import LogTable, PartitionedTable, Table
 from reelmart.sources.warehouse import CurrentWarehouse, DatedWarehouse
 
 log = logging.getLogger(__name__)
@@ -121,14 +121,15 @@ def reload_dumps(
         return warehouse.bronze[dataset.name].replace(_stamped(rows))
 
     tasks = {dataset.name: partial(reload, dataset) for dataset in datasets}
-    counts = Steps(warehouse.spark).run("bronze", tasks)
-    ledger.record(deliveries)
+    with failures_logged(warehouse.error_log, "reload_bronze"):
+        counts = Steps(warehouse.spark).run("bronze", tasks)
+        ledger.record(deliveries)
     log.info("bronze tables reloaded: %s", counts)
     return counts
 
 
 class DeliveryArchive:
-    """Bronze that keeps every changed file, for sources that deliver more often than they change."""
+    """Bronze that keeps every changed file, for sources that often deliver the same one again."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -144,8 +145,7 @@ class DeliveryArchive:
 
     def load_changed(self, landing: Landing) -> DataFrame:
         """Load the files whose date is new; report `action` and `rows_loaded` for every file."""
-        changed = with_load_action(landing.manifest).where(F.col("action") == "loaded")
-        deliveries = self.ledger.newer(deliveries_in(changed))
+        deliveries = self.ledger.newer(changed_deliveries(landing.manifest))
 
         def load(dataset: Dataset) -> int:
             rows = landing.rows(dataset, _files_of(dataset, deliveries))
@@ -184,6 +184,28 @@ def skip_unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.load_changed(LandedLines.at(spark, data_dir))
 
 
+def ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the changed deliveries by their headers' column names, which undoes swapped columns.
+
+    Returns the stored rows: dataset, file_id, ingestion_date and the cells in declared order.
+    """
+    archive = DeliveryArchive(spark, scratch_path(spark, "archive"))
+    archive.load_changed(ByHeader(LandedLines.at(spark, data_dir)))
+    return stacked_cells(archive.bronze, "file_id", DATE)
+
+
+def stacked_cells(tables: Mapping[str, Table], *columns: str) -> DataFrame:
+    """One table per dataset in a single shape: `dataset`, `columns`, and `cell_1` onwards."""
+    return stack(
+        [
+            tables[name]
+            .read()
+            .select(F.lit(name).alias("dataset"), *columns, *dataset.numbered_cells())
+            for name, dataset in DATASETS.items()
+        ]
+    )
+
+
 def _files_of(dataset: Dataset, deliveries: Sequence[Delivery]) -> list[Delivery]:
     return [each for each in deliveries if each.dataset == dataset]
 

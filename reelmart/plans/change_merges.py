@@ -38,7 +38,7 @@ class TrackedPopularity:
         """
         based_on = "{}-{}".format(*self.table.revision())
         differs = any_differs("title", "average_rating", "num_votes")
-        matches = match_rows(self.table, scored, update_when=differs)
+        matches = match_rows(self.table.read(), scored, self.table.key, update_when=differs)
         changes = stash(matches.where(F.col("action") != "keep"))
         entries = changes.withColumns(
             {

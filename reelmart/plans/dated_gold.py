@@ -135,13 +135,17 @@ def build_gold(
 
 
 def publish_gold(
-    warehouse: DatedWarehouse, dates: Sequence[date], steps: Steps | None = None
+    warehouse: DatedWarehouse,
+    dates: Sequence[date],
+    steps: Steps | None = None,
+    *,
+    single_file: bool = True,
 ) -> dict[str, list[Row]]:
-    """Export these dates of each gold table as one CSV file, and return a few rows of each."""
+    """Export these dates of each gold table as CSV, and return a few rows of each."""
 
     def publish(name: str) -> list[Row]:
         rows = warehouse.gold[name].read().where(F.col(DATE).isin(*dates))
-        export = export_csv(rows, (warehouse.exports / name).path)
+        export = export_csv(rows, warehouse.exports, name, single_file=single_file)
         sample = rows.take(SAMPLE_ROWS)
         log.info("%s: exported %d rows to %s, such as %s", name, export.rows, export.path, sample)
         return sample
@@ -180,7 +184,7 @@ def export_popularity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = DatedWarehouse(spark, scratch_path(spark, "warehouse"))
     scored = lenient_popularity(Dumps.at(spark, data_dir))
     rows = scored.select(warehouse.gold["popularity"].columns)
-    return export_csv(rows, (warehouse.exports / "popularity").path).read(spark)
+    return export_csv(rows, warehouse.exports, "popularity").read(spark)
 
 
 def dated_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:

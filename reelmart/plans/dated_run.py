@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.bronze import ingest_dumps
-from reelmart.plans.dated_gold import build_gold, buildable_dates, publish_gold
+from reelmart.plans.dated_gold import SAMPLE_ROWS, build_gold, buildable_dates, publish_gold
 from reelmart.plans.dated_silver import build_silver
 from reelmart.plans.steps import RunJournal, Steps, failures_logged
 from reelmart.plans.strict_silver import DIRECTOR
@@ -31,13 +31,15 @@ class RunOptions:
 
     `layer` is bronze, silver, gold or all. An `incremental` run replaces the process date and
     keeps all others; a full run replaces bronze and silver whole. Without `date_filter`, silver
-    cleans every date in bronze instead of the process date alone.
+    cleans every date in bronze instead of the process date alone. With `split_exports`, many tasks
+    write each CSV export in parts.
     """
 
     process_date: date
     layer: str = "all"
     incremental: bool = False
     date_filter: bool = True
+    split_exports: bool = False
 
     def __post_init__(self) -> None:
         if self.layer not in (*LAYERS, "all"):
@@ -57,7 +59,7 @@ class RunOptions:
 
 @dataclass
 class RunReport:
-    """Rows written per layer and table, sample gold rows, and a sanity count of the cast.
+    """Rows written per layer and table, sample rows, and a sanity count of the cast.
 
     A resumed run reports the steps that it carried out itself.
     """
@@ -101,11 +103,14 @@ def run_layers(
         if "gold" in options.layers:
             dates = buildable_dates(warehouse, day if incremental else None)
             report.rows_written["gold"] = build_gold(warehouse, dates, steps)
-            report.samples = publish_gold(warehouse, dates, steps)
+            report.samples = publish_gold(
+                warehouse, dates, steps, single_file=not options.split_exports
+            )
         if options.layer != "bronze":
-            cast = warehouse.silver["cast_crew"].read()
-            cast = cast.where(F.col(DATE) == day) if incremental else cast
-            report.director_credits = cast.where(F.col("role") == DIRECTOR).count()
+            directors = warehouse.silver["cast_crew"].read().where(F.col("role") == DIRECTOR)
+            directors = directors.where(F.col(DATE) == day) if incremental else directors
+            report.director_credits = directors.count()
+            report.samples["director_credits"] = directors.take(SAMPLE_ROWS)
 
     journal.finish()
     report.seconds = time.monotonic() - started

@@ -22,7 +22,7 @@ from reelmart.functions.scores import (
 from reelmart.operators.merge import CREATED, UPDATED, MergeCounts, upsert
 from reelmart.operators.ranking import ranked_top, top
 from reelmart.plans.steps import Steps, failures_logged
-from reelmart.plans.strict_silver import DIRECTOR, Catalogue, CleanedDumps
+from reelmart.plans.strict_silver import DIRECTOR, Catalogue, CleanedDumps, CleanTables
 from reelmart.session import run_together, small_frame, stack
 from reelmart.sources.datasets import DATE
 from reelmart.sources.dumps import Dumps, dump_dates, single_dump
@@ -91,22 +91,21 @@ def merge_gold(
     So a movie whose rating has vanished still counts for its director with its last score. A
     failed merge is logged and raised, and leaves its table as it was.
     """
-    gold, steps = warehouse.gold, Steps(warehouse.spark)
+    steps, scores = Steps(warehouse.spark), warehouse.gold["movie_popularity"]
+    genres = catalogue.rated_movies.select("movie_id", "genres")
+    sources = {
+        "movie_popularity": lambda: movie_popularity(catalogue),
+        "top_by_genre": lambda: genre_leaders(scores.read().join(genres, "movie_id")).drop("rank"),
+        "director_analytics": lambda: director_leaders(catalogue, scores.read()),
+    }
 
-    def merge(**sources: DataFrame) -> dict[str, MergeCounts]:
-        tasks = {name: partial(upsert, gold[name], sources[name], run_date) for name in sources}
-        return steps.run("gold", tasks)
+    def merge(name: str) -> MergeCounts:
+        return upsert(warehouse.gold[name], sources[name](), run_date)
 
     with failures_logged(warehouse.error_log, "load_gold"):
         warehouse.create("gold")
-        counts = merge(movie_popularity=movie_popularity(catalogue))
-        stored = gold["movie_popularity"].read()
-        rated_now = stored.join(catalogue.rated_movies.select("movie_id", "genres"), "movie_id")
-        sources = {
-            "top_by_genre": genre_leaders(rated_now).drop("rank"),
-            "director_analytics": director_leaders(catalogue, stored),
-        }
-        return counts | merge(**{name: sources[name] for name in rankings})
+        counts = steps.run("gold", {scores.name: partial(merge, scores.name)})
+        return counts | steps.run("gold", {name: partial(merge, name) for name in rankings})
 
 
 def replay_gold(
@@ -137,8 +136,13 @@ def stacked_gold(warehouse: CurrentWarehouse) -> DataFrame:
     return stack(parts).withColumn("amount", F.col("amount").cast("long"))
 
 
+def last_merge_date(warehouse: CurrentWarehouse) -> date | None:
+    """The date of the newest run that merged any row."""
+    return stacked_gold(warehouse).agg(F.max(_last_seen())).collect()[0][0]
+
+
 def purge_stale(warehouse: CurrentWarehouse, last_run: date | None) -> DataFrame:
-    """Delete the merged rows that the run of `last_run` did not touch, and return them.
+    """Delete the merged rows that were last touched before `last_run`, and return them.
 
     Every merge stamps all rows of its source, so the stamps tell which rows are stale without
     computing the sources again. The remaining rows are not rewritten.
@@ -233,4 +237,4 @@ def _catalogues_by_date(spark: SparkSession, dumps: Dumps) -> Iterator[tuple[dat
     )
     for day in done["dates"]:
         tables = (single_dump(done[name], day) for name in ("movies", "ratings", "directors"))
-        yield day, Catalogue(*tables, cleaned.skew)
+        yield day, CleanTables(*tables, cleaned.skew)

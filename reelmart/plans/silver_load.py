@@ -4,12 +4,12 @@ import logging
 import time
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import cell, to_integer
 from reelmart.operators.merge import CREATED, full_refresh
-from reelmart.operators.skew import repeat_rows
+from reelmart.operators.skew import COPY, repeat_rows
 from reelmart.plans.steps import Steps, failures_logged
 from reelmart.plans.strict_silver import (
     CleanedDumps,
@@ -35,6 +35,7 @@ INVALID_RATING = "Invalid average_rating or num_votes"
 UNMATCHED_PERSON = "Unmatched nconst in name_basics"
 
 _BAD_ROWS = {"movies": INVALID_MOVIE, "ratings": INVALID_RATING, "cast_crew": UNMATCHED_PERSON}
+_TOTALS = ("examined", "entries")
 
 
 @dataclass(frozen=True)
@@ -58,71 +59,68 @@ class SilverReport:
 def find_problems(dumps: Dumps) -> DataFrame:
     """What a load has to log, counted: `error_row` (the id), `error_desc` and `entries`.
 
-    Rows are counted per id before any shuffle, so a flood of one bad id costs nothing extra.
     Missing runtimes and votes are common and not worth an entry; the quarantine lists them.
     """
-    movie, rating = movie_faults(), rating_faults()
-    invalid_movie = movie["bad_year"] | movie["before_2000"] | movie["bad_title"]
-    invalid_movie |= to_integer("runtime_minutes") < 1
-    invalid_rating = rating["bad_rating"] | rating["rating_out_of_range"] | rating["negative_votes"]
+    return _examine(dumps).where(F.col("entries") > 0).drop("examined")
 
-    movies = stage_movies(dumps.titles).groupBy(per_dump(dumps.titles, "movie_id"))
-    movies = movies.agg(F.count("movie_id").alias("rows"), F.count_if(invalid_movie).alias("bad"))
-    ratings = stage_ratings(dumps.ratings).where(invalid_rating)
-    ratings = ratings.groupBy(per_dump(ratings, "movie_id")).count()
-    of_movies = {DUPLICATE_MOVIE: (F.col("rows") > 1).cast("long"), INVALID_MOVIE: F.col("bad")}
-    return stack(
-        [
-            _problems(movies, "movie_id", of_movies),
-            _problems(ratings, "movie_id", {INVALID_RATING: F.col("count")}),
-            _problems(_name_matches(dumps), "person_id", {UNMATCHED_PERSON: F.col("nameless")}),
-        ]
+
+def log_problems(error_log: LogTable, dumps: Dumps) -> dict[str, Row]:
+    """Append one time-stamped entry per finding.
+
+    Returns, per description, the staged rows that were `examined` and the `entries` logged. These
+    totals need no second pass: every finding gets one copy more, which is counted during the write
+    but not stored, and all sound ids together make one finding without entries.
+    """
+    flawed_id = F.when(F.col("entries") > 0, F.col("error_row")).alias("error_row")
+    findings = (
+        _examine(dumps)
+        .groupBy(flawed_id, "error_desc")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        .withColumn("copies", F.col("entries") + 1)
     )
+    tally, is_extra = Observation(), F.col(COPY) == 0
 
+    def totals(description: str) -> Column:
+        counted = is_extra & (F.col("error_desc") == description)
+        sums = (F.zeroifnull(F.sum(F.when(counted, F.col(name)))).alias(name) for name in _TOTALS)
+        return F.struct(*sums).alias(description)
 
-def log_problems(error_log: LogTable, dumps: Dumps) -> dict[str, int]:
-    """Append one time-stamped entry per finding. Returns the entries per description."""
-    descriptions, tally = (DUPLICATE_MOVIE, *_BAD_ROWS.values()), Observation()
-    entries = (
-        repeat_rows(find_problems(dumps), "entries")
+    error_log.append(
+        repeat_rows(findings, "copies")
+        .observe(tally, *map(totals, (DUPLICATE_MOVIE, *_BAD_ROWS.values())))
+        .where(~is_extra)
         .withColumns({"proc_name": F.lit(PROC_NAME), "logged_at": F.current_timestamp()})
-        .observe(tally, *(F.count_if(F.col("error_desc") == d).alias(d) for d in descriptions))
     )
-    error_log.append(entries)
     return tally.get
 
 
 def refresh_silver(warehouse: CurrentWarehouse, dumps: Dumps | None = None) -> SilverReport:
     """Replace movies, ratings and cast_crew from one dump each, by default the warehouse's bronze.
 
-    Each table is checked for a unique key before it replaces the old one. Findings, and a failure
-    if there is one, go to the error log.
+    Movies and ratings are checked for a unique id before they replace the old ones. Findings, and
+    a failure if there is one, go to the error log.
     """
-    started = time.monotonic()
+    started, silver = time.monotonic(), warehouse.silver
     with failures_logged(warehouse.error_log, PROC_NAME):
         warehouse.create("silver")
         dumps = dumps or warehouse.dumps()
         cleaned = CleanedDumps(dumps)
-
-        def store(name: str, rows: DataFrame) -> int:
-            stamped = rows.withColumn(CREATED, F.current_timestamp())
-            return full_refresh(warehouse.silver[name], stamped)
-
         done = Steps(warehouse.spark).run(
             "silver",
             {
-                "cast_crew": lambda: store("cast_crew", cleaned.cast_crew),
+                "cast_crew": lambda: silver["cast_crew"].replace(_stamped(cleaned.cast_crew)),
                 "error_log": lambda: log_problems(warehouse.error_log, dumps),
-                "movies": lambda: store("movies", cleaned.movies),
-                "ratings": lambda: store("ratings", cleaned.ratings),
-                "staging": lambda: _staged_rows(dumps),
+                "movies": lambda: full_refresh(silver["movies"], _stamped(cleaned.movies)),
+                "ratings": lambda: full_refresh(silver["ratings"], _stamped(cleaned.ratings)),
             },
         )
+    logged = done["error_log"]
     tables = {
-        name: TableCounts(done["staging"][name], done[name], done["error_log"][description])
+        name: TableCounts(logged[description].examined, done[name], logged[description].entries)
         for name, description in _BAD_ROWS.items()
     }
-    report = SilverReport(tables, sum(done["error_log"].values()), time.monotonic() - started)
+    logged_rows = sum(totals.entries for totals in logged.values())
+    report = SilverReport(tables, logged_rows, time.monotonic() - started)
     log.info("silver loaded in %.1f seconds: %s", report.seconds, report.tables)
     return report
 
@@ -145,36 +143,63 @@ def silver_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_log.read().drop("logged_at")
 
 
-def _problems(counted: DataFrame, id_column: str, entries: dict[str, Column]) -> DataFrame:
-    findings = (
-        F.struct(F.lit(description).alias("error_desc"), count.alias("entries"))
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(CREATED, F.current_timestamp())
+
+
+def _examine(dumps: Dumps) -> DataFrame:
+    """Per id and description, the staged rows `examined` and the log `entries` that they call for.
+
+    Rows are counted per id before any shuffle, so a flood of one bad id costs nothing extra.
+    """
+    movie, rating = movie_faults(), rating_faults()
+    invalid_movie = movie["bad_year"] | movie["before_2000"] | movie["bad_title"]
+    invalid_movie |= to_integer("runtime_minutes") < 1
+    invalid_rating = rating["bad_rating"] | rating["rating_out_of_range"] | rating["negative_votes"]
+
+    examined, bad = F.count("*").alias("examined"), F.col("bad")
+    movies = (
+        stage_movies(dumps.titles)
+        .groupBy(per_dump(dumps.titles, "movie_id"))
+        .agg(examined, F.count_if(invalid_movie).alias("bad"))
+    )
+    is_repeated = F.isnotnull("movie_id") & (F.col("examined") > 1)
+    ratings = (
+        stage_ratings(dumps.ratings)
+        .withColumn("bad", invalid_rating)
+        .groupBy(per_dump(dumps.ratings, F.when(bad, F.col("movie_id")).alias("movie_id")))
+        .agg(examined, F.count_if(bad).alias("bad"))
+    )
+    return stack(
+        [
+            _verdicts(movies, "movie_id", {DUPLICATE_MOVIE: is_repeated, INVALID_MOVIE: bad}),
+            _verdicts(ratings, "movie_id", {INVALID_RATING: bad}),
+            _verdicts(_name_matches(dumps), "person_id", {UNMATCHED_PERSON: bad}),
+        ]
+    )
+
+
+def _verdicts(counted: DataFrame, id_column: str, entries: dict[str, Column]) -> DataFrame:
+    verdicts = (
+        F.struct(F.lit(description).alias("error_desc"), count.cast("long").alias("entries"))
         for description, count in entries.items()
     )
-    columns = F.col(id_column).alias("error_row"), F.inline(F.array(*findings))
-    return counted.select(per_dump(counted, *columns)).where(F.col("entries") > 0)
+    error_row = F.col(id_column).alias("error_row")
+    return counted.select(per_dump(counted, error_row, "examined", F.inline(F.array(*verdicts))))
 
 
 def _name_matches(dumps: Dumps) -> DataFrame:
-    """Per credited id, the size of its outer join with the names, as `pairs` and `nameless`.
+    """Per credited id, the rows of its outer join with the names, and the nameless among them.
 
-    Multiplying counts gives these without making the pairs.
+    Multiplying counts gives these, as `examined` and `bad`, without making the pairs.
     """
     key = per_dump(dumps.credits, "person_id")
     credits = read_cells(dumps.credits, person_id="nconst").groupBy(key).count()
     names = (
         dumps.people.withColumn("person_id", cell("nconst"))
         .groupBy(key)
-        .agg(F.count("*").alias("pairs"), F.count_if(F.isnull("primary_name")).alias("nameless"))
+        .agg(F.count("*").alias("examined"), F.count_if(F.isnull("primary_name")).alias("bad"))
     )
     return credits.join(names, key, "left").withColumns(
-        {name: F.col("count") * F.coalesce(name, F.lit(1)) for name in ("pairs", "nameless")}
+        {name: F.col("count") * F.coalesce(name, F.lit(1)) for name in ("examined", "bad")}
     )
-
-
-def _staged_rows(dumps: Dumps) -> dict[str, int]:
-    totals = [
-        stage_movies(dumps.titles).select(F.lit("movies"), F.count("*")),
-        dumps.ratings.select(F.lit("ratings"), F.count("*")),
-        _name_matches(dumps).select(F.lit("cast_crew"), F.coalesce(F.sum("pairs"), F.lit(0))),
-    ]
-    return dict(stack([total.toDF("table_name", "rows") for total in totals]).collect())

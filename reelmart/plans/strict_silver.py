@@ -109,49 +109,66 @@ def credit_skew(credits: DataFrame) -> Skew:
     return Skew.measure(ids, "movie_id", "person_id")
 
 
+def best_credits(credits: DataFrame, *, every_role: bool = False) -> DataFrame:
+    """Per title and person, the best-billed credit that has a role, or the best of every role."""
+    key = per_dump(credits, "movie_id", "person_id", *(["role"] if every_role else []))
+    staged = stage_credits(credits, role="category", ordering="ordering")
+    order = [F.isnull("role"), F.asc_nulls_last("ordering"), "role"]
+    return top(staged.withColumn("ordering", to_integer("ordering")), key, order, 1)
+
+
+def best_names(people: DataFrame) -> DataFrame:
+    """Per person, the smallest of their names as text; null if all are spelled as missing.
+
+    People whose name is overlong, or was never stored at all, are left out.
+    """
+    return (
+        read_cells(people.where(F.isnotnull("primary_name")), "primary_name", person_id="nconst")
+        .groupBy(per_dump(people, "person_id"))
+        .agg(F.min("primary_name").alias("person_name"))
+        .where(F.isnull("person_name") | (F.length("person_name") <= MAX_NAME_LENGTH))
+    )
+
+
 def clean_cast_crew(
-    credits: DataFrame, people: DataFrame, skew: Skew | None = None, *, every_role: bool = False
+    credits: DataFrame,
+    people: DataFrame,
+    skew: Skew | None = None,
+    *,
+    every_role: bool = False,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """One row per title and listed person: movie_id, person_id, person_name, role.
 
     The fullest pairing of a credit with a name is the best credit with the best name, so both
     sides are reduced before the join and repeated keys never multiply. With `every_role`, a
-    person keeps one row for each of their roles on a title.
+    person keeps one row for each of their roles on a title. With `keep_unmatched`, credits that
+    find no name stay, with a null one.
     """
-    key = per_dump(credits, "movie_id", "person_id", *(["role"] if every_role else []))
-    staged = stage_credits(credits, role="category", ordering="ordering")
-    best_credits = top(
-        staged.withColumn("ordering", to_integer("ordering")),
-        key,
-        [F.isnull("role"), F.asc_nulls_last("ordering"), "role"],
-        1,
-    )
-    best_names = (
-        read_cells(people.where(F.isnotnull("primary_name")), "primary_name", person_id="nconst")
-        .groupBy(per_dump(people, "person_id"))
-        .agg(F.min("primary_name").alias("person_name"))
-        .where(F.isnull("person_name") | (F.length("person_name") <= MAX_NAME_LENGTH))
+    linked = (skew or credit_skew(credits)).join(
+        best_credits(credits, every_role=every_role),
+        best_names(people),
+        per_dump(credits, "person_id"),
+        "left" if keep_unmatched else "inner",
     )
-    skew = skew or credit_skew(credits)
-    linked = skew.join(best_credits, best_names, per_dump(credits, "person_id"))
     return linked.select(per_dump(credits, "movie_id", "person_id", "person_name", "role"))
 
 
 class Catalogue:
-    """Strictly cleaned movies, ratings and cast: the input of the gold tables and all reports."""
+    """Strictly cleaned movies, ratings and cast: the input of the gold tables and all reports.
 
-    def __init__(
-        self, movies: DataFrame, ratings: DataFrame, cast_crew: DataFrame, skew: Skew | None = None
-    ):
-        self.movies, self.ratings, self.cast_crew = movies, ratings, cast_crew
-        if skew:
-            self.skew = skew
+    Subclasses say where the three tables come from.
+    """
+
+    movies: DataFrame
+    ratings: DataFrame
+    cast_crew: DataFrame
 
     @staticmethod
     def stored(warehouse: CurrentWarehouse) -> "Catalogue":
         """The silver tables of a warehouse."""
         tables = (warehouse.silver[name] for name in ("movies", "ratings", "cast_crew"))
-        return Catalogue(*(table.read().drop("dw_create_date") for table in tables))
+        return CleanTables(*(table.read().drop("dw_create_date") for table in tables))
 
     @staticmethod
     def latest(spark: SparkSession, data_dir: str) -> "Catalogue":
@@ -175,6 +192,17 @@ class Catalogue:
         return self.skew.join(cast, titles, per_dump(cast, "movie_id"))
 
 
+class CleanTables(Catalogue):
+    """A catalogue of tables that are clean already. Pass `skew` if it has been measured."""
+
+    def __init__(
+        self, movies: DataFrame, ratings: DataFrame, cast_crew: DataFrame, skew: Skew | None = None
+    ):
+        self.movies, self.ratings, self.cast_crew = movies, ratings, cast_crew
+        if skew:
+            self.skew = skew
+
+
 class CleanedDumps(Catalogue):
     """A catalogue straight from raw dumps. Each table is planned when it is first asked for."""
 
@@ -211,3 +239,9 @@ def silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest credits with their people's names, one per title and person."""
     return Catalogue.latest(spark, data_dir).cast_crew
+
+
+def full_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest credits with nothing dropped: every role of every person, named or not."""
+    dump = Dumps.at(spark, data_dir).latest()
+    return clean_cast_crew(dump.credits, dump.people, every_role=True, keep_unmatched=True)

@@ -7,10 +7,16 @@ from reelmart.functions.cells import leak_problem
 from reelmart.operators.snapshots import beside_previous
 from reelmart.plans.dated_gold import lenient_popularity
 from reelmart.plans.silver_load import find_problems
-from reelmart.plans.strict_silver import Catalogue, CleanedDumps
+from reelmart.plans.strict_silver import (
+    DIRECTOR,
+    Catalogue,
+    CleanedDumps,
+    best_credits,
+    stage_credits,
+)
 from reelmart.plans.top_rated import best_rated_by_genre
 from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, dump_dates, latest_date
+from reelmart.sources.dumps import Dumps, dump_dates, latest_date, per_dump
 
 SCORE_TOLERANCE = 1e-6
 
@@ -34,6 +40,14 @@ def count_roles(cast_crew: DataFrame) -> DataFrame:
     )
 
 
+def outranked_credits(credits: DataFrame, role: str = DIRECTOR) -> DataFrame:
+    """The raw credits in `role` that give way to the same person's better-billed `kept_role`."""
+    key = per_dump(credits, "movie_id", "person_id")
+    in_role = stage_credits(credits, role="category").where(F.col("role") == role).distinct()
+    kept = best_credits(credits).where(F.col("role") != role)
+    return kept.join(in_role, key, "left_semi").select(*key, F.col("role").alias("kept_role"))
+
+
 def problem_trends(dumps: Dumps) -> DataFrame:
     """Per title dump and kind of problem: how many are new, lasting or resolved since the last."""
     dates = dump_dates(dumps.titles)
@@ -86,6 +100,11 @@ def role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_roles(Catalogue.latest(spark, data_dir).cast_crew)
 
 
+def hidden_director_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directing that the rankings miss, because the cast table keeps one role per title."""
+    return outranked_credits(Dumps.at(spark, data_dir).latest().credits)
+
+
 def new_errors_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error log's findings change from load to load, as the basis for an alert."""
     return problem_trends(Dumps.at(spark, data_dir))

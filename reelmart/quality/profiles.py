@@ -2,14 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import MISSING_SPELLINGS, NULL_TOKENS
 from reelmart.functions.times import days_late
+from reelmart.operators.dedup import missing_count
+from reelmart.operators.snapshots import beside_previous
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE, LOADED, TITLES, Dataset
-from reelmart.sources.dumps import Dumps, read_cells
+from reelmart.sources.dumps import Dumps, dump_dates, read_cells
 from reelmart.sources.landing import LandedLines, dataset_property, is_data_line, is_known_dataset
 
 _HASH_RANGE = 1 << 32
@@ -81,6 +83,40 @@ def profile_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def count_by_completeness(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per dump, the rows by how many cells besides the key are filled, and their share of it."""
+    values = [name for name in dataset.columns if name not in dataset.key]
+    filled = (len(values) - missing_count(values)).alias("filled_cells")
+    dump_rows = F.sum("row_count").over(Window.partitionBy(DATE))
+    return (
+        read_cells(raw, *values)
+        .groupBy(DATE, filled)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / dump_rows)
+    )
+
+
+def key_turnover(raw: DataFrame, dataset: Dataset, max_loss: float = 0.1) -> DataFrame:
+    """Per dump but the first: the keys that it kept, added and lost, compared with the one before.
+
+    A dump `looks_truncated` if it lost more than the share `max_loss`. A full refresh from a file
+    that was cut short would delete those keys without any error, so check this first.
+    """
+    keys = read_cells(raw, *dataset.key).dropna().distinct().withColumn("listed", F.lit(True))
+    was, still = F.isnotnull("old"), F.isnotnull("new")
+    return (
+        beside_previous(keys, dataset.key, dump_dates(raw))
+        .where(F.isnotnull("previous_date"))
+        .groupBy(DATE, "previous_date")
+        .agg(
+            F.count_if(was & still).alias("kept_keys"),
+            F.count_if(~was).alias("added_keys"),
+            F.count_if(~still).alias("lost_keys"),
+            (F.count_if(~still) > max_loss * F.count_if(was)).alias("looks_truncated"),
+        )
+    )
+
+
 def load_times(raw: DataFrame) -> DataFrame:
     """Per dump: its rows, the second boundaries that its load crossed, and its late rows."""
     second = F.unix_seconds(LOADED)
@@ -118,6 +154,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_dataset(Dumps.at(spark, data_dir), profile_columns)
 
 
+def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full the rows of every dump are, by the count that decides between repeated keys."""
+    return _for_each_dataset(Dumps.at(spark, data_dir), count_by_completeness)
+
+
+def dump_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that each dump kept, added and lost, with a flag for dumps that look cut short."""
+    return _for_each_dataset(Dumps.at(spark, data_dir), key_turnover)
+
+
 def load_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, duration and lateness of every bronze load."""
     return _for_each_dataset(Dumps.at(spark, data_dir), lambda raw, _: load_times(raw))

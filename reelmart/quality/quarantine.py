@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import keep_fullest
-from reelmart.operators.skew import repeat_rows
+from reelmart.operators.skew import COPY, repeat_rows
 from reelmart.plans.strict_silver import movie_faults, rating_faults, stage_movies, stage_ratings
 from reelmart.sources.dumps import Dumps, per_dump
 from reelmart.sources.folders import Folder, scratch_path
@@ -40,7 +40,7 @@ def rejected_rows(staged: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
         .select(*staged.columns, reasons.alias("reasons"), "copies")
         .where(F.col("reasons") != "")
     )
-    return repeat_rows(counted, "copies")
+    return repeat_rows(counted, "copies").drop(COPY)
 
 
 def quarantine(root: str, name: str, rejected: DataFrame) -> SnapshotTable:

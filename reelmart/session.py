@@ -8,10 +8,13 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_MAX_BROADCAST_ROWS = 100_000
+
 # No job depends on these for its result; they only make it cheaper.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +48,15 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Narrow Python rows as the small side of a join, broadcast unless there are too many.
+
+    Beyond that the join shuffles, and adaptive execution splits its oversized partitions.
+    """
+    frame = small_frame(spark, rows, schema)
+    return F.broadcast(frame) if len(rows) <= _MAX_BROADCAST_ROWS else frame
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

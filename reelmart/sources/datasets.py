@@ -1,6 +1,6 @@
 """The four datasets of the catalogue."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,17 @@ class Dataset:
         """The source columns with the dump's date and the row's load time."""
         return f"{self.text_schema}, {DATE} date, {LOADED} timestamp"
 
+    def arranged_as(self, header: str) -> "Dataset":
+        """The dataset with its columns in the order of `header`, if that names just these columns.
+
+        Case and underscores are ignored, since the publisher writes `numVotes` for `num_votes`.
+        """
+        known = {_folded(name): name for name in self.columns}
+        named = [_folded(name) for name in header.split("\t")]
+        if sorted(named) != sorted(known):
+            return self
+        return replace(self, columns=tuple(known[name] for name in named))
+
     def numbered_cells(self) -> list[Column]:
         """The source columns as `cell_1`, `cell_2`, ..., padded so that all datasets stack."""
         padding = [F.lit(None).cast("string")] * (MAX_WIDTH - len(self.columns))
@@ -40,6 +51,10 @@ class Dataset:
         return [cell.alias(f"cell_{place}") for place, cell in enumerate(cells, 1)]
 
 
+def _folded(column: str) -> str:
+    return column.strip().replace("_", "").lower()
+
+
 # The publisher's file names and column layouts.
 TITLES = Dataset(
     "title_basics",

@@ -7,12 +7,13 @@ dumps, and every job treats each of them alone; a frame without that column is a
 from collections.abc import Callable
 from datetime import date
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import cell
-from reelmart.sources.datasets import CREDITS, DATE, PEOPLE, RATINGS, TITLES, Dataset
+from reelmart.sources.datasets import CREDITS, DATASETS, DATE, PEOPLE, RATINGS, TITLES, Dataset
 
 
 class Dumps:
@@ -20,6 +21,7 @@ class Dumps:
 
     def __init__(self, read: Callable[[Dataset], DataFrame]):
         self._read = cache(read)
+        self._opening = {name: Lock() for name in DATASETS}
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> "Dumps":
@@ -31,7 +33,8 @@ class Dumps:
         )
 
     def __getitem__(self, dataset: Dataset) -> DataFrame:
-        return self._read(dataset)
+        with self._opening[dataset.name]:
+            return self._read(dataset)
 
     @property
     def titles(self) -> DataFrame:
@@ -68,7 +71,7 @@ def dump_dates(frame: DataFrame) -> list[date]:
 
 
 def latest_date(frame: DataFrame) -> date | None:
-    """The newest date with rows. As a literal it prunes partitions and row groups of later scans."""
+    """The newest date with rows. As a literal it lets later scans skip the other dumps."""
     return frame.agg(F.max(DATE)).collect()[0][0]
 
 

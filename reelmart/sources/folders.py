@@ -40,11 +40,23 @@ class Folder:
         """Leave an empty marker file. Fails if it is there already."""
         self._file_system.create((self / name)._location, False).close()
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
     def unsplit_bytes(self) -> int:
         """The size of the path if it is one file, and 0 if it is a folder of parts."""
         status = self._file_system.getFileStatus(self._location)
         return status.getLen() if status.isFile() else 0
 
+    def require_only(self, prefix: str) -> None:
+        """Raise if the folder holds anything but hidden markers and names that start with `prefix`.
+
+        Writers call this before they overwrite, so that a mistyped root costs nobody their files.
+        """
+        own = (prefix, "_", ".")
+        if foreign := [child for child in self.children() if not child.startswith(own)]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]!r}; it is not overwritten")
+
     def temporary_child(self, prefix: str) -> "Folder":
         """Make a new, uniquely named subfolder that goes away when the application ends."""
         child = self / f"{prefix}-{uuid4().hex}"

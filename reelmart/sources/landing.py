@@ -5,6 +5,7 @@ files from the manifest with Spark and fetch only the description of the chosen
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day, utc_midnight
 from reelmart.operators.ranking import top
-from reelmart.session import small_frame, stack
+from reelmart.session import lookup_frame, stack
 from reelmart.sources.datasets import DATASETS, DATE, Dataset
 from reelmart.sources.text_files import read_dump_file
 
@@ -46,6 +47,10 @@ class Landing(ABC):
     def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
         """The data lines of one or more files: source columns, `file_id` and `ingestion_date`."""
 
+    @abstractmethod
+    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
+        """The first line of each of these files that has one, by file id."""
+
     def days(self) -> list[date]:
         """The UTC days on which anything landed, oldest first."""
         days = self.manifest.select(utc_day("landed_at")).distinct()
@@ -109,6 +114,13 @@ class LandedFiles(Landing):
             ]
         )
 
+    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
+        return {
+            each.file_id: line.value
+            for each in deliveries
+            for line in self.spark.read.text(each.path, recursiveFileLookup=True).take(1)
+        }
+
 
 class LandedLines(Landing):
     """Deliveries that were unzipped on arrival into one table of numbered lines."""
@@ -127,10 +139,37 @@ class LandedLines(Landing):
 
     def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
         days = {each.file_id: each.landed_on for each in deliveries}
-        files = small_frame(self.spark, list(days.items()), f"file_id bigint, {DATE} date")
+        files = lookup_frame(self.spark, list(days.items()), f"file_id bigint, {DATE} date")
         cells = (cell_at(place).alias(name) for place, name in enumerate(dataset.columns))
         lines = split_data_lines(self.lines.where(F.col("file_id").isin(*days)))
-        return lines.join(F.broadcast(files), "file_id").select(*cells, "file_id", DATE)
+        return lines.join(files, "file_id").select(*cells, "file_id", DATE)
+
+    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
+        chosen = F.col("file_id").isin([each.file_id for each in deliveries])
+        first_lines = self.lines.where(chosen & (F.col("line_no") == 1))
+        return dict(first_lines.groupBy("file_id").agg(F.min("line_text")).collect())
+
+
+class ByHeader(Landing):
+    """Another landing zone, read by the column names in each file's header instead of by position.
+
+    This undoes swapped columns. A file whose header does not name the dataset's columns is still
+    read by position.
+    """
+
+    def __init__(self, landing: Landing):
+        super().__init__(landing.manifest)
+        self._landing = landing
+
+    def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
+        headers, layouts = self.headers(deliveries), defaultdict(list)
+        for each in deliveries:
+            layouts[dataset.arranged_as(headers.get(each.file_id, ""))].append(each)
+        rows = stack([self._landing.rows(layout, files) for layout, files in layouts.items()])
+        return rows.select(*dataset.columns, "file_id", DATE)
+
+    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
+        return self._landing.headers(deliveries)
 
 
 def is_known_dataset() -> Column:
@@ -144,19 +183,15 @@ def dataset_property(value: Callable[[Dataset], object]) -> Column:
     return F.coalesce(*(F.when(dataset == name, value(each)) for name, each in DATASETS.items()))
 
 
-def with_load_action(manifest: DataFrame) -> DataFrame:
-    """Add `action`: a file is loaded if it is newer than all that landed before it, else skipped.
-
-    Files of unknown datasets are ignored.
-    """
+def changed_deliveries(manifest: DataFrame) -> list[Delivery]:
+    """The files whose date is later than that of all that landed before them for their dataset."""
     earlier = (
         Window.partitionBy("dataset")
         .orderBy("landed_at", "file_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    outdated = F.col("modified_at") <= F.max("modified_at").over(earlier)
-    action = F.when(~is_known_dataset(), "ignored").when(outdated, "skipped").otherwise("loaded")
-    return manifest.withColumn("action", action)
+    is_new = F.coalesce(F.col("modified_at") > F.max("modified_at").over(earlier), F.lit(True))
+    return deliveries_in(manifest.withColumn("is_new", is_new).where("is_new"))
 
 
 def deliveries_in(manifest: DataFrame) -> list[Delivery]:

@@ -34,7 +34,7 @@ class Table:
         self.folder = folder
         self.schema = schema
         self.spark = folder.spark
-        self.name = folder.name
+        self.name = folder.name.removesuffix(".parquet")
 
     @cached_property
     def columns(self) -> list[str]:
@@ -85,6 +85,7 @@ class PartitionedTable(Table):
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole content. Empty input is skipped, so it never wipes the table."""
+        self.folder.require_only(f"{self.partition_by[0]}=")
         if self.partitions() and rows.isEmpty():
             return self._report(0)
         return self._overwrite(rows, "static")

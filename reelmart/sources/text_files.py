@@ -64,18 +64,23 @@ def flatten_arrays(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.array_join(name, ",") for name in arrays})
 
 
-def export_csv(frame: DataFrame, path: str, *, single_file: bool = True) -> CsvExport:
-    """Write `frame` as CSV with a header, even without rows, replacing an earlier export.
-
-    A single file needs a single writer; the shuffle before it keeps all other work parallel.
-    Turn `single_file` off for exports that outgrow a spreadsheet.
+def export_csv(
+    frame: DataFrame, exports: Folder, name: str, *, single_file: bool = True
+) -> CsvExport:
+    """Write `frame` to `<exports>/<name>.csv/`, with a header even if it has no rows.
+
+    An earlier export of that name is replaced. A single file needs a single writer; the shuffle
+    before it keeps all other work parallel. Turn `single_file` off for exports that outgrow a
+    spreadsheet.
     """
+    target = exports / f"{name}.csv"
+    target.require_only("part-")
     flat, tally = flatten_arrays(frame), Observation()
-    texts = [name for name, kind in flat.dtypes if kind == "string"]
+    texts = [column for column, kind in flat.dtypes if kind == "string"]
     rows = (flat.repartition(1) if single_file else flat).observe(
         tally,
         F.count("*").alias("rows"),
         F.count_if(F.concat_ws("", *texts).contains("\n")).alias("broken"),
     )
-    rows.write.mode("overwrite").options(**_EXPORT_FORMAT).csv(path)
-    return CsvExport(path, flat.schema, tally.get["rows"], tally.get["broken"] > 0)
+    rows.write.mode("overwrite").options(**_EXPORT_FORMAT).csv(target.path)
+    return CsvExport(target.path, flat.schema, tally.get["rows"], tally.get["broken"] > 0)

@@ -124,13 +124,16 @@ class Warehouse:
 
 
 class DatedWarehouse(Warehouse):
-    """Every dump side by side, one partition per ingestion date."""
+    """Every dump side by side, one partition per ingestion date.
+
+    `<root>/bronze` has the layout of a data folder, so every report can run on it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.exports = self.root / "exports"
         self.bronze = {
-            name: PartitionedTable(self.root / "bronze" / name, dataset.bronze_schema)
+            name: PartitionedTable(self.root / "bronze" / f"{name}.parquet", dataset.bronze_schema)
             for name, dataset in DATASETS.items()
         }
         self.silver = {
@@ -144,16 +147,15 @@ class DatedWarehouse(Warehouse):
 
 
 class CurrentWarehouse(Warehouse):
-    """The newest dump in bronze and silver; gold accumulates by key."""
+    """The newest dump in bronze and silver; gold accumulates by key.
+
+    `text` holds the optional silver tables that have the same shape as bronze.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.bronze = {
-            name: SnapshotTable(
-                self.root / "bronze" / name, f"{dataset.text_schema}, {LOADED} timestamp"
-            )
-            for name, dataset in DATASETS.items()
-        }
+        self.bronze = self._dump_shaped("bronze")
+        self.text = self._dump_shaped("silver")
         self.silver = {
             name: SnapshotTable(
                 self.root / "silver" / name, f"{columns}, dw_create_date timestamp", key
@@ -164,3 +166,13 @@ class CurrentWarehouse(Warehouse):
             name: SnapshotTable(self.root / "gold" / name, columns, key)
             for name, (columns, key) in _CURRENT_GOLD.items()
         }
+
+    def tables(self) -> Iterator[tuple[str, Table]]:
+        yield from super().tables()
+        yield from (("silver", table) for table in self.text.values())
+
+    def _dump_shaped(self, layer: str) -> dict[str, SnapshotTable]:
+        return {
+            name: SnapshotTable(self.root / layer / name, f"{each.text_schema}, {LOADED} timestamp")
+            for name, each in DATASETS.items()
+        }

@@ -47,7 +47,7 @@ class LivePopularity:
             newest = top(batch, ["movie_id"], [F.desc(name) for name in _PRECEDENCE], 1)
             source = newest.join(movies.drop("genres"), "movie_id")
             source = source.withColumn("popularity_score", published(popularity()))
-            upsert(self.scores, source, update_when=_takes_precedence)
+            upsert(self.scores, source, update_when=_takes_precedence, sparse=True)
             if rank_genres:
                 scored = self.scores.read().join(movies.drop("title"), "movie_id")
                 self.ranking.replace(genre_leaders(scored))

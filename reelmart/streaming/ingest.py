@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import cell
-from reelmart.functions.times import days_late, utc_day
+from reelmart.functions.times import days_late
+from reelmart.session import lookup_frame
 from reelmart.sources.datasets import CREDITS, DATE, LOADED, MAX_WIDTH
 from reelmart.sources.folders import Folder, scratch_path
 from reelmart.sources.landing import (
     LINES_SCHEMA,
     LandedLines,
     cell_at,
-    dataset_property,
+    changed_deliveries,
     split_data_lines,
-    with_load_action,
 )
 from reelmart.sources.tables import SnapshotTable, Table
 from reelmart.streaming.runner import drain, dump_stream, mirrored_in, table_stream
@@ -24,8 +24,8 @@ _CELLS = [f"cell_{place + 1}" for place in range(MAX_WIDTH)]
 def ingest_lines(lines: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
     """Append the data lines of changed files to bronze, exactly once, and return that table.
 
-    A file must be in `manifest` before its lines arrive. The manifest has a row per delivery, not
-    per line, so Spark broadcasts it and the lines reach bronze without a shuffle.
+    A file must be in `manifest` before its lines arrive. Only a short description of each changed
+    file is joined to the lines, so they reach bronze without a shuffle.
     """
     folder = Folder(lines.sparkSession, root)
     cell_columns = ", ".join(f"{name} string" for name in _CELLS)
@@ -33,11 +33,13 @@ def ingest_lines(lines: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
         folder / "bronze" / "lines",
         f"file_id bigint, line_no bigint, dataset string, {DATE} date, {cell_columns}",
     )
-    changed_files = (
-        with_load_action(manifest)
-        .where(F.col("action") == "loaded")
-        .withColumn(DATE, utc_day("landed_at"))
-        .withColumn("width", dataset_property(lambda dataset: len(dataset.columns)))
+    changed_files = lookup_frame(
+        lines.sparkSession,
+        [
+            (each.file_id, each.dataset.name, len(each.dataset.columns), each.landed_on)
+            for each in changed_deliveries(manifest)
+        ],
+        f"file_id bigint, dataset string, width int, {DATE} date",
     )
     cells = {name: F.when(F.col("width") > at, cell_at(at)) for at, name in enumerate(_CELLS)}
     rows = split_data_lines(lines).join(changed_files, "file_id").withColumns(cells)

@@ -23,8 +23,9 @@ def table_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest, as a copied one may be.
     reader = reader.option("maxFileAge", "36500d")
-    # A pattern matches the table whether it is a folder or one file; a path must be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    table = Folder(spark, data_dir) / f"{name}.parquet"
+    # A stream's path must be a folder or a pattern, so a table of one file is given as a pattern.
+    return reader.parquet(f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path)
 
 
 def dump_stream(
@@ -62,7 +63,7 @@ def mirrored_in(aggregate: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     differs = any_differs(*(name for name in table.columns if name not in table.key))
 
     def store(groups: DataFrame, _batch_id: int) -> None:
-        upsert(table, groups, update_when=differs)
+        upsert(table, groups, update_when=differs, sparse=True)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(store)
 
