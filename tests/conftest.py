@@ -10,12 +10,17 @@ from reelmart.session import build_session
 from tests.rough_data import RoughCatalogue
 from tests.support import add_rows
 
+# The tests run thousands of tiny queries, which are over before optimised JVM code would pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """Its time zone is far from UTC, so that any job that depends on the zone fails."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _QUICK_START,
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

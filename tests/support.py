@@ -3,8 +3,10 @@
 import gzip
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -19,6 +21,12 @@ from reelmart.sources.dumps import Dumps
 
 DAY_1, DAY_2, DAY_3 = date(2025, 1, 1), date(2025, 1, 2), date(2025, 1, 5)
 
+# Makes small tables behave like large ones: joins shuffle, and partitions are not merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _INSTANT = pa.timestamp("us", "UTC")
 SCHEMAS = {
     name: pa.schema(
@@ -87,6 +95,51 @@ def land_file(folder: Path, dataset: Dataset, rows: Iterable[Sequence], modified
     return path
 
 
+def land_day(landing: Path, day: date, modified: date | None = None, **tables) -> None:
+    """Deliver one file per named dataset into the landing folder of `day`."""
+    for name, rows in tables.items():
+        land_file(landing / str(day), DATASETS[name], rows, at(modified or day))
+
+
+def studio(votes: str = "10000", *, movies: int = 3, day: date = DAY_1) -> dict[str, list[tuple]]:
+    """One dump in which nm1 directs `movies` dramas rated 7.0, each with that many votes."""
+    ids = [f"tt{number}" for number in range(1, movies + 1)]
+    return {
+        "title_basics": [title(each, day=day) for each in ids],
+        "title_ratings": [rating(each, votes=votes, day=day) for each in ids],
+        "title_principals": [credit(each, "nm1", day=day) for each in ids],
+        "name_basics": [person("nm1", day=day)],
+    }
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+def outage(*_arguments, **_options):
+    """Stands in for a write that fails."""
+    raise OSError("made-up outage")
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

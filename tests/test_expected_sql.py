@@ -1,7 +1,5 @@
 """Every job that has a SQL statement of its own name returns exactly what the statement does."""
 
-import importlib
-import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,32 +7,21 @@ import pytest
 
 import reelmart
 from reelmart.expected import expected_sql
+from reelmart.jobs import all_jobs
 from reelmart.session import run_together
 from tests.support import assert_matches_sql
 
 STATED = {path.stem for path in Path(reelmart.__file__).parent.rglob("*.sql")}
-
-
-def stated_jobs() -> list[Callable]:
-    """The functions of `(spark, data_dir)` that are named like a statement."""
-    names = (each.name for each in pkgutil.walk_packages(reelmart.__path__, "reelmart."))
-    return [
-        function
-        for module in map(importlib.import_module, names)
-        for name, function in vars(module).items()
-        if name in STATED
-        and getattr(function, "__module__", None) == module.__name__
-        and function.__code__.co_varnames[:2] == ("spark", "data_dir")
-    ]
+JOBS = [job for name, job in all_jobs().items() if name in STATED]
 
 
 def test_the_jobs_are_found():
-    names = {job.__name__ for job in stated_jobs()}
+    names = {job.__name__ for job in JOBS}
     assert {"silver_movies", "daily_refresh", "stream_link_credits", "genre_pairs"} <= names
     assert len(names) >= 60
 
 
-@pytest.mark.parametrize("job", stated_jobs(), ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, job, small_dir, rough_dir, empty_dir):
     sql = expected_sql(job.__name__)
 
