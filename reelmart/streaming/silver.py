@@ -68,6 +68,16 @@ def route_ratings(ratings: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     return clean.read(), errors.read()
 
 
+def count_outcomes(clean: DataFrame, errors: DataFrame) -> DataFrame:
+    """The rows of the two tables of `route_ratings`, per dump and outcome."""
+    return (
+        clean.select(DATE, F.lit("clean").alias("outcome"))
+        .unionByName(errors.select(DATE, F.col("error_desc").alias("outcome")))
+        .groupBy(DATE, "outcome")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
     """Append each distinct link of a credit to a name of the same dump, whichever arrives first.
 
@@ -121,13 +131,7 @@ def stream_fullest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all ratings through validation; the stored rows per dump and outcome."""
     ratings = dump_stream(spark, data_dir, RATINGS)
-    clean, errors = route_ratings(ratings, scratch_path(spark, "stream"))
-    return (
-        clean.select(DATE, F.lit("clean").alias("outcome"))
-        .unionByName(errors.select(DATE, F.col("error_desc").alias("outcome")))
-        .groupBy(DATE, "outcome")
-        .agg(F.count("*").alias("row_count"))
-    )
+    return count_outcomes(*route_ratings(ratings, scratch_path(spark, "stream")))
 
 
 def stream_link_credits(spark: SparkSession, data_dir: str) -> DataFrame:
