@@ -21,9 +21,9 @@ from reelmart.operators.ranking import top
 from reelmart.operators.skew import Skew
 from reelmart.plans.dated_silver import (
     build_silver,
-    lenient_cast_crew,
     lenient_movies,
     lenient_ratings,
+    roles_and_names,
 )
 from reelmart.plans.steps import Steps
 from reelmart.plans.strict_silver import DIRECTOR, credit_skew
@@ -72,12 +72,15 @@ def top_by_genre(
     return top(genre_candidates(scored, min_votes), ["genre", DATE], order, top_n)
 
 
-def director_candidates(cast_crew: DataFrame, scored: DataFrame, skew: Skew) -> DataFrame:
-    """Mean popularity and movie count of every director, per date. Namesakes stay apart."""
-    directors = cast_crew.where(F.col("role") == DIRECTOR)
+def director_candidates(cast: DataFrame, scored: DataFrame, skew: Skew) -> DataFrame:
+    """Mean popularity and movie count of every director, per date. Namesakes stay apart.
+
+    The result has the people's names if `cast` has them.
+    """
+    person = [name for name in ("person_id", "person_name") if name in cast.columns]
     return (
-        skew.join(directors, scored, ["movie_id", DATE])
-        .groupBy(DATE, "person_id", "person_name")
+        skew.join(cast.where(F.col("role") == DIRECTOR), scored, ["movie_id", DATE])
+        .groupBy(*person, DATE)
         .agg(F.avg("popularity_score").alias("avg_popularity"), F.count("*").alias("movie_count"))
     )
 
@@ -221,5 +224,8 @@ def _candidates(stored_cast: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _top_directors_of(dumps: Dumps, scored: DataFrame) -> DataFrame:
-    skew = credit_skew(dumps.credits)
-    return top_directors(director_candidates(lenient_cast_crew(dumps, skew), scored, skew))
+    """Names are joined last, when each person is one row and both sides are partitioned alike."""
+    roles, names = roles_and_names(dumps)
+    candidates = director_candidates(roles, scored, credit_skew(dumps.credits))
+    leaders = top_directors(candidates.join(names, ["person_id", DATE]))
+    return leaders.select(DATE, "person_id", "person_name", "avg_popularity", "movie_count")

@@ -37,16 +37,24 @@ _SOURCES = {
 
 
 def preprocess(
-    raw: DataFrame, dataset: Dataset, integers: Sequence[str] = (), decimals: Sequence[str] = ()
+    raw: DataFrame,
+    dataset: Dataset,
+    integers: Sequence[str] = (),
+    decimals: Sequence[str] = (),
+    through: str | None = None,
 ) -> DataFrame:
-    """Trim and type a raw table, drop negative numbers, and keep the fullest row per date and key."""
+    """Trim and type a raw table, drop negative numbers, and keep each dump's fullest row per key.
+
+    With `through`, the columns after that one are left out of the result.
+    """
     numbers = {name: to_integer(name) for name in integers}
     numbers |= {name: to_decimal(name) for name in decimals}
     rows = read_cells(raw, *dataset.columns).withColumns(numbers).dropna(subset=dataset.key)
     for name in numbers:
         rows = rows.where(F.coalesce(name, F.lit(0)) >= 0)
-    values = (name for name in dataset.columns if name not in dataset.key)
-    return keep_fullest(rows, [*dataset.key, DATE]).select(DATE, *dataset.key, *values)
+    key = [*dataset.key, DATE]
+    chosen = keep_fullest(rows, key, through)
+    return chosen.select(DATE, *dataset.key, *(name for name in chosen.columns if name not in key))
 
 
 def lenient_movies(titles: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -63,34 +71,40 @@ def lenient_ratings(ratings: DataFrame) -> DataFrame:
     return preprocess(ratings, RATINGS, integers=["num_votes"], decimals=["average_rating"])
 
 
-def lenient_principals(credits: DataFrame) -> DataFrame:
+def lenient_principals(credits: DataFrame, through: str | None = None) -> DataFrame:
     """One credit per date, title and person."""
-    return preprocess(credits, CREDITS, integers=["ordering"])
+    return preprocess(credits, CREDITS, integers=["ordering"], through=through)
 
 
-def lenient_names(people: DataFrame) -> DataFrame:
+def lenient_names(people: DataFrame, through: str | None = None) -> DataFrame:
     """One all-text row per date and person."""
-    return preprocess(people, PEOPLE)
+    return preprocess(people, PEOPLE, through=through)
 
 
-def link_cast(principals: DataFrame, names: DataFrame, skew: Skew) -> DataFrame:
-    """Cleaned credits with their person's name; dropped if that date does not list the person."""
-    credits = principals.select(
-        DATE,
-        F.col("tconst").alias("movie_id"),
-        F.col("nconst").alias("person_id"),
-        F.col("category").alias("role"),
+def roles_in(principals: DataFrame) -> DataFrame:
+    """The cast's columns of cleaned credits: date, movie_id, person_id and role."""
+    return principals.select(DATE, "tconst", "nconst", "category").toDF(
+        DATE, "movie_id", "person_id", "role"
     )
-    people = names.select(
-        DATE, F.col("nconst").alias("person_id"), F.col("primary_name").alias("person_name")
+
+
+def names_in(names: DataFrame) -> DataFrame:
+    """The cast's columns of cleaned people: date, person_id and person_name."""
+    return names.select(DATE, "nconst", "primary_name").toDF(DATE, "person_id", "person_name")
+
+
+def roles_and_names(dumps: Dumps) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the cast straight from the raw tables, without their long text columns."""
+    return (
+        roles_in(lenient_principals(dumps.credits, through="category")),
+        names_in(lenient_names(dumps.people, through="primary_name")),
     )
-    linked = skew.join(credits, people, ["person_id", DATE])
-    return linked.select(DATE, "movie_id", "person_id", "person_name", "role")
 
 
-def lenient_cast_crew(dumps: Dumps, skew: Skew) -> DataFrame:
-    """`link_cast` straight from the raw tables."""
-    return link_cast(lenient_principals(dumps.credits), lenient_names(dumps.people), skew)
+def link_cast(roles: DataFrame, names: DataFrame, skew: Skew) -> DataFrame:
+    """The roles with their person's name; dropped if that date does not list the person."""
+    linked = skew.join(roles, names, ["person_id", DATE])
+    return linked.select(DATE, "movie_id", "person_id", "person_name", "role")
 
 
 def build_silver(
@@ -135,7 +149,8 @@ def build_silver(
             log.warning("cast_crew: no credits or no names, nothing written")
             return 0
         principals, names = (silver[n].read().where(in_scope) for n in ("principals", "names"))
-        return store("cast_crew", link_cast(principals, names, credit_skew(principals)))
+        cast = link_cast(roles_in(principals), names_in(names), credit_skew(principals))
+        return store("cast_crew", cast)
 
     return written | steps.run("silver", {"cast_crew": link})
 
@@ -163,7 +178,7 @@ def dated_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits of every dump, with their people's names from the same dump."""
     dumps = Dumps.at(spark, data_dir)
-    return lenient_cast_crew(dumps, credit_skew(dumps.credits))
+    return link_cast(*roles_and_names(dumps), credit_skew(dumps.credits))
 
 
 def dated_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:

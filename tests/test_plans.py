@@ -20,7 +20,7 @@ from tests.support import AS_IF_LARGE, plan_of, with_settings
         (dated_popularity, 2),
         (dated_top_by_genre, 3),
         (silver_cast_crew, 4),
-        (dated_top_directors, 10),
+        (dated_top_directors, 8),
     ],
 )
 def test_no_more_shuffles_than_needed_even_with_dominant_keys(spark, rough_dir, job, shuffles):
