@@ -8,7 +8,7 @@ from reelmart.sources.dumps import Dumps, read_cells
 
 
 def unnest_characters(credits: DataFrame) -> DataFrame:
-    """One row per title, person and character name. Anything but a JSON list of names is skipped."""
+    """One row per title, person and character name. Only JSON lists of names count."""
     return (
         read_cells(credits, "tconst", "nconst", "characters")
         .dropna()

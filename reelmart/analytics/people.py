@@ -81,10 +81,14 @@ def namesakes(catalogue: Catalogue) -> DataFrame:
 
 
 def fact_sheet(catalogue: Catalogue) -> DataFrame:
-    """Every movie, rated or not, with its rating, popularity, crew counts and directors' names."""
+    """Every movie, rated or not, with its rating, popularity, crew counts and directors' names.
+
+    The cast is narrowed to the movies first, so the only lists gathered are those in the result.
+    """
     role = F.col("role")
     names = F.sort_array(F.collect_list(F.when(role == DIRECTOR, F.col("person_name"))))
-    crews = catalogue.cast_crew.groupBy("movie_id").agg(
+    cast = catalogue.credits_on(catalogue.movies.select("movie_id"))
+    crews = cast.groupBy("movie_id").agg(
         F.count("*").alias("crew_size"),
         F.count_if(role.isin(*PERFORMERS)).alias("performer_count"),
         F.nullif(F.array_join(names, "; "), F.lit("")).alias("directors"),

@@ -7,6 +7,8 @@ everyone, so that newcomers and loners get a full list too.
 
 Scoring all pairs is never needed. The best performers of a director's circles are tried first, and
 the search goes deeper for just those directors whose list could still change, until none is left.
+To go deeper, it cuts each circle's list into more slices and takes the head of each, so that no
+task ever has to rank a long list.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,13 +28,11 @@ _DEEPENING = 8
 _PAIR = ["director_id", "performer_id"]
 
 
-def recommend_performers(
-    catalogue: Catalogue, *, top_n: int = 10, first_depth: int = 60
-) -> DataFrame:
+def recommend_performers(catalogue: Catalogue, *, top_n: int = 10, depth: int = 60) -> DataFrame:
     """For each director of a clean movie, `top_n` performers with whom they share no title.
 
-    Returns director_id, performer_id, performer_name, score and rank. `first_depth` is how many
-    performers per circle are tried at first; it affects only the cost.
+    Returns director_id, performer_id, performer_name, score and rank. `depth` is how many
+    performers are tried per slice of a circle; it affects only the cost.
     """
     skew, cast = catalogue.skew, stash(catalogue.cast_crew)
     careers = cast.groupBy(PERSON).agg(F.count("*").alias("titles"))
@@ -45,15 +45,16 @@ def recommend_performers(
             "standings": lambda: stash(_standings(placed)),
         },
     )
-    search = _Search(model["standings"], edges, skew)
-    interests, depth, settled = model["interests"], first_depth, []
+    search = _Search(model["standings"], edges, skew, depth)
+    interests, slices, settled = model["interests"], 1, []
     while True:
-        lists = stash(search.best_strangers(interests, top_n, depth))
+        lists = stash(search.best_strangers(interests, top_n, slices))
         unsettled = lists.where("is_cut_off").select("director_id")
         settled.append(lists.join(unsettled, "director_id", "left_anti"))
         if unsettled.isEmpty():
             return stack(settled).select(*_PAIR, "performer_name", "score", "rank")
-        interests, depth = interests.join(unsettled, "director_id", "left_semi"), depth * _DEEPENING
+        interests = stash(interests.join(unsettled, "director_id", "left_semi"))
+        slices *= _DEEPENING
 
 
 def recommend_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,20 +104,21 @@ def _standings(placed: DataFrame) -> DataFrame:
 class _Search:
     """Looks down the circles' performer lists for people whom a director has not met."""
 
-    def __init__(self, standings: DataFrame, edges: DataFrame, skew: Skew):
+    def __init__(self, standings: DataFrame, edges: DataFrame, skew: Skew, depth: int):
         self._standings, self._edges, self._skew = standings, edges.select(TITLE, PERSON), skew
         self._circles = Skew.measure(standings, "circle")
+        self._cut_off_rank = depth + 1
 
-    def best_strangers(self, interests: DataFrame, top_n: int, depth: int) -> DataFrame:
-        """Each director's best `top_n` within `depth`.
+    def best_strangers(self, interests: DataFrame, top_n: int, slices: int) -> DataFrame:
+        """Each director's best `top_n` among the heads of the slices.
 
-        The last entry of a list that was cut off stands for all below it. A director's result is
-        final if no such entry, `is_cut_off`, is among their best.
+        The entry that follows a head stands for all below it. A director's result is final if no
+        such entry, `is_cut_off`, is among their best.
         """
-        lists = self._lists(interests, depth)
+        lists = self._lists(interests, slices)
         offers = self._circles.join(
             interests, lists, ["circle", "crowd"], spread_by=["director_id"]
-        ).withColumn("is_cut_off", F.col("rank") == depth)
+        ).withColumn("is_cut_off", F.col("rank") == self._cut_off_rank)
         candidates = stash(
             offers.groupBy(
                 *_PAIR, "performer_name", "director_titles", "performer_titles", "is_cut_off"
@@ -127,15 +129,16 @@ class _Search:
         order = [F.desc("score"), "performer_id", "is_cut_off"]
         return ranked_top(strangers, ["director_id"], order, top_n)
 
-    def _lists(self, interests: DataFrame, depth: int) -> DataFrame:
-        """The head of each list. A crowd's cast is struck off once, not once per director."""
+    def _lists(self, interests: DataFrame, slices: int) -> DataFrame:
+        """The head of each slice. A crowd's cast is struck off once, not once per director."""
         wanted = interests.select("circle", "crowd").distinct()
         crowds = self._edges.where(F.col(TITLE).isin(list(self._skew.pieces[TITLE])))
         eligible = self._circles.join(
             self._standings, wanted, ["circle"], spread_by=["performer_id"]
         ).join(crowds.toDF("crowd", "performer_id"), ["performer_id", "crowd"], "left_anti")
         order = [F.desc("standing"), "performer_id"]
-        return ranked_top(eligible, ["circle", "crowd"], order, depth)
+        sliced = eligible.withColumn("slice", F.pmod(F.xxhash64("performer_id"), F.lit(slices)))
+        return ranked_top(sliced, ["circle", "crowd", "slice"], order, self._cut_off_rank)
 
     def _acquainted(self, candidates: DataFrame) -> DataFrame:
         """The candidates that share a title, found through the one with the shorter career."""

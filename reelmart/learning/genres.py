@@ -13,6 +13,9 @@ from reelmart.sources.folders import stash
 
 # Every trait starts out with this many imagined movies of no genre.
 _PRIOR_MOVIES = 4
+# A rarer genre says nothing about a trait. So a trait has few votes, however many genres there are.
+_MIN_SHARE = 0.1
+_WORD = r"[\pL\pM\pN]+"
 
 
 def predict_genres(catalogue: Catalogue) -> DataFrame:
@@ -31,7 +34,7 @@ def predict_genres(catalogue: Catalogue) -> DataFrame:
         movie_traits(
             catalogue,
             movies,
-            word=F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\pL\pM\pN]+"), 0)),
+            word=F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0)),
             period=band("year", 5),
             length=band("runtime_minutes", 15),
         ).select("movie_id", "trait", "labels")
@@ -64,5 +67,6 @@ def _trait_votes(traits: DataFrame) -> DataFrame:
         labelled.groupBy("trait", "genre")
         .count()
         .join(sizes, "trait")
+        .where(share >= _MIN_SHARE)
         .select("trait", "genre", (share * share).alias("vote"))
     )

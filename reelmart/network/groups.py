@@ -25,7 +25,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         .select(F.col(PERSON).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
-    stars = _contract_to_stars(stash(links.distinct())).toDF(PERSON, "group_id")
+    stars = _rewire_to_stars(stash(links.distinct())).toDF(PERSON, "group_id")
     members = (
         edges.select(PERSON)
         .distinct()
@@ -45,7 +45,7 @@ def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_groups(credit_edges(Dumps.at(spark, data_dir).latest().credits))
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _rewire_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links `high` > `low` until each leads straight to the smallest id of its group."""
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:

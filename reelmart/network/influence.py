@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.network.graph import PERSON, TITLE, CreditGraph, credit_edges
+from reelmart.operators.skew import Skew
 from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import stash
 
@@ -14,24 +15,39 @@ def rank_people(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85
     """Every person's `title_count` and `influence`; the influences add up to 1.
 
     In each iteration people split their influence evenly over their titles, and titles split what
-    they got evenly over their people.
+    they got evenly over their people. The iterations run on numbers in place of the ids, which are
+    cheaper to sort, hash and send.
     """
-    people = edges.groupBy(PERSON).agg(F.count("*").alias("title_count"))
-    even_share = 1 / max(people.count(), 1)
-    people = people.withColumn("influence", F.lit(even_share))
+    people = _numbered(edges, PERSON, "person_number")
+    titles = _numbered(edges, TITLE, "title_number")
+    skew = Skew.measure(edges, PERSON, TITLE)
+    numbered = skew.join(skew.join(edges, people, [PERSON]), titles, [TITLE])
+    numbered = stash(numbered.select("person_number", "title_number").toDF(PERSON, TITLE))
+    ranks = _iterate(numbered, people.count(), iterations, damping)
+    ranks = ranks.withColumnRenamed(PERSON, "person_number")
+    return people.join(ranks, "person_number").drop("person_number")
+
+
+def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The influence of everyone credited in the newest dump."""
+    return rank_people(credit_edges(Dumps.at(spark, data_dir).latest().credits))
+
+
+def _numbered(edges: DataFrame, side: str, number: str) -> DataFrame:
+    """The numbers depend on row order, so they are stored at once; no retry can change them."""
+    return stash(edges.select(side).distinct().withColumn(number, F.monotonically_increasing_id()))
+
+
+def _iterate(edges: DataFrame, population: int, iterations: int, damping: float) -> DataFrame:
+    even_share, title_count = 1 / max(population, 1), F.count("*").alias("title_count")
     share = (F.col("influence") / F.col("title_count")).alias("share")
     influence = ((1 - damping) * even_share + damping * F.sum("share")).alias("influence")
+    people = edges.groupBy(PERSON).agg(title_count, F.lit(even_share).alias("influence"))
     with CreditGraph(edges) as graph:
         for remaining in reversed(range(iterations)):
             given = graph.send(people.select(PERSON, share), PERSON)
             titles = given.groupBy(TITLE).agg(F.avg("share").alias("share"))
-            received = graph.send(titles, TITLE)
-            people = received.groupBy(PERSON).agg(F.count("*").alias("title_count"), influence)
+            people = graph.send(titles, TITLE).groupBy(PERSON).agg(title_count, influence)
             if remaining % _ITERATIONS_PER_STASH == 0:
                 people = stash(people)
     return people
-
-
-def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The influence of everyone credited in the newest dump."""
-    return rank_people(credit_edges(Dumps.at(spark, data_dir).latest().credits))

@@ -125,7 +125,7 @@ def add_date(warehouse: DatedWarehouse, bronze: Dumps, day: date) -> dict[str, i
 
 
 def stacked_gold(warehouse: DatedWarehouse) -> DataFrame:
-    """The gold tables in one shape: table_name, genre, entry_id, entry_name, score, amount, date."""
+    """The gold tables in one shape: table_name, genre, entry id and name, score, amount, date."""
     movie = ("movie_id", "title", "popularity_score", F.col("num_votes").cast("long"))
     layouts = {
         "popularity": (F.lit(""), *movie),

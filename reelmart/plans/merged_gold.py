@@ -192,7 +192,7 @@ def merge_director_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every dump into a new gold layer; inserted, updated and total rows per run and table."""
+    """Merge every dump into a new gold layer; the rows inserted, updated and held by each run."""
     runs = replay_gold(_new_warehouse(spark), Dumps.at(spark, data_dir))
     return small_frame(
         spark,
@@ -207,7 +207,7 @@ def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every dump into a new gold layer, then delete and list what the last one left behind."""
+    """Merge every dump into a new gold layer, then delete and list the stale rows."""
     warehouse = _new_warehouse(spark)
     runs = replay_gold(warehouse, Dumps.at(spark, data_dir))
     return purge_stale(warehouse, max(runs, default=None))
@@ -224,7 +224,7 @@ def _last_seen() -> Column:
 
 
 def _catalogues_by_date(spark: SparkSession, dumps: Dumps) -> Iterator[tuple[date, Catalogue]]:
-    """Clean all dumps in one pass; each run then reads its own partition. Only directors are kept."""
+    """Clean all dumps in one pass, keeping only directors; each run reads its own partition."""
     cleaned = CleanedDumps(dumps)
     done = run_together(
         spark,

@@ -1,6 +1,7 @@
 WITH headers AS (
     SELECT file_id,
-           [lower(replace(trim(name), '_', '')) FOR name IN string_split(line_text, chr(9))] AS named
+           [lower(replace(trim(name), '_', '')) FOR name IN string_split(line_text, chr(9))]
+               AS named
     FROM landed_lines
     WHERE line_no = 1
 ), lines AS (

@@ -23,7 +23,7 @@ _MOVIE = ("movie_id", "title", "year", "runtime_minutes", "average_rating", "num
 
 @dataclass(frozen=True)
 class TopRatedReport:
-    """The outcome of a rebuild. `suspect_genres` counts rows whose genre is null or has the token."""
+    """The outcome of a rebuild. `suspect_genres` counts genres that are null or hold the token."""
 
     rows: int
     suspect_genres: int

@@ -1,7 +1,5 @@
 """File streams, and sinks that a replayed batch cannot disturb."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,21 +43,8 @@ def drain(writer: DataStreamWriter, root: Folder, job: str) -> None:
         query.stop()
 
 
-def in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch to `handle`, held so that several outputs share one read of it."""
-
-    def with_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.foreachBatch(with_cached)
-
-
 def mirrored_in(aggregate: DataFrame, table: SnapshotTable) -> DataStreamWriter:
-    """Keep `table` equal to a streaming aggregate, by upserting the groups that each batch changes."""
+    """Keep `table` equal to a streaming aggregate, by upserting each batch's changed groups."""
     differs = any_differs(*(name for name in table.columns if name not in table.key))
 
     def store(groups: DataFrame, _batch_id: int) -> None:
@@ -69,10 +54,11 @@ def mirrored_in(aggregate: DataFrame, table: SnapshotTable) -> DataStreamWriter:
 
 
 class BatchLog(PartitionedTable):
-    """A table to which each batch adds its own partitions; a replay replaces instead of doubling."""
+    """A table to which each batch adds its own partitions; a replay replaces them."""
 
-    def __init__(self, folder: Folder, columns: str):
-        super().__init__(folder, f"{columns}, {DATE} date, {BATCH} bigint", [DATE, BATCH])
+    def __init__(self, folder: Folder, columns: str, *also_partition_by: str):
+        schema = f"{columns}, {DATE} date, {BATCH} bigint"
+        super().__init__(folder, schema, [DATE, BATCH, *also_partition_by])
 
     def add(self, rows: DataFrame, batch_id: int) -> int:
         """Store the rows of one batch."""

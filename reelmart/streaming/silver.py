@@ -1,7 +1,5 @@
 """Cleaning as rows arrive: deduplicating titles, validating ratings and linking credits."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from reelmart.sources.dumps import dump_dates, read_cells
 from reelmart.sources.folders import Folder, scratch_path
 from reelmart.sources.tables import SnapshotTable
 from reelmart.sources.warehouse import CAST_CREW, ERROR_LOG
-from reelmart.streaming.runner import BATCH, BatchLog, drain, dump_stream, in_batches, mirrored_in
+from reelmart.streaming.runner import BATCH, BatchLog, drain, dump_stream, mirrored_in
 
 _MOVIE_CELLS = ("primary_title", "start_year", "runtime_minutes", "genres")
 
@@ -61,10 +59,14 @@ def route_ratings(ratings: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     }
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        clean.add(valid_ratings(batch), batch_id)
-        errors.add(batch.withColumns(entry).where(F.isnotnull("error_desc")), batch_id)
-
-    drain(in_batches(stage_ratings(ratings), route), folder, "route_ratings")
+        faulty = batch.withColumns(entry).where(F.isnotnull("error_desc"))
+        writes = {
+            "clean": lambda: clean.add(valid_ratings(batch), batch_id),
+            "errors": lambda: errors.add(faulty, batch_id),
+        }
+        run_together(folder.spark, writes)
+
+    drain(stage_ratings(ratings).writeStream.foreachBatch(route), folder, "route_ratings")
     return clean.read(), errors.read()
 
 
@@ -83,42 +85,38 @@ def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
 
     Either side may come at any time, so nothing can ever be forgotten. A stream-stream join would
     keep all of it in the state store, with every credit of the placeholder person in one partition.
-    Here both sides are kept in tables instead: a batch reads only the dates that it touches, and
+    Here both sides are kept in a table instead: a batch reads only the dates that it adds to, and
     joins with salted keys.
     """
-    spark = credits.sparkSession
-    folder = Folder(spark, root)
-    seen_credits = BatchLog(
-        folder / "silver" / "seen_credits", "movie_id string, person_id string, role string"
-    )
-    seen_names = BatchLog(folder / "silver" / "seen_names", "person_id string, person_name string")
+    folder = Folder(credits.sparkSession, root)
+    seen = BatchLog(folder / "silver" / "seen_rows", f"{CAST_CREW}, side string", "side")
     links = BatchLog(folder / "silver" / "credit_links", CAST_CREW)
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        touched = F.col(DATE).isin(dump_dates(batch))
-        earlier, fresh = touched & (F.col(BATCH) < batch_id), F.col(BATCH) == batch_id
-
-        def remember(seen: BatchLog, rows: DataFrame) -> int:
-            known = seen.read().where(earlier).drop(BATCH)
-            return seen.add(rows.select(known.columns).distinct().subtract(known), batch_id)
-
-        is_credit = F.isnotnull("movie_id")
-        run_together(
-            spark,
-            {
-                "credits": partial(remember, seen_credits, batch.where(is_credit)),
-                "names": partial(remember, seen_names, batch.where(~is_credit)),
-            },
-        )
-        cast, names = seen_credits.read().where(touched), seen_names.read().where(touched)
-        join = partial(Skew.measure(cast, "person_id", "movie_id").join, on=["person_id", DATE])
-        of_new_credits = join(cast.where(fresh), names)
-        of_new_names = join(cast.where(earlier), names.where(fresh))
-        links.add(of_new_credits.union(of_new_names).drop(BATCH), batch_id)
+        earlier, fresh = F.col(BATCH) < batch_id, F.col(BATCH) == batch_id
+        unseen = batch.distinct()
+        if batch_id:
+            known = _on_dates_of(batch, seen.read().where(earlier))
+            unseen = unseen.subtract(known.select(batch.columns))
+        seen.add(unseen, batch_id)
+
+        stored = seen.read()
+        stored = _on_dates_of(stored.where(fresh), stored)
+        cast = stored.where(F.col("side") == "credit").drop("side", "person_name")
+        names = stored.where(F.col("side") == "name").drop("side", "movie_id", "role")
+        skew, key = Skew.measure(cast, "person_id", "movie_id"), ["person_id", DATE]
+        found = skew.join(cast.where(fresh), names, key)
+        if batch_id:
+            found = found.union(skew.join(cast.where(earlier), names.where(fresh), key))
+        links.add(found.drop(BATCH), batch_id)
 
     named = read_cells(people, person_id="nconst", person_name="primary_name").dropna()
-    arrivals = stage_credits(credits, role="category").unionByName(named, allowMissingColumns=True)
-    drain(in_batches(arrivals, link), folder, "link_credits")
+    arrivals = (
+        stage_credits(credits, role="category")
+        .withColumn("side", F.lit("credit"))
+        .unionByName(named.withColumn("side", F.lit("name")), allowMissingColumns=True)
+    )
+    drain(arrivals.writeStream.foreachBatch(link), folder, "link_credits")
     return links.read().select(DATE, "movie_id", "person_id", "person_name", "role")
 
 
@@ -138,3 +136,7 @@ def stream_link_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all credits and names; the distinct links between them."""
     credits, people = (dump_stream(spark, data_dir, dataset) for dataset in (CREDITS, PEOPLE))
     return link_credits(credits, people, scratch_path(spark, "stream"))
+
+
+def _on_dates_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(DATE).isin(dump_dates(batch)))

@@ -13,8 +13,8 @@ from tests.support import at
 MISSING = [None, "", " ", "\\N", " \\N ", "NULL", "NULL "]
 BAD_INTEGERS = ["-5", "-0", "0", "+2010", "1999", "2010.0", "12K", "\t2010", "2010\n", "２０１０"]
 BAD_INTEGERS += ["2147483647", "2147483648", "-2147483649", "0002010", "1e3", "0x7DA", "+", "2_010"]
-BAD_DECIMALS = ["-1", "0", "10", "10.1", "7,5", "NaN", "Infinity", "7d", "1e999", "75e-1", ".5", "7."]
-BAD_DECIMALS += ["+8.25", "\t7", "0x1p3", ".", "1.005", "-0.0"]
+BAD_DECIMALS = ["-1", "0", "10", "10.1", "7,5", "NaN", "Infinity", "7d", "1e999", "75e-1"]
+BAD_DECIMALS += [".5", "7.", "+8.25", "\t7", "0x1p3", ".", "1.005", "-0.0"]
 BAD_TITLES = ['"Open', 'a "b", c', "back\\slash\\", "None", "NA", "😀", "ｚ", "x" * 1000, "x" * 1001]
 BAD_TITLES += ["😀" * 1000, "two\nlines", "car\rriage", "\ttabbed\t", "#hash", " ", "null"]
 BAD_GENRES = ["Drama,\\N", "Drama,, Comedy,Drama", ",", "drama", "\\\\N", "NULL,War ", "Unknown"]
@@ -28,6 +28,7 @@ GENRES = ["Drama", "Comedy", "War", "Sci-Fi"]
 ROLES = ["director", "director", "actor", "actress", "actress", "writer"]
 
 FIRST_DAY = date(2024, 12, 29)
+LOAD_DELAYS = [-0.5, 0, 599.999999, 600, 3600.9, 86_399.9, 86_400, 300_000.1]
 DUMP_DAYS = {
     "title_basics": [1, 2, 4, 5, 7],
     "title_ratings": [0, 1, 2, 3, 5, 6, 7, 9],
@@ -141,8 +142,7 @@ class RoughCatalogue:
         )
 
     def _load_time(self, day: date):
-        seconds = self.random.choice([-0.5, 0, 599.999999, 600, 3600.9, 86_399.9, 86_400, 300_000.1])
-        return at(day, 0) + timedelta(seconds=seconds)
+        return at(day, 0) + timedelta(seconds=self.random.choice(LOAD_DELAYS))
 
     def _landing(self) -> dict[str, list[tuple]]:
         ids = self.random.sample(range(5_000_000_000, 5_000_000_100), len(DELIVERIES))

@@ -24,7 +24,8 @@ def deliver(spark, tmp_path):
 
 
 def gold(warehouse) -> set[tuple]:
-    return set(rows_of(stacked_gold(warehouse), "ingestion_date", "table_name", "entry_id", "score"))
+    columns = "ingestion_date", "table_name", "entry_id", "score"
+    return set(rows_of(stacked_gold(warehouse), *columns))
 
 
 def gold_of_studio(day, score: float) -> set[tuple]:

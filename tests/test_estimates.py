@@ -73,7 +73,8 @@ def test_settled_dumps_are_not_sketched_again(spark, tmp_path):
     before = data_files(settled)
 
     arrive(credit("tt2", "late", day=days[1]), credit("tt1", "nm1", day=days[2]))
-    assert rows_of(sketches.totals()) == [(days[0], 1, 1, 1), (days[1], 2, 1, 2), (days[2], 1, 1, 2)]
+    totals = rows_of(sketches.totals())
+    assert totals == [(days[0], 1, 1, 1), (days[1], 2, 1, 2), (days[2], 1, 1, 2)]
     assert before and data_files(settled) == before
 
 

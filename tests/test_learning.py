@@ -117,7 +117,7 @@ def test_recommendations_are_the_best_of_all_strangers(rough):
     directors = {person_id for person_id, movie_id in roles["director"] if movie_id in movies}
     performers = {person_id for role in PERFORMERS for person_id, _ in roles[role]}
 
-    exhaustive = rows_of(recommend_performers(rough, first_depth=len(performers) + 1))
+    exhaustive = rows_of(recommend_performers(rough, depth=len(performers) + 1))
 
     assert {row[0] for row in exhaustive} == directors
     for director in directors:
@@ -125,7 +125,7 @@ def test_recommendations_are_the_best_of_all_strangers(rough):
         ranks = {row[1]: row[4] for row in exhaustive if row[0] == director}
         assert set(ranks) <= strangers
         assert sorted(ranks.values()) == list(range(1, min(10, len(strangers)) + 1))
-    assert_same_rows(rows_of(recommend_performers(rough, first_depth=4)), exhaustive)
+    assert_same_rows(rows_of(recommend_performers(rough, depth=4)), exhaustive)
 
 
 def test_recommendations_foresee_hidden_collaborations(spark, large_dir):

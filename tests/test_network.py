@@ -121,11 +121,11 @@ def test_holding_back_crowded_movies_loses_no_partnership(spark, rough_dir, crow
 
 @pytest.mark.parametrize(("similarity", "largest_sorted"), [(0.75, 100), (0.75, 6), (0.5, 100)])
 def test_similar_crews_are_all_found(spark, tmp_path, similarity, largest_sorted):
-    draw = random.Random(4)
+    draw, troupes = random.Random(4), [range(start, start + 9) for start in range(0, 72, 8)]
     credits = [
         credit(f"tt{number}", f"nm{each}")
         for number in range(300)
-        for each in [-1, *draw.sample(range(number % 9 * 8, number % 9 * 8 + 9), draw.randint(2, 9))]
+        for each in [-1, *draw.sample(troupes[number % 9], draw.randint(2, 9))]
     ]
     edges = credit_edges(dumps_of(spark, tmp_path, title_principals=credits).latest().credits)
     crews = sorted(Network(str(tmp_path)).crews.items())

@@ -66,8 +66,8 @@ def test_only_the_dominant_value_is_salted(facts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(facts, lookup, how):
-    skew = Skew({"key": {0: 11, 7: 3, 950: 2}, "id": {}})
-    assert rows_of(skew.join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    salted = Skew({"key": {0: 11, 7: 3, 950: 2}, "id": {}}).join(facts, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_the_dominant_value(spark, facts, lookup):

@@ -94,8 +94,8 @@ def test_each_rating_goes_to_one_output_once(spark, interrupted, rough_dir):
 
 def test_each_link_is_stored_once(spark, interrupted, rough_dir):
     def job(data_dir, root):
-        sides = (dump_stream(spark, data_dir, each, files_per_batch=1) for each in (CREDITS, PEOPLE))
-        return link_credits(*sides, root)
+        credits = dump_stream(spark, data_dir, CREDITS, files_per_batch=1)
+        return link_credits(credits, dump_stream(spark, data_dir, PEOPLE, files_per_batch=1), root)
 
     links = interrupted(job, CREDITS.name, PEOPLE.name)
     assert_same_rows(rows_of(links), expected_rows("stream_link_credits", rough_dir))

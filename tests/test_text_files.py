@@ -23,7 +23,8 @@ LINES = {
     RATINGS.header: RATINGS.columns,
     "tt7\t" + "x" * 100_000: ("tt7", "x" * 100_000, None),
 }
-TITLES = ["plain", 'a "b", c', '"open', "back\\", '\\"', " padded ", "😀", "#x", "null", "a\rb", None]
+TITLES = ["plain", 'a "b", c', '"open', "back\\", '\\"', " padded ", "😀", "#x"]
+TITLES += ["null", "a\rb", None]
 
 
 @pytest.fixture
@@ -39,7 +40,8 @@ def lines_of(export) -> list[list[str]]:
 
 def test_dump_lines_are_split_at_tabs_and_nothing_else(spark, tmp_path):
     path = tmp_path / RATINGS.file_name
-    path.write_bytes(gzip.compress("\n".join([RATINGS.header, *LINES, "", " \t ", *LINES]).encode()))
+    text = "\n".join([RATINGS.header, *LINES, "", " \t ", *LINES])
+    path.write_bytes(gzip.compress(text.encode()))
     assert_same_rows(rows_of(read_dump_file(spark, str(path), RATINGS)), [*LINES.values()] * 2)
 
 
