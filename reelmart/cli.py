@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.scores import TOP_MOVIES
 from reelmart.jobs import all_jobs, purpose
@@ -111,7 +111,7 @@ def _run(arguments: Namespace) -> None:
         date_filter=not arguments.no_date_filter,
         split_exports=arguments.split_exports,
     )
-    warehouse = DatedWarehouse(build_session(), arguments.root)
+    warehouse = DatedWarehouse(_session(), arguments.root)
     landing = _landing(arguments) if arguments.landing else None
     run_layers(warehouse, options, landing, resume=not arguments.no_resume)
 
@@ -160,14 +160,14 @@ def _purge(arguments: Namespace) -> None:
 
 def _sql(arguments: Namespace) -> None:
     """Query a warehouse; its tables are named <layer>_<table>."""
-    spark = build_session()
+    spark = _session()
     _FLOWS[arguments.flow](spark, arguments.root).register_views()
     _deliver(spark.sql(arguments.statement), "result", arguments)
 
 
 def _stream(arguments: Namespace) -> None:
     """Let a stream process what has arrived since its last start."""
-    spark, root, size = build_session(), arguments.root, arguments.files_per_batch
+    spark, root, size = _session(), arguments.root, arguments.files_per_batch
     arrivals = partial(dump_stream, spark, arguments.data, files_per_batch=size)
     match arguments.name:
         case "lines":
@@ -188,7 +188,7 @@ def _stream(arguments: Namespace) -> None:
 
 def _job(arguments: Namespace) -> None:
     """Run one of the ready-made jobs on a data folder."""
-    _deliver(all_jobs()[arguments.name](build_session(), arguments.data), arguments.name, arguments)
+    _deliver(all_jobs()[arguments.name](_session(), arguments.data), arguments.name, arguments)
 
 
 def _jobs(_arguments: Namespace) -> None:
@@ -197,12 +197,16 @@ def _jobs(_arguments: Namespace) -> None:
         print(f"{name:28}{purpose(job)}")
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _current(arguments: Namespace) -> CurrentWarehouse:
-    return CurrentWarehouse(build_session(), arguments.root)
+    return CurrentWarehouse(_session(), arguments.root)
 
 
 def _landing(arguments: Namespace) -> Landing:
-    files = LandedFiles.scan(build_session(), arguments.landing, arguments.date)
+    files = LandedFiles.scan(_session(), arguments.landing, arguments.date)
     return ByHeader(files) if arguments.by_header else files
 
 

@@ -20,13 +20,14 @@ def rating_versions(dumps: Dumps) -> DataFrame:
     """One row per unbroken run of dumps in which a title's rating and votes stay the same.
 
     `valid_to` is the first dump after the run, null while it lasts. Within a run, the dump's
-    number and the row's number grow together, so their difference names the run. The window holds
-    at most one row per dump, as the ratings are deduplicated first.
+    number and the row's number grow together, so their difference names the run. Numbering and
+    grouping share one shuffle by title, which gathers at most one clean rating per dump.
     """
     ratings = with_calendar(clean_ratings(dumps.ratings), dump_dates(dumps.ratings))
     same_values = Window.partitionBy("movie_id", *_RATING).orderBy("dump_number")
     return (
-        ratings.withColumn("run", F.col("dump_number") - F.row_number().over(same_values))
+        ratings.repartition("movie_id")
+        .withColumn("run", F.col("dump_number") - F.row_number().over(same_values))
         .groupBy("movie_id", *_RATING, "run")
         .agg(F.min(DATE).alias("valid_from"), F.max_by("next_date", DATE).alias("valid_to"))
         .select("movie_id", "valid_from", "valid_to", *_RATING)

@@ -19,16 +19,20 @@ def missing_count(columns: Sequence[str]) -> Column:
     return reduce(add, (F.isnull(name).cast("int") for name in columns))
 
 
-def keep_fullest(frame: DataFrame, key: Sequence[str], through: str | None = None) -> DataFrame:
-    """One row per key, judged on all other columns. Each task shuffles one row per key at most.
+def keep_fullest(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, judged on all other columns. Each task shuffles one row per key at most."""
+    values = [name for name in frame.columns if name not in key]
+    return top(frame, key, [missing_count(values), *map(F.asc_nulls_last, values)], 1)
+
 
-    `through` names the last column that is wanted. Those after it still count for completeness,
-    but no tie among them can change a wanted value, so they are dropped before the shuffle.
+def flags_after(frame: DataFrame, key: Sequence[str], last_wanted: str) -> DataFrame:
+    """Shrink the values after the column `last_wanted` to true or null, to keep a shuffle small.
+
+    They still count for completeness, and no tie among them can change an earlier value.
     """
-    values = [name for name in frame.columns if name not in key]
-    wanted = values[: values.index(through) + 1] if through else values
-    order = [missing_count(values), *map(F.asc_nulls_last, wanted)]
-    return top(frame, key, order, 1).drop(*values[len(wanted) :])
+    later = frame.columns[frame.columns.index(last_wanted) + 1 :]
+    flags = {name: F.when(F.isnotnull(name), True) for name in later if name not in key}
+    return frame.withColumns(flags)
 
 
 def fullest_row(columns: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ small side is nearly always the result of a deduplication or an aggregate, so ho
 beforehand and salted explicitly.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -17,7 +17,10 @@ from reelmart.session import shuffle_partitions
 SALT = "_salt"
 COPY = "copy"
 
-_PROBE_FRACTION = 0.02
+# The session setting for the share of rows in which hot values are looked for.
+PROBE_FRACTION = "spark.reelmart.skew.probeFraction"
+DEFAULT_PROBE_FRACTION = "0.02"
+
 _MIN_SIGHTINGS = 30
 _MAX_HOT_KEYS = 500
 _PIECES_PER_SHARE = 4
@@ -41,9 +44,10 @@ class Skew:
         deduplication. One small job counts a probe of the keys and returns the heaviest few.
         """
         partitions = shuffle_partitions(frame.sparkSession)
+        fraction = float(frame.sparkSession.conf.get(PROBE_FRACTION, DEFAULT_PROBE_FRACTION))
         heaviest = (
             frame.select(*columns)
-            .sample(fraction=_PROBE_FRACTION, seed=0)
+            .sample(fraction=fraction, seed=0)
             .select(F.posexplode(F.array(*columns)).alias("column", "value"))
             .where(F.isnotnull("value"))
             .groupingSets([["column", "value"], ["column"]], "column", "value")
@@ -78,13 +82,28 @@ class Skew:
         `spread_by` names columns that tell a hot value's rows apart; by default the measured ones.
         Only the lookup rows of hot values are copied.
         """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a salted join would repeat unmatched lookup rows in a {how} join")
-        column = on[0]
-        if not self.pieces[column]:
-            return facts.join(lookup, list(on), how)
-        scattered = self.scatter(facts, column, spread_by)
-        return scattered.join(self.replicate(lookup, column), [*on, SALT], how).drop(SALT)
+        facts, lookup, on = self._salted(facts, lookup, on, how, spread_by)
+        return facts.join(lookup, on, how).drop(SALT)
+
+    def join_deduplicated(
+        self,
+        facts: DataFrame,
+        deduplicate: Callable[[DataFrame, list[str]], DataFrame],
+        lookup: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+    ) -> DataFrame:
+        """`join` after `deduplicate(facts, key)`, whose key is `on` plus the measured columns.
+
+        Rows with the same key meet in the join's partitions anyway, so the two steps share one
+        shuffle and one sort. Only if every measured column has hot values could one key alone be
+        large. The rows are then deduplicated apart, which cuts such copies before the shuffle.
+        """
+        rest = [name for name in self.pieces if name not in on]
+        if all(self.pieces.values()):
+            return self.join(deduplicate(facts, [*on, *rest]), lookup, on, how)
+        facts, lookup, on = self._salted(facts, lookup, on, how)
+        return deduplicate(facts.repartition(*on), [*on, *rest]).join(lookup, on, how).drop(SALT)
 
     def scatter(self, facts: DataFrame, column: str, spread_by: Sequence[str] = ()) -> DataFrame:
         """Give each row one salt. It is a hash of the row, so a retried task repeats it."""
@@ -96,6 +115,21 @@ class Skew:
         salts = F.sequence(F.lit(0), self._piece_count(column) - 1)
         return lookup.withColumn(SALT, F.explode(salts))
 
+    def _salted(
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        on: Sequence[str],
+        how: str,
+        spread_by: Sequence[str] = (),
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a salted join would repeat unmatched lookup rows in a {how} join")
+        column = on[0]
+        if not self.pieces[column]:
+            return facts, lookup, list(on)
+        return self.scatter(facts, column, spread_by), self.replicate(lookup, column), [*on, SALT]
+
     def _piece_count(self, column: str) -> Column:
         hot = self.pieces[column]
         if not hot:

@@ -23,10 +23,11 @@ from reelmart.plans.dated_silver import (
     build_silver,
     lenient_movies,
     lenient_ratings,
-    roles_and_names,
+    person_names,
+    roles_with,
 )
 from reelmart.plans.steps import Steps
-from reelmart.plans.strict_silver import DIRECTOR, credit_skew
+from reelmart.plans.strict_silver import DIRECTOR
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE
 from reelmart.sources.dumps import Dumps
@@ -72,14 +73,14 @@ def top_by_genre(
     return top(genre_candidates(scored, min_votes), ["genre", DATE], order, top_n)
 
 
-def director_candidates(cast: DataFrame, scored: DataFrame, skew: Skew) -> DataFrame:
+def director_candidates(scored_cast: DataFrame) -> DataFrame:
     """Mean popularity and movie count of every director, per date. Namesakes stay apart.
 
-    The result has the people's names if `cast` has them.
+    `scored_cast` has the credits with their movie's score. Names are kept if it has them.
     """
-    person = [name for name in ("person_id", "person_name") if name in cast.columns]
+    person = [name for name in ("person_id", "person_name") if name in scored_cast.columns]
     return (
-        skew.join(cast.where(F.col("role") == DIRECTOR), scored, ["movie_id", DATE])
+        scored_cast.where(F.col("role") == DIRECTOR)
         .groupBy(*person, DATE)
         .agg(F.avg("popularity_score").alias("avg_popularity"), F.count("*").alias("movie_count"))
     )
@@ -219,13 +220,13 @@ def dated_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(stored_cast: DataFrame, scored: DataFrame) -> DataFrame:
-    skew = Skew.measure(stored_cast.where(F.col("role") == DIRECTOR), "movie_id", "person_id")
-    return director_candidates(stored_cast, scored, skew)
+    directors = stored_cast.where(F.col("role") == DIRECTOR)
+    skew = Skew.measure(directors, "movie_id", "person_id")
+    return director_candidates(skew.join(directors, scored, ["movie_id", DATE]))
 
 
 def _top_directors_of(dumps: Dumps, scored: DataFrame) -> DataFrame:
     """Names are joined last, when each person is one row and both sides are partitioned alike."""
-    roles, names = roles_and_names(dumps)
-    candidates = director_candidates(roles, scored, credit_skew(dumps.credits))
-    leaders = top_directors(candidates.join(names, ["person_id", DATE]))
+    candidates = director_candidates(roles_with(dumps.credits, scored, "movie_id"))
+    leaders = top_directors(candidates.join(person_names(dumps.people), ["person_id", DATE]))
     return leaders.select(DATE, "person_id", "person_name", "avg_popularity", "movie_count")

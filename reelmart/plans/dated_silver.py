@@ -4,7 +4,7 @@ Unreadable numbers become null and stay; only negative numbers and missing keys
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import to_decimal, to_integer
-from reelmart.operators.dedup import keep_fullest
-from reelmart.operators.skew import Skew
+from reelmart.operators.dedup import flags_after, keep_fullest
 from reelmart.plans.steps import Steps
 from reelmart.plans.strict_silver import FIRST_YEAR, credit_skew
 from reelmart.session import stack
@@ -34,33 +33,42 @@ _SOURCES = {
     "names": PEOPLE,
     "cast_crew": CREDITS,
 }
+# The columns that become numbers; all others stay text.
+_NUMBERS = {
+    "start_year": to_integer,
+    "runtime_minutes": to_integer,
+    "average_rating": to_decimal,
+    "num_votes": to_integer,
+    "ordering": to_integer,
+}
+_CAST_NAMES = {
+    "tconst": "movie_id",
+    "nconst": "person_id",
+    "primary_name": "person_name",
+    "category": "role",
+}
 
 
-def preprocess(
-    raw: DataFrame,
-    dataset: Dataset,
-    integers: Sequence[str] = (),
-    decimals: Sequence[str] = (),
-    through: str | None = None,
-) -> DataFrame:
-    """Trim and type a raw table, drop negative numbers, and keep each dump's fullest row per key.
-
-    With `through`, the columns after that one are left out of the result.
-    """
-    numbers = {name: to_integer(name) for name in integers}
-    numbers |= {name: to_decimal(name) for name in decimals}
+def typed_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """A raw table trimmed and typed, without the rows that lack a key or have a negative number."""
+    numbers = {name: read(name) for name, read in _NUMBERS.items() if name in dataset.columns}
     rows = read_cells(raw, *dataset.columns).withColumns(numbers).dropna(subset=dataset.key)
     for name in numbers:
         rows = rows.where(F.coalesce(name, F.lit(0)) >= 0)
-    key = [*dataset.key, DATE]
-    chosen = keep_fullest(rows, key, through)
-    return chosen.select(DATE, *dataset.key, *(name for name in chosen.columns if name not in key))
+    return rows
+
+
+def preprocess(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The fullest of the typed rows per date and key."""
+    values = (name for name in dataset.columns if name not in dataset.key)
+    chosen = keep_fullest(typed_rows(raw, dataset), [*dataset.key, DATE])
+    return chosen.select(DATE, *dataset.key, *values)
 
 
 def lenient_movies(titles: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Movies since `first_year` with all source columns, and genres as a never-empty array."""
     return (
-        preprocess(titles, TITLES, integers=["start_year", "runtime_minutes"])
+        preprocess(titles, TITLES)
         .where((F.col("title_type") == "movie") & (F.col("start_year") >= first_year))
         .withColumn("genres", F.split(F.coalesce("genres", F.lit(UNKNOWN_GENRE)), ","))
     )
@@ -68,43 +76,42 @@ def lenient_movies(titles: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame
 
 def lenient_ratings(ratings: DataFrame) -> DataFrame:
     """One typed rating per date and title. Nulls and ratings above 10 stay."""
-    return preprocess(ratings, RATINGS, integers=["num_votes"], decimals=["average_rating"])
+    return preprocess(ratings, RATINGS)
 
 
-def lenient_principals(credits: DataFrame, through: str | None = None) -> DataFrame:
+def lenient_principals(credits: DataFrame) -> DataFrame:
     """One credit per date, title and person."""
-    return preprocess(credits, CREDITS, integers=["ordering"], through=through)
+    return preprocess(credits, CREDITS)
 
 
-def lenient_names(people: DataFrame, through: str | None = None) -> DataFrame:
+def lenient_names(people: DataFrame) -> DataFrame:
     """One all-text row per date and person."""
-    return preprocess(people, PEOPLE, through=through)
+    return preprocess(people, PEOPLE)
 
 
-def roles_in(principals: DataFrame) -> DataFrame:
-    """The cast's columns of cleaned credits: date, movie_id, person_id and role."""
-    return principals.select(DATE, "tconst", "nconst", "category").toDF(
-        DATE, "movie_id", "person_id", "role"
-    )
+def link_cast(principals: DataFrame, names: DataFrame) -> DataFrame:
+    """Cleaned credits with their person's name; dropped if that date does not list the person."""
+    sides = (side.withColumnsRenamed(_CAST_NAMES) for side in (principals, names))
+    linked = credit_skew(principals).join(*sides, ["person_id", DATE])
+    return linked.select(DATE, *_CAST_NAMES.values())
 
 
-def names_in(names: DataFrame) -> DataFrame:
-    """The cast's columns of cleaned people: date, person_id and person_name."""
-    return names.select(DATE, "nconst", "primary_name").toDF(DATE, "person_id", "person_name")
+def person_names(people: DataFrame) -> DataFrame:
+    """The `person_name` that `lenient_names` gives each `person_id` and date."""
+    key = ["person_id", DATE]
+    rows = typed_rows(people, PEOPLE).withColumnsRenamed(_CAST_NAMES)
+    return keep_fullest(flags_after(rows, key, "person_name"), key).select(*key, "person_name")
 
 
-def roles_and_names(dumps: Dumps) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the cast straight from the raw tables, without their long text columns."""
-    return (
-        roles_in(lenient_principals(dumps.credits, through="category")),
-        names_in(lenient_names(dumps.people, through="primary_name")),
-    )
+def roles_with(credits: DataFrame, lookup: DataFrame, id_column: str) -> DataFrame:
+    """The roles that `lenient_principals` keeps, joined to `lookup` on a movie or person id.
 
-
-def link_cast(roles: DataFrame, names: DataFrame, skew: Skew) -> DataFrame:
-    """The roles with their person's name; dropped if that date does not list the person."""
-    linked = skew.join(roles, names, ["person_id", DATE])
-    return linked.select(DATE, "movie_id", "person_id", "person_name", "role")
+    It takes raw credits and shuffles them once, without their long text.
+    """
+    key = ["movie_id", "person_id", DATE]
+    rows = flags_after(typed_rows(credits, CREDITS).withColumnsRenamed(_CAST_NAMES), key, "role")
+    joined = credit_skew(credits).join_deduplicated(rows, keep_fullest, lookup, [id_column, DATE])
+    return joined.drop("ordering", "job", "characters")
 
 
 def build_silver(
@@ -149,8 +156,7 @@ def build_silver(
             log.warning("cast_crew: no credits or no names, nothing written")
             return 0
         principals, names = (silver[n].read().where(in_scope) for n in ("principals", "names"))
-        cast = link_cast(roles_in(principals), names_in(names), credit_skew(principals))
-        return store("cast_crew", cast)
+        return store("cast_crew", link_cast(principals, names))
 
     return written | steps.run("silver", {"cast_crew": link})
 
@@ -178,7 +184,8 @@ def dated_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits of every dump, with their people's names from the same dump."""
     dumps = Dumps.at(spark, data_dir)
-    return link_cast(*roles_and_names(dumps), credit_skew(dumps.credits))
+    cast = roles_with(dumps.credits, person_names(dumps.people), "person_id")
+    return cast.select(DATE, *_CAST_NAMES.values())
 
 
 def dated_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,12 +109,15 @@ def credit_skew(credits: DataFrame) -> Skew:
     return Skew.measure(ids, "movie_id", "person_id")
 
 
-def best_credits(credits: DataFrame, *, every_role: bool = False) -> DataFrame:
-    """Per title and person, the best-billed credit that has a role, or the best of every role."""
-    key = per_dump(credits, "movie_id", "person_id", *(["role"] if every_role else []))
+def billed_credits(credits: DataFrame) -> DataFrame:
+    """The staged credits with their `role` and their billing place, `ordering`, as a number."""
     staged = stage_credits(credits, role="category", ordering="ordering")
-    order = [F.isnull("role"), F.asc_nulls_last("ordering"), "role"]
-    return top(staged.withColumn("ordering", to_integer("ordering")), key, order, 1)
+    return staged.withColumn("ordering", to_integer("ordering"))
+
+
+def best_billed(billed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the best-billed credit; one with a role beats any without."""
+    return top(billed, key, [F.isnull("role"), F.asc_nulls_last("ordering"), "role"], 1)
 
 
 def best_names(people: DataFrame) -> DataFrame:
@@ -145,8 +148,9 @@ def clean_cast_crew(
     person keeps one row for each of their roles on a title. With `keep_unmatched`, credits that
     find no name stay, with a null one.
     """
-    linked = (skew or credit_skew(credits)).join(
-        best_credits(credits, every_role=every_role),
+    linked = (skew or credit_skew(credits)).join_deduplicated(
+        billed_credits(credits),
+        lambda billed, key: best_billed(billed, [*key, "role"] if every_role else key),
         best_names(people),
         per_dump(credits, "person_id"),
         "left" if keep_unmatched else "inner",

@@ -11,8 +11,8 @@ from reelmart.plans.strict_silver import (
     DIRECTOR,
     Catalogue,
     CleanedDumps,
-    best_credits,
-    stage_credits,
+    best_billed,
+    billed_credits,
 )
 from reelmart.plans.top_rated import best_rated_by_genre
 from reelmart.sources.datasets import DATE
@@ -42,9 +42,9 @@ def count_roles(cast_crew: DataFrame) -> DataFrame:
 
 def outranked_credits(credits: DataFrame, role: str = DIRECTOR) -> DataFrame:
     """The raw credits in `role` that give way to the same person's better-billed `kept_role`."""
-    key = per_dump(credits, "movie_id", "person_id")
-    in_role = stage_credits(credits, role="category").where(F.col("role") == role).distinct()
-    kept = best_credits(credits).where(F.col("role") != role)
+    key, billed = per_dump(credits, "movie_id", "person_id"), billed_credits(credits)
+    in_role = billed.where(F.col("role") == role).select(key).distinct()
+    kept = best_billed(billed, key).where(F.col("role") != role)
     return kept.join(in_role, key, "left_semi").select(*key, F.col("role").alias("kept_role"))
 
 
@@ -67,10 +67,11 @@ def problem_trends(dumps: Dumps) -> DataFrame:
 
 def score_differences(strict: DataFrame, lenient: DataFrame) -> DataFrame:
     """The movies that only one side has, or that the two score differently."""
+    key = per_dump(strict, "movie_id")
 
     def side(scored: DataFrame, name: str) -> DataFrame:
         score = F.col("popularity_score").alias(f"{name}_score")
-        return scored.select("movie_id", score, F.lit(True).alias(f"in_{name}"))
+        return scored.select(*key, score, F.lit(True).alias(f"in_{name}"))
 
     left, right = F.col("strict_score"), F.col("lenient_score")
     difference = (
@@ -80,7 +81,7 @@ def score_differences(strict: DataFrame, lenient: DataFrame) -> DataFrame:
     )
     return (
         side(strict, "strict")
-        .join(side(lenient, "lenient"), "movie_id", "full")
+        .join(side(lenient, "lenient"), key, "full")
         .select("movie_id", difference.alias("difference"), left, right)
         .where(F.isnotnull("difference"))
     )

@@ -78,29 +78,32 @@ class LandedFiles(Landing):
     def scan(cls, spark: SparkSession, folder: str, today: date) -> "LandedFiles":
         """List the dumps under `folder`, without opening them.
 
-        The file name tells the dataset and the modification time is the file date. A file landed
-        on the day of the nearest `YYYY-MM-DD` folder above it, or else `today`.
+        A dump is a file named `*.tsv.gz`, or a folder of that name with gzipped parts. The name
+        tells the dataset and the last modification is the file date. A dump landed on the day of
+        the nearest `YYYY-MM-DD` folder above it, or else `today`.
         """
-        files = (
+        decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+        dumps = (
             spark.read.format("binaryFile")
-            .options(pathGlobFilter="*.tsv.gz", recursiveFileLookup=True)
+            .options(pathGlobFilter="*.gz", recursiveFileLookup=True)
             .load(folder)
+            .groupBy(F.regexp_extract(decoded, r"(.*?\.tsv\.gz)(/|$)", 1).alias("file_path"))
+            .agg(F.max("modificationTime").alias("modified_at"))
+            .where(F.col("file_path") != "")
         )
-        path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-        file_name = F.substring_index(path, "/", -1)
-        known = (F.when(file_name == each.file_name, each.name) for each in DATASETS.values())
-        day = F.regexp_extract(path, r".*/(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
+        name = F.substring_index("file_path", "/", -1)
+        known = (F.when(name == each.file_name, each.name) for each in DATASETS.values())
+        day = F.regexp_extract("file_path", r".*/(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
         midnight = utc_midnight(F.coalesce(day, F.lit(today)))
-        arrival = F.row_number().over(
-            Window.partitionBy(file_name, midnight).orderBy("modificationTime", "path")
-        )
+        same_day = Window.partitionBy(name, midnight).orderBy("modified_at", "file_path")
+        landed_at = F.timestamp_micros(F.unix_micros(midnight) + F.row_number().over(same_day))
         return cls(
-            files.select(
-                F.xxhash64("path", "modificationTime").alias("file_id"),
-                F.coalesce(*known, file_name).alias("dataset"),
-                path.alias("file_path"),
-                F.col("modificationTime").alias("modified_at"),
-                F.timestamp_micros(F.unix_micros(midnight) + arrival).alias("landed_at"),
+            dumps.select(
+                F.xxhash64("file_path", "modified_at").alias("file_id"),
+                F.coalesce(*known, name).alias("dataset"),
+                "file_path",
+                "modified_at",
+                landed_at.alias("landed_at"),
             )
         )
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from reelmart.operators.skew import PROBE_FRACTION
 from reelmart.session import build_session
 from tests.rough_data import RoughCatalogue
 from tests.support import add_rows
@@ -16,8 +17,12 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """Its time zone is far from UTC, so that any job that depends on the zone fails."""
+    """Its time zone is far from UTC, so that any job that depends on the zone fails.
+
+    It probes every row for skew, so that small tables take the salted paths too.
+    """
     settings = {
+        PROBE_FRACTION: "1",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _QUICK_START,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

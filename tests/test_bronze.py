@@ -42,6 +42,14 @@ def test_each_day_gets_its_last_file(spark, tmp_path, folder, scan, caplog):
     assert counts["title_basics"] == IngestCounts(0, 0) and "title_basics: no file" in caplog.text
 
 
+def test_a_dump_can_come_as_a_folder_of_parts(folder, scan, current):
+    for part in "abc":
+        named = replace(RATINGS, file_name=f"part-{part}.tsv.gz")
+        land_file(folder / str(DAY_1) / RATINGS.file_name, named, [rating(part)], at(DAY_1))
+    reload_dumps(current, ByHeader(scan()), only_changed=True)
+    assert rows_of(current.dumps().ratings, "tconst") == [("a",), ("b",), ("c",)]
+
+
 def test_a_reload_leaves_nothing_of_the_load_before(folder, scan, current):
     land_day(folder, DAY_1, title_ratings=[rating("old")])
     reload_dumps(current, scan())

@@ -12,7 +12,9 @@ from reelmart.network.groups import collaboration_groups
 from reelmart.network.influence import people_influence
 from reelmart.network.partnerships import partnerships
 from reelmart.network.similar_titles import similar_crews
+from reelmart.operators.skew import Skew
 from reelmart.plans.strict_silver import Catalogue
+from reelmart.sources.dumps import Dumps
 from tests.support import (
     AS_IF_LARGE,
     add_rows,
@@ -71,6 +73,12 @@ def chain(people: list[str]) -> list[tuple]:
     return [credit("+".join(pair), each, "actor") for pair in pairwise(people) for each in pair]
 
 
+def test_the_rough_network_has_a_dominant_person_and_title(spark, rough_dir):
+    edges = credit_edges(Dumps.at(spark, rough_dir).latest().credits)
+    pieces = Skew.measure(edges, "person_id", "movie_id").pieces
+    assert (list(pieces["person_id"]), list(pieces["movie_id"])) == (["nm1"], ["tt1"])
+
+
 def test_groups_of_the_rough_catalogue(spark, rough_dir):
     with with_settings(spark, AS_IF_LARGE):
         groups = rows_of(collaboration_groups(spark, rough_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import fullest_row, keep_fullest
 from reelmart.operators.ranking import ranked_top
-from reelmart.operators.skew import COPY, Skew, repeat_rows
+from reelmart.operators.skew import COPY, DEFAULT_PROBE_FRACTION, PROBE_FRACTION, Skew, repeat_rows
 from reelmart.operators.snapshots import beside_previous
 from reelmart.session import small_frame
 from tests.support import AS_IF_LARGE, DAY_1, DAY_2, DAY_3, rows_of, with_settings
@@ -59,8 +59,9 @@ def test_ranks_are_exact_for_short_and_long_lists(spark, n):
     assert set(rows_of(ranked_top(frame, ["group"], [F.desc("id")], n))) == expected
 
 
-def test_only_the_dominant_value_is_salted(facts):
-    pieces = Skew.measure(facts, "key", "id").pieces
+def test_the_usual_probe_finds_just_the_dominant_value(spark, facts):
+    with with_settings(spark, {PROBE_FRACTION: DEFAULT_PROBE_FRACTION}):
+        pieces = Skew.measure(facts, "key", "id").pieces
     assert list(pieces["key"]) == [0] and not pieces["id"]
 
 
@@ -76,6 +77,19 @@ def test_a_salted_join_spreads_the_dominant_value(spark, facts, lookup):
         assert largest_share(Skew.measure(facts, "key", "id").join(facts, lookup, ["key"])) < 0.08
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    [{"key": {}, "id": {}}, {"key": {0: 11}, "id": {}}, {"key": {0: 11}, "id": {3: 5}}],
+    ids=["even", "hot key", "flood of copies"],
+)
+def test_deduplicating_within_a_join_changes_no_result(facts, lookup, pieces):
+    version = F.when(F.col("id") % 7 > 0, F.col("id"))
+    facts = facts.select("key", (F.col("id") % 2000).alias("id"), version.alias("version"))
+    together = Skew(pieces).join_deduplicated(facts, keep_fullest, lookup, ["key"], "left")
+    apart = keep_fullest(facts, ["key", "id"]).join(lookup, "key", "left")
+    assert rows_of(together) == rows_of(apart)
+
+
 def test_a_salted_full_join_is_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         Skew({"key": {}}).join(facts, lookup, ["key"], "full")

@@ -4,30 +4,39 @@ import re
 
 import pytest
 
+from reelmart.history.ratings import rating_history
 from reelmart.plans.dated_gold import dated_popularity, dated_top_by_genre, dated_top_directors
 from reelmart.plans.strict_silver import silver_cast_crew, silver_movies
+from reelmart.quality.after_load import reconcile_popularity
 from reelmart.quality.links import orphan_titles
 from reelmart.sources.dumps import Dumps
 from reelmart.sources.warehouse import DatedWarehouse
 from tests.support import AS_IF_LARGE, plan_of, with_settings
 
 
+def shuffles_of(spark, job, data_dir: str) -> int:
+    with with_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "64"}):
+        plan = plan_of(job(spark, data_dir))
+    assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 @pytest.mark.parametrize(
-    ("job", "shuffles"),
+    ("job", "usually", "with_a_flood_of_copies"),
     [
-        (silver_movies, 1),
-        (orphan_titles, 1),
-        (dated_popularity, 2),
-        (dated_top_by_genre, 3),
-        (silver_cast_crew, 4),
-        (dated_top_directors, 8),
+        (silver_movies, 1, 1),
+        (orphan_titles, 1, 1),
+        (dated_popularity, 2, 2),
+        (rating_history, 2, 2),
+        (dated_top_by_genre, 3, 3),
+        (silver_cast_crew, 3, 4),
+        (reconcile_popularity, 4, 4),
+        (dated_top_directors, 6, 8),
     ],
 )
-def test_no_more_shuffles_than_needed_even_with_dominant_keys(spark, rough_dir, job, shuffles):
-    with with_settings(spark, AS_IF_LARGE):
-        plan = plan_of(job(spark, rough_dir))
-    assert 0 < len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= shuffles
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+def test_the_number_of_shuffles(spark, large_dir, rough_dir, job, usually, with_a_flood_of_copies):
+    assert shuffles_of(spark, job, large_dir) == usually
+    assert shuffles_of(spark, job, rough_dir) == with_a_flood_of_copies
 
 
 def test_every_window_is_cut_before_its_shuffle(spark, rough_dir):
