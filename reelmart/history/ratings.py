@@ -40,11 +40,10 @@ def scores_as_of(dumps: Dumps) -> DataFrame:
     The as-of match is made between the two lists of dates, at most one entry per day each. The
     large tables then meet in a plain equi-join.
     """
-    title_dates = dump_dates(dumps.titles)
     matches = [
-        (day, title_dates[earlier - 1])
+        (day, dumps.title_dates[earlier - 1])
         for day in dump_dates(dumps.ratings)
-        if (earlier := bisect_right(title_dates, day))
+        if (earlier := bisect_right(dumps.title_dates, day))
     ]
     spark = dumps.titles.sparkSession
     calendar = lookup_frame(spark, matches, "rating_date date, catalogue_date date")

@@ -8,7 +8,7 @@ from reelmart.operators.snapshots import beside_previous
 from reelmart.plans.strict_silver import CleanedDumps, clean_movies
 from reelmart.plans.top_rated import best_rated_by_genre
 from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, dump_dates
+from reelmart.sources.dumps import Dumps
 
 _TRACKED_COLUMNS = ("title", "year", "runtime_minutes", "genres")
 
@@ -19,7 +19,7 @@ def movie_changes(dumps: Dumps) -> DataFrame:
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in _TRACKED_COLUMNS)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        beside_previous(clean_movies(dumps.titles), ["movie_id"], dump_dates(dumps.titles))
+        beside_previous(clean_movies(dumps.titles), ["movie_id"], dumps.title_dates)
         .where(F.isnotnull("previous_date") & ~old.eqNullSafe(new))
         .select(
             DATE,
@@ -33,8 +33,7 @@ def movie_changes(dumps: Dumps) -> DataFrame:
 
 def rank_moves(dumps: Dumps, top_n: int = TOP_MOVIES) -> DataFrame:
     """How each movie in a genre's best-rated `top_n`, now or one dump earlier, has moved."""
-    dates = dump_dates(dumps.titles)
-    rated = CleanedDumps(dumps.where(F.col(DATE).isin(dates))).rated_movies
+    rated = CleanedDumps(dumps.on_title_dates()).rated_movies
     ranks = best_rated_by_genre(rated, top_n).select(DATE, "genre", "movie_id", "rank")
     old, new = F.col("old.rank"), F.col("new.rank")
     movement = (
@@ -45,7 +44,7 @@ def rank_moves(dumps: Dumps, top_n: int = TOP_MOVIES) -> DataFrame:
         .otherwise("same")
     )
     return (
-        beside_previous(ranks, ["genre", "movie_id"], dates)
+        beside_previous(ranks, ["genre", "movie_id"], dumps.title_dates)
         .where(F.isnotnull("previous_date"))
         .select(
             DATE,

@@ -55,7 +55,8 @@ def score_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def lenient_popularity(dumps: Dumps) -> DataFrame:
     """`score_movies` straight from the raw tables."""
-    return score_movies(lenient_movies(dumps.titles), lenient_ratings(dumps.ratings))
+    ratings = lenient_ratings(dumps.on_title_dates().ratings)
+    return score_movies(lenient_movies(dumps.titles), ratings)
 
 
 def genre_candidates(scored: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:

@@ -25,7 +25,7 @@ from reelmart.plans.steps import Steps, failures_logged
 from reelmart.plans.strict_silver import DIRECTOR, Catalogue, CleanedDumps, CleanTables
 from reelmart.session import run_together, small_frame, stack
 from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, dump_dates, single_dump
+from reelmart.sources.dumps import Dumps, single_dump
 from reelmart.sources.folders import scratch_path, stash
 from reelmart.sources.tables import DELETED
 from reelmart.sources.warehouse import CurrentWarehouse
@@ -164,8 +164,8 @@ def purge_stale(warehouse: CurrentWarehouse, last_run: date | None) -> DataFrame
 
 def popularity_by_date(dumps: Dumps, *more: str) -> Iterator[tuple[date, DataFrame]]:
     """`movie_popularity` for each title dump, oldest first, from one pass over the raw tables."""
-    scored = stash(movie_popularity(CleanedDumps(dumps), *more, DATE), DATE)
-    return ((day, single_dump(scored, day)) for day in dump_dates(dumps.titles))
+    scored = stash(movie_popularity(CleanedDumps(dumps.on_title_dates()), *more, DATE), DATE)
+    return ((day, single_dump(scored, day)) for day in dumps.title_dates)
 
 
 def merge_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,16 +225,15 @@ def _last_seen() -> Column:
 
 def _catalogues_by_date(spark: SparkSession, dumps: Dumps) -> Iterator[tuple[date, Catalogue]]:
     """Clean all dumps in one pass, keeping only directors; each run reads its own partition."""
-    cleaned = CleanedDumps(dumps)
+    cleaned = CleanedDumps(dumps.on_title_dates())
     done = run_together(
         spark,
         {
             "directors": lambda: stash(cleaned.cast_crew.where(F.col("role") == DIRECTOR), DATE),
             "movies": lambda: stash(cleaned.movies, DATE),
             "ratings": lambda: stash(cleaned.ratings, DATE),
-            "dates": lambda: dump_dates(dumps.titles),
         },
     )
-    for day in done["dates"]:
+    for day in dumps.title_dates:
         tables = (single_dump(done[name], day) for name in ("movies", "ratings", "directors"))
         yield day, CleanTables(*tables, cleaned.skew)

@@ -16,7 +16,7 @@ from reelmart.plans.strict_silver import (
 )
 from reelmart.plans.top_rated import best_rated_by_genre
 from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, dump_dates, latest_date, per_dump
+from reelmart.sources.dumps import Dumps, latest_date, per_dump
 
 SCORE_TOLERANCE = 1e-6
 
@@ -50,11 +50,10 @@ def outranked_credits(credits: DataFrame, role: str = DIRECTOR) -> DataFrame:
 
 def problem_trends(dumps: Dumps) -> DataFrame:
     """Per title dump and kind of problem: how many are new, lasting or resolved since the last."""
-    dates = dump_dates(dumps.titles)
-    problems = find_problems(dumps.where(F.col(DATE).isin(dates)))
+    problems = find_problems(dumps.on_title_dates())
     was, still = F.isnotnull("old"), F.isnotnull("new")
     return (
-        beside_previous(problems, ["error_row", "error_desc"], dates)
+        beside_previous(problems, ["error_row", "error_desc"], dumps.title_dates)
         .groupBy(F.col(DATE).alias("run_date"), "error_desc")
         .agg(
             F.coalesce(F.sum("new.entries"), F.lit(0)).alias("logged_rows"),

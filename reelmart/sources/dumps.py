@@ -6,7 +6,7 @@ dumps, and every job treats each of them alone; a frame without that column is a
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache
+from functools import cache, cached_property
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,10 +52,19 @@ class Dumps:
     def people(self) -> DataFrame:
         return self[PEOPLE]
 
+    @cached_property
+    def title_dates(self) -> list[date]:
+        """The days that have a title dump, oldest first."""
+        return dump_dates(self.titles)
+
     def where(self, condition: Column) -> "Dumps":
         """The same tables under one filter."""
         return Dumps(lambda dataset: self[dataset].where(condition))
 
+    def on_title_dates(self) -> "Dumps":
+        """Only the days with a title dump. Ratings come more often, so most are never read."""
+        return self.where(F.col(DATE).isin(self.title_dates))
+
     def on(self, day: date | None) -> "Dumps":
         """The single dump of that day from each table."""
         return Dumps(lambda dataset: single_dump(self[dataset], day))
