@@ -21,5 +21,9 @@ def unnest_characters(credits: DataFrame) -> DataFrame:
 
 
 def character_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who plays whom in the newest credit dump."""
+    """Who plays whom in the newest credit dump.
+
+    Credits hold their characters as a JSON list, which cannot be searched or joined. This gives one
+    row per title, person and character.
+    """
     return unnest_characters(Dumps.at(spark, data_dir).latest().credits)

@@ -115,22 +115,37 @@ class CreditSketches:
 
 
 def approx_people_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many people work in each genre and role, in the newest dumps."""
+    """About how many people work in each genre and role, in the newest dumps.
+
+    Credits are counted exactly and people to about 1%. A credit counts in each genre of its movie.
+    """
     return people_per_genre(Catalogue.latest(spark, data_dir))
 
 
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How selective the vote threshold is in each genre of the newest dumps."""
+    """How selective the vote threshold is in each genre of the newest dumps.
+
+    One row per genre, with its movies, those that reach the threshold, and estimates of the median
+    and the 90th and 99th percentile of the votes.
+    """
     return vote_quantiles(Catalogue.latest(spark, data_dir).rated_movies)
 
 
 def approx_frequent_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that dominate the credits of all dumps, such as placeholders for uncredited work."""
+    """The ids that dominate the credits of all dumps, such as placeholders for uncredited work.
+
+    Such ids distort rankings and skew joins. All with at least 0.05% of the rows are found, without
+    a shuffle by id.
+    """
     return frequent_people(Dumps.at(spark, data_dir).credits)
 
 
 def approx_credits_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per credit dump; about how many distinct credits each has, and all so far."""
+    """Store a sketch per credit dump; about how many distinct credits each has, and all so far.
+
+    A credit is a pair of title and person. Totals come from merging the stored sketches, so they
+    cost nothing as history grows.
+    """
     sketches = CreditSketches(spark, scratch_path(spark, "warehouse"))
     sketches.update(Dumps.at(spark, data_dir).credits)
     return sketches.totals()

@@ -80,17 +80,29 @@ def genre_affinity(rated_movies: DataFrame) -> DataFrame:
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie-to-genre bridge table of the newest clean movies."""
+    """The movie-to-genre bridge table of the newest clean movies.
+
+    One row per movie and genre. `occurrences` above 1 marks a list that would repeat a key if it
+    were split naively.
+    """
     return genre_bridge(Catalogue.latest(spark, data_dir).movies)
 
 
 def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest rated movies by genre and year, with subtotals and a grand total."""
+    """The newest rated movies by genre and year, with subtotals and a grand total.
+
+    `level` tells the four kinds of rows apart; '' stands for all genres and 0 for all years. A
+    movie counts in each of its genres, but once in its year and in the total.
+    """
     return summarise_genres_and_years(Catalogue.latest(spark, data_dir).rated_movies)
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which genres occur together among the newest rated movies."""
+    """Which genres occur together among the newest rated movies.
+
+    One row per pair, in text order. A `lift` above 1 means that the two share more movies than
+    chance would give them.
+    """
     return genre_affinity(Catalogue.latest(spark, data_dir).rated_movies)
 
 

@@ -112,27 +112,47 @@ def fact_sheet(catalogue: Catalogue) -> DataFrame:
 
 
 def all_director_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every director of the newest dumps, before any minimum or cut."""
+    """Every director of the newest dumps, before any minimum or cut.
+
+    Look here to see why someone is missing from the top five. One row per id, so namesakes stay
+    apart.
+    """
     return director_scores(Catalogue.latest(spark, data_dir))
 
 
 def top_people_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five leading people of every role in the newest dumps."""
+    """The five leading people of every role in the newest dumps.
+
+    It applies the rules of the director ranking to writers, performers and all others: the best
+    mean popularity over at least three rated movies.
+    """
     return leaders_by_role(Catalogue.latest(spark, data_dir))
 
 
 def director_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every director's career, year by year, according to the newest dumps."""
+    """Every director's career, year by year, according to the newest dumps.
+
+    One row per director and year with a rated movie: that year's figures, the career's so far, and
+    the years since the last movie.
+    """
     return careers(Catalogue.latest(spark, data_dir))
 
 
 def namesake_directors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directors in the newest dumps whom the by-name ranking merges."""
+    """The directors in the newest dumps whom the by-name ranking merges.
+
+    One row per director who shares a name. The gap between `movie_count` and `merged_movie_count`
+    is what the name gains from the others.
+    """
     return namesakes(Catalogue.latest(spark, data_dir))
 
 
 def movie_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide reporting row per movie of the newest dumps."""
+    """One wide reporting row per movie of the newest dumps.
+
+    It saves dashboards the joins. Unrated movies stay, with nulls, and `directors` lists the names
+    in text order.
+    """
     return fact_sheet(Catalogue.latest(spark, data_dir))
 
 

@@ -1,5 +1,6 @@
 """Load, check and query a warehouse of movie-catalogue dumps."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -90,8 +91,9 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, root, data)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-    command("job", _job, data, output).add_argument("name", choices=all_jobs(), metavar="name")
-    command("jobs", _jobs)
+    jobs = list(all_jobs())
+    command("job", _job, data, output).add_argument("name", choices=jobs, metavar="name")
+    command("jobs", _jobs).add_argument("name", nargs="?", choices=jobs, metavar="name")
     return parser
 
 
@@ -191,8 +193,11 @@ def _job(arguments: Namespace) -> None:
     _deliver(all_jobs()[arguments.name](_session(), arguments.data), arguments.name, arguments)
 
 
-def _jobs(_arguments: Namespace) -> None:
-    """List the ready-made jobs."""
+def _jobs(arguments: Namespace) -> None:
+    """List the ready-made jobs, or explain one."""
+    if arguments.name:
+        print(inspect.getdoc(all_jobs()[arguments.name]))
+        return
     for name, job in all_jobs().items():
         print(f"{name:28}{purpose(job)}")
 

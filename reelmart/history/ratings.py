@@ -87,15 +87,26 @@ def biggest_gainers(dumps: Dumps, top_n: int = TOP_MOVIES) -> DataFrame:
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rating dumps condensed into versions with validity dates."""
+    """All rating dumps condensed into versions with validity dates.
+
+    A version lasts from `valid_from` until just before `valid_to`, which is null for the current
+    one. A day without a clean rating ends it, even if the same values come back.
+    """
     return rating_versions(Dumps.at(spark, data_dir))
 
 
 def popularity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity of every movie on every ratings date, as it could be known that day."""
+    """The popularity of every movie on every ratings date, as it could be known that day.
+
+    Titles arrive less often than ratings, so a same-day join leaves most days empty.
+    `catalogue_date` tells which title dump was used instead.
+    """
     return scores_as_of(Dumps.at(spark, data_dir))
 
 
 def vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten movies that gained most votes with each ratings dump."""
+    """The ten movies that gained most votes with each ratings dump.
+
+    It shows what is trending, which total votes do not. A movie needs a clean rating on both dates.
+    """
     return biggest_gainers(Dumps.at(spark, data_dir))

@@ -58,10 +58,18 @@ def rank_moves(dumps: Dumps, top_n: int = TOP_MOVIES) -> DataFrame:
 
 
 def title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed of the clean movies over all title dumps."""
+    """The change feed of the clean movies over all title dumps.
+
+    One row per date and movie that was `added`, `removed` or `changed`. A movie that became invalid
+    counts as removed.
+    """
     return movie_changes(Dumps.at(spark, data_dir))
 
 
 def genre_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who entered, left or moved within each genre's best-rated ten, over all title dumps."""
+    """Who entered, left or moved within each genre's best-rated ten, over all title dumps.
+
+    One row per date, genre and movie that is in the ten on that date or the one before, with both
+    ranks.
+    """
     return rank_moves(Dumps.at(spark, data_dir))

@@ -58,7 +58,11 @@ def recommend_performers(catalogue: Catalogue, *, top_n: int = 10, depth: int =
 
 
 def recommend_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten performers for each director of the newest dumps, none of whom they have worked with."""
+    """Ten performers for each director of the newest dumps, none of whom they have worked with.
+
+    Performers rank high if they are busy in the circles in which the director works. Scores can be
+    compared only within one director's list.
+    """
     return recommend_performers(Catalogue.latest(spark, data_dir))
 
 

@@ -54,7 +54,11 @@ def predict_genres(catalogue: Catalogue) -> DataFrame:
 
 
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested genre for every movie of the newest dumps, those without one included."""
+    """A suggested genre for every movie of the newest dumps, those without one included.
+
+    Such movies would otherwise miss the genre rankings. A fifth of the others are held out as the
+    `test` subset, on which the suggestions can be judged.
+    """
     return predict_genres(Catalogue.latest(spark, data_dir))
 
 

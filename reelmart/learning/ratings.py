@@ -43,7 +43,11 @@ def predict_ratings(catalogue: Catalogue) -> DataFrame:
 
 
 def predict_movie_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated rating for every movie of the newest dumps, unrated ones included."""
+    """An estimated rating for every movie of the newest dumps, unrated ones included.
+
+    A fifth of the rated movies are held out as the `test` subset, on which the estimates can be
+    judged.
+    """
     return predict_ratings(Catalogue.latest(spark, data_dir))
 
 

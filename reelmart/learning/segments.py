@@ -44,7 +44,11 @@ def segment_movies(rated_movies: DataFrame, *, segments: int = 8, seed: int = 7)
 
 
 def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated movies of the newest dumps in eight segments."""
+    """The rated movies of the newest dumps in eight segments.
+
+    Segments group movies that are alike in year, runtime, rating and audience, across genres. A
+    large `squared_distance` marks a movie that fits none of them.
+    """
     return segment_movies(Catalogue.latest(spark, data_dir).rated_movies)
 
 

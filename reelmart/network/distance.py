@@ -50,7 +50,11 @@ def distances_from(edges: DataFrame, source: str) -> DataFrame:
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far everyone in the newest dump is from its most prolific director."""
+    """How far everyone in the newest dump is from its most prolific director.
+
+    Sharing a title is one step. The `distance` is 0 for that director, `source_id`, and null for
+    people whom no chain reaches.
+    """
     credits = Dumps.at(spark, data_dir).latest().credits
     source = most_prolific_director(credits)
     if source is None:

@@ -41,7 +41,11 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups into which shared titles join the people of the newest dump."""
+    """The groups into which shared titles join the people of the newest dump.
+
+    Small groups are scenes of their own, or ids that failed to link up. One row per person; a group
+    is named after its smallest id.
+    """
     return connected_groups(credit_edges(Dumps.at(spark, data_dir).latest().credits))
 
 

@@ -29,7 +29,10 @@ def rank_people(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85
 
 
 def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The influence of everyone credited in the newest dump."""
+    """The influence of everyone credited in the newest dump.
+
+    Unlike a count of titles, it rewards working with people who are well connected themselves.
+    """
     return rank_people(credit_edges(Dumps.at(spark, data_dir).latest().credits))
 
 

@@ -61,7 +61,11 @@ def partnerships(
 
 
 def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directors and performers with three or more joint rated movies in the newest dumps."""
+    """The directors and performers with three or more joint rated movies in the newest dumps.
+
+    One row per pair, with the years that the partnership spans and the mean popularity of its
+    movies.
+    """
     return partnerships(Catalogue.latest(spark, data_dir))
 
 

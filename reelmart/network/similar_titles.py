@@ -51,7 +51,11 @@ def similar_crews(
 
 
 def similar_titles_by_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely sequels and double entries in the newest dump."""
+    """Likely sequels and double entries in the newest dump.
+
+    One row per pair of titles that share at least four people, who make up three quarters or more
+    of both crews together.
+    """
     return similar_crews(credit_edges(Dumps.at(spark, data_dir).latest().credits))
 
 

@@ -179,7 +179,12 @@ class DeliveryArchive:
 
 
 def skip_unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the changed deliveries into a new archive, and tell what became of each file."""
+    """Load the changed deliveries into a new archive, and tell what became of each file.
+
+    Publishers send the same file again, and loading it twice would double its rows. A file is
+    `loaded` if its date is the newest so far for its dataset, `skipped` if not, and `ignored` if
+    the dataset is unknown.
+    """
     archive = DeliveryArchive(spark, scratch_path(spark, "archive"))
     return archive.load_changed(LandedLines.at(spark, data_dir))
 

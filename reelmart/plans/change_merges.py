@@ -76,7 +76,11 @@ class MergedCastCrew:
 
 
 def merge_popularity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and real updates that each dump in turn makes to the popularity table."""
+    """The inserts and real updates that each dump in turn makes to the popularity table.
+
+    Consumers can follow this feed instead of comparing whole tables. Each row has the run's date,
+    the `action`, and the movie's score and votes before and after.
+    """
     popularity = TrackedPopularity(spark, scratch_path(spark, "warehouse"))
     for day, scored in popularity_by_date(Dumps.at(spark, data_dir)):
         popularity.merge(scored, day)
@@ -84,7 +88,11 @@ def merge_popularity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_silver_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stamped cast table after applying every credit dump in turn."""
+    """The stamped cast table after applying every credit dump in turn.
+
+    The cast is the largest table and changes little, so only inserts, updates and deletes are
+    written. Apart from its stamps, the result equals the cast of the last dump.
+    """
     dumps = Dumps.at(spark, data_dir)
     merged = MergedCastCrew(spark, scratch_path(spark, "warehouse"))
     cast_crew = stash(CleanedDumps(dumps).cast_crew, DATE)

@@ -44,7 +44,11 @@ def run_daily(warehouse: CurrentWarehouse, landing: Landing, run_date: date) ->
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three merged gold tables, stacked, after one daily run per day with a delivery."""
+    """The three merged gold tables, stacked, after one daily run per day with a delivery.
+
+    This replays the warehouse's whole life from the landing zone. Rows that a later run no longer
+    has stay, with the stamps of the last run that had them.
+    """
     warehouse = CurrentWarehouse(spark, scratch_path(spark, "warehouse"))
     landing = LandedLines.at(spark, data_dir)
     for day in landing.days():

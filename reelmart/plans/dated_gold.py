@@ -160,17 +160,29 @@ def publish_gold(
 
 
 def dated_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrounded popularity of every rated movie in every dump."""
+    """The unrounded popularity of every rated movie in every dump.
+
+    One row per date and movie that the same day both lists and rates. Without a rating or votes the
+    score is null, and the row stays.
+    """
     return flatten_arrays(lenient_popularity(Dumps.at(spark, data_dir)))
 
 
 def dated_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's ten most popular movies with at least 5000 votes, in every dump."""
+    """Each genre's ten most popular movies with at least 5000 votes, in every dump.
+
+    The threshold keeps out movies that a handful of fans rated highly. A movie competes in each of
+    its genres, or under `Unknown` if it has none.
+    """
     return flatten_arrays(top_by_genre(lenient_popularity(Dumps.at(spark, data_dir))))
 
 
 def dated_top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five directors with the best mean popularity over three or more movies, in every dump."""
+    """The five directors with the best mean popularity over three or more movies, in every dump.
+
+    The minimum keeps one hit from making a career. A movie without a score counts towards it, but
+    not towards the mean.
+    """
     dumps = Dumps.at(spark, data_dir)
     return _top_directors_of(dumps, lenient_popularity(dumps))
 
@@ -178,14 +190,21 @@ def dated_top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_directors_min_votes(
     spark: SparkSession, data_dir: str, min_votes: int = MIN_VOTES
 ) -> DataFrame:
-    """The five leading directors of every dump when movies with few votes do not count at all."""
+    """The five leading directors of every dump when movies with few votes do not count at all.
+
+    Compare it with `dated_top_directors` to see how much that ranking owes to obscure movies.
+    """
     dumps = Dumps.at(spark, data_dir)
     well_known = lenient_popularity(dumps).where(F.col("num_votes") >= min_votes)
     return _top_directors_of(dumps, well_known)
 
 
 def export_popularity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the popularity of all dumps as one CSV file, and read it back."""
+    """Export the popularity of all dumps as one CSV file, and read it back.
+
+    The file is meant for spreadsheets: it has a header, genres in one field, and empty fields for
+    nulls. What comes back equals `dated_popularity`.
+    """
     warehouse = DatedWarehouse(spark, scratch_path(spark, "warehouse"))
     scored = lenient_popularity(Dumps.at(spark, data_dir))
     rows = scored.select(warehouse.gold["popularity"].columns)
@@ -193,7 +212,11 @@ def export_popularity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dated_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and export gold for all dumps; per date, its status and the rows at each stage."""
+    """Build and export gold for all dumps; per date, its status and the rows at each stage.
+
+    A date without movies or ratings is `skipped`. The candidate counts, taken before each ranking's
+    cut, show where rows were lost when a table is smaller than expected.
+    """
     warehouse = DatedWarehouse(spark, scratch_path(spark, "warehouse"))
     bronze = Dumps.at(spark, data_dir)
     build_silver(warehouse, bronze)

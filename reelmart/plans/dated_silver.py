@@ -162,34 +162,56 @@ def build_silver(
 
 
 def dated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leniently cleaned movies of every dump, with genres as comma-separated text."""
+    """The leniently cleaned movies of every dump, with genres as comma-separated text.
+
+    Type and year are checked after the fullest row is chosen. Movies without a runtime or title
+    stay, unlike in `silver_movies`.
+    """
     return flatten_arrays(lenient_movies(Dumps.at(spark, data_dir).titles))
 
 
 def dated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leniently cleaned ratings of every dump."""
+    """The leniently cleaned ratings of every dump.
+
+    One row per date and title. Rows with a negative number are dropped before the choice; null
+    values and ratings above 10 stay.
+    """
     return lenient_ratings(Dumps.at(spark, data_dir).ratings)
 
 
 def dated_principals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leniently cleaned credits of every dump."""
+    """The leniently cleaned credits of every dump.
+
+    One row per date, title and person, so a title keeps all its people and each of them one role.
+    """
     return lenient_principals(Dumps.at(spark, data_dir).credits)
 
 
 def dated_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leniently cleaned people of every dump."""
+    """The leniently cleaned people of every dump.
+
+    One row per date and person, all text. The fullest row is taken whole; rows are never mixed.
+    """
     return lenient_names(Dumps.at(spark, data_dir).people)
 
 
 def dated_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credits of every dump, with their people's names from the same dump."""
+    """The credits of every dump, with their people's names from the same dump.
+
+    One row per date, title and person. A credit whose person that day does not list is dropped, so
+    adding a date never changes another.
+    """
     dumps = Dumps.at(spark, data_dir)
     cast = roles_with(dumps.credits, person_names(dumps.people), "person_id")
     return cast.select(DATE, *_CAST_NAMES.values())
 
 
 def dated_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new silver layer from all dumps; rows read and stored per table and date."""
+    """Build a new silver layer from all dumps; rows read and stored per table and date.
+
+    The gap between the two counts is what the cleaning removed. The cast is measured against the
+    raw credits.
+    """
     warehouse = DatedWarehouse(spark, scratch_path(spark, "warehouse"))
     bronze = Dumps.at(spark, data_dir)
     build_silver(warehouse, bronze)

@@ -169,7 +169,11 @@ def popularity_by_date(dumps: Dumps, *more: str) -> Iterator[tuple[date, DataFra
 
 
 def merge_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity table after upserting every dump in turn."""
+    """The popularity table after upserting every dump in turn.
+
+    One row per movie that was ever clean and rated, with its last values. `dw_create_date` is the
+    first run that had it, and `dw_update_date` the last one after that.
+    """
     table = _new_warehouse(spark).gold["movie_popularity"]
     for day, scored in popularity_by_date(Dumps.at(spark, data_dir)):
         upsert(table, scored, day)
@@ -177,7 +181,10 @@ def merge_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie that was ever among a genre's ten most popular, after merging each dump."""
+    """Every movie that was ever among a genre's ten most popular, after merging each dump.
+
+    One row per genre and movie. A genre can have more than ten; the stamps tell which are current.
+    """
     table = _new_warehouse(spark).gold["top_by_genre"]
     for day, scored in popularity_by_date(Dumps.at(spark, data_dir), "genres"):
         upsert(table, genre_leaders(scored).drop("rank"), day)
@@ -185,14 +192,21 @@ def merge_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_director_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every director who was ever among the leading five, after merging each dump."""
+    """Every director who was ever among the leading five, after merging each dump.
+
+    One row per name, with the mean score and movie count of the last run in which it led.
+    """
     warehouse = _new_warehouse(spark)
     replay_gold(warehouse, Dumps.at(spark, data_dir), ["director_analytics"])
     return warehouse.gold["director_analytics"].read()
 
 
 def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every dump into a new gold layer; the rows inserted, updated and held by each run."""
+    """Merge every dump into a new gold layer; the rows inserted, updated and held by each run.
+
+    A key that is already stored counts as updated even if nothing changed. Nothing is deleted, so a
+    table's size is the sum of its inserts.
+    """
     runs = replay_gold(_new_warehouse(spark), Dumps.at(spark, data_dir))
     return small_frame(
         spark,
@@ -207,7 +221,11 @@ def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every dump into a new gold layer, then delete and list the stale rows."""
+    """Merge every dump into a new gold layer, then delete and list the stale rows.
+
+    Upserts never delete, so former leaders and withdrawn movies pile up. Each deleted row is
+    returned with its score and the date on which it was `last_seen`.
+    """
     warehouse = _new_warehouse(spark)
     runs = replay_gold(warehouse, Dumps.at(spark, data_dir))
     return purge_stale(warehouse, max(runs, default=None))

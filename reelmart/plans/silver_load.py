@@ -126,7 +126,11 @@ def refresh_silver(warehouse: CurrentWarehouse, dumps: Dumps | None = None) -> S
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest dumps into a new silver layer; staged, clean and bad rows per table."""
+    """Load the newest dumps into a new silver layer; staged, clean and bad rows per table.
+
+    The counts need not add up: a duplicate is neither clean nor bad, and some gaps are not logged.
+    `rejected_movies` and `rejected_ratings` account for every row.
+    """
     warehouse = CurrentWarehouse(spark, scratch_path(spark, "warehouse"))
     report = refresh_silver(warehouse, Dumps.at(spark, data_dir).latest())
     return small_frame(
@@ -137,7 +141,11 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that a load of the newest dumps appends to an empty error log."""
+    """The entries that a load of the newest dumps appends to an empty error log.
+
+    There is one per repeated movie id, per invalid movie or rating row, and per credit that finds
+    no stored name. `error_row` is the id concerned.
+    """
     error_log = CurrentWarehouse(spark, scratch_path(spark, "warehouse")).error_log
     log_problems(error_log, Dumps.at(spark, data_dir).latest())
     return error_log.read().drop("logged_at")

@@ -231,21 +231,37 @@ class CleanedDumps(Catalogue):
 
 
 def silver_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid movies since 2000 in the newest title dump."""
+    """The valid movies since 2000 in the newest title dump.
+
+    One row per id, from its fullest raw row, which needs a readable year, a positive runtime and a
+    title of at most 1000 characters. Genres stay an unsplit list.
+    """
     return Catalogue.latest(spark, data_dir).movies
 
 
 def silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ratings in the newest ratings dump."""
+    """The valid ratings in the newest ratings dump.
+
+    One row per title of any type, from its fullest raw row, which needs a rating from 0 to 10 and a
+    whole number of votes that is not negative.
+    """
     return Catalogue.latest(spark, data_dir).ratings
 
 
 def silver_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest credits with their people's names, one per title and person."""
+    """The newest credits with their people's names, one per title and person.
+
+    Titles of all types count. A person with several roles on a title keeps the best-billed one, and
+    credits of unlisted people are dropped.
+    """
     return Catalogue.latest(spark, data_dir).cast_crew
 
 
 def full_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest credits with nothing dropped: every role of every person, named or not."""
+    """The newest credits with nothing dropped: every role of every person, named or not.
+
+    Use it instead of `silver_cast_crew` where writer-directors, or people who are listed later than
+    their credits, matter.
+    """
     dump = Dumps.at(spark, data_dir).latest()
     return clean_cast_crew(dump.credits, dump.people, every_role=True, keep_unmatched=True)

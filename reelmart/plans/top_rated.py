@@ -58,7 +58,11 @@ def refresh_top_rated(
 
 
 def refresh_top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated movies of each genre in the newest dumps, as stored by a rebuild."""
+    """The ten best-rated movies of each genre in the newest dumps, as stored by a rebuild.
+
+    Unlike the popularity ranking, it goes by rating first, has no vote threshold, shows the `rank`,
+    and keeps no former leaders.
+    """
     warehouse = CurrentWarehouse(spark, scratch_path(spark, "warehouse"))
     refresh_top_rated(warehouse, Catalogue.latest(spark, data_dir))
     return warehouse.gold["top_rated_by_genre"].read()

@@ -87,7 +87,11 @@ def score_differences(strict: DataFrame, lenient: DataFrame) -> DataFrame:
 
 
 def leaked_token_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null genres and leaked tokens in the clean movies and in the best-rated ranking."""
+    """Null genres and leaked tokens in the clean movies and in the best-rated ranking.
+
+    A token that survives the cleaning would show up in reports as a genre. One row per finding;
+    sound tables give none.
+    """
     catalogue = Catalogue.latest(spark, data_dir)
     ranking = best_rated_by_genre(catalogue.rated_movies)
     return leaked_genres("movies", catalogue.movies, "genres").unionByName(
@@ -96,22 +100,36 @@ def leaked_token_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest clean cast per role: a load that lost its directors shows at once."""
+    """The newest clean cast per role: a load that lost its directors shows at once.
+
+    Roles are compared exactly, so misspelled ones stand out as rows of their own.
+    """
     return count_roles(Catalogue.latest(spark, data_dir).cast_crew)
 
 
 def hidden_director_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directing that the rankings miss, because the cast table keeps one role per title."""
+    """Directing that the rankings miss, because the cast table keeps one role per title.
+
+    One row per title and person who directed it but is billed earlier as `kept_role`.
+    """
     return outranked_credits(Dumps.at(spark, data_dir).latest().credits)
 
 
 def new_errors_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error log's findings change from load to load, as the basis for an alert."""
+    """How the error log's findings change from load to load, as the basis for an alert.
+
+    Most findings recur every day, so a growing log says little. Per run and description, this
+    counts the ids that are new, lasting and resolved.
+    """
     return problem_trends(Dumps.at(spark, data_dir))
 
 
 def reconcile_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where strict and lenient cleaning disagree about popularity, on the newest title date."""
+    """Where strict and lenient cleaning disagree about popularity, on the newest title date.
+
+    It explains why the two flows' rankings differ. A movie's `difference` is `only_strict`,
+    `only_lenient` or `score`.
+    """
     dumps = Dumps.at(spark, data_dir)
     dumps = dumps.where(F.col(DATE) == F.lit(latest_date(dumps.titles)))
     return score_differences(CleanedDumps(dumps).rated_movies, lenient_popularity(dumps))

@@ -73,15 +73,26 @@ def check_known_for(dump: Dumps) -> DataFrame:
 
 
 def unmatched_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credited people without an entry or a name in the newest people dump."""
+    """Credited people without an entry or a name in the newest people dump.
+
+    Their credits are dropped or nameless in silver. One row per person, with the `reason` and how
+    many credit rows and titles are affected.
+    """
     return nameless_people(Dumps.at(spark, data_dir).latest())
 
 
 def orphan_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rated or credited titles that the newest title dump does not list."""
+    """Rated or credited titles that the newest title dump does not list.
+
+    Joins lose these rows without a trace. One row per id, with its rating rows and credit rows.
+    """
     return unlisted_titles(Dumps.at(spark, data_dir).latest())
 
 
 def known_for_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest known-for lists, checked against the newest titles and credits."""
+    """The newest known-for lists, checked against the newest titles and credits.
+
+    One row per person and title that they are known for. A false `title_listed` or
+    `person_credited` means that the dumps are out of step.
+    """
     return check_known_for(Dumps.at(spark, data_dir).latest())

@@ -140,37 +140,65 @@ def sample_rows(stored: DataFrame, fraction: float = 0.05, seed: int = 0) -> Dat
 
 
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each landed file's header and cell counts against its dataset's columns."""
+    """Check each landed file's header and cell counts against its dataset's columns.
+
+    Loads read cells by position and tolerate ragged lines, so a changed layout would pass
+    unnoticed. One row per file, with `header_ok` and its data, blank, short and long lines.
+    """
     return check_files(LandedLines.at(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated keys of every dump of all four datasets; one version means plain copies."""
+    """The repeated keys of every dump of all four datasets; one version means plain copies.
+
+    Copies are harmless, but several versions mean that the cleaning has to choose. One row per
+    dataset, date and key.
+    """
     return _for_each_dataset(Dumps.at(spark, data_dir), repeated_keys)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of every source column in every dump of all four datasets."""
+    """The profile of every source column in every dump of all four datasets.
+
+    Compare dates to notice when the publisher changes how values are spelled, padded or left out.
+    All counts are exact.
+    """
     return _for_each_dataset(Dumps.at(spark, data_dir), profile_columns)
 
 
 def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full the rows of every dump are, by the count that decides between repeated keys."""
+    """How full the rows of every dump are, by the count that decides between repeated keys.
+
+    One row per dataset, date and number of `filled_cells`. A shift towards fewer cells means that
+    the source has got thinner.
+    """
     return _for_each_dataset(Dumps.at(spark, data_dir), count_by_completeness)
 
 
 def dump_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that each dump kept, added and lost, with a flag for dumps that look cut short."""
+    """The keys that each dump kept, added and lost, with a flag for dumps that look cut short.
+
+    One row per dataset and date but the first. The flag is set if over a tenth of the keys are
+    gone.
+    """
     return _for_each_dataset(Dumps.at(spark, data_dir), key_turnover)
 
 
 def load_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, duration and lateness of every bronze load."""
+    """Size, duration and lateness of every bronze load.
+
+    One row per dataset and date. A row is late if it was loaded on a later UTC day than its dump's;
+    that tells how long a dump takes to settle.
+    """
     return _for_each_dataset(Dumps.at(spark, data_dir), lambda raw, _: load_times(raw))
 
 
 def sample_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable 5% of the raw title rows, for quick development runs."""
+    """A repeatable 5% of the raw title rows, for quick development runs.
+
+    Rows of all dumps are drawn one by one and left uncleaned, so the sample has the same dirt as
+    the whole.
+    """
     return sample_rows(Dumps.at(spark, data_dir).titles).select(*TITLES.columns, DATE)
 
 

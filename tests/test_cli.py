@@ -69,3 +69,5 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_jobs())
+    assert main(["jobs", "genre_pairs"]) == 0
+    assert "lift" in capsys.readouterr().out
