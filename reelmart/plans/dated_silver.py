@@ -124,8 +124,9 @@ def build_silver(
 ) -> dict[str, int]:
     """Clean the bronze rows of `day`, or of all dates, into the five silver tables.
 
-    An incremental run replaces only the dates it reads; a full one replaces the tables. A table
-    without rows is skipped with a warning. Returns the rows written per table.
+    An incremental run replaces only the dates it reads; `day` is replaced even if none of its rows
+    is clean. A full run replaces the tables, but skips one that would be left without rows. Either
+    skips, with a warning, a table that has no input. Returns the rows written per table.
     """
     warehouse.create("silver")
     silver, steps = warehouse.silver, steps or Steps(warehouse.spark)
@@ -133,15 +134,16 @@ def build_silver(
     bronze = bronze.where(in_scope)
 
     def store(name: str, rows: DataFrame) -> int:
-        table = silver[name]
-        return table.replace_partitions(rows) if incremental else table.replace(rows)
+        if incremental:
+            return silver[name].replace_partitions(rows, covering=[day] if day else [])
+        return silver[name].replace(rows)
 
     def clean(name: str, rule: Callable[[DataFrame], DataFrame]) -> int:
         raw = bronze[_SOURCES[name]]
-        written = store(name, rule(raw))
-        if not written and raw.isEmpty():
+        if raw.isEmpty():
             log.warning("bronze %s has no rows for %s", _SOURCES[name].name, day or "any date")
-        return written
+            return 0
+        return store(name, rule(raw))
 
     rules = {
         "movies": lenient_movies,
@@ -152,7 +154,7 @@ def build_silver(
     written = steps.run("silver", {name: partial(clean, name, rules[name]) for name in rules})
 
     def link() -> int:
-        if 0 in (written.get("principals"), written.get("names")):
+        if not incremental and 0 in (written.get("principals"), written.get("names")):
             log.warning("cast_crew: no credits or no names, nothing written")
             return 0
         principals, names = (silver[n].read().where(in_scope) for n in ("principals", "names"))

@@ -31,7 +31,11 @@ def rebuild_text_tables(warehouse: CurrentWarehouse, dumps: Dumps | None = None)
 
 
 def silver_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the newest dumps whole, trimmed and with true nulls; the rows of all four tables."""
+    """Store the newest dumps whole, trimmed and with true nulls; the rows of all four tables.
+
+    They are the starting point for series, shorts and older films, which the typed tables leave
+    out.
+    """
     warehouse = CurrentWarehouse(spark, scratch_path(spark, "warehouse"))
     rebuild_text_tables(warehouse, Dumps.at(spark, data_dir).latest())
     return stacked_cells(warehouse.text)

@@ -52,14 +52,21 @@ def quarantine(root: str, name: str, rejected: DataFrame) -> SnapshotTable:
 
 
 def rejected_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the newest dump's movie rows that silver does not keep."""
+    """Quarantine the newest dump's movie rows that silver does not keep.
+
+    Each row keeps its cells as text, so that it can be traced and sent back to the publisher. Its
+    `reasons` are those of `movie_faults`, and `duplicate`.
+    """
     staged = stage_movies(Dumps.at(spark, data_dir).latest().titles)
     rejected = rejected_rows(staged, movie_faults())
     return quarantine(scratch_path(spark, "warehouse"), "movies", rejected).read()
 
 
 def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the newest dump's rating rows that silver does not keep."""
+    """Quarantine the newest dump's rating rows that silver does not keep.
+
+    Each row keeps its cells as text. Its `reasons` are those of `rating_faults`, and `duplicate`.
+    """
     staged = stage_ratings(Dumps.at(spark, data_dir).latest().ratings)
     rejected = rejected_rows(staged, rating_faults())
     return quarantine(scratch_path(spark, "warehouse"), "ratings", rejected).read()

@@ -57,12 +57,19 @@ class LivePopularity:
 
 
 def stream_merge_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all ratings into a new popularity table of the newest clean movies."""
+    """Stream all ratings into a new popularity table of the newest clean movies.
+
+    One row per movie, with the valid rating of the newest dump that has one. Scores move as ratings
+    arrive, without waiting for the daily run.
+    """
     return _follow_all(spark, data_dir, rank_genres=False).scores.read().drop(LOADED)
 
 
 def stream_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all ratings; each genre's ten most popular movies after the last batch."""
+    """Stream all ratings; each genre's ten most popular movies after the last batch.
+
+    Unlike the merged ranking, it holds no former leaders.
+    """
     return _follow_all(spark, data_dir, rank_genres=True).ranking.read()
 
 

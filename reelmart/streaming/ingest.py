@@ -72,12 +72,18 @@ def monitor_load(credits: DataFrame, root: str, window: str = "10 minutes") -> D
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed lines into a new bronze table, leaving out unchanged deliveries."""
+    """Stream the landed lines into a new bronze table, leaving out unchanged deliveries.
+
+    One row per file and data line, with its cells untouched.
+    """
     lines = table_stream(spark, data_dir, "landed_lines", LINES_SCHEMA)
     manifest = LandedLines.at(spark, data_dir).manifest
     return ingest_lines(lines, manifest, scratch_path(spark, "stream"))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all credits through the load monitor; its ten-minute windows."""
+    """Stream all credits through the load monitor; its ten-minute windows.
+
+    A missing window is a stalled load, and a jump in late or id-less rows a faulty one.
+    """
     return monitor_load(dump_stream(spark, data_dir, CREDITS), scratch_path(spark, "stream"))

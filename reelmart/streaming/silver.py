@@ -121,19 +121,28 @@ def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
 
 
 def stream_fullest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all title rows; the most complete movie row of every dump and id."""
+    """Stream all title rows; the most complete movie row of every dump and id.
+
+    The cells are not validated yet. `rows_seen` tells how many rows competed.
+    """
     titles = dump_stream(spark, data_dir, TITLES)
     return track_fullest_titles(titles, scratch_path(spark, "stream"))
 
 
 def stream_rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all ratings through validation; the stored rows per dump and outcome."""
+    """Stream all ratings through validation; the stored rows per dump and outcome.
+
+    The outcome is `clean` or the row's first fault. The counts add up to the rows that arrived.
+    """
     ratings = dump_stream(spark, data_dir, RATINGS)
     return count_outcomes(*route_ratings(ratings, scratch_path(spark, "stream")))
 
 
 def stream_link_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all credits and names; the distinct links between them."""
+    """Stream all credits and names; the distinct links between them.
+
+    Nothing is chosen here: a person with two roles or two names on a title has a link for each.
+    """
     credits, people = (dump_stream(spark, data_dir, dataset) for dataset in (CREDITS, PEOPLE))
     return link_credits(credits, people, scratch_path(spark, "stream"))
 

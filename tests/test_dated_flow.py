@@ -6,7 +6,7 @@ from reelmart.plans.dated_run import LAYERS, RunOptions, run_layers, stacked_gol
 from reelmart.plans.steps import StepFailed
 from reelmart.sources.landing import LandedFiles
 from reelmart.sources.warehouse import DatedWarehouse
-from tests.support import DAY_1, DAY_2, data_files, land_day, outage, rows_of, studio
+from tests.support import DAY_1, DAY_2, data_files, land_day, outage, rows_of, studio, title
 
 
 @pytest.fixture
@@ -57,6 +57,13 @@ def test_an_incremental_run_replaces_its_own_date_only(warehouse, deliver, tmp_p
     assert history.items() <= data_files(tmp_path / "warehouse").items()
 
 
+def test_a_date_whose_corrected_file_has_no_movies_ends_up_without_any(warehouse, deliver):
+    options = RunOptions(DAY_1, incremental=True)
+    run_layers(warehouse, options, deliver(DAY_1, studio()))
+    run_layers(warehouse, options, deliver(DAY_1, {"title_basics": [title("tt1", year="1950")]}))
+    assert warehouse.silver["movies"].read().isEmpty() and not gold(warehouse)
+
+
 def test_the_date_filter_decides_what_silver_cleans(warehouse, deliver):
     for day in (DAY_1, DAY_2):
         run_layers(warehouse, RunOptions(day, "bronze", incremental=True), deliver(day, studio()))
