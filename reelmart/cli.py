@@ -29,7 +29,12 @@ from reelmart.sources.warehouse import CurrentWarehouse, DatedWarehouse
 from reelmart.streaming.gold import LivePopularity
 from reelmart.streaming.ingest import ingest_lines, monitor_load
 from reelmart.streaming.runner import dump_stream, table_stream
-from reelmart.streaming.silver import link_credits, route_ratings, track_fullest_titles
+from reelmart.streaming.silver import (
+    count_outcomes,
+    link_credits,
+    route_ratings,
+    track_fullest_titles,
+)
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +93,7 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, root, output)
     sql.add_argument("statement")
     sql.add_argument("--flow", choices=_FLOWS, default="current")
-    stream = command("stream", _stream, root, data)
+    stream = command("stream", _stream, root, data, output)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     jobs = list(all_jobs())
@@ -113,6 +118,8 @@ def _run(arguments: Namespace) -> None:
         date_filter=not arguments.no_date_filter,
         split_exports=arguments.split_exports,
     )
+    if "bronze" in options.layers and not arguments.landing:
+        raise SystemExit("reelmart run: the bronze layer needs --landing")
     warehouse = DatedWarehouse(_session(), arguments.root)
     landing = _landing(arguments) if arguments.landing else None
     run_layers(warehouse, options, landing, resume=not arguments.no_resume)
@@ -168,24 +175,26 @@ def _sql(arguments: Namespace) -> None:
 
 
 def _stream(arguments: Namespace) -> None:
-    """Let a stream process what has arrived since its last start."""
+    """Let a stream process what has arrived since its last start, and show its table."""
     spark, root, size = _session(), arguments.root, arguments.files_per_batch
     arrivals = partial(dump_stream, spark, arguments.data, files_per_batch=size)
     match arguments.name:
         case "lines":
             lines = table_stream(spark, arguments.data, "landed_lines", LINES_SCHEMA, size)
-            ingest_lines(lines, LandedLines.at(spark, arguments.data).manifest, root)
+            table = ingest_lines(lines, LandedLines.at(spark, arguments.data).manifest, root)
         case "load-monitor":
-            monitor_load(arrivals(CREDITS), root)
+            table = monitor_load(arrivals(CREDITS), root)
         case "titles":
-            track_fullest_titles(arrivals(TITLES), root)
+            table = track_fullest_titles(arrivals(TITLES), root)
         case "ratings":
-            route_ratings(arrivals(RATINGS), root)
+            table = count_outcomes(*route_ratings(arrivals(RATINGS), root))
         case "credits":
-            link_credits(arrivals(CREDITS), arrivals(PEOPLE), root)
+            table = link_credits(arrivals(CREDITS), arrivals(PEOPLE), root)
         case "popularity":
-            movies = Catalogue.latest(spark, arguments.data).movies
-            LivePopularity(spark, root).follow(arrivals(RATINGS), movies)
+            live = LivePopularity(spark, root)
+            live.follow(arrivals(RATINGS), Catalogue.latest(spark, arguments.data).movies)
+            table = live.ranking.read()
+    _deliver(table, arguments.name, arguments)
 
 
 def _job(arguments: Namespace) -> None:

@@ -59,6 +59,17 @@ def test_the_current_flow_runs_step_by_step_or_daily(spark, run, tmp_path):
     assert warehouse.text["title_basics"].read().count() == 3
 
 
+@pytest.mark.parametrize("name", ["lines", "load-monitor", "titles", "ratings", "credits"])
+def test_a_stream_can_write_out_its_table(spark, run, tmp_path, small_dir, name):
+    assert run(f"stream {name} --root ROOT --output OUT --data", small_dir) == 0
+    assert not spark.read.parquet(str(tmp_path / "OUT" / f"{name}.parquet")).isEmpty()
+
+
+def test_bronze_needs_a_landing_folder(run):
+    with pytest.raises(SystemExit, match="--landing"):
+        run("run --root ROOT")
+
+
 def test_a_failed_load_ends_with_status_1(run, tmp_path):
     # This file is corrupted for the test.
     (tmp_path / "LANDING" / str(DAY_1) / RATINGS.file_name).write_bytes(b"not gzip")
