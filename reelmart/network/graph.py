@@ -14,6 +14,9 @@ from reelmart.sources.folders import stash
 PERSON = "person_id"
 TITLE = "movie_id"
 
+# Cached partitions are never merged, so a small graph is given no more than it can fill.
+_MIN_EDGES_PER_PARTITION = 10_000
+
 
 def credit_edges(credits: DataFrame) -> DataFrame:
     """The distinct pairs of title and person in one raw dump, in any role, stored for reuse."""
@@ -29,7 +32,8 @@ class CreditGraph:
 
     def __init__(self, edges: DataFrame):
         self._skew = Skew.measure(edges, PERSON, TITLE)
-        self._by_side = {side: self._laid_out(edges, side) for side in (PERSON, TITLE)}
+        partitions = _partitions_for(edges)
+        self._by_side = {side: self._laid_out(edges, side, partitions) for side in (PERSON, TITLE)}
 
     def __enter__(self) -> "CreditGraph":
         return self
@@ -47,8 +51,13 @@ class CreditGraph:
     def _key(self, side: str) -> list[str]:
         return [side, SALT] if self._skew.pieces[side] else [side]
 
-    def _laid_out(self, edges: DataFrame, side: str) -> DataFrame:
+    def _laid_out(self, edges: DataFrame, side: str, partitions: int) -> DataFrame:
         if self._skew.pieces[side]:
             edges = self._skew.scatter(edges, side)
-        key, partitions = self._key(side), shuffle_partitions(edges.sparkSession)
+        key = self._key(side)
         return edges.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+
+
+def _partitions_for(edges: DataFrame) -> int:
+    spark, filled = edges.sparkSession, edges.count() // _MIN_EDGES_PER_PARTITION
+    return min(shuffle_partitions(spark), max(filled, spark.sparkContext.defaultParallelism))

@@ -1,6 +1,7 @@
 """Stored tables: replacing, merging, failing halfway, and keeping out of other people's files."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.merge import KeyViolation, MergeCounts, any_differs, full_refresh, upsert
 from reelmart.session import small_frame
-from reelmart.sources.folders import Folder, stash
+from reelmart.sources.folders import Folder, scratch_path, stash
 from reelmart.sources.tables import LogTable, PartitionedTable, SnapshotTable
 from reelmart.sources.warehouse import RUN_STAMPS
-from tests.support import DAY_1, DAY_2, DAY_3, data_files, rows_of
+from tests.support import DAY_1, DAY_2, DAY_3, data_files, plan_of, rows_of
 
 KEYED = "key string, value int"
 DATED = "value int, ingestion_date date"
@@ -60,6 +61,14 @@ def test_a_conditional_merge_writes_only_the_changes(spark, keyed, tmp_path):
     assert before.items() <= data_files(tmp_path).items()
 
 
+def test_a_sparse_merge_picks_its_stored_rows_before_any_shuffle(spark, keyed, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.merge.apply_matches", apply := Mock())
+    upsert(keyed, small_frame(spark, [("a", 2)], KEYED), sparse=True)
+    _, matches, _ = apply.call_args.args
+    assert "BroadcastHashJoin LeftSemi" in plan_of(matches)
+    assert rows_of(matches, "key", "action") == [("a", "update")]
+
+
 def test_a_long_series_of_merges_agrees_with_a_dictionary(spark, keyed):
     draw, expected = random.Random(5), {"a": 1, "b": None}
     for step in range(14):
@@ -129,3 +138,9 @@ def test_a_folder_with_foreign_files_is_not_overwritten(spark, dated, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = stash(spark.range(10)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "trial")
