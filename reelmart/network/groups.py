@@ -1,31 +1,19 @@
-"""Connected groups of people.
+"""Connected groups of people."""
 
-The method alternates large-star and small-star steps (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014). It never adds links, and the number of steps grows with the logarithm
-of a chain's length, where passing labels on would need one step per link.
-"""
-
-from itertools import cycle
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.network.graph import PERSON, TITLE, credit_edges
+from reelmart.operators.components import smallest_reachable
 from reelmart.operators.skew import Skew
 from reelmart.sources.dumps import Dumps
-from reelmart.sources.folders import stash
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Every person with the smallest id of their group, `group_id`, and its `group_size`."""
-    anchors = edges.groupBy(TITLE).agg(F.min(PERSON).alias("low"))
-    links = (
-        Skew.measure(edges, TITLE, PERSON)
-        .join(edges, anchors, [TITLE])
-        .select(F.col(PERSON).alias("high"), "low")
-        .where(F.col("high") != F.col("low"))
-    )
-    stars = _rewire_to_stars(stash(links.distinct())).toDF(PERSON, "group_id")
+    anchors = edges.groupBy(TITLE).agg(F.min(PERSON).alias("anchor"))
+    links = Skew.measure(edges, TITLE, PERSON).join(edges, anchors, [TITLE])
+    stars = smallest_reachable(links.select(PERSON, "anchor")).toDF(PERSON, "group_id")
     members = (
         edges.select(PERSON)
         .distinct()
@@ -47,37 +35,3 @@ def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     is named after its smallest id.
     """
     return connected_groups(credit_edges(Dumps.at(spark, data_dir).latest().credits))
-
-
-def _rewire_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links `high` > `low` until each leads straight to the smallest id of its group."""
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-        rewired = next(steps)(links, lowest, Skew.measure(links, "high", "low"))
-        tally = Observation()
-        links = stash(
-            rewired.groupBy("high", "low")
-            .agg(F.bool_or("moved").alias("moved"))
-            .observe(tally, F.count_if("moved").alias("moves"))
-            .drop("moved")
-        )
-        quiet_steps = 0 if tally.get["moves"] else quiet_steps + 1
-    return links
-
-
-def _large_star(links: DataFrame, lowest: DataFrame, skew: Skew) -> DataFrame:
-    """Everyone hands their higher neighbours on to their lowest neighbour."""
-    return skew.join(links, lowest.withColumnRenamed("high", "low"), ["low"], "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
-    )
-
-
-def _small_star(links: DataFrame, lowest: DataFrame, skew: Skew) -> DataFrame:
-    """Everyone hands their lower neighbours on to the lowest of them."""
-    moved = F.col("low") != F.col("lowest")
-    return skew.join(links, lowest, ["high"]).select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        moved.alias("moved"),
-    )

@@ -22,7 +22,6 @@ PROBE_FRACTION = "spark.reelmart.skew.probeFraction"
 DEFAULT_PROBE_FRACTION = "0.02"
 
 _MIN_SIGHTINGS = 30
-_MAX_HOT_KEYS = 500
 _PIECES_PER_SHARE = 4
 _COPIES_PER_BLOCK = 50_000
 
@@ -41,29 +40,29 @@ class Skew:
         """Find the values that would overfill a shuffle partition, in columns of one type.
 
         Pass the cheapest frame that has the right distribution, such as the scan before a
-        deduplication. One small job counts a probe of the keys and returns the heaviest few.
+        deduplication. One small job counts a probe of the keys. Every value with more than one
+        partition's share of the rows is salted.
         """
-        partitions = shuffle_partitions(frame.sparkSession)
         fraction = float(frame.sparkSession.conf.get(PROBE_FRACTION, DEFAULT_PROBE_FRACTION))
-        heaviest = (
-            frame.select(*columns)
-            .sample(fraction=fraction, seed=0)
-            .select(F.posexplode(F.array(*columns)).alias("column", "value"))
-            .where(F.isnotnull("value"))
-            .groupingSets([["column", "value"], ["column"]], "column", "value")
-            .agg(F.count("*").alias("rows"))
-            .where(F.col("rows") >= _MIN_SIGHTINGS)
-            .orderBy(F.desc("rows"), F.asc_nulls_first("value"))
-            .limit(_MAX_HOT_KEYS)
-            .collect()
+        probe = frame.select(*columns).sample(fraction=fraction, seed=0)
+        sightings = probe.select(F.posexplode(F.array(*columns)).alias("column", "value"))
+        return cls(_hot_values(sightings.withColumn("load", F.lit(1)), columns))
+
+    @classmethod
+    def measure_pairs(cls, left: DataFrame, right: DataFrame, column: str) -> "Skew":
+        """Find the values that would overfill a partition with the pairs of a many-to-many join.
+
+        A value makes its left count times its right count of pairs, so it can be hot with a tiny
+        share of the rows. Both sides are therefore counted in full.
+        """
+        lefts, rights = (
+            side.groupBy(F.col(column).alias("value")).agg(F.count("*").cast("double").alias(name))
+            for side, name in ((left, "lefts"), (right, "rights"))
+        )
+        pairs = lefts.join(rights, "value").select(
+            F.lit(0).alias("column"), "value", (F.col("lefts") * F.col("rights")).alias("load")
         )
-        totals = {row.column: row.rows for row in heaviest if row.value is None}
-        pieces = {name: {} for name in columns}
-        for row in heaviest:
-            shares = row.rows * partitions / totals[row.column]
-            if row.value is not None and shares > 1:
-                pieces[columns[row.column]][row.value] = ceil(shares * _PIECES_PER_SHARE)
-        return cls(pieces)
+        return cls(_hot_values(pairs, [column]))
 
     def renamed(self, **sources: str) -> "Skew":
         """The same figures for other column names, given as `new_name="measured_name"`."""
@@ -138,6 +137,29 @@ class Skew:
         return F.when(F.col(column).isin(*hot), counts[F.col(column)]).otherwise(1)
 
 
+def _hot_values(loads: DataFrame, columns: Sequence[str]) -> dict[str, dict[object, int]]:
+    """Per column, the pieces for every value whose `load` is more than one partition's share.
+
+    All columns have the same total, and fewer values above that share than there are partitions.
+    So the heaviest `partitions` rows per column hold the totals and every hot value.
+    """
+    partitions = shuffle_partitions(loads.sparkSession)
+    heaviest = (
+        loads.groupingSets([["column", "value"], ["column"]], "column", "value")
+        .agg(F.sum("load").alias("load"), F.grouping("value").alias("is_total"))
+        .where(F.col("load") >= _MIN_SIGHTINGS)
+        .orderBy(F.desc("load"), F.desc("is_total"))
+        .limit(partitions * len(columns))
+        .collect()
+    )
+    pieces = {name: {} for name in columns}
+    for row in heaviest:
+        shares = row.load * partitions / heaviest[0].load
+        if row.value is not None and shares > 1:
+            pieces[columns[row.column]][row.value] = ceil(shares * _PIECES_PER_SHARE)
+    return pieces
+
+
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Turn counted rows back into single ones: `times` gives way to `copy`, numbered from 0.
 

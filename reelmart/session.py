@@ -57,8 +57,12 @@ def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
 
     Beyond that the join shuffles, and adaptive execution splits its oversized partitions.
     """
-    frame = small_frame(spark, rows, schema)
-    return F.broadcast(frame) if len(rows) <= _MAX_BROADCAST_ROWS else frame
+    return broadcast_if_few(small_frame(spark, rows, schema), len(rows))
+
+
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a frame of narrow rows for broadcast if its counted `rows` are few enough."""
+    return F.broadcast(frame) if rows <= _MAX_BROADCAST_ROWS else frame
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -1,12 +1,16 @@
 """Folders on any file system that Spark can reach, and the shared scratch space."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -40,6 +44,19 @@ class Folder:
         """Leave an empty marker file. Fails if it is there already."""
         self._file_system.create((self / name)._location, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file. Fails if it is there already."""
+        stream = self._file_system.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def rename(self, target: "Folder") -> None:
+        """Give this path another name on the same file system. Fails if that name is taken."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
@@ -84,10 +101,58 @@ def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and gives later joins
     the frame's true size.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "stash")
-    frame.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with Scratch(frame.sparkSession) as scratch:
+        return scratch.keep(scratch.stash(frame, *partition_by))
+
+
+class Scratch:
+    """Stashed tables that a job needs only for a while. Leaving the `with` block frees them.
+
+    Only folders that this object has made itself are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def stash(self, frame: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute `frame` once into a new shared folder and read it back."""
+        folder = Folder(self._spark, scratch_path(self._spark, "stash"))
+        frame.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+        stored = self._spark.read.schema(frame.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Free stashed tables that nothing will read again."""
+        for folder in map(self._folders.pop, stored):
+            folder._file_system.delete(folder._location, True)
+            folder._file_system.cancelDeleteOnExit(folder._location)
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stashed table outlive the block, until the application ends."""
+        del self._folders[stored]
+        return stored
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends.
+
+    A job that stashes each step then needs disk for its largest shuffle, not for all together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _shared_root(spark: SparkSession) -> str:
