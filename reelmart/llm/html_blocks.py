@@ -64,7 +64,10 @@ _BOX_BITS = sum(_TAG_BITS[tag] for tag in _BOXES)
 _CLUTTER_BITS = sum(set(_CUE_BITS.values())) - _CUE_BITS["content"]
 _WORD_CELLS = 128
 
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of a name such as `top-menu` or `adSlot2`, but not the letters within a hash.
+_NAME_PARTS = re.compile(r"(?:(?<![^\W_])[a-z]++|[A-Z][a-z]++|[A-Z]++)(?!\d++[a-z])")
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+_OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -85,7 +88,7 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """The visible blocks of a page, with references decoded and white space made single spaces."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     return reader.finish()
 
 
@@ -143,6 +146,8 @@ class _Element:
 class _BlockReader(HTMLParser):
     """Follows the open elements, forgiving missing and stray end tags as browsers do."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "noscript", "iframe")
+
     def __init__(self):
         super().__init__()
         self._holder = _Element(None, 0, 0, 0)
@@ -189,9 +194,14 @@ class _BlockReader(HTMLParser):
         elif not self._title and self._open.get("title"):
             self._title = " ".join(data.split())
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """HTML has no marked sections; `<![...>` is a comment."""
+        return self.parse_bogus_comment(start, report)
+
     def finish(self) -> Page:
-        """End all that is still open, and describe the blocks."""
-        self.close()
+        """End all that is still open, and describe the blocks. Markup that is cut off is no text."""
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         while self._stack:
             self._close_innermost()
         self._end_block()

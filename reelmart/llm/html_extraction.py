@@ -30,8 +30,8 @@ def fit_block_labeller(
     html: str = "html",
     max_pages: int = 400,
     max_page_bytes: int = 100_000,
-    layouts: int = 2000,
-    steps: int = 400,
+    layouts: int = 4000,
+    steps: int = 800,
     seed: int = 0,
 ) -> SequenceLabeller:
     """Learn from at most `max_pages` pages of at most `max_page_bytes`, drawn by a hash.

@@ -6,6 +6,7 @@ or neither. Clutter is often written in the same sentences as the article, so th
 to learn from structure and context, not just from words.
 """
 
+import re
 from collections.abc import Sequence
 from html import escape
 from random import Random
@@ -14,6 +15,7 @@ from reelmart.llm.html_blocks import CUE_WORDS, Page, read_page
 
 # A private-use character that flags main text until the page has been cut into blocks.
 _MAIN = "\ue000"
+_SOLE_ELEMENT = re.compile(r"<(div|section)((?:(?!</\1>).)*)</\1>")
 
 # The elements that HTML has for the parts of a page, and what such parts typically say.
 _SEMANTIC_TAGS = {
@@ -53,16 +55,18 @@ class Layouts:
             [["tags"], ["names"], ["tags", "names"], ["bare"], ["bare", "tags", "names"]]
         )
         headline = self._label(3, 9)
-        columns = [self._article(headline) + self._some(0.3, "sidebar", "advert", "comments", "form")]
-        columns[0] = self._wrapped(self._some(0.2, "navigation", "advert") + columns[0])
+        before = self._some(0.15, "navigation", "advert")
+        after = self._some(0.2, "sidebar", "advert", "comments", "comments", "form")
+        columns = [self._wrapped(before + self._article(headline) + after)]
         for _ in range(random.choice([0, 1, 1, 2])):
             columns.insert(random.choice([0, 9, 9]), self._clutter("sidebar"))
-        middle = self._wrapped("".join(columns))
-        if self._chance(0.12):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
         top = self._some(0.6, "header", "navigation") + self._some(0.3, "notice", "advert")
         bottom = self._some(0.15, "comments", "advert", "form") + self._some(0.85, "footer")
-        body = self._wrapped(self._some(0.2, "notice") + top + middle + bottom)
+        body = top + self._wrapped("".join(columns)) + bottom
+        if self._chance(0.25):
+            rows = ("".join(map(self._cell, row)) for row in ([top], columns, [bottom]))
+            body = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+        body = self._wrapped(self._some(0.2, "notice") + body)
         if self._chance(0.08):
             opening = random.choice(["form", "div class='has-sidebar'", "div class='menu-closed'"])
             body = f"<{opening}>{body}</{opening.split()[0]}>"
@@ -174,6 +178,12 @@ class Layouts:
             tag = "p" if "<" not in inner and self._chance(0.3) else tag
         return f"<{tag} class='{name}'>{inner}</{tag}>"
 
+    def _cell(self, inner: str) -> str:
+        """`inner` in a table cell, which may take the place of the one element that holds it."""
+        if (sole := _SOLE_ELEMENT.fullmatch(inner)) and self._chance(0.7):
+            return f"<td{sole[2]}</td>"
+        return f"<td>{inner}</td>"
+
     def _wrapped(self, inner: str) -> str:
         if self._chance(0.5):
             return inner
