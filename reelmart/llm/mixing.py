@@ -90,14 +90,14 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"\S+"))
 
 
-def leaf_budgets(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
+def leaf_budgets(docs: DataFrame, mixture: Mixture, tokens: Column | str) -> DataFrame:
     """The plan that `mix_sources` follows: per leaf its path, `rows`, `tokens` and `budget`."""
     budgets = _budgets(_leaves(_measured(docs, mixture, tokens, F.lit(0))), mixture)
     return budgets.select("path.*", "rows", "tokens", "budget")
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, tokens: Column, identity: Sequence[str] = ("doc_id", "text")
+    docs: DataFrame, mixture: Mixture, tokens: Column | str, identity: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
     """A row for each time that a document is read, with its `epoch` from 0 and its `draw`.
 
@@ -167,11 +167,11 @@ def _node_key(path: Column) -> Column:
     return F.md5(F.to_json(path))
 
 
-def _measured(docs: DataFrame, mixture: Mixture, tokens: Column, ticket: Column) -> DataFrame:
+def _measured(docs: DataFrame, mixture: Mixture, tokens: Column | str, ticket: Column) -> DataFrame:
     return docs.select(
         _path(mixture).alias("path"),
         _node_key(_path(mixture)).alias("leaf"),
-        F.greatest(tokens.cast("long"), F.lit(0)).alias("size"),
+        F.greatest(tokens, F.lit(0)).cast("long").alias("size"),
         ticket.alias("ticket"),
     )
 

@@ -22,7 +22,6 @@ from reelmart.session import small_frame
 from tests.support import AS_IF_LARGE, plan_of, rows_of, with_settings
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long"
-SIZE = F.col("size")
 LEVELS = [Level("lang", {"en": 3, "unwanted": 0}), Level("source", {("de", "a"): 4})]
 
 
@@ -56,15 +55,15 @@ def docs(spark):
 def test_a_shortage_goes_to_siblings_before_ancestors(spark, total, expected):
     sizes = {"en a": 50, "en b": 150, "de a": 1000, "de b": 1000, "de c": 0, "unwanted a": 99}
     leaves = small_frame(spark, [(0, "", *path.split(), n) for path, n in sizes.items()], SCHEMA)
-    budgets = leaf_budgets(leaves, Mixture(LEVELS, total), SIZE).collect()
+    budgets = leaf_budgets(leaves, Mixture(LEVELS, total), "size").collect()
     assert {f"{row.lang} {row.source}": row.budget for row in budgets if row.budget} == expected
 
 
 def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_budget(docs):
     mixture, streams = Mixture(LEVELS, corpus_share=1.1, max_epochs=2.5, seed=7), defaultdict(list)
-    for row in mix_sources(docs, replace(mixture, corpus_share=99, max_epochs=3), SIZE).collect():
+    for row in mix_sources(docs, replace(mixture, corpus_share=99, max_epochs=3), "size").collect():
         streams[row.lang, row.source].append(row)
-    budgets, expected = leaf_budgets(docs, mixture, SIZE).collect(), []
+    budgets, expected = leaf_budgets(docs, mixture, "size").collect(), []
     for leaf in budgets:
         taken, stream = 0, sorted(streams[leaf.lang, leaf.source], key=lambda row: row[-2:])
         for (epoch, _), tied in groupby(stream, lambda row: row[-2:]):
@@ -72,7 +71,7 @@ def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_budget(docs):
                 expected += (tied := list(tied))
                 taken += sum(max(row.size or 0, 0) for row in tied)
 
-    found = mix_sources(docs.repartition(5), mixture, SIZE).collect()
+    found = mix_sources(docs.repartition(5), mixture, "size").collect()
 
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert sum(leaf.budget for leaf in budgets) == int(1.1 * sum(leaf.tokens for leaf in budgets))
@@ -81,13 +80,13 @@ def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_budget(docs):
 
 def test_many_leaves_and_clashing_columns_change_nothing_but_the_seed_does(spark, docs, monkeypatch):
     mixture = Mixture(LEVELS, corpus_share=0.3)
-    expected = rows_of(mix_sources(docs, mixture, SIZE), "doc_id", "epoch")
-    assert rows_of(mix_sources(docs, replace(mixture, seed=1), SIZE), "doc_id", "epoch") != expected
+    expected = rows_of(mix_sources(docs, mixture, "size"), "doc_id", "epoch")
+    assert rows_of(mix_sources(docs, replace(mixture, seed=1), "size"), "doc_id", "epoch") != expected
 
     monkeypatch.setattr("reelmart.session._MAX_BROADCAST_ROWS", 0)
     clashing = docs.withColumns({name: F.lit("x") for name in ("leaf", "row", "_salt", "epoch")})
     with with_settings(spark, AS_IF_LARGE):
-        mixed = rows_of(mix_sources(clashing, mixture, SIZE), "doc_id", "epoch", "leaf", "_salt")
+        mixed = rows_of(mix_sources(clashing, mixture, "size"), "doc_id", "epoch", "leaf", "_salt")
     assert mixed == [(*row, "x", "x") for row in expected]
 
 
