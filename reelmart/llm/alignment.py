@@ -1,9 +1,9 @@
 """Banded alignment of two sequences of hashes (Ukkonen, "Algorithms for Approximate String
 Matching", 1985).
 
-An alignment with `e` edits never strays more than `e` diagonals from the main one. So only that band
-is searched, and on each of its diagonals only the furthest point that `e` edits reach is kept. Time
-grows with the square of the distance rather than of the length, and memory with the length.
+An alignment with `e` edits never strays more than `e` diagonals from the main one. So only that
+band is searched, and on each of its diagonals only the furthest point that `e` edits reach is kept.
+Time grows with the square of the distance rather than of the length, and memory with the length.
 """
 
 import numpy as np

@@ -1,8 +1,8 @@
 """Cutting texts into pieces so that equal windows of bytes always get the same anchor.
 
 A window's anchor is the smallest hash among its substrings of a fixed length, as in winnowing
-(Schleimer, Wilkerson and Aiken, 2003). It depends on nothing but the window's bytes, and neighbouring
-windows mostly share it. A piece is a run of windows with one anchor.
+(Schleimer, Wilkerson and Aiken, 2003). It depends on nothing but the window's bytes, and
+neighbouring windows mostly share it. A piece is a run of windows with one anchor.
 """
 
 from collections.abc import Iterator

@@ -1,9 +1,10 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
-A filter is a direction, and a unit vector passes it if their inner product exceeds the cap's height.
-Close vectors pass many of the same filters. The directions are never listed: after a random rotation
-the space is cut into blocks, and a direction is a choice of one random codeword per block. Inner
-products then add up block by block, so a search can drop each choice that cannot reach the height.
+A filter is a direction, and a unit vector passes it if their inner product exceeds the cap's
+height. Close vectors pass many of the same filters. The directions are never listed: after a random
+rotation the space is cut into blocks, and a direction is a choice of one random codeword per block.
+Inner products then add up block by block, so a search can drop each choice that cannot reach the
+height.
 """
 
 from dataclasses import dataclass, replace

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found through spherical-cap filters and verified by exact cosines.
 
 Copies of a vector are counted and go on as one. Each distinct vector is decoded to all filters that
-it passes, and the vectors of a filter are compared in tiles. A pair belongs to the first filter that
-it shares, so links are counted exactly once without ever being listed.
+it passes, and the vectors of a filter are compared in tiles. A pair belongs to the first filter
+that it shares, so links are counted exactly once without ever being listed.
 """
 
 from collections.abc import Mapping

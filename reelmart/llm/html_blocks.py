@@ -199,7 +199,7 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def finish(self) -> Page:
-        """End all that is still open, and describe the blocks. Markup that is cut off is no text."""
+        """End all that is open, and describe the blocks. Markup that is cut off is no text."""
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         while self._stack:

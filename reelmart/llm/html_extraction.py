@@ -64,7 +64,9 @@ def fit_block_labeller(
     return labeller
 
 
-def extract_main_text(pages: DataFrame, labeller: SequenceLabeller, html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, labeller: SequenceLabeller, html: str = "html"
+) -> DataFrame:
     """Add `text`: the blocks labelled as main text, in page order, one on each line.
 
     Character references are decoded, and white space within a block becomes one space. A null page,

@@ -105,11 +105,12 @@ class Layouts:
         """Main text that is no plain paragraph."""
         random = self._random
         short = [_MAIN + self._label(1, 8) for _ in range(random.randint(2, 4))]
-        tag = random.choice(["h2", "h2", "h3", "h4", "ul", "ol", "dl", "blockquote", "pre", "table"])
+        tag = random.choice("h2 h2 h3 h4 h5 ul ul ol dl blockquote pre table figure".split())
         inner = {
             "ul": "".join(f"<li>{text}" for text in short),
             "ol": "".join(f"<li>{_MAIN}{self._prose(2)}" for _ in short),
             "dl": f"<dt>{short[0]}<dd>{_MAIN}{self._prose(2)}",
+            "figure": f"<img src='#'><figcaption>{short[0]}</figcaption>",
             "blockquote": random.choice(["", "<p>"]) + _MAIN + self._prose(3),
             "table": "".join(f"<tr><{random.choice(['th', 'td'])}>{a}<td>{a}" for a in short),
         }
@@ -142,7 +143,7 @@ class Layouts:
 
         def posts() -> str:
             tag = random.choice(["div", "div", "li", "article"])
-            author = random.choice(["", "<b>{}</b> ", "<div><a href='#'>{}</a> says:</div>", "<h4>{}</h4>"])
+            author = random.choice(["", "<b>{}</b> ", "<div><a>{}</a> says:</div>", "<h4>{}</h4>"])
             said = random.choice(["<p>{}</p>", "<p>{}</p>", "<div class='text'>{}</div>", "{}"])
             return "".join(
                 f"<{tag}>{author.format(self._label(1, 2))}{said.format(self._prose(5))}</{tag}>"

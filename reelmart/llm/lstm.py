@@ -60,7 +60,8 @@ class SequenceLabeller:
         random, weights = np.random.default_rng(seed), list(vars(self).values())
         means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
         for step in range(1, steps + 1):
-            vectors, labels = zip(*(examples[i] for i in random.integers(len(examples), size=batch)))
+            drawn = random.integers(len(examples), size=batch)
+            vectors, labels = zip(*(examples[number] for number in drawn))
             bounds = bounds_of(list(map(len, labels)))
             gradients = self.gradients(np.vstack(vectors), bounds, np.concatenate(labels))
             pace = rate * (1 - step / (steps + 1))
@@ -117,7 +118,7 @@ class _Pass:
             before = earlier and slice(earlier.start, earlier.start + now.stop - now.start)
             kept = self.cells[:, before] if before else 0
             d_enter, d_leave = d_cell * (2 * candidate - 1), d_output * squashed[:, now]
-            d_gates[:, now] *= np.concatenate([d_enter, d_cell * kept, d_leave, 2 * d_cell * enter], 2)
+            d_gates[:, now] *= np.dstack([d_enter, d_cell * kept, d_leave, 2 * d_cell * enter])
             if before:
                 fed_back[:, now], d_cells[:, before] = self.outputs[:, before], d_cell * forget
                 d_outputs[:, before] += d_gates[:, now] @ model.gate_feedback.mT

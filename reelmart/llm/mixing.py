@@ -97,7 +97,10 @@ def leaf_budgets(docs: DataFrame, mixture: Mixture, tokens: Column | str) -> Dat
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, tokens: Column | str, identity: Sequence[str] = ("doc_id", "text")
+    docs: DataFrame,
+    mixture: Mixture,
+    tokens: Column | str,
+    identity: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
     """A row for each time that a document is read, with its `epoch` from 0 and its `draw`.
 
@@ -115,7 +118,8 @@ def mix_sources(
         leaves = plan.count()
 
         def with_leaf(rows: DataFrame, per_leaf: DataFrame) -> DataFrame:
-            return skew.join(rows, broadcast_if_few(per_leaf, leaves), ["leaf"], "inner", ["ticket"])
+            per_leaf = broadcast_if_few(per_leaf, leaves)
+            return skew.join(rows, per_leaf, ["leaf"], spread_by=["ticket"])
 
         last_draw = F.xxhash64("ticket", "full_epochs")
         drawn = with_leaf(measured, plan).withColumn("draw", last_draw)
@@ -192,8 +196,9 @@ def _budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
 
     nodes = None
     for parent, node, weight in zip(keys, keys[1:], weights):
-        siblings = leaves.groupBy(parent.alias("parent"), node.alias("node"), weight.alias("weight"))
-        siblings = siblings.agg(F.sum(supply).alias("supply"), F.sum("tokens").alias("tokens"))
+        siblings = leaves.groupBy(
+            parent.alias("parent"), node.alias("node"), weight.alias("weight")
+        ).agg(F.sum(supply).alias("supply"), F.sum("tokens").alias("tokens"))
         if nodes is not None:
             siblings = siblings.join(nodes.withColumnRenamed("node", "parent"), "parent")
         else:

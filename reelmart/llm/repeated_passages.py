@@ -99,9 +99,13 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, max_anchor_bytes:
         pieces = scratch.stash(_pieces_seen_twice(texts, places, skew))
         scratch.release(places)
 
-        sizes = pieces.select("anchor", "digest", "length").distinct().groupBy("anchor").sum("length")
-        crowded = sizes.where((F.col("sum(length)") > max_anchor_bytes) & F.lit(slack > 0))
-        crowded = scratch.stash(crowded.select("anchor"))
+        crowded = scratch.stash(
+            pieces.select("anchor", "digest", "length")
+            .distinct()
+            .groupBy("anchor")
+            .agg(F.sum("length").alias("size"))
+            .where((F.col("size") > max_anchor_bytes) & F.lit(slack > 0))
+        )
         distinct = pieces.groupBy("anchor", "digest", "bytes").agg(F.sum("copies").alias("copies"))
         if crowded.isEmpty():
             found = _search_shards(distinct, window)

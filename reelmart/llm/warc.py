@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import ROW, pack, read_table, salted_join, unpack, whole_text
+from reelmart.llm.frames import pack, read_table, salted_join, unpack, whole_text
 from reelmart.llm.tasks import SLICE_BYTES, Columns, map_batches, with_computed
 from reelmart.llm.warc_records import (
     MAGIC,
@@ -114,7 +114,7 @@ def write_warc(
         )
         rows = Skew.measure(digests, "digest").join(rows, originals, ["digest"], "left", ["key"])
         revisited = F.when(F.col("page_id") > F.col("original.page_id"), F.col("original.key"))
-        rows = rows.select("page_id", "url", "payload", "digest", "key", revisited.alias("revisited"))
+        rows = rows.withColumn("revisited", revisited).drop("original")
         members = map_batches(rows, partial(_members, layout=layout, date=date), "member binary")
         # The text writer ends each row with the separator, which restores a member's last byte.
         writer = members.select(F.col("member").cast("string")).write
@@ -130,9 +130,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """A row for each logical record of the `*.warc.gz` files under `path`.
 
     It has the main header fields, the `payload`, the number of `segments`, and a `problem`. Damaged
-    records are never dropped: they have no payload, and the problem is `bad_header`, `wrong_length`,
-    `missing_segment`, `conflicting_segments` or `bad_framing`. A revisit has no payload of its own.
-    Only segments are shuffled; the price is that archives are read twice.
+    records are never dropped: they have no payload, and the problem is `bad_header`,
+    `wrong_length`, `missing_segment`, `conflicting_segments` or `bad_framing`. A revisit has no
+    payload of its own. Only segments are shuffled; the price is that archives are read twice.
     """
     pieces = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     pieces = pieces.text(path, lineSep=MAGIC.decode())
@@ -168,7 +168,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.max(F.struct(*columns)).alias("original"))
     )
     rows = pack(records, target=F.col("refers_to"), own=F.col("record_id"))
-    referring = salted_join(rows.dropna(subset="target"), responses, "target", "left", spread_by="own")
+    referring = rows.where(F.isnotnull("target"))
+    referring = salted_join(referring, responses, "target", "left", spread_by="own")
     resolved = referring.unionByName(rows.where(F.isnull("target")), allowMissingColumns=True)
     return unpack(resolved, original=F.col("original"))
 
@@ -196,10 +197,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """Join the segments of each origin. Copies of a segment count once; a record that is there
-    several times, as its first segment tells, is returned as often.
+    """Join the segments of each origin in the order of their numbers, and verify the result.
+
+    Copies of a segment count once. A record is returned as often as its first segment is there.
     """
-    number, last = F.col("number"), F.max("number")
+    number = F.col("number")
     distinct = (
         segments.select(
             F.coalesce("origin", "record_id").alias("origin"),
@@ -213,10 +215,11 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         .count()
     )
     declared = F.max_by("total_length", number)
+    has_gaps = (F.min(number) != 1) | (F.max(number) != F.count("*"))
     problem = F.coalesce(
         F.max("problem"),
         F.when(F.size(F.collect_set(number)) < F.count("*"), "conflicting_segments"),
-        F.when((F.count("*") != last) | (F.min(number) != 1) | declared.isNull(), "missing_segment"),
+        F.when(has_gaps | declared.isNull(), "missing_segment"),
         F.when(F.sum(F.length("block")) != declared, "wrong_length"),
     )
     records = distinct.groupBy("origin").agg(
@@ -240,7 +243,9 @@ def _joined(blocks: Column) -> Column:
     return F.array_join(blocks.cast("array<string>"), "").cast("binary")
 
 
-def _members(slices: Iterator[pa.RecordBatch], layout: ArchiveFormat, date: str) -> Iterator[Columns]:
+def _members(
+    slices: Iterator[pa.RecordBatch], layout: ArchiveFormat, date: str
+) -> Iterator[Columns]:
     for rows in slices:
         records = (r for row in rows.to_pylist() for r in _page_records(layout, date, **row))
         yield [[gzipped(record, layout.gzip_level)[:-1] for record in records]]

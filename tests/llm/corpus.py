@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \n\t ",
     "word",
     "It's 'quoted', isn't it? We'll see; they've 1984's 'r 'l 've",
-    "a  b   \n\n c\t\td  e　  f \x1c\x85 \x00 ",
-    "Grüße, 世界! 😀👩‍👩‍👧 Привет мир � ½ ٣",
+    "a  b   \n\n c\t\td \u00a0e\u3000 \u2028f \x1c\x85 \x00 ",
+    "Grüße, 世界! 😀👩\u200d👩\u200d👧 Привет мир \ufffd ½ ٣",
     "before<|endoftext|>after <|endoftext|><|endof <<|endoftext|>",
     "-" * 300 + "a" * 1001 + " " * 200,
 ]

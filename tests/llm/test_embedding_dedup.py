@@ -26,7 +26,8 @@ def at_cosine(vector: np.ndarray, cosine: float, random: np.random.Generator) ->
 def test_list_decoding_finds_exactly_the_directions_above_the_height(dimension, cap_share):
     filters = CapFilters(dimension, cap_share, codes=2)
     vectors = np.random.default_rng(1).standard_normal((60, dimension))
-    above = vectors @ filters.directions().T > filters.height * np.linalg.norm(vectors, axis=1)[:, None]
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    above = vectors / lengths @ filters.directions().T > filters.height
     passed, bounds = filters.passed_by(vectors)
     assert passed.tolist() == np.nonzero(above)[1].tolist()
     assert np.diff(bounds).tolist() == above.sum(axis=1).tolist() and 1 < above.sum() / 60 < 4
@@ -36,7 +37,8 @@ def test_links_and_components_are_those_of_all_pairs_even_in_tiny_tiles(spark):
     random = np.random.default_rng(2)
     vectors = list(random.standard_normal((200, 32)))
     vectors += [at_cosine(vectors[0], 0.985, random) * 7 for _ in range(60)] + [vectors[1]] * 120
-    vectors += [at_cosine(each, cosine, random) for each in vectors[1:20] for cosine in (0.96, 0.929)]
+    for cosine in (0.96, 0.929):
+        vectors += [at_cosine(each, cosine, random) for each in vectors[1:20]]
     for _ in range(15):
         vectors.append(at_cosine(vectors[-1], 0.96, random))
     rows = [(list(vector), 1) for vector in vectors]

@@ -32,8 +32,9 @@ def exactly(one: str | None, other: str | None) -> tuple:
 
 
 def test_shingle_hashes_are_equal_just_where_the_shingles_are():
-    long_words = ["x" * 8, "x" * 9, "x" * 16 + "a", "x" * 16 + "b", "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
-    texts = ["", "a b c d e f", "A b c\nD  e", "é", "É", "", "b a", "a b", *long_words, " "]
+    long_words = ["x" * 8, "x" * 9, "x" * 16 + "a", "x" * 16 + "b"]
+    long_words += ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    texts = ["", "a b c d e f", "A\u00a0b\u2003c\nD  e", "é", "É", "", "b a", "a b", *long_words, " "]
     found = [each for hashes in shingle_hashes(pa.array(texts)) for each in hashes.tolist()]
     expected = [each for text in texts for each in shingles(text)]
     assert list(map(found.index, found)) == list(map(expected.index, expected))
@@ -61,7 +62,7 @@ def test_merged_parts_give_the_sketch_of_all_their_shingles(spark):
     texts = [prose(number % 40, 30) for number in range(60)]
     rows = [(None, text) for text in texts] + [("blank", None), ("blank", "")]
     parts = with_sketches(small_frame(spark, rows, "hash string, text string"), k=16)
-    everything = {each >> 1 for hashes in shingle_hashes(pa.array(texts)) for each in hashes.tolist()}
+    everything = {int(each) >> 1 for hashes in shingle_hashes(pa.array(texts)) for each in hashes}
     merged = in_order(merge_parts(parts, ["hash"], k=16), "hash", "sketch")
     assert merged == [("blank", []), (None, sorted(everything)[:16])]
 

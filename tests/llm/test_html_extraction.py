@@ -29,7 +29,8 @@ PAGES = {
     "landmarks": f"""<header><h1>The Coast Courier</h1><nav>{MENU}</nav></header><main><article>
         <header><h1>{HEADLINE}</h1></header>{FIRST}<aside><p>Read our series on ports.</p></aside>
         {SECOND}{THIRD}<footer>Filed under transport</footer></article><section id=comments>
-        <article>{COMMENT}</article><article>{COMMENT}</article></section></main><footer>© Courier""",
+        <article>{COMMENT}</article><article>{COMMENT}</article></section></main>
+        <footer>© Courier""",
     "class names": f"""<div id=cookieBanner>This site stores small files on your device.</div>
         <div class=top-menu>{MENU}</div><div class="post-body"><h1>{HEADLINE}</h1>{FIRST}{SECOND}
         <div class="ad-slot">Cheap flights to the sun, only this week.</div>{THIRD}
@@ -104,7 +105,8 @@ def test_held_out_layouts_in_other_words_are_labelled_well(labeller):
 
 def test_odd_pages_get_defined_texts(spark, labeller):
     long = f"<nav>{MENU}</nav><article>{FIRST * 20_000}</article>"
-    pages = [None, "", "<script>never closed", f"<nav>{MENU}</nav>", long, *[PAGES["landmarks"]] * 2]
+    pages = [None, "", "<script>never closed", f"<nav>{MENU}</nav>", long]
+    pages += [PAGES["landmarks"]] * 2
     frame = small_frame(spark, list(enumerate(pages)), SCHEMA).withColumn("text", F.lit(1))
     article = "\n".join([HEADLINE, *STORY])
     expected = ["", "", "", "", "\n".join([STORY[0]] * 20_000), article, article]

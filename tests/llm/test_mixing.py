@@ -78,10 +78,11 @@ def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_budget(docs):
     assert {row.epoch for row in found} == {0, 1, 2}
 
 
-def test_many_leaves_and_clashing_columns_change_nothing_but_the_seed_does(spark, docs, monkeypatch):
+def test_the_seed_matters_but_join_strategy_and_clashing_columns_do_not(spark, docs, monkeypatch):
     mixture = Mixture(LEVELS, corpus_share=0.3)
     expected = rows_of(mix_sources(docs, mixture, "size"), "doc_id", "epoch")
-    assert rows_of(mix_sources(docs, replace(mixture, seed=1), "size"), "doc_id", "epoch") != expected
+    reseeded = mix_sources(docs, replace(mixture, seed=1), "size")
+    assert rows_of(reseeded, "doc_id", "epoch") != expected
 
     monkeypatch.setattr("reelmart.session._MAX_BROADCAST_ROWS", 0)
     clashing = docs.withColumns({name: F.lit("x") for name in ("leaf", "row", "_salt", "epoch")})

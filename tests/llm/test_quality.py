@@ -21,7 +21,7 @@ def shouted(seed: object, words: int) -> str:
 
 def test_held_out_documents_are_classified_well_without_their_labels(spark, large_dir, tmp_path):
     result = document_quality(spark, large_dir).toArrow().sort_by("doc_id")
-    labelled = result.join(sample_table(large_dir, "labels"), "doc_id", join_type="inner").to_pandas()
+    labelled = result.to_pandas().merge(sample_table(large_dir, "labels").to_pandas())
     held_out = labelled[labelled.held_out]
     assert 0.15 < len(held_out) / len(labelled) < 0.25
     assert ((held_out.predicted == held_out.quality).groupby(held_out.quality).mean() > 0.97).all()

@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelmart.llm.byte_bpe import RANKS_FILE, ByteBpe, bpe_round_trip, decode, encode, tokenizer_file
+from reelmart.llm.byte_bpe import (
+    RANKS_FILE,
+    ByteBpe,
+    bpe_round_trip,
+    decode,
+    encode,
+    tokenizer_file,
+)
 from reelmart.llm.token_counts import (
     TOKENIZER_FILE,
     TokenCounter,
@@ -25,7 +32,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_table
 # The pattern by which the rank files split texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TRICKY = [*"'srevlmdta 1.\n\t 　é😀<", "  ", " the", "<|endoftext|>", "<|end", "-" * 20]
+TRICKY = [*"'srevlmdta 1.\n\t\u00a0\u3000é😀<", "  ", " the", "<|endoftext|>", "<|end", "-" * 20]
 BATCHES = st.lists(
     st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=40).map("".join),
     min_size=1,
@@ -87,8 +94,8 @@ def test_a_split_character_is_held_back_at_the_end_and_replaced_elsewhere(spark,
     frame = small_frame(spark, list(enumerate(lists)), "id int, token_ids array<int>")
     assert in_order(decode(frame, vocabulary), "decoded_text", "pending_bytes") == [
         ("a", "😀".encode()[:3]),
-        ("�a", b""),
-        ("a" + "�" * 3, b""),
+        ("\ufffda", b""),
+        ("a" + "\ufffd" * 3, b""),
         ("", b""),
     ]
 
@@ -103,7 +110,7 @@ def test_the_digests_of_the_sample_documents(spark, small_dir):
 
 
 @pytest.mark.parametrize(("chunk_length", "max_transitions"), [(1, 10**6), (5, 10**6), (32, 5000)])
-def test_counts_do_not_depend_on_chunks_or_on_starting_afresh(library, chunk_length, max_transitions):
+def test_counts_depend_neither_on_chunks_nor_on_memory(library, chunk_length, max_transitions):
     counter = TokenCounter(None, chunk_length, max_transitions)
 
     @THOROUGH
