@@ -30,18 +30,22 @@ from reelmart.operators.components import smallest_reachable
 from reelmart.operators.skew import Skew
 from reelmart.sources.folders import Scratch
 
+# Keeps floating-point error from losing a pair that is exactly at the threshold.
+_SLACK = 1e-7
 _MAX_RANK_CELLS = 1 << 22
 # In a tile, a text weighs its shingles plus this, which also bounds the number of very short texts.
 _TEXT_WEIGHT = 200
+_LINKS = "one long, other long"
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """How texts are sketched and when two are near duplicates.
 
-    Their similarity is one minus the edit distance of their shingle sequences over the longer one's
-    length. At 0.8 they share two thirds of their shingles or more, so one of 16 `signatures` of 3
-    `samples` agrees for 99.6% of such pairs; if they share four fifths, for 99.999%.
+    They must reach `min_similarity` in content and in order. Content is the share of their
+    labelled shingles that both have. Order is one minus the edit distance of their shingle
+    sequences over the longer one's length. At 0.8, one of 16 `signatures` of 3 `samples` agrees for
+    all but one pair in 100,000, unless parts of the text have been moved.
     """
 
     min_similarity: float = 0.8
@@ -67,11 +71,11 @@ class OrderMinHash:
     def verify_pairs(self, texts: pa.Array, others: pa.Array) -> Columns:
         """Whether each text is a near duplicate of the other one in its row."""
         pairs = zip(*(shingle_hashes(side, self.shingle_words) for side in (texts, others)))
-        verdicts = []
+        near = []
         for one, other in pairs:
             shared = len(np.intersect1d(_labelled(one), _labelled(other), assume_unique=True))
-            verdicts.append(self._aligns(one, other, shared))
-        return [verdicts]
+            near.append(self._overlaps(shared, len(one) + len(other)) and self._aligns(one, other))
+        return [near]
 
     def verify_tiles(self, rows: pa.RecordBatch, bounds: np.ndarray) -> Columns:
         """Links between groups, enough to connect all near duplicates across each tile's sides."""
@@ -92,18 +96,18 @@ class OrderMinHash:
             present = np.zeros(len(numbers), bool)
             present[numbers[bounds[one] : bounds[one + 1]]] = True
             shared = np.diff(np.searchsorted(np.flatnonzero(present[numbers]), bounds))
-            for other in np.flatnonzero(waiting & (shared + 1 > self.min_similarity * lengths)):
-                apart = groups[one] != groups[other]
-                if apart and self._aligns(sequences[one], sequences[other], shared[other]):
+            for other in np.flatnonzero(waiting & self._overlaps(shared, lengths[one] + lengths)):
+                if groups[one] != groups[other] and self._aligns(sequences[one], sequences[other]):
                     links.append((groups[one], groups[other]))
                     groups[groups == groups[other]] = groups[one]
         return links
 
-    def _aligns(self, one: np.ndarray, other: np.ndarray, shared: int) -> bool:
-        """Each shingle of the longer that is not `shared` takes an edit, which rules most out."""
-        longer = max(len(one), len(other))
-        limit = floor((1 - self.min_similarity) * longer + 1e-9)
-        return bool(longer - shared <= limit) and edit_distance(one, other, limit) is not None
+    def _overlaps(self, shared: int | np.ndarray, both_lengths: int | np.ndarray):
+        return shared + _SLACK >= self.min_similarity * (both_lengths - shared)
+
+    def _aligns(self, one: np.ndarray, other: np.ndarray) -> bool:
+        band = floor((1 - self.min_similarity) * max(len(one), len(other)) + _SLACK)
+        return edit_distance(one, other, band) is not None
 
     def _sample(self, labelled: np.ndarray) -> np.ndarray:
         """For each hash function, the shingles that it ranks lowest, in text order."""
@@ -152,7 +156,16 @@ def near_duplicate_groups(
             .groupBy("content", "shingles", "buckets")
             .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
         )
-        roots = _connect_buckets(distinct, texts, method, slice_shingles, scratch)
+        members = scratch.stash(_bucket_members(distinct))
+        texts = scratch.stash(texts.join(members.select("node").distinct(), "node").distinct())
+        followers = members.where(F.col("node") != F.col("leader"))
+        roots = smallest_reachable(_links_to_leaders(followers, texts, method))
+
+        tiles = scratch.stash(_tiles_of_divided_buckets(followers, roots, slice_shingles))
+        if not tiles.isEmpty():
+            links = map_groups(tiles.join(texts, "node"), TILE, method.verify_tiles, _LINKS)
+            if not (links := scratch.stash(links)).isEmpty():
+                roots = smallest_reachable(roots.union(links))
         classes = (
             distinct.join(roots, "node", "left")
             .where((F.col("copies") > 1) | F.isnotnull("root"))
@@ -194,55 +207,49 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def _connect_buckets(
-    distinct: DataFrame, texts: DataFrame, method: OrderMinHash, slice_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """Every `node` that near duplicates connect to a smaller one, with the smallest as `root`."""
+def _bucket_members(distinct: DataFrame) -> DataFrame:
+    """The texts that share a signature with another, each with the `leader` of that bucket.
+
+    Drawn by a hash, a leader most likely belongs to the bucket's largest group.
+    """
     signed = distinct.select("node", "shingles", F.explode("buckets").alias("bucket"))
-    skew = Skew.measure(signed, "bucket")
-    # Drawn by a hash, a leader most likely belongs to the bucket's largest group.
     leaders = signed.groupBy("bucket").agg(
         F.min_by("node", F.xxhash64("node")).alias("leader"), F.count("*").alias("members")
     )
-    leaders = leaders.where(F.col("members") > 1)
-    members = scratch.stash(skew.join(signed, leaders, ["bucket"], spread_by=["node"]))
-    texts = scratch.stash(texts.join(members.select("node").distinct(), "node").distinct())
+    return salted_join(signed, leaders.where(F.col("members") > 1), "bucket", spread_by="node")
 
-    followers = members.where(F.col("node") != F.col("leader"))
+
+def _links_to_leaders(followers: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The followers that are near duplicates of a leader. Each such pair is aligned once."""
     pairs = followers.select("node", "leader").distinct().join(texts, "node")
     pairs = Skew.measure(followers, "leader").join(
         pairs, texts.toDF("leader", "leader_text"), ["leader"], spread_by=["node"]
     )
     inputs = [F.col("text"), F.col("leader_text")]
     pairs = with_computed(pairs, method.verify_pairs, inputs, "near boolean")
-    roots = smallest_reachable(pairs.where("near").select("node", "leader"))
-
-    grouped = followers.where(F.col("members") > 2).join(roots, "node", "left")
-    grouped = grouped.withColumn("group", F.coalesce("root", "node"))
-    tiles = scratch.stash(into_tiles(_in_divided_buckets(grouped, skew), skew, slice_shingles))
-    if tiles.isEmpty():
-        return roots
-    links = map_groups(tiles.join(texts, "node"), TILE, method.verify_tiles, "one long, other long")
-    links = scratch.stash(links)
-    return roots if links.isEmpty() else smallest_reachable(roots.union(links))
-
-
-def _in_divided_buckets(members: DataFrame, skew: Skew) -> DataFrame:
-    """The members of buckets that hold several groups. Those of the largest are `settled`."""
-    buckets = (
-        members.groupBy("bucket", "group")
+    return pairs.where("near").select("node", "leader")
+
+
+def _tiles_of_divided_buckets(followers: DataFrame, roots: DataFrame, weight: int) -> DataFrame:
+    """Tiles for the buckets whose followers fall into several groups. The largest is settled."""
+    followers = followers.where(F.col("members") > 2)
+    skew = Skew.measure(followers, "bucket")
+    grouped = followers.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    divided = (
+        grouped.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
-    return skew.join(members, buckets, ["bucket"], spread_by=["node"]).select(
+    members = skew.join(grouped, divided, ["bucket"], spread_by=["node"]).select(
         "bucket",
         "node",
         "group",
         (F.col("shingles") + _TEXT_WEIGHT).alias("weight"),
         (F.col("group") == F.col("largest.group")).alias("settled"),
     )
+    return into_tiles(members, skew, weight)
 
 
 def _labelled(shingles: np.ndarray) -> np.ndarray:

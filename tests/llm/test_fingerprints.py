@@ -34,7 +34,8 @@ def exactly(one: str | None, other: str | None) -> tuple:
 def test_shingle_hashes_are_equal_just_where_the_shingles_are():
     long_words = ["x" * 8, "x" * 9, "x" * 16 + "a", "x" * 16 + "b"]
     long_words += ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
-    texts = ["", "a b c d e f", "A\u00a0b\u2003c\nD  e", "é", "É", "", "b a", "a b", *long_words, " "]
+    texts = ["", "a b c d e f", "A\u00a0b\u2003c\nD  e", "é", "É", "", "b a", "a b"]
+    texts += [*long_words, " "]
     found = [each for hashes in shingle_hashes(pa.array(texts)) for each in hashes.tolist()]
     expected = [each for text in texts for each in shingles(text)]
     assert list(map(found.index, found)) == list(map(expected.index, expected))

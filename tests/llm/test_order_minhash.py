@@ -1,5 +1,6 @@
 """Near-duplicate classes against an alignment of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -24,12 +25,16 @@ def full_distance(one, other) -> int:
     return row[-1]
 
 
+def overlap(one: list, other: list) -> bool:
+    shared = (Counter(one) & Counter(other)).total()
+    return 5 * shared >= 4 * (len(one) + len(other) - shared)
+
+
 def classes_by_all_pairs(texts: list) -> list[int]:
     links = [
         (i, j)
         for (i, one), (j, other) in combinations(enumerate(map(shingles, texts)), 2)
-        if (one == other or set(one) & set(other))
-        and 5 * full_distance(one, other) <= max(len(one), len(other))
+        if overlap(one, other) and 5 * full_distance(one, other) <= max(len(one), len(other))
     ]
     return smallest_of_component(len(texts), links)
 
@@ -57,12 +62,12 @@ def test_signatures_notice_order_and_repetition():
 
 
 def test_classes_are_those_of_all_pairs_even_in_tiny_tiles(spark):
-    texts = [prose(number, 60) for number in range(30)]
+    texts = [prose(number, 110) for number in range(30)]
     texts += [edited(texts[0], 1 + number % 4, number) for number in range(70)]
     for step in range(12):
         texts.append(edited(texts[-1] if step else texts[1], 2, step))
     texts += [texts[2]] * 50 + [None, "", " ", "two words", "Two\nwords", "other words"]
-    texts += [" ".join(np.roll(texts[3].split(), 30)), "again " * 50, "again " * 55, "again " * 99]
+    texts += [" ".join(np.roll(texts[3].split(), 55)), "again " * 50, "again " * 55, "again " * 99]
     Random(2).shuffle(texts)
     with with_settings(spark, AS_IF_LARGE):
         method = OrderMinHash(signatures=40)
@@ -71,13 +76,12 @@ def test_classes_are_those_of_all_pairs_even_in_tiny_tiles(spark):
     assert found == [(root, root == i) for i, root in enumerate(classes_by_all_pairs(texts))]
 
 
-def test_copies_near_the_threshold_are_found_and_more_distant_texts_stay(spark):
-    originals = [prose(number, 304) for number in range(300)] + [prose("long", 150_000)]
-    near = [edited(text, 12, text) for text in originals]
-    far = [edited(text, 40, text) for text in originals[:-1]]
-    kept = in_order(near_duplicate_groups(documents(spark, originals + near + far)), "kept")
-    assert all(kept[:301]) and all(kept[602:])
-    assert sum(kept[301:602]) <= 3 and not kept[601]
+def test_copies_right_at_the_threshold_are_found_and_those_just_below_stay(spark):
+    originals = [prose(number, 319) for number in range(300)] + [prose("long", 150_000)]
+    changed = [edited(text, 7 + number % 2, text) for number, text in enumerate(originals)]
+    near = list(map(overlap, map(shingles, originals), map(shingles, changed)))
+    kept = in_order(near_duplicate_groups(documents(spark, originals + changed)), "kept")
+    assert kept == [True] * len(originals) + [not each for each in near] and 150 < sum(near) < 250
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
