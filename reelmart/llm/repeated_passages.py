@@ -33,6 +33,7 @@ from reelmart.sources.folders import Scratch, freeing_shuffles
 MIN_BYTES = 400
 
 _SHARD_BYTES = 1 << 18
+_PIECES_PER_BATCH = 5000
 # With each new start, the places that an anchor can have in its window shrink by this factor.
 _NARROWING = 8
 _SPANS = "array<struct<start: long, end: long>>"
@@ -144,18 +145,29 @@ def _anchor_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 def _pieces_seen_twice(texts: DataFrame, places: DataFrame, skew: Skew) -> DataFrame:
     """The pieces whose anchor is seen more than once, now with their `bytes` and a `digest`."""
-    anchors = places.groupBy("anchor").sum("sightings").where(F.col("sum(sightings)") > 1)
+    anchors = places.groupBy("anchor").agg(F.sum("sightings").alias("seen")).where("seen > 1")
     wanted = (
-        skew.join(places, anchors.select("anchor"), ["anchor"], "left_semi", ["owner", "start"])
+        skew.join(places, anchors, ["anchor"], "left_semi", ["owner", "start"])
         .groupBy("owner")
         .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("wanted"))
     )
-    content = F.col("bytes").substr(F.col("start") + 1, F.col("length"))
-    return (
-        texts.join(wanted, "owner")
-        .select("owner", "copies", "bytes", F.inline("wanted"))
-        .withColumns({"bytes": content, "digest": _digest(content)})
-    )
+    schema = "owner binary, copies long, start int, length int, anchor long, bytes binary"
+    pieces = map_batches(texts.join(wanted, "owner"), _fetch_pieces, schema)
+    return pieces.withColumn("digest", _digest(F.col("bytes")))
+
+
+def _fetch_pieces(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Spark's own substring would copy the whole text for each of its pieces."""
+    for batch in slices:
+        data, edges = flat_bytes(batch["bytes"])
+        wanted, owners = batch["wanted"].flatten(), batch["wanted"].value_parent_indices()
+        for first in range(0, len(wanted), _PIECES_PER_BATCH):
+            part = slice(first, first + _PIECES_PER_BATCH)
+            rows, (starts, lengths, anchors) = owners[part], wanted[part].flatten()
+            begins = edges[rows] + starts
+            pieces = [data[begin:end].tobytes() for begin, end in zip(begins, begins + lengths)]
+            sources = batch.select(["owner", "copies"]).take(rows).columns
+            yield *sources, starts, lengths, anchors, pieces
 
 
 def _search_shards(distinct: DataFrame, window: int) -> DataFrame:

@@ -71,6 +71,12 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, window, max_an
         assert in_order(cut, "kept_bytes", "removed_spans") == by_counting_windows(texts, window)
 
 
+def test_two_very_long_copies_keep_only_what_tells_them_apart(spark):
+    long = Random(1).randbytes(2_000_000).hex()
+    cut = remove_repeats(documents(spark, [f"<{long}>", f"[{long}]"]))
+    assert in_order(cut, "kept_bytes") == [b"<>", b"[]"]
+
+
 def test_odd_rows_and_half_covered_characters(spark):
     rows = [(1, "é shared 😀", "a"), (1, "© shared 😁", "b"), (None, "only here", "c")]
     rows += [(2, "a row twice", "d"), (2, "a row twice", "d"), (None, None, None)]
