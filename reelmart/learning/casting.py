@@ -8,9 +8,11 @@ everyone, so that newcomers and loners get a full list too.
 Scoring all pairs is never needed. The best performers of a director's circles are tried first, and
 the search goes deeper for just those directors whose list could still change, until none is left.
 To go deeper, it cuts each circle's list into more slices and takes the head of each, so that no
-task ever has to rank a long list.
+task ever has to rank a long list. Whether a pair has met is looked up once and then remembered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from reelmart.operators.ranking import ranked_top
 from reelmart.operators.skew import Skew
 from reelmart.plans.strict_silver import DIRECTOR, PERFORMERS, Catalogue
 from reelmart.session import run_together, stack
-from reelmart.sources.folders import stash
+from reelmart.sources.folders import Scratch, stash
+
+# The ids under which the publisher lists uncredited work. They are not people who can be cast.
+PLACEHOLDERS = ("nm0000000",)
 
 _EVERYONE = 0
 _FAINT_AFFINITY = 1e-6
@@ -28,33 +33,42 @@ _DEEPENING = 8
 _PAIR = ["director_id", "performer_id"]
 
 
-def recommend_performers(catalogue: Catalogue, *, top_n: int = 10, depth: int = 60) -> DataFrame:
+def recommend_performers(
+    catalogue: Catalogue,
+    *,
+    top_n: int = 10,
+    depth: int = 60,
+    placeholders: Sequence[str] = PLACEHOLDERS,
+) -> DataFrame:
     """For each director of a clean movie, `top_n` performers with whom they share no title.
 
     Returns director_id, performer_id, performer_name, score and rank. `depth` is how many
-    performers are tried per slice of a circle; it affects only the cost.
+    performers are tried per slice of a circle; it affects only the cost. The ids in `placeholders`
+    are never offered.
     """
     skew, cast = catalogue.skew, stash(catalogue.cast_crew)
     careers = cast.groupBy(PERSON).agg(F.count("*").alias("titles"))
     edges = stash(skew.join(cast, careers, [PERSON]))
     placed = stash(skew.join(edges, title_circles(edges), [TITLE], "left"))
+    castable = placed.where(~F.col(PERSON).isin(*placeholders))
     model = run_together(
         cast.sparkSession,
         {
             "interests": lambda: stash(_interests(placed, catalogue.movies, skew)),
-            "standings": lambda: stash(_standings(placed)),
+            "standings": lambda: stash(_standings(castable)),
         },
     )
-    search = _Search(model["standings"], edges, skew, depth)
     interests, slices, settled = model["interests"], 1, []
-    while True:
-        lists = stash(search.best_strangers(interests, top_n, slices))
-        unsettled = lists.where("is_cut_off").select("director_id")
-        settled.append(lists.join(unsettled, "director_id", "left_anti"))
-        if unsettled.isEmpty():
-            return stack(settled).select(*_PAIR, "performer_name", "score", "rank")
-        interests = stash(interests.join(unsettled, "director_id", "left_semi"))
-        slices *= _DEEPENING
+    with Scratch(cast.sparkSession) as scratch:
+        search = _Search(model["standings"], edges, skew, depth, scratch)
+        while True:
+            lists = search.best_strangers(interests, top_n, slices)
+            unsettled = lists.where("is_cut_off").select("director_id")
+            settled.append(lists.join(unsettled, "director_id", "left_anti"))
+            if unsettled.isEmpty():
+                return stack(settled).select(*_PAIR, "performer_name", "score", "rank")
+            interests = scratch.stash(interests.join(unsettled, "director_id", "left_semi"))
+            slices *= _DEEPENING
 
 
 def recommend_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +122,14 @@ def _standings(placed: DataFrame) -> DataFrame:
 class _Search:
     """Looks down the circles' performer lists for people whom a director has not met."""
 
-    def __init__(self, standings: DataFrame, edges: DataFrame, skew: Skew, depth: int):
+    def __init__(
+        self, standings: DataFrame, edges: DataFrame, skew: Skew, depth: int, scratch: Scratch
+    ):
         self._standings, self._edges, self._skew = standings, edges.select(TITLE, PERSON), skew
         self._circles = Skew.measure(standings, "circle")
-        self._cut_off_rank = depth + 1
+        self._cut_off_rank, self._scratch = depth + 1, scratch
+        self._tested: list[DataFrame] = []
+        self._met: list[DataFrame] = []
 
     def best_strangers(self, interests: DataFrame, top_n: int, slices: int) -> DataFrame:
         """Each director's best `top_n` among the heads of the slices.
@@ -123,15 +141,19 @@ class _Search:
         offers = self._circles.join(
             interests, lists, ["circle", "crowd"], spread_by=["director_id"]
         ).withColumn("is_cut_off", F.col("rank") == self._cut_off_rank)
-        candidates = stash(
+        candidates = self._scratch.stash(
             offers.groupBy(
                 *_PAIR, "performer_name", "director_titles", "performer_titles", "is_cut_off"
             ).agg(F.max(F.col("affinity") * F.col("standing")).alias("score"))
         )
-        met = self._acquainted(candidates.where(~F.col("is_cut_off")))
-        strangers = candidates.join(met, [*_PAIR, "is_cut_off"], "left_anti")
+        untested = candidates.where(~F.col("is_cut_off"))
+        if self._tested:
+            untested = untested.join(stack(self._tested), _PAIR, "left_anti")
+        self._met.append(self._scratch.stash(self._acquainted(untested)))
+        self._tested.append(candidates.where(~F.col("is_cut_off")).select(_PAIR))
+        strangers = candidates.join(stack(self._met), [*_PAIR, "is_cut_off"], "left_anti")
         order = [F.desc("score"), "performer_id", "is_cut_off"]
-        return ranked_top(strangers, ["director_id"], order, top_n)
+        return stash(ranked_top(strangers, ["director_id"], order, top_n))
 
     def _lists(self, interests: DataFrame, slices: int) -> DataFrame:
         """The head of each slice. A crowd's cast is struck off once, not once per director."""
@@ -154,6 +176,10 @@ class _Search:
             F.when(by_director, director).otherwise(performer).alias(PERSON),
             F.when(by_director, performer).otherwise(director).alias("partner"),
         )
-        return self._skew.join(self._edges, probes, [PERSON]).join(
-            self._edges.toDF(TITLE, "partner"), ["partner", TITLE], "left_semi"
+        return (
+            Skew.measure_pairs(probes, self._edges, PERSON)
+            .join(probes, self._edges, [PERSON], spread_by=_PAIR)
+            .join(self._edges.toDF(TITLE, "partner"), ["partner", TITLE], "left_semi")
+            .select(*_PAIR, "is_cut_off")
+            .distinct()
         )

@@ -1,7 +1,5 @@
 """Working circles: sets of titles that are made by much the same people."""
 
-from math import sqrt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +8,27 @@ from reelmart.network.graph import PERSON, TITLE, CreditGraph
 from reelmart.operators.ranking import top
 from reelmart.sources.folders import stash
 
+# The number of titles at which a career is so wide that its person's voice is halved.
+_WIDE_CAREER = 150
+
 
 def title_circles(edges: DataFrame, sweeps: int = 3) -> DataFrame:
     """Give titles a `circle`, by label propagation over stored edges with their person's `titles`.
 
-    A title starts in the circle of its most experienced person. In each sweep, people join the
-    circle of most of their titles, and titles the circle with the most experience among their crew.
+    A title starts in the circle of the person with the strongest voice. In each sweep, people join
+    the circle of most of their titles, and titles the circle with the most voice among their crew.
 
-    People with more titles than the square root of all credits meet everyone by chance alone, as
-    placeholders do. They have no vote, or all circles would merge into theirs.
+    Every credit counts. A voice grows with experience, and fades again for people who have so many
+    titles that they meet everyone by chance, or all circles would merge into theirs.
     """
-    voters = edges.select(TITLE, PERSON, "titles").where(F.col("titles") <= sqrt(edges.count()))
-    founder = F.max(F.struct("titles", F.xxhash64(PERSON).alias("circle")))
+    voice = F.log1p("titles") / (1 + F.pow(F.col("titles") / _WIDE_CAREER, 2))
+    voters = edges.select(TITLE, PERSON, voice.alias("voice"))
+    founder = F.max(F.struct("voice", F.xxhash64(PERSON).alias("circle")))
     circles = voters.groupBy(TITLE).agg(founder["circle"].alias("circle"))
     with CreditGraph(voters) as graph:
         for _ in range(sweeps):
             members = _majority(graph.send(circles, TITLE), PERSON, F.lit(1))
-            circles = _majority(graph.send(members, PERSON), TITLE, F.log("titles"))
+            circles = _majority(graph.send(members, PERSON), TITLE, F.col("voice"))
         return stash(circles)
 
 

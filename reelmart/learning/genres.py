@@ -13,8 +13,6 @@ from reelmart.sources.folders import stash
 
 # Every trait starts out with this many imagined movies of no genre.
 _PRIOR_MOVIES = 4
-# A rarer genre says nothing about a trait. So a trait has few votes, however many genres there are.
-_MIN_SHARE = 0.1
 _WORD = r"[\pL\pM\pN]+"
 
 
@@ -39,9 +37,10 @@ def predict_genres(catalogue: Catalogue) -> DataFrame:
             length=band("runtime_minutes", 15),
         ).select("movie_id", "trait", "labels")
     )
+    votes = stash(_trait_votes(traits))
     ballots = (
-        Skew.measure(traits, "trait")
-        .join(traits, _trait_votes(traits), ["trait"], spread_by=["movie_id"])
+        Skew.measure_pairs(traits, votes, "trait")
+        .join(traits, votes, ["trait"], spread_by=["movie_id"])
         .groupBy("movie_id", "genre")
         .agg(F.sum("vote").alias("votes"))
     )
@@ -71,6 +70,5 @@ def _trait_votes(traits: DataFrame) -> DataFrame:
         labelled.groupBy("trait", "genre")
         .count()
         .join(sizes, "trait")
-        .where(share >= _MIN_SHARE)
         .select("trait", "genre", (share * share).alias("vote"))
     )

@@ -41,12 +41,12 @@ def partnerships(
         .where(F.col("pairs") > crowded_pairs)
     )
     if crowded.isEmpty():
-        joint = _meetings(credits, skew)
+        joint = _meetings(credits)
     else:
         on_crowded = skew.join(credits, crowded, ["movie_id"], spread_by=["person_id"])
         order = [F.desc("pairs"), "movie_id"]
         held = stash(top(on_crowded, ["person_id", "directs"], order, min_movies - 1))
-        met = stash(_meetings(credits.join(held, ["person_id", "movie_id"], "left_anti"), skew))
+        met = stash(_meetings(credits.join(held, ["person_id", "movie_id"], "left_anti")))
         joint = met.unionByName(_held_meetings(met.select(_PAIR).distinct(), held, credits, skew))
     return (
         joint.groupBy(_PAIR)
@@ -78,8 +78,9 @@ def _sides(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _meetings(credits: DataFrame, skew: Skew) -> DataFrame:
+def _meetings(credits: DataFrame) -> DataFrame:
     directors, performers = _sides(credits)
+    skew = Skew.measure_pairs(performers, directors, "movie_id")
     return skew.join(performers, directors, ["movie_id"], spread_by=["actor_id"])
 
 

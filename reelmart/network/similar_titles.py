@@ -32,11 +32,12 @@ def similar_crews(
     skew = Skew.measure(edges, TITLE, PERSON)
     threshold = min_similarity * _SLACK
     prefixes = stash(_prefixes(edges, skew, threshold, min_shared, largest_sorted_crew))
-    candidates = _candidates(prefixes, threshold)
+    candidates = stash(_candidates(prefixes, threshold))
 
     shared, size = F.col("shared_people"), F.col("size")
     return (
-        skew.join(edges, candidates, [TITLE])
+        Skew.measure_pairs(candidates, edges, TITLE)
+        .join(candidates, edges, [TITLE], spread_by=["other"])
         .join(edges.withColumnRenamed(TITLE, "other"), ["other", PERSON], "left_semi")
         .groupBy(TITLE, "other", "size", "other_size")
         .agg(F.count("*").cast("int").alias("shared_people"))
@@ -90,8 +91,8 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     smaller = prefixes.where(F.col("reach") >= needed(size, size))
     larger = prefixes.toDF(PERSON, "other", "other_size", "other_reach")
     return (
-        Skew.measure(larger, PERSON, "other")
-        .join(larger, smaller, [PERSON])
+        Skew.measure_pairs(larger, smaller, PERSON)
+        .join(larger, smaller, [PERSON], spread_by=["other"])
         .where((size < other_size) | ((size == other_size) & (F.col(TITLE) < F.col("other"))))
         .where(F.least("reach", "other_reach") >= needed(size, other_size))
         .select(TITLE, "other", size, other_size)

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from reelmart.network.distance import collaboration_distance
-from reelmart.network.graph import credit_edges
+from reelmart.network.graph import CreditGraph, credit_edges
 from reelmart.network.groups import collaboration_groups
 from reelmart.network.influence import people_influence
 from reelmart.network.partnerships import partnerships
@@ -23,6 +23,7 @@ from tests.support import (
     dumps_of,
     expected_rows,
     rows_of,
+    scratch_tables,
     with_settings,
 )
 
@@ -79,6 +80,13 @@ def test_the_rough_network_has_a_dominant_person_and_title(spark, rough_dir):
     assert (list(pieces["person_id"]), list(pieces["movie_id"])) == (["nm1"], ["tt1"])
 
 
+def test_a_graph_gets_as_many_partitions_as_it_can_fill(spark):
+    edges = spark.range(300_000).selectExpr("id % 50000 AS movie_id", "id AS person_id")
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "64"}), CreditGraph(edges) as graph:
+        sent = graph.send(edges.select("person_id"), "person_id")
+        assert sent.selectExpr("spark_partition_id()").distinct().count() >= 30
+
+
 def test_groups_of_the_rough_catalogue(spark, rough_dir):
     with with_settings(spark, AS_IF_LARGE):
         groups = rows_of(collaboration_groups(spark, rough_dir))
@@ -90,7 +98,9 @@ def test_groups_follow_long_chains_and_keep_loners(spark, tmp_path):
     odd = [credit("solo", " alone "), credit("\\N", "untitled"), credit("solo", None)]
     credits = chain(people[:350]) + chain(people[350:]) + chain(["😀", "ｚ"]) + odd * 2
     data_dir = add_rows(tmp_path, title_principals=credits)
+    before = scratch_tables(spark)
     groups = rows_of(collaboration_groups(spark, data_dir))
+    assert len(scratch_tables(spark) - before) == 2
     assert_same_rows(groups, Network(data_dir).groups())
     assert {size for _, _, size in groups} == {350, 50, 2, 1}
 

@@ -10,8 +10,8 @@ from reelmart.operators.dedup import fullest_row, keep_fullest
 from reelmart.operators.ranking import ranked_top
 from reelmart.operators.skew import COPY, DEFAULT_PROBE_FRACTION, PROBE_FRACTION, Skew, repeat_rows
 from reelmart.operators.snapshots import beside_previous
-from reelmart.session import small_frame
-from tests.support import AS_IF_LARGE, DAY_1, DAY_2, DAY_3, rows_of, with_settings
+from reelmart.session import broadcast_if_few, lookup_frame, small_frame
+from tests.support import AS_IF_LARGE, DAY_1, DAY_2, DAY_3, plan_of, rows_of, with_settings
 
 
 def largest_share(frame) -> float:
@@ -65,6 +65,30 @@ def test_the_usual_probe_finds_just_the_dominant_value(spark, facts):
     assert list(pieces["key"]) == [0] and not pieces["id"]
 
 
+def test_every_value_above_a_partitions_share_is_salted(spark):
+    rows = spark.range(60_000).selectExpr("IF(id < 28000, id % 700, id) AS key")
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert set(Skew.measure(rows, "key").pieces["key"]) == set(range(700))
+
+
+def test_a_value_with_few_rows_but_many_pairs_is_spread(spark):
+    rows = spark.range(20_000).selectExpr("IF(id < 400, 0, id) AS key", "id")
+    others = rows.toDF("key", "other")
+    with with_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
+        assert not Skew.measure(rows, "key").pieces["key"]
+        skew = Skew.measure_pairs(rows, others, "key")
+        pairs = skew.join(rows, others, ["key"], spread_by=["id"])
+        assert pairs.count() == 400 * 400 + 19_600 and largest_share(pairs) < 0.12
+
+
+def test_only_few_rows_are_marked_for_broadcast(spark, facts):
+    many = lookup_frame(spark, [(key,) for key in range(100_001)], "key bigint")
+    with with_settings(spark, AS_IF_LARGE):
+        assert "Broadcast" not in plan_of(facts.join(many, "key"))
+        assert "Broadcast" in plan_of(facts.join(broadcast_if_few(many.limit(5), 5), "key"))
+        assert facts.join(many, "key").count() == facts.dropna().count()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_returns_what_a_plain_one_does(facts, lookup, how):
     salted = Skew({"key": {0: 11, 7: 3, 950: 2}, "id": {}}).join(facts, lookup, ["key"], how)
