@@ -1,6 +1,5 @@
 """Estimates from mergeable sketches, where the exact answer would shuffle every row."""
 
-from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,8 +9,9 @@ from reelmart.functions.cells import list_items
 from reelmart.functions.scores import MIN_VOTES
 from reelmart.plans.strict_silver import Catalogue
 from reelmart.session import shuffle_partitions
-from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, read_cells
+from reelmart.sources.coverage import Coverage
+from reelmart.sources.datasets import CREDITS, DATE
+from reelmart.sources.dumps import Dumps, StoredDumps, read_cells
 from reelmart.sources.folders import Folder, scratch_path
 from reelmart.sources.tables import PartitionedTable
 
@@ -84,24 +84,21 @@ class CreditSketches:
             Folder(spark, root) / "gold" / "credit_sketches",
             f"row_count bigint, sketch binary, {DATE} date",
         )
+        self._coverage = Coverage(Folder(spark, root) / "control" / "sketched_files")
 
-    def update(self, credits: DataFrame, settling_days: int = 4) -> None:
-        """Sketch the new dumps, and again the recent ones, which may since have got late rows."""
-        if stored := self.table.partitions():
-            newest = date.fromisoformat(max(stored))
-            is_recent = F.col(DATE) >= newest - timedelta(settling_days)
-            credits = credits.where(is_recent | ~F.col(DATE).isin(*map(date.fromisoformat, stored)))
+    def update(self, dumps: StoredDumps) -> None:
+        """Sketch exactly the dates whose files have changed. No row is too late to be counted."""
         credit = F.when(
             F.isnotnull("tconst") & F.isnotnull("nconst"), F.xxhash64("tconst", "nconst")
         )
-        self.table.replace_partitions(
-            read_cells(credits, "tconst", "nconst")
-            .groupBy(DATE)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.hll_sketch_agg(credit, _HLL_BITS).alias("sketch"),
-            )
-        )
+        with self._coverage.changed_dates(dumps, CREDITS) as dates:
+            if dates:
+                credits = dumps.credits.where(F.col(DATE).isin(dates))
+                sketches = read_cells(credits, "tconst", "nconst").groupBy(DATE).agg(
+                    F.count("*").alias("row_count"),
+                    F.hll_sketch_agg(credit, _HLL_BITS).alias("sketch"),
+                )
+                self.table.replace_partitions(sketches, covering=dates)
 
     def totals(self) -> DataFrame:
         """Estimated distinct credits in each dump and up to it. The window has a row per date."""
@@ -147,5 +144,5 @@ def approx_credits_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     cost nothing as history grows.
     """
     sketches = CreditSketches(spark, scratch_path(spark, "warehouse"))
-    sketches.update(Dumps.at(spark, data_dir).credits)
+    sketches.update(Dumps.at(spark, data_dir))
     return sketches.totals()

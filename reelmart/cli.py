@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.scores import TOP_MOVIES
 from reelmart.jobs import all_jobs, purpose
+from reelmart.operators.sampling import Sample
+from reelmart.plans.backfill import backfill
 from reelmart.plans.bronze import reload_dumps
-from reelmart.plans.daily import run_daily
+from reelmart.plans.daily import run_daily, run_per_delivery
 from reelmart.plans.dated_run import LAYERS, RunOptions, run_layers
-from reelmart.plans.merged_gold import last_merge_date, merge_gold, purge_stale
+from reelmart.plans.merged_gold import merge_gold, publish_tables, purge_stale
 from reelmart.plans.silver_load import refresh_silver
 from reelmart.plans.steps import StepFailed
 from reelmart.plans.strict_silver import Catalogue
@@ -72,6 +74,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     output.add_argument("--output", metavar="FOLDER", help="write the whole result there instead")
     output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    output.add_argument("--single-file", action="store_true", help="one task writes one CSV file")
 
     dated = command("run", _run, root, day, _landing_options(required=False))
     dated.add_argument("--layer", choices=(*LAYERS, "all"), default="all")
@@ -79,8 +82,14 @@ def _parser() -> ArgumentParser:
     dated.add_argument("--no-date-filter", action="store_true", help="clean every date in bronze")
     dated.add_argument("--split-exports", action="store_true", help="write CSV in parallel parts")
     dated.add_argument("--no-resume", action="store_true", help="redo all of a stopped run")
-
-    command("daily", _daily, root, day, _landing_options(required=True))
+    dated.add_argument("--by-header", action="store_true", help="match columns by their names")
+    dated.add_argument("--sample", type=float, metavar="FRACTION", help="load only so many lines")
+    dated.add_argument("--seed", type=int, default=0, help="which lines the sample draws")
+    command("backfill", _backfill, root, output)
+
+    daily = command("daily", _daily, root, day, _landing_options(required=True))
+    daily.add_argument("--per-delivery", action="store_true", help="one run per changed file")
+    daily.add_argument("--publish", action="store_true", help="publish the gold tables afterwards")
     command("init", _init, root)
     bronze = command("load-bronze", _load_bronze, root, day, _landing_options(required=True))
     bronze.add_argument("--only-changed", action="store_true", help="skip files loaded before")
@@ -89,6 +98,7 @@ def _parser() -> ArgumentParser:
     command("load-gold", _load_gold, root, day)
     command("top-rated", _top_rated, root).add_argument("--top-n", type=int, default=TOP_MOVIES)
     command("purge", _purge, root)
+    command("publish", _publish, root)
 
     sql = command("sql", _sql, root, output)
     sql.add_argument("statement")
@@ -105,7 +115,6 @@ def _parser() -> ArgumentParser:
 def _landing_options(*, required: bool) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--landing", required=required, help="a folder of *.tsv.gz dumps")
-    options.add_argument("--by-header", action="store_true", help="match columns by their names")
     return options
 
 
@@ -117,17 +126,30 @@ def _run(arguments: Namespace) -> None:
         incremental=arguments.incremental,
         date_filter=not arguments.no_date_filter,
         split_exports=arguments.split_exports,
+        sample=None if arguments.sample is None else Sample(arguments.sample, arguments.seed),
     )
     if "bronze" in options.layers and not arguments.landing:
         raise SystemExit("reelmart run: the bronze layer needs --landing")
     warehouse = DatedWarehouse(_session(), arguments.root)
     landing = _landing(arguments) if arguments.landing else None
+    if landing and arguments.by_header:
+        landing = ByHeader(landing)
     run_layers(warehouse, options, landing, resume=not arguments.no_resume)
 
 
+def _backfill(arguments: Namespace) -> None:
+    """Dated flow: rebuild silver and gold for the dates whose bronze files have changed."""
+    _deliver(backfill(DatedWarehouse(_session(), arguments.root)), "backfill", arguments)
+
+
 def _daily(arguments: Namespace) -> None:
     """Current flow: reload changed files, rebuild silver and merge gold."""
-    run_daily(_current(arguments), _landing(arguments), arguments.date)
+    if arguments.per_delivery:
+        run_per_delivery(_current(arguments), _landing(arguments))
+    else:
+        run_daily(_current(arguments), _landing(arguments), arguments.date)
+    if arguments.publish:
+        _publish(arguments)
 
 
 def _init(arguments: Namespace) -> None:
@@ -163,8 +185,13 @@ def _top_rated(arguments: Namespace) -> None:
 
 def _purge(arguments: Namespace) -> None:
     """Current flow: delete the gold rows that the last merge left behind."""
+    purge_stale(_current(arguments)).groupBy("table_name").count().show()
+
+
+def _publish(arguments: Namespace) -> None:
+    """Current flow: copy the gold tables to <root>/published as plain Parquet."""
     warehouse = _current(arguments)
-    purge_stale(warehouse, last_merge_date(warehouse)).groupBy("table_name").count().show()
+    publish_tables(warehouse, list(warehouse.gold))
 
 
 def _sql(arguments: Namespace) -> None:
@@ -220,14 +247,14 @@ def _current(arguments: Namespace) -> CurrentWarehouse:
 
 
 def _landing(arguments: Namespace) -> Landing:
-    files = LandedFiles.scan(_session(), arguments.landing, arguments.date)
-    return ByHeader(files) if arguments.by_header else files
+    return LandedFiles.scan(_session(), arguments.landing, arguments.date)
 
 
 def _deliver(result: DataFrame, name: str, arguments: Namespace) -> None:
     if not arguments.output:
         result.show(arguments.show, truncate=60)
     elif arguments.format == "csv":
-        export_csv(result, Folder(result.sparkSession, arguments.output), name)
+        exports = Folder(result.sparkSession, arguments.output)
+        export_csv(result, exports, name, single_file=arguments.single_file)
     else:
         result.write.parquet(f"{arguments.output}/{name}.parquet")

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import missing_count
-from reelmart.sources.folders import stash
+from reelmart.sources.folders import Scratch
 from reelmart.sources.tables import DELETED, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 CREATED = "dw_create_date"
 UPDATED = "dw_update_date"
+CREATE_RUN = "create_run"
+UPDATE_RUN = "update_run"
 
 UpdateRule = Callable[[Column, Column], Column]
 
@@ -48,6 +50,7 @@ def upsert(
     table: SnapshotTable,
     source: DataFrame,
     run_date: date | None = None,
+    run_number: int | None = None,
     *,
     update_when: UpdateRule | None = None,
     delete_missing: bool = False,
@@ -57,7 +60,7 @@ def upsert(
 
     New keys are inserted. Known keys are updated: always, or only where `update_when(old, new)`
     holds. Keys that the source lacks stay, unless `delete_missing` is set. Tables with audit
-    columns get `run_date` as the creation or update stamp.
+    columns get `run_date` and `run_number` as the creation or update stamps.
 
     An unconditional merge touches most rows and rewrites the table. A conditional one writes only
     the rows that changed. So does a `sparse` one, for sources that name few of the stored keys, as
@@ -66,14 +69,15 @@ def upsert(
     if sparse and delete_missing:
         raise ValueError("a sparse merge does not look at the keys that its source lacks")
     stored, rewrite = table.read(), update_when is None and not sparse
-    if sparse and table.revision().generation:
-        # Once stashed, the source has a known size, and Spark broadcasts its keys if they are few.
-        source = stash(source)
-        stored = stored.join(source.select(*table.key), list(table.key), "left_semi")
-    matches = match_rows(
-        stored, source, table.key, update_when=update_when, delete_missing=delete_missing
-    )
-    return apply_matches(table, matches, run_date, rewrite=rewrite)
+    with Scratch(table.spark) as scratch:
+        if sparse and table.revision().generation:
+            # Once stashed, the source has a known size, and Spark broadcasts few enough keys.
+            source = scratch.stash(source)
+            stored = stored.join(source.select(*table.key), list(table.key), "left_semi")
+        matches = match_rows(
+            stored, source, table.key, update_when=update_when, delete_missing=delete_missing
+        )
+        return apply_matches(table, matches, run_date, run_number, rewrite=rewrite)
 
 
 def match_rows(
@@ -104,14 +108,19 @@ def match_rows(
 
 
 def apply_matches(
-    table: SnapshotTable, matches: DataFrame, run_date: date | None, *, rewrite: bool = False
+    table: SnapshotTable,
+    matches: DataFrame,
+    run_date: date | None,
+    run_number: int | None = None,
+    *,
+    rewrite: bool = False,
 ) -> MergeCounts:
     """Carry out the result of `match_rows`, counting the actions during the write."""
     action, tally = F.col("action"), Observation()
     actions = ("insert", "update", "delete", "refuse")
     rows = matches.observe(tally, *(F.count_if(action == name).alias(name) for name in actions))
     rows = rows.where(action != ("delete" if rewrite else "keep")).select(
-        *(_merged_column(table, name, run_date).alias(name) for name in table.columns),
+        *(_merged_column(table, name, run_date, run_number).alias(name) for name in table.columns),
         (action == "delete").alias(DELETED),
     )
     write = table.replace if rewrite else table.patch
@@ -144,13 +153,16 @@ def _one_per_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _merged_column(table: SnapshotTable, name: str, run_date: date | None) -> Column:
+def _merged_column(
+    table: SnapshotTable, name: str, run_date: date | None, run_number: int | None
+) -> Column:
     if name in table.key:
         return F.col(name)
     action, stored = F.col("action"), F.col("old")[name]
-    if name in (CREATED, UPDATED):
-        stamped = action == ("insert" if name == CREATED else "update")
-        return F.when(stamped, F.lit(run_date)).otherwise(stored)
+    if name in (CREATED, UPDATED, CREATE_RUN, UPDATE_RUN):
+        stamped = action == ("insert" if name in (CREATED, CREATE_RUN) else "update")
+        stamp = run_date if name in (CREATED, UPDATED) else run_number
+        return F.when(stamped, F.lit(stamp)).otherwise(stored)
     return F.when(action == "keep", stored).otherwise(F.col("new")[name])
 
 

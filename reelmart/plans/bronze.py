@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.cells import MISSING_TOKEN
 from reelmart.operators.ranking import top
+from reelmart.operators.sampling import Sample
 from reelmart.plans.steps import Steps, failures_logged
 from reelmart.session import small_frame, stack
 from reelmart.sources.datasets import DATASETS, DATE, LOADED, Dataset
@@ -32,18 +33,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestCounts:
-    """Data lines that came out of the files, and rows found in their partitions afterwards."""
+    """Data lines taken from the files, and rows found in their partitions afterwards, by path."""
 
     rows_read: int
     rows_written: int
+    rows_per_file: Mapping[str, int] = field(default_factory=dict, compare=False)
 
 
 class LoadLedger(LogTable):
     """The files loaded so far, which is how a dataset's last file date is kept between runs."""
 
-    def __init__(self, root: Folder):
+    def __init__(self, root: Folder, name: str = "loaded_files"):
         schema = f"file_id bigint, dataset string, file_date bigint, {DATE} date"
-        super().__init__(root / "control" / "loaded_files", schema)
+        super().__init__(root / "control" / name, schema)
 
     def newer(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
         """The deliveries whose file date is later than any loaded for their dataset."""
@@ -67,12 +69,13 @@ def ingest_dumps(
     day: date | None = None,
     *,
     incremental: bool = False,
+    sample: Sample | None = None,
     steps: Steps | None = None,
 ) -> dict[str, IngestCounts]:
     """Store each dataset's last file of `day`, or of every day, as that day's bronze partition.
 
     An incremental load leaves other dates alone; a full one replaces the table. A dataset without
-    rows is skipped with a warning.
+    rows is skipped with a warning. With a `sample`, only the lines that it draws reach bronze.
     """
     warehouse.create("bronze", "silver", "gold")
     deliveries = landing.last_of_each_day(day)
@@ -83,9 +86,11 @@ def ingest_dumps(
             log.warning("%s: no file landed, nothing written", dataset.name)
             return IngestCounts(0, 0)
         write = table.replace_partitions if incremental else table.replace
-        rows_read = write(_stamped(landing.rows(dataset, files)))
-        stored = table.read().where(F.col(DATE).isin([each.landed_on for each in files]))
-        counts = IngestCounts(rows_read, stored.count() if rows_read else 0)
+        rows = landing.rows(dataset, files)
+        rows_read = write(_stamped(sample.draw(rows, dataset.columns) if sample else rows))
+        stored = table.count_partitions([each.landed_on for each in files]) if rows_read else {}
+        per_file = {each.path: stored.get(each.landed_on, 0) for each in files}
+        counts = IngestCounts(rows_read, sum(per_file.values()), per_file)
         log.info("%s: %s", dataset.name, counts)
         return counts
 
@@ -100,30 +105,45 @@ def reload_dumps(
     *,
     only_changed: bool = False,
 ) -> dict[str, int]:
-    """Replace each bronze table by its dataset's newest file, with absent cells as the token.
+    """Replace each bronze table by its dataset's newest file among those landed up to `until`.
 
-    A dataset without a file is emptied. With `only_changed`, a table is touched only if its file
-    date is new. Returns the rows of each reloaded table.
+    Columns go by the names in the header, and a file whose header is refused is passed over. Absent
+    cells are stored as the token, absent columns as null. A dataset without a file is emptied. With
+    `only_changed`, a table is touched only if its file date is new. Returns the rows of each
+    reloaded table.
     """
+    landed = [each for each in landing.deliveries if not until or each.landed_on <= until]
+    return reload_from(warehouse, landing, landed, only_changed=only_changed)
+
+
+def reload_from(
+    warehouse: CurrentWarehouse,
+    landing: Landing,
+    deliveries: Sequence[Delivery],
+    *,
+    only_changed: bool = False,
+) -> dict[str, int]:
+    """`reload_dumps` as if just these files had landed."""
     warehouse.create("bronze")
-    ledger, deliveries = LoadLedger(warehouse.root), landing.newest(until)
-    datasets = list(DATASETS.values())
+    landing, ledger, loaded = ByHeader(landing), LoadLedger(warehouse.root), []
     if only_changed:
         deliveries = ledger.newer(deliveries)
-        datasets = [each.dataset for each in deliveries]
 
-    def reload(dataset: Dataset) -> int:
-        files = _files_of(dataset, deliveries)
-        if files:
-            rows = landing.rows(dataset, files).fillna(MISSING_TOKEN)
+    def reload(dataset: Dataset) -> int | None:
+        if newest := landing.newest(_files_of(dataset, deliveries)):
+            loaded.append(newest)
+            rows = landing.rows(dataset, [newest], MISSING_TOKEN)
+        elif only_changed:
+            return None
         else:
             rows = small_frame(warehouse.spark, [], dataset.text_schema)
         return warehouse.bronze[dataset.name].replace(_stamped(rows))
 
-    tasks = {dataset.name: partial(reload, dataset) for dataset in datasets}
+    tasks = {name: partial(reload, dataset) for name, dataset in DATASETS.items()}
     with failures_logged(warehouse.error_log, "reload_bronze"):
-        counts = Steps(warehouse.spark).run("bronze", tasks)
-        ledger.record(deliveries)
+        done = Steps(warehouse.spark).run("bronze", tasks)
+        ledger.record(loaded)
+    counts = {name: rows for name, rows in done.items() if rows is not None}
     log.info("bronze tables reloaded: %s", counts)
     return counts
 
@@ -145,7 +165,7 @@ class DeliveryArchive:
 
     def load_changed(self, landing: Landing) -> DataFrame:
         """Load the files whose date is new; report `action` and `rows_loaded` for every file."""
-        deliveries = self.ledger.newer(changed_deliveries(landing.manifest))
+        deliveries = changed_deliveries(self.ledger.newer(landing.deliveries), landing.accepts)
 
         def load(dataset: Dataset) -> int:
             rows = landing.rows(dataset, _files_of(dataset, deliveries))
@@ -190,12 +210,14 @@ def skip_unchanged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the changed deliveries by their headers' column names, which undoes swapped columns.
+    """Archive the changed deliveries of the `drifted` zone, whose layouts vary from file to file.
 
+    Cells go to the columns that their header names; a column that it lacks is null. A refused file
+    does not count as delivered, so its correction is loaded even if it has the same file date.
     Returns the stored rows: dataset, file_id, ingestion_date and the cells in declared order.
     """
     archive = DeliveryArchive(spark, scratch_path(spark, "archive"))
-    archive.load_changed(ByHeader(LandedLines.at(spark, data_dir)))
+    archive.load_changed(ByHeader(LandedLines.at(spark, data_dir, "drifted")))
     return stacked_cells(archive.bronze, "file_id", DATE)
 
 

@@ -10,7 +10,7 @@ from reelmart.plans.merged_gold import popularity_by_date
 from reelmart.plans.strict_silver import CleanedDumps
 from reelmart.sources.datasets import DATE
 from reelmart.sources.dumps import Dumps, dump_dates, single_dump
-from reelmart.sources.folders import Folder, scratch_path, stash
+from reelmart.sources.folders import Folder, Scratch, scratch_path, stash
 from reelmart.sources.tables import PartitionedTable, SnapshotTable
 from reelmart.sources.warehouse import CAST_CREW, MOVIE_POPULARITY, RUN_STAMPS
 
@@ -39,19 +39,20 @@ class TrackedPopularity:
         based_on = "{}-{}".format(*self.table.revision())
         differs = any_differs("title", "average_rating", "num_votes")
         matches = match_rows(self.table.read(), scored, self.table.key, update_when=differs)
-        changes = stash(matches.where(F.col("action") != "keep"))
-        entries = changes.withColumns(
-            {
-                "run_date": F.lit(run_date),
-                "old_score": F.col("old.popularity_score"),
-                "new_score": F.col("new.popularity_score"),
-                "old_votes": F.col("old.num_votes"),
-                "new_votes": F.col("new.num_votes"),
-                "based_on": F.lit(based_on),
-            }
-        )
-        self.feed.replace_partitions(entries, covering=[based_on])
-        return apply_matches(self.table, changes, run_date)
+        with Scratch(self.table.spark) as scratch:
+            changes = scratch.stash(matches.where(F.col("action") != "keep"))
+            entries = changes.withColumns(
+                {
+                    "run_date": F.lit(run_date),
+                    "old_score": F.col("old.popularity_score"),
+                    "new_score": F.col("new.popularity_score"),
+                    "old_votes": F.col("old.num_votes"),
+                    "new_votes": F.col("new.num_votes"),
+                    "based_on": F.lit(based_on),
+                }
+            )
+            self.feed.replace_partitions(entries, covering=[based_on])
+            return apply_matches(self.table, changes, run_date)
 
     def changes(self) -> DataFrame:
         """Every change that reached the table."""

@@ -1,19 +1,23 @@
-"""The daily run of the current flow, from landed files to merged gold."""
+"""The runs of the current flow, from landed files to merged gold: daily, or file by file."""
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.merge import MergeCounts
-from reelmart.plans.bronze import reload_dumps
-from reelmart.plans.merged_gold import merge_gold, stacked_gold
+from reelmart.plans.bronze import LoadLedger, reload_dumps, reload_from
+from reelmart.plans.merged_gold import RUN_NUMBERS, merge_gold, purge_stale, stacked_gold
 from reelmart.plans.silver_load import SilverReport, refresh_silver
 from reelmart.plans.strict_silver import Catalogue
-from reelmart.sources.folders import scratch_path
-from reelmart.sources.landing import LandedLines, Landing
+from reelmart.sources.datasets import Dataset
+from reelmart.sources.folders import scratch_path, stash
+from reelmart.sources.landing import LandedLines, Landing, changed_deliveries
 from reelmart.sources.warehouse import CurrentWarehouse
 
 log = logging.getLogger(__name__)
@@ -21,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyReport:
-    """What one daily run did. `reloaded` has the rows of the bronze tables with a new file."""
+    """What one run did. `reloaded` has the rows of the bronze tables with a new file."""
 
     run_date: date
     reloaded: dict[str, int]
@@ -33,14 +37,21 @@ class DailyReport:
 
 def run_daily(warehouse: CurrentWarehouse, landing: Landing, run_date: date) -> DailyReport:
     """Reload the bronze tables whose file is new by that day, rebuild silver, and merge gold."""
-    started = time.monotonic()
-    reloaded = reload_dumps(warehouse, landing, until=run_date, only_changed=True)
-    silver = refresh_silver(warehouse)
-    gold = merge_gold(warehouse, Catalogue.stored(warehouse), run_date)
-    seconds = time.monotonic() - started
-    report = DailyReport(run_date, reloaded, silver, gold, silver.logged_rows > 0, seconds)
-    log.info("%s", report)
-    return report
+    reload = partial(reload_dumps, warehouse, landing, until=run_date, only_changed=True)
+    return _refresh(warehouse, reload, run_date)
+
+
+def run_per_delivery(warehouse: CurrentWarehouse, landing: Landing) -> list[DailyReport]:
+    """One run for each changed file that has had none yet, in the order in which they landed.
+
+    A run reloads one bronze table and the silver table that is made from it, and merges gold.
+    """
+    ledger, reports = LoadLedger(warehouse.root, "refreshed_files"), []
+    for each in changed_deliveries(ledger.newer(landing.deliveries)):
+        reload = partial(reload_from, warehouse, landing, [each], only_changed=True)
+        reports.append(_refresh(warehouse, reload, each.landed_on, each.dataset))
+        ledger.record([each])
+    return reports
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +65,34 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in landing.days():
         run_daily(warehouse, landing, day)
     return stacked_gold(warehouse)
+
+
+def refresh_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged gold tables after one run per changed file, and which rows a purge then deletes.
+
+    Several runs share a date, so `create_run` and `update_run` tell them apart. A row is `purged`
+    if the last run's source lacked it.
+    """
+    warehouse = CurrentWarehouse(spark, scratch_path(spark, "warehouse"))
+    run_per_delivery(warehouse, LandedLines.at(spark, data_dir))
+    before = stash(stacked_gold(warehouse, *RUN_NUMBERS))
+    purge_stale(warehouse)
+    key = ["table_name", "genre", "entry_key"]
+    after = stacked_gold(warehouse).select(*key, F.lit(False).alias("purged"))
+    return before.join(after, key, "left").fillna(True, "purged")
+
+
+def _refresh(
+    warehouse: CurrentWarehouse,
+    reload: Callable[[], dict[str, int]],
+    run_date: date,
+    changed: Dataset | None = None,
+) -> DailyReport:
+    started = time.monotonic()
+    reloaded = reload()
+    silver = refresh_silver(warehouse, changed=changed)
+    gold = merge_gold(warehouse, Catalogue.stored(warehouse), run_date)
+    seconds = time.monotonic() - started
+    report = DailyReport(run_date, reloaded, silver, gold, silver.logged_rows > 0, seconds)
+    log.info("%s", report)
+    return report

@@ -30,7 +30,7 @@ from reelmart.plans.steps import Steps
 from reelmart.plans.strict_silver import DIRECTOR
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE
-from reelmart.sources.dumps import Dumps
+from reelmart.sources.dumps import Dumps, read_cells
 from reelmart.sources.folders import scratch_path
 from reelmart.sources.text_files import export_csv, flatten_arrays
 from reelmart.sources.warehouse import DatedWarehouse
@@ -113,7 +113,13 @@ def buildable_dates(warehouse: DatedWarehouse, day: date | None = None) -> list[
 def build_gold(
     warehouse: DatedWarehouse, dates: Sequence[date], steps: Steps | None = None
 ) -> dict[str, int]:
-    """Replace these dates in the three gold tables, from stored silver. Returns rows written."""
+    """Replace these dates in the three gold tables, from stored silver. Returns rows written.
+
+    A date whose movies or ratings were loaded again and came out empty loses its gold too.
+    """
+    withdrawn = {day for name in ("movies", "ratings") for day in warehouse.silver[name].emptied()}
+    for table in warehouse.gold.values():
+        table.empty_partitions(withdrawn)
     if not dates:
         return dict.fromkeys(warehouse.gold, 0)
     warehouse.create("gold")
@@ -250,7 +256,9 @@ def _candidates(stored_cast: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _top_directors_of(dumps: Dumps, scored: DataFrame) -> DataFrame:
-    """Names are joined last, when each person is one row and both sides are partitioned alike."""
+    """Only ids decide who is listed. Names are chosen last, for the five people of each date."""
     candidates = director_candidates(roles_with(dumps.credits, scored, "movie_id"))
-    leaders = top_directors(candidates.join(person_names(dumps.people), ["person_id", DATE]))
+    listed = read_cells(dumps.people, person_id="nconst")
+    leaders = top_directors(candidates.join(listed, ["person_id", DATE], "left_semi"))
+    leaders = person_names(dumps.people, F.broadcast(leaders))
     return leaders.select(DATE, "person_id", "person_name", "avg_popularity", "movie_count")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.sampling import Sample
 from reelmart.plans.bronze import ingest_dumps
 from reelmart.plans.dated_gold import SAMPLE_ROWS, build_gold, buildable_dates, publish_gold
 from reelmart.plans.dated_silver import build_silver
@@ -15,7 +16,7 @@ from reelmart.plans.steps import RunJournal, Steps, failures_logged
 from reelmart.plans.strict_silver import DIRECTOR
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE
-from reelmart.sources.dumps import Dumps, latest_date
+from reelmart.sources.dumps import Dumps
 from reelmart.sources.folders import scratch_path
 from reelmart.sources.landing import Landing
 from reelmart.sources.warehouse import DatedWarehouse
@@ -32,7 +33,7 @@ class RunOptions:
     `layer` is bronze, silver, gold or all. An `incremental` run replaces the process date and
     keeps all others; a full run replaces bronze and silver whole. Without `date_filter`, silver
     cleans every date in bronze instead of the process date alone. With `split_exports`, many tasks
-    write each CSV export in parts.
+    write each CSV export in parts. With a `sample`, only the lines that it draws are loaded.
     """
 
     process_date: date
@@ -40,6 +41,7 @@ class RunOptions:
     incremental: bool = False
     date_filter: bool = True
     split_exports: bool = False
+    sample: Sample | None = None
 
     def __post_init__(self) -> None:
         if self.layer not in (*LAYERS, "all"):
@@ -54,7 +56,8 @@ class RunOptions:
         """The options as a name; only runs with equal labels resume one another."""
         mode = "incremental" if self.incremental else "full"
         scope = "one-date" if self.date_filter else "all-dates"
-        return f"{self.process_date}_{self.layer}_{mode}_{scope}"
+        share = f"_sample-{self.sample.fraction}-{self.sample.seed}" if self.sample else ""
+        return f"{self.process_date}_{self.layer}_{mode}_{scope}{share}"
 
 
 @dataclass
@@ -81,24 +84,29 @@ def run_layers(
     """Run the chosen layers; each reads what the one before it stored. Bronze needs `landing`.
 
     A failure is appended to the error log and raised. Starting the same run again goes on after
-    the last stored table, unless `resume` is off. `workers` tables are written at a time.
+    the last stored table, unless `resume` is off. If files were delivered again meanwhile, those
+    are loaded anew and so is all after bronze. `workers` tables are written at a time.
     """
     started, report = time.monotonic(), RunReport()
     day, incremental = options.process_date, options.incremental
-    journal = RunJournal.open(warehouse.root / "control" / "runs", options.label, resume=resume)
-    steps = Steps(warehouse.spark, journal, workers)
+    runs = warehouse.root / "control" / "runs"
 
     with failures_logged(warehouse.error_log, "run_layers"):
+        inputs = _bronze_inputs(landing, day) if landing and "bronze" in options.layers else {}
+        journal = RunJournal.open(runs, options.label, resume=resume, inputs=inputs)
+        steps = Steps(warehouse.spark, journal, workers)
         if "bronze" in options.layers and not journal.has("bronze"):
             if landing is None:
                 raise ValueError("the bronze layer needs a landing zone")
-            counts = ingest_dumps(warehouse, landing, day, incremental=incremental, steps=steps)
+            counts = ingest_dumps(
+                warehouse, landing, day, incremental=incremental, sample=options.sample, steps=steps
+            )
             report.rows_written["bronze"] = {n: each.rows_written for n, each in counts.items()}
             journal.record("bronze")
         if "silver" in options.layers:
-            scope = day if options.date_filter else None
+            days = [day] if options.date_filter else []
             report.rows_written["silver"] = build_silver(
-                warehouse, warehouse.dumps(), scope, incremental=incremental, steps=steps
+                warehouse, warehouse.dumps(), *days, incremental=incremental, steps=steps
             )
         if "gold" in options.layers:
             dates = buildable_dates(warehouse, day if incremental else None)
@@ -157,10 +165,16 @@ def run_incremental_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = DatedWarehouse(spark, scratch_path(spark, "warehouse"))
     bronze = Dumps.at(spark, data_dir)
-    day = latest_date(stack([bronze[dataset].select(DATE) for dataset in DATASETS.values()]))
-    if day:
+    if day := max(filter(None, map(bronze.latest_date, DATASETS.values())), default=None):
         build_silver(warehouse, bronze.where(F.col(DATE) < day))
         build_gold(warehouse, buildable_dates(warehouse))
         add_date(warehouse, bronze, day)
         add_date(warehouse, bronze, day)
     return partition_counts(warehouse)
+
+
+def _bronze_inputs(landing: Landing, day: date) -> dict[str, str]:
+    return {
+        f"bronze.{each.dataset.name}": f"{each.file_id}-{each.file_date}"
+        for each in landing.last_of_each_day(day)
+    }

@@ -96,11 +96,17 @@ def link_cast(principals: DataFrame, names: DataFrame) -> DataFrame:
     return linked.select(DATE, *_CAST_NAMES.values())
 
 
-def person_names(people: DataFrame) -> DataFrame:
-    """The `person_name` that `lenient_names` gives each `person_id` and date."""
+def person_names(people: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The `person_name` that `lenient_names` gives each `person_id` and date.
+
+    Given the `wanted` people and dates, only their rows are compared, and their columns are kept.
+    """
     key = ["person_id", DATE]
     rows = typed_rows(people, PEOPLE).withColumnsRenamed(_CAST_NAMES)
-    return keep_fullest(flags_after(rows, key, "person_name"), key).select(*key, "person_name")
+    rows = flags_after(rows, key, "person_name")
+    if wanted is None:
+        return keep_fullest(rows, key).select(*key, "person_name")
+    return keep_fullest(rows.join(wanted, key), key).select(*wanted.columns, "person_name")
 
 
 def roles_with(credits: DataFrame, lookup: DataFrame, id_column: str) -> DataFrame:
@@ -117,31 +123,31 @@ def roles_with(credits: DataFrame, lookup: DataFrame, id_column: str) -> DataFra
 def build_silver(
     warehouse: DatedWarehouse,
     bronze: Dumps,
-    day: date | None = None,
-    *,
+    *days: date,
     incremental: bool = False,
     steps: Steps | None = None,
 ) -> dict[str, int]:
-    """Clean the bronze rows of `day`, or of all dates, into the five silver tables.
+    """Clean the bronze rows of these `days`, or of all dates, into the five silver tables.
 
-    An incremental run replaces only the dates it reads; `day` is replaced even if none of its rows
-    is clean. A full run replaces the tables, but skips one that would be left without rows. Either
-    skips, with a warning, a table that has no input. Returns the rows written per table.
+    An incremental run replaces only the dates it reads; a given day is replaced even if no row of
+    it is clean. A full run replaces the tables, but skips one that would be left without rows.
+    Either skips, with a warning, a table that has no input. Returns the rows written per table.
     """
     warehouse.create("silver")
     silver, steps = warehouse.silver, steps or Steps(warehouse.spark)
-    in_scope = F.col(DATE) == day if day else F.lit(True)
+    in_scope = F.col(DATE).isin(*days) if days else F.lit(True)
     bronze = bronze.where(in_scope)
 
     def store(name: str, rows: DataFrame) -> int:
         if incremental:
-            return silver[name].replace_partitions(rows, covering=[day] if day else [])
+            return silver[name].replace_partitions(rows, covering=days)
         return silver[name].replace(rows)
 
     def clean(name: str, rule: Callable[[DataFrame], DataFrame]) -> int:
         raw = bronze[_SOURCES[name]]
         if raw.isEmpty():
-            log.warning("bronze %s has no rows for %s", _SOURCES[name].name, day or "any date")
+            scope = ", ".join(map(str, days)) or "any date"
+            log.warning("bronze %s has no rows for %s", _SOURCES[name].name, scope)
             return 0
         return store(name, rule(raw))
 

@@ -1,9 +1,11 @@
 """The merged gold tables: popularity, genre leaders and directors, upserted run after run.
 
-A merge never deletes, so former leaders stay until they are purged.
+A merge never deletes, so former leaders stay until they are purged. Rows are stamped with the date
+and the number of a run, since a day may have several.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -19,19 +21,33 @@ from reelmart.functions.scores import (
     published,
     published_mean,
 )
-from reelmart.operators.merge import CREATED, UPDATED, MergeCounts, upsert
+from reelmart.operators.merge import CREATE_RUN, CREATED, UPDATE_RUN, UPDATED, MergeCounts, upsert
 from reelmart.operators.ranking import ranked_top, top
-from reelmart.plans.steps import Steps, failures_logged
-from reelmart.plans.strict_silver import DIRECTOR, Catalogue, CleanedDumps, CleanTables
-from reelmart.session import run_together, small_frame, stack
+from reelmart.plans.steps import RunJournal, Steps, failures_logged
+from reelmart.plans.strict_silver import DIRECTOR, Catalogue, CleanedDumps, RatedTables
+from reelmart.session import run_together, small_frame
 from reelmart.sources.datasets import DATE
 from reelmart.sources.dumps import Dumps, single_dump
-from reelmart.sources.folders import scratch_path, stash
+from reelmart.sources.folders import Folder, Scratch, scratch_path, stash
 from reelmart.sources.tables import DELETED
 from reelmart.sources.warehouse import CurrentWarehouse
 
+log = logging.getLogger(__name__)
+
 RANKINGS = ("top_by_genre", "director_analytics")
 MERGED_TABLES = ("movie_popularity", *RANKINGS)
+RUN_NUMBERS = (CREATE_RUN, UPDATE_RUN)
+
+# What the columns of the three tables are called when they are stacked.
+_STACKED_NAMES = {
+    "movie_id": "entry_key",
+    "director": "entry_key",
+    "popularity_score": "score",
+    "avg_popularity_score": "score",
+    "num_votes": "amount",
+    "movie_count": "amount",
+}
+_ENTRY = ("table_name", "genre", "entry_key")
 
 
 def movie_popularity(catalogue: Catalogue, *more: str) -> DataFrame:
@@ -92,73 +108,83 @@ def merge_gold(
     failed merge is logged and raised, and leaves its table as it was.
     """
     steps, scores = Steps(warehouse.spark), warehouse.gold["movie_popularity"]
-    genres = catalogue.rated_movies.select("movie_id", "genres")
+    run = RunJournal.open(_gold_runs(warehouse), str(run_date), resume=False)
+
+    def leaders_of_this_run() -> DataFrame:
+        merged_now = scores.read().where(_last_run() == run.number)
+        genres = catalogue.movies.select("movie_id", "genres")
+        return genre_leaders(merged_now.join(genres, "movie_id")).drop("rank")
+
     sources = {
         "movie_popularity": lambda: movie_popularity(catalogue),
-        "top_by_genre": lambda: genre_leaders(scores.read().join(genres, "movie_id")).drop("rank"),
+        "top_by_genre": leaders_of_this_run,
         "director_analytics": lambda: director_leaders(catalogue, scores.read()),
     }
 
     def merge(name: str) -> MergeCounts:
-        return upsert(warehouse.gold[name], sources[name](), run_date)
+        return upsert(warehouse.gold[name], sources[name](), run_date, run.number)
 
     with failures_logged(warehouse.error_log, "load_gold"):
         warehouse.create("gold")
         counts = steps.run("gold", {scores.name: partial(merge, scores.name)})
-        return counts | steps.run("gold", {name: partial(merge, name) for name in rankings})
+        counts |= steps.run("gold", {name: partial(merge, name) for name in rankings})
+    run.finish()
+    return counts
 
 
 def replay_gold(
-    warehouse: CurrentWarehouse, dumps: Dumps, rankings: Sequence[str] = RANKINGS
+    warehouse: CurrentWarehouse,
+    dumps: Dumps,
+    rankings: Sequence[str] = RANKINGS,
+    *,
+    publish: bool = False,
 ) -> dict[date, dict[str, MergeCounts]]:
     """Backfill: one `merge_gold` per title dump, oldest first, on that date's dumps alone."""
-    return {
-        day: merge_gold(warehouse, catalogue, day, rankings)
-        for day, catalogue in _catalogues_by_date(warehouse.spark, dumps)
-    }
+    runs = {}
+    with Scratch(warehouse.spark) as scratch:
+        for day, catalogue in _catalogues_by_date(dumps, scratch):
+            runs[day] = merge_gold(warehouse, catalogue, day, rankings)
+            if publish:
+                publish_tables(warehouse)
+    return runs
 
 
-def stacked_gold(warehouse: CurrentWarehouse) -> DataFrame:
-    """The merged tables in one shape: table_name, genre, entry_key, score, amount and stamps."""
-    movie = ("movie_id", "popularity_score", "num_votes")
-    layouts = {
-        "movie_popularity": (F.lit(""), *movie),
-        "top_by_genre": ("genre", *movie),
-        "director_analytics": (F.lit(""), "director", "avg_popularity_score", "movie_count"),
-    }
-    parts = [
-        warehouse.gold[name]
-        .read()
-        .select(F.lit(name), *layout, CREATED, UPDATED)
-        .toDF("table_name", "genre", "entry_key", "score", "amount", CREATED, UPDATED)
-        for name, layout in layouts.items()
-    ]
-    return stack(parts).withColumn("amount", F.col("amount").cast("long"))
+def publish_tables(
+    warehouse: CurrentWarehouse, names: Sequence[str] = MERGED_TABLES
+) -> dict[str, int]:
+    """Copy the current rows of gold tables to `<root>/published/<name>`, for any Parquet reader.
 
+    The earlier copy is replaced, so readers should wait for the end. Returns the rows per table.
+    """
+    copies = {n: partial(warehouse.published[n].replace, warehouse.gold[n].read()) for n in names}
+    with failures_logged(warehouse.error_log, "publish_gold"):
+        counts = Steps(warehouse.spark).run("published", copies)
+    log.info("gold tables published: %s", counts)
+    return counts
 
-def last_merge_date(warehouse: CurrentWarehouse) -> date | None:
-    """The date of the newest run that merged any row."""
-    return stacked_gold(warehouse).agg(F.max(_last_seen())).collect()[0][0]
 
+def stacked_gold(warehouse: CurrentWarehouse, *more: str) -> DataFrame:
+    """The merged tables in one shape: table_name, genre, entry_key, score, amount and stamps."""
+    tables = _in_one_shape({name: warehouse.gold[name].read() for name in MERGED_TABLES})
+    return tables.select(*_ENTRY, "score", "amount", CREATED, UPDATED, *more)
 
-def purge_stale(warehouse: CurrentWarehouse, last_run: date | None) -> DataFrame:
-    """Delete the merged rows that were last touched before `last_run`, and return them.
 
-    Every merge stamps all rows of its source, so the stamps tell which rows are stale without
-    computing the sources again. The remaining rows are not rewritten.
+def purge_stale(warehouse: CurrentWarehouse) -> DataFrame:
+    """Delete the merged rows that the last finished run did not have, and return them.
+
+    Every merge stamps all rows of its source with its number, so the stamps tell which rows are
+    stale, even after an empty source or a second run on one day. Other rows are not rewritten.
     """
-    is_stale = _last_seen() < F.lit(last_run)
-    stale = stash(
-        stacked_gold(warehouse)
-        .where(is_stale)
-        .select("table_name", "genre", "entry_key", "score", _last_seen().alias("last_seen"))
-    )
+    is_stale = _last_run() < RunJournal.last_finished(_gold_runs(warehouse))
+    stale = stacked_gold(warehouse, *RUN_NUMBERS).where(is_stale)
+    stale = stash(stale.select(*_ENTRY, "score", F.coalesce(UPDATED, CREATED).alias("last_seen")))
 
     def purge(name: str) -> int:
         table = warehouse.gold[name]
         return table.patch(table.read().where(is_stale).withColumn(DELETED, F.lit(True)))
 
-    Steps(warehouse.spark).run("gold", {name: partial(purge, name) for name in MERGED_TABLES})
+    counts = Steps(warehouse.spark).run("gold", {n: partial(purge, n) for n in MERGED_TABLES})
+    log.info("stale rows purged: %s", counts)
     return stale
 
 
@@ -177,7 +203,7 @@ def merge_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_warehouse(spark).gold["movie_popularity"]
     for day, scored in popularity_by_date(Dumps.at(spark, data_dir)):
         upsert(table, scored, day)
-    return table.read()
+    return table.read().drop(*RUN_NUMBERS)
 
 
 def merge_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +214,7 @@ def merge_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_warehouse(spark).gold["top_by_genre"]
     for day, scored in popularity_by_date(Dumps.at(spark, data_dir), "genres"):
         upsert(table, genre_leaders(scored).drop("rank"), day)
-    return table.read()
+    return table.read().drop(*RUN_NUMBERS)
 
 
 def merge_director_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +224,7 @@ def merge_director_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _new_warehouse(spark)
     replay_gold(warehouse, Dumps.at(spark, data_dir), ["director_analytics"])
-    return warehouse.gold["director_analytics"].read()
+    return warehouse.gold["director_analytics"].read().drop(*RUN_NUMBERS)
 
 
 def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,8 +253,23 @@ def purge_stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     returned with its score and the date on which it was `last_seen`.
     """
     warehouse = _new_warehouse(spark)
-    runs = replay_gold(warehouse, Dumps.at(spark, data_dir))
-    return purge_stale(warehouse, max(runs, default=None))
+    replay_gold(warehouse, Dumps.at(spark, data_dir))
+    return purge_stale(warehouse)
+
+
+def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every dump and publish after each run; the published folders as any tool reads them.
+
+    A merged table's own folder also holds its previous content. The published one has exactly the
+    current rows, former leaders included, under the table's own column names.
+    """
+    warehouse = _new_warehouse(spark)
+    if not replay_gold(warehouse, Dumps.at(spark, data_dir), publish=True):
+        publish_tables(warehouse)
+    folders = {name: warehouse.published[name].folder.path for name in MERGED_TABLES}
+    return _in_one_shape({name: spark.read.parquet(path) for name, path in folders.items()}).select(
+        *_ENTRY, "title", "average_rating", "score", "amount", CREATED, UPDATED
+    )
 
 
 def _new_warehouse(spark: SparkSession) -> CurrentWarehouse:
@@ -237,21 +278,36 @@ def _new_warehouse(spark: SparkSession) -> CurrentWarehouse:
     return warehouse
 
 
-def _last_seen() -> Column:
-    return F.coalesce(UPDATED, CREATED)
+def _gold_runs(warehouse: CurrentWarehouse) -> Folder:
+    return warehouse.root / "control" / "gold_runs"
 
 
-def _catalogues_by_date(spark: SparkSession, dumps: Dumps) -> Iterator[tuple[date, Catalogue]]:
-    """Clean all dumps in one pass, keeping only directors; each run reads its own partition."""
-    cleaned = CleanedDumps(dumps.on_title_dates())
-    done = run_together(
-        spark,
-        {
-            "directors": lambda: stash(cleaned.cast_crew.where(F.col("role") == DIRECTOR), DATE),
-            "movies": lambda: stash(cleaned.movies, DATE),
-            "ratings": lambda: stash(cleaned.ratings, DATE),
-        },
+def _last_run() -> Column:
+    return F.coalesce(UPDATE_RUN, CREATE_RUN)
+
+
+def _in_one_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
+    first, *others = (
+        rows.withColumnsRenamed(_STACKED_NAMES).withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
     )
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first.fillna("", "genre").withColumn("amount", F.col("amount").cast("long"))
+
+
+def _catalogues_by_date(dumps: Dumps, scratch: Scratch) -> Iterator[tuple[date, Catalogue]]:
+    """Clean all dumps and rate their movies in one pass; each run reads its own partition."""
+    cleaned = CleanedDumps(dumps.on_title_dates())
+
+    def store_movies() -> DataFrame:
+        return scratch.stash(cleaned.movies.join(cleaned.ratings, ["movie_id", DATE], "left"), DATE)
+
+    def store_directors() -> DataFrame:
+        return scratch.stash(cleaned.cast_crew.where(F.col("role") == DIRECTOR), DATE)
+
+    spark = dumps.titles.sparkSession
+    stored = run_together(spark, {"directors": store_directors, "movies": store_movies})
     for day in dumps.title_dates:
-        tables = (single_dump(done[name], day) for name in ("movies", "ratings", "directors"))
-        yield day, CleanTables(*tables, cleaned.skew)
+        movies, directors = (single_dump(stored[name], day) for name in ("movies", "directors"))
+        yield day, RatedTables(movies, directors, cleaned.skew)

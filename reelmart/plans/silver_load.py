@@ -19,6 +19,7 @@ from reelmart.plans.strict_silver import (
     stage_ratings,
 )
 from reelmart.session import small_frame, stack
+from reelmart.sources.datasets import CREDITS, PEOPLE, RATINGS, TITLES, Dataset
 from reelmart.sources.dumps import Dumps, per_dump, read_cells
 from reelmart.sources.folders import scratch_path
 from reelmart.sources.tables import LogTable
@@ -35,6 +36,7 @@ INVALID_RATING = "Invalid average_rating or num_votes"
 UNMATCHED_PERSON = "Unmatched nconst in name_basics"
 
 _BAD_ROWS = {"movies": INVALID_MOVIE, "ratings": INVALID_RATING, "cast_crew": UNMATCHED_PERSON}
+_SOURCES = {"movies": [TITLES], "ratings": [RATINGS], "cast_crew": [CREDITS, PEOPLE]}
 _TOTALS = ("examined", "entries")
 
 
@@ -94,30 +96,36 @@ def log_problems(error_log: LogTable, dumps: Dumps) -> dict[str, Row]:
     return tally.get
 
 
-def refresh_silver(warehouse: CurrentWarehouse, dumps: Dumps | None = None) -> SilverReport:
+def refresh_silver(
+    warehouse: CurrentWarehouse, dumps: Dumps | None = None, changed: Dataset | None = None
+) -> SilverReport:
     """Replace movies, ratings and cast_crew from one dump each, by default the warehouse's bronze.
 
     Movies and ratings are checked for a unique id before they replace the old ones. Findings, and
-    a failure if there is one, go to the error log.
+    a failure if there is one, go to the error log. If only one dataset has `changed`, just the
+    table that is made from it is replaced and examined.
     """
     started, silver = time.monotonic(), warehouse.silver
+    names = [name for name, sources in _SOURCES.items() if changed in (None, *sources)]
+    needed = {dataset for name in names for dataset in _SOURCES[name]}
     with failures_logged(warehouse.error_log, PROC_NAME):
         warehouse.create("silver")
         dumps = dumps or warehouse.dumps()
         cleaned = CleanedDumps(dumps)
-        done = Steps(warehouse.spark).run(
-            "silver",
-            {
-                "cast_crew": lambda: silver["cast_crew"].replace(_stamped(cleaned.cast_crew)),
-                "error_log": lambda: log_problems(warehouse.error_log, dumps),
-                "movies": lambda: full_refresh(silver["movies"], _stamped(cleaned.movies)),
-                "ratings": lambda: full_refresh(silver["ratings"], _stamped(cleaned.ratings)),
-            },
-        )
+        examined = Dumps(lambda each: dumps[each] if each in needed else dumps[each].limit(0))
+        loads = {
+            "cast_crew": lambda: silver["cast_crew"].replace(_stamped(cleaned.cast_crew)),
+            "error_log": lambda: log_problems(warehouse.error_log, examined),
+            "movies": lambda: full_refresh(silver["movies"], _stamped(cleaned.movies)),
+            "ratings": lambda: full_refresh(silver["ratings"], _stamped(cleaned.ratings)),
+        }
+        due = {name: load for name, load in loads.items() if name in (*names, "error_log")}
+        done = Steps(warehouse.spark).run("silver", due)
     logged = done["error_log"]
     tables = {
         name: TableCounts(logged[description].examined, done[name], logged[description].entries)
         for name, description in _BAD_ROWS.items()
+        if name in names
     }
     logged_rows = sum(totals.entries for totals in logged.values())
     report = SilverReport(tables, logged_rows, time.monotonic() - started)
@@ -180,20 +188,20 @@ def _examine(dumps: Dumps) -> DataFrame:
     )
     return stack(
         [
-            _verdicts(movies, "movie_id", {DUPLICATE_MOVIE: is_repeated, INVALID_MOVIE: bad}),
-            _verdicts(ratings, "movie_id", {INVALID_RATING: bad}),
-            _verdicts(_name_matches(dumps), "person_id", {UNMATCHED_PERSON: bad}),
+            _findings(movies, "movie_id", {DUPLICATE_MOVIE: is_repeated, INVALID_MOVIE: bad}),
+            _findings(ratings, "movie_id", {INVALID_RATING: bad}),
+            _findings(_name_matches(dumps), "person_id", {UNMATCHED_PERSON: bad}),
         ]
     )
 
 
-def _verdicts(counted: DataFrame, id_column: str, entries: dict[str, Column]) -> DataFrame:
-    verdicts = (
+def _findings(counted: DataFrame, id_column: str, entries: dict[str, Column]) -> DataFrame:
+    findings = (
         F.struct(F.lit(description).alias("error_desc"), count.cast("long").alias("entries"))
         for description, count in entries.items()
     )
     error_row = F.col(id_column).alias("error_row")
-    return counted.select(per_dump(counted, error_row, "examined", F.inline(F.array(*verdicts))))
+    return counted.select(per_dump(counted, error_row, "examined", F.inline(F.array(*findings))))
 
 
 def _name_matches(dumps: Dumps) -> DataFrame:

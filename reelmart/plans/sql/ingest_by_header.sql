@@ -1,24 +1,14 @@
-WITH headers AS (
-    SELECT file_id,
-           [lower(replace(trim(name), '_', '')) FOR name IN string_split(line_text, chr(9))]
-               AS named
-    FROM landed_lines
-    WHERE line_no = 1
-), lines AS (
-    SELECT *, [replace(name, '_', '') FOR name IN column_names] AS declared,
-           [cell_1, cell_2, cell_3, cell_4, cell_5, cell_6, cell_7, cell_8, cell_9] AS placed
-    FROM {stream_ingest_files}
-    JOIN {dataset_layouts} USING (dataset)
-    LEFT JOIN (SELECT DISTINCT * FROM headers) USING (file_id)
-), arranged AS (
-    SELECT dataset, file_id, ingestion_date,
-           CASE WHEN list_sort(named) = list_sort(declared)
-                THEN [placed[list_position(named, name)] FOR name IN declared]
-                ELSE placed END AS cells
-    FROM lines
-)
-SELECT dataset, file_id, ingestion_date,
+-- read changing_files as delivered_files
+-- read changing_lines as delivered_lines
+SELECT dataset, file_id, landed_on AS ingestion_date,
        cells[1] AS cell_1, cells[2] AS cell_2, cells[3] AS cell_3, cells[4] AS cell_4,
        cells[5] AS cell_5, cells[6] AS cell_6, cells[7] AS cell_7, cells[8] AS cell_8,
        cells[9] AS cell_9
-FROM arranged
+FROM (SELECT file_id, [nullif(cell, '') FOR cell IN cells] AS cells FROM {named_cells})
+JOIN {accepted_files} AS delivery USING (file_id)
+WHERE NOT EXISTS (
+    SELECT 1 FROM {accepted_files} AS earlier
+    WHERE earlier.dataset = delivery.dataset
+      AND earlier.modified_at >= delivery.modified_at
+      AND (earlier.landed_at, earlier.file_id) < (delivery.landed_at, delivery.file_id)
+)

@@ -1,14 +1,11 @@
 -- The current bronze tables at the end of each day on which something landed.
 WITH newest AS (
-    SELECT days.landed_on AS ingestion_date, file_id
+    SELECT days.landed_on AS ingestion_date, dataset, file_id
     FROM (SELECT DISTINCT landed_on FROM {dated_files}) AS days
-    JOIN {dated_files} AS files ON files.landed_on <= days.landed_on
+    JOIN {accepted_files} AS files ON files.landed_on <= days.landed_on
     QUALIFY row_number() OVER (
         PARTITION BY days.landed_on, dataset ORDER BY modified_at DESC, landed_at, file_id
     ) = 1
 )
-SELECT dataset, ingestion_date, NULL::TIMESTAMP AS dw_load_date,
-       coalesce(COLUMNS('cell_[1-3]'), '\N'),
-       CASE WHEN width >= 6 THEN coalesce(COLUMNS('cell_[4-6]'), '\N') END,
-       CASE WHEN width >= 9 THEN coalesce(COLUMNS('cell_[7-9]'), '\N') END
-FROM {data_lines} JOIN newest USING (file_id)
+SELECT dataset, ingestion_date, NULL::TIMESTAMP AS dw_load_date, COLUMNS('cell_')
+FROM {token_filled_lines} JOIN newest USING (file_id)

@@ -37,19 +37,41 @@ class RunJournal:
         self._done = set(folder.children())
 
     @classmethod
-    def open(cls, runs: Folder, label: str, *, resume: bool) -> "RunJournal":
+    def open(
+        cls, runs: Folder, label: str, *, resume: bool, inputs: Mapping[str, str] | None = None
+    ) -> "RunJournal":
         """Go on with the newest run if it is unfinished and has this label; else start one.
 
-        An older run is never resumed: whatever ran since may have replaced its tables.
+        An older run is never resumed: whatever ran since may have replaced its tables. `inputs`
+        names what the first steps read. If any has changed since the run stopped, a new run takes
+        over just those of them whose input is the same, and does all other steps again.
         """
         newest = max(runs.children(), default="0_")
-        number, _, newest_label = newest.partition("_")
-        if resume and newest_label == label and not (runs / newest / _FINISHED).exists():
+        stopped = cls(runs / newest)
+        noted = {step: f"{step}@{source}" for step, source in (inputs or {}).items()}
+        resumable = resume and newest.partition("_")[2] == label and not stopped.has(_FINISHED)
+        if resumable and all(map(stopped.has, noted.values())):
             log.info("resuming run %s", newest)
-            return cls(runs / newest)
-        folder = runs / f"{int(number) + 1:08d}_{label}"
+            return stopped
+        folder = runs / f"{stopped.number + 1:08d}_{label}"
         folder.create()
-        return cls(folder)
+        journal = cls(folder)
+        for step, note in noted.items():
+            journal.record(note)
+            if resumable and stopped.has(note) and stopped.has(step):
+                journal.record(step)
+        return journal
+
+    @classmethod
+    def last_finished(cls, runs: Folder) -> int:
+        """The number of the newest run that came to its end, or 0."""
+        journals = (cls(runs / name) for name in reversed(runs.children()))
+        return next((journal.number for journal in journals if journal.has(_FINISHED)), 0)
+
+    @property
+    def number(self) -> int:
+        """Runs are numbered from 1."""
+        return int(self._folder.name.partition("_")[0])
 
     def has(self, step: str) -> bool:
         return step in self._done

@@ -16,6 +16,7 @@ from reelmart.functions.scores import popularity
 from reelmart.operators.dedup import keep_fullest
 from reelmart.operators.ranking import top
 from reelmart.operators.skew import Skew
+from reelmart.sources.datasets import CREDITS, PEOPLE, TITLES, Dataset
 from reelmart.sources.dumps import Dumps, per_dump, read_cells
 from reelmart.sources.warehouse import CurrentWarehouse
 
@@ -55,6 +56,20 @@ def stage_credits(credits: DataFrame, **more: str) -> DataFrame:
     return staged.where(F.isnotnull("movie_id") & F.isnotnull("person_id"))
 
 
+def stage_names(people: DataFrame) -> DataFrame:
+    """The rows that have a stored name, even one that is spelled as missing."""
+    return read_cells(people.where(F.isnotnull("primary_name")), "primary_name", person_id="nconst")
+
+
+def contenders(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows that compete for their ids, with just the cells whose count decides among them."""
+    if dataset == CREDITS:
+        return stage_credits(raw, role="category")
+    if dataset == PEOPLE:
+        return stage_names(raw).dropna(subset="person_id")
+    return (stage_movies if dataset == TITLES else stage_ratings)(raw).dropna(subset="movie_id")
+
+
 def movie_faults(first_year: int = FIRST_YEAR, min_runtime: int = 1) -> dict[str, Column]:
     """What can be wrong with a staged movie. A test is null only where an earlier one holds."""
     year, runtime = to_integer("start_year"), to_integer("runtime_minutes")
@@ -126,7 +141,7 @@ def best_names(people: DataFrame) -> DataFrame:
     People whose name is overlong, or was never stored at all, are left out.
     """
     return (
-        read_cells(people.where(F.isnotnull("primary_name")), "primary_name", person_id="nconst")
+        stage_names(people)
         .groupBy(per_dump(people, "person_id"))
         .agg(F.min("primary_name").alias("person_name"))
         .where(F.isnull("person_name") | (F.length("person_name") <= MAX_NAME_LENGTH))
@@ -207,6 +222,15 @@ class CleanTables(Catalogue):
             self.skew = skew
 
 
+class RatedTables(CleanTables):
+    """A catalogue whose movies carry their rating already, or null, so they need not be joined."""
+
+    def __init__(self, movies: DataFrame, cast_crew: DataFrame, skew: Skew | None = None):
+        rated, rating = movies.where(F.isnotnull("num_votes")), ("average_rating", "num_votes")
+        super().__init__(movies.drop(*rating), rated.select("movie_id", *rating), cast_crew, skew)
+        self.rated_movies = rated.withColumn("popularity_score", popularity())
+
+
 class CleanedDumps(Catalogue):
     """A catalogue straight from raw dumps. Each table is planned when it is first asked for."""
 

@@ -7,16 +7,10 @@ from reelmart.functions.cells import leak_problem
 from reelmart.operators.snapshots import beside_previous
 from reelmart.plans.dated_gold import lenient_popularity
 from reelmart.plans.silver_load import find_problems
-from reelmart.plans.strict_silver import (
-    DIRECTOR,
-    Catalogue,
-    CleanedDumps,
-    best_billed,
-    billed_credits,
-)
+from reelmart.plans.strict_silver import DIRECTOR, Catalogue, CleanedDumps, stage_credits
 from reelmart.plans.top_rated import best_rated_by_genre
-from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, latest_date, per_dump
+from reelmart.sources.datasets import DATE, TITLES
+from reelmart.sources.dumps import Dumps, per_dump
 
 SCORE_TOLERANCE = 1e-6
 
@@ -40,12 +34,19 @@ def count_roles(cast_crew: DataFrame) -> DataFrame:
     )
 
 
-def outranked_credits(credits: DataFrame, role: str = DIRECTOR) -> DataFrame:
-    """The raw credits in `role` that give way to the same person's better-billed `kept_role`."""
-    key, billed = per_dump(credits, "movie_id", "person_id"), billed_credits(credits)
-    in_role = billed.where(F.col("role") == role).select(key).distinct()
-    kept = best_billed(billed, key).where(F.col("role") != role)
-    return kept.join(in_role, key, "left_semi").select(*key, F.col("role").alias("kept_role"))
+def outranked_credits(catalogue: CleanedDumps, role: str = DIRECTOR) -> DataFrame:
+    """The clean cast rows of rated movies whose `kept_role` displaced a raw credit in `role`.
+
+    People without a name are left out, since the merged ranking goes by name and skips them anyway.
+    """
+    raw = stage_credits(catalogue.dumps.credits, role="category").where(F.col("role") == role)
+    key = per_dump(raw, "movie_id", "person_id")
+    return (
+        catalogue.credits_on(catalogue.rated_movies)
+        .where((F.col("role") != role) & F.isnotnull("person_name"))
+        .join(raw.select(key).distinct(), key, "left_semi")
+        .select(*key, F.col("role").alias("kept_role"))
+    )
 
 
 def problem_trends(dumps: Dumps) -> DataFrame:
@@ -110,9 +111,10 @@ def role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_director_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directing that the rankings miss, because the cast table keeps one role per title.
 
-    One row per title and person who directed it but is billed earlier as `kept_role`.
+    One row per rated clean movie and named person who directed it but is billed earlier as
+    `kept_role`. Credits that the rankings would skip for any other reason are not listed.
     """
-    return outranked_credits(Dumps.at(spark, data_dir).latest().credits)
+    return outranked_credits(CleanedDumps(Dumps.at(spark, data_dir).latest()))
 
 
 def new_errors_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +133,5 @@ def reconcile_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     `only_lenient` or `score`.
     """
     dumps = Dumps.at(spark, data_dir)
-    dumps = dumps.where(F.col(DATE) == F.lit(latest_date(dumps.titles)))
+    dumps = dumps.where(F.col(DATE) == F.lit(dumps.latest_date(TITLES)))
     return score_differences(CleanedDumps(dumps).rated_movies, lenient_popularity(dumps))

@@ -1,6 +1,6 @@
 """What the deliveries and the raw tables look like before any cleaning."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from reelmart.functions.cells import MISSING_SPELLINGS, NULL_TOKENS
 from reelmart.functions.times import days_late
 from reelmart.operators.dedup import missing_count
+from reelmart.operators.sampling import Sample
 from reelmart.operators.snapshots import beside_previous
+from reelmart.plans.dated_silver import typed_rows
+from reelmart.plans.strict_silver import contenders
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE, LOADED, TITLES, Dataset
 from reelmart.sources.dumps import Dumps, dump_dates, read_cells
 from reelmart.sources.landing import LandedLines, dataset_property, is_data_line, is_known_dataset
 
-_HASH_RANGE = 1 << 32
-
 
 def check_files(landing: LandedLines) -> DataFrame:
     """Per file of a known dataset: whether its header is right, and its lines by kind.
@@ -84,13 +85,21 @@ def profile_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def count_by_completeness(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per dump, the rows by how many cells besides the key are filled, and their share of it."""
-    values = [name for name in dataset.columns if name not in dataset.key]
-    filled = (len(values) - missing_count(values)).alias("filled_cells")
-    dump_rows = F.sum("row_count").over(Window.partitionBy(DATE))
+    """Per cleaning `rule` and dump, the competing rows by the filled cells that the rule counts.
+
+    The rows and their cells come from the cleaners themselves, so the counts are theirs.
+    """
+
+    def filled(rule: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        judged = [name for name in rows.columns if name not in (*key, DATE)]
+        count = len(judged) - missing_count(judged)
+        return rows.select(F.lit(rule).alias("rule"), DATE, count.alias("filled_cells"))
+
+    strict = filled("strict", contenders(raw, dataset), ["movie_id", "person_id"])
+    dump_rows = F.sum("row_count").over(Window.partitionBy("rule", DATE))
     return (
-        read_cells(raw, *values)
-        .groupBy(DATE, filled)
+        strict.union(filled("lenient", typed_rows(raw, dataset), dataset.key))
+        .groupBy("rule", DATE, "filled_cells")
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", F.col("row_count") / dump_rows)
     )
@@ -128,22 +137,11 @@ def load_times(raw: DataFrame) -> DataFrame:
     )
 
 
-def sample_rows(stored: DataFrame, fraction: float = 0.05, seed: int = 0) -> DataFrame:
-    """Keep each row of a Parquet scan with probability `fraction`, without a shuffle.
-
-    The draw is a hash of the row and its place in its file. Unlike `DataFrame.sample`, it does not
-    change with the way the files are split, and copies of a row are still drawn one by one.
-    """
-    place = stored.metadataColumn("_metadata")
-    draw = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"], *stored.columns)
-    return stored.where(F.pmod(draw, F.lit(_HASH_RANGE)) < fraction * _HASH_RANGE)
-
-
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each landed file's header and cell counts against its dataset's columns.
 
-    Loads read cells by position and tolerate ragged lines, so a changed layout would pass
-    unnoticed. One row per file, with `header_ok` and its data, blank, short and long lines.
+    The dated flow reads cells by position and tolerates ragged lines, so a changed layout would
+    pass unnoticed. One row per file, with `header_ok` and its data, blank, short and long lines.
     """
     return check_files(LandedLines.at(spark, data_dir))
 
@@ -169,8 +167,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full the rows of every dump are, by the count that decides between repeated keys.
 
-    One row per dataset, date and number of `filled_cells`. A shift towards fewer cells means that
-    the source has got thinner.
+    One row per dataset, `rule`, date and number of `filled_cells`. The strict rule counts the cells
+    that it keeps, as text; the lenient one counts all, after typing. A shift towards fewer cells
+    means that the source has got thinner.
     """
     return _for_each_dataset(Dumps.at(spark, data_dir), count_by_completeness)
 
@@ -199,7 +198,7 @@ def sample_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows of all dumps are drawn one by one and left uncleaned, so the sample has the same dirt as
     the whole.
     """
-    return sample_rows(Dumps.at(spark, data_dir).titles).select(*TITLES.columns, DATE)
+    return Sample().draw(Dumps.at(spark, data_dir).titles).select(*TITLES.columns, DATE)
 
 
 def _for_each_dataset(dumps: Dumps, check: Callable[[DataFrame, Dataset], DataFrame]) -> DataFrame:

@@ -1,7 +1,6 @@
 -- read latest_rows as raw_rows
-SELECT tconst AS movie_id, nconst AS person_id,
-       first(category ORDER BY ordering NULLS LAST, category) AS kept_role
-FROM {credit_cells}
-WHERE tconst IS NOT NULL AND nconst IS NOT NULL AND category IS NOT NULL
-GROUP BY tconst, nconst
-HAVING bool_or(category = 'director') AND kept_role <> 'director'
+SELECT movie_id, person_id, role AS kept_role
+FROM {clean_cast_crew}
+SEMI JOIN {rated_movies} USING (movie_id)
+SEMI JOIN {credit_cells} ON tconst = movie_id AND nconst = person_id AND category = 'director'
+WHERE role <> 'director' AND person_name IS NOT NULL

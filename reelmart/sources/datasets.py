@@ -1,6 +1,6 @@
 """The four datasets of the catalogue."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,21 @@ DATE = "ingestion_date"
 LOADED = "dw_load_date"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How one file is read.
+
+    `places` has the cell of each of the dataset's columns, from 0, or None where the file lacks it.
+    With `crlf`, a carriage return at the end of a line is not text. `unknown` lists the columns
+    that are dropped, and `refusal` says why the file cannot be loaded at all.
+    """
+
+    places: tuple[int | None, ...]
+    crlf: bool
+    unknown: tuple[str, ...] = ()
+    refusal: str | None = None
+
+
 @dataclass(frozen=True)
 class Dataset:
     """One kind of dump: its file name, its columns in file order, and what identifies a row."""
@@ -33,16 +48,29 @@ class Dataset:
         """The source columns with the dump's date and the row's load time."""
         return f"{self.text_schema}, {DATE} date, {LOADED} timestamp"
 
-    def arranged_as(self, header: str) -> "Dataset":
-        """The dataset with its columns in the order of `header`, if that names just these columns.
+    def by_position(self, header: str | None) -> Layout:
+        """The declared columns in their order. The first line tells only how lines end."""
+        return Layout(tuple(range(len(self.columns))), (header or "").endswith("\r"))
+
+    def by_name(self, header: str | None) -> Layout:
+        """The columns where the first line names them.
 
-        Case and underscores are ignored, since the publisher writes `numVotes` for `num_votes`.
+        Padding, case and underscores are ignored, since the publisher writes `numVotes` for
+        `num_votes`. A file is refused if it names a column twice or does not name the whole key,
+        as when its first line is empty or a row of data.
         """
-        known = {_folded(name): name for name in self.columns}
-        named = [_folded(name) for name in header.split("\t")]
-        if sorted(named) != sorted(known):
-            return self
-        return replace(self, columns=tuple(known[name] for name in named))
+        header = header or ""
+        names = [name.strip(" ") for name in header.removesuffix("\r").split("\t")]
+        known = {_folded(column): column for column in self.columns}
+        named = [known.get(_folded(name)) for name in names]
+        faults = [f"names {column} twice" for column in self.columns if named.count(column) > 1]
+        faults += [f"lacks {column}" for column in self.key if column not in named]
+        return Layout(
+            tuple(named.index(column) if column in named else None for column in self.columns),
+            header.endswith("\r"),
+            tuple(name for name, column in zip(names, named) if name and not column),
+            ", ".join(faults) or None,
+        )
 
     def numbered_cells(self) -> list[Column]:
         """The source columns as `cell_1`, `cell_2`, ..., padded so that all datasets stack."""
@@ -52,7 +80,7 @@ class Dataset:
 
 
 def _folded(column: str) -> str:
-    return column.strip().replace("_", "").lower()
+    return column.replace("_", "").lower()
 
 
 # The publisher's file names and column layouts.

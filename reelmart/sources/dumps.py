@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.cells import cell
 from reelmart.sources.datasets import CREDITS, DATASETS, DATE, PEOPLE, RATINGS, TITLES, Dataset
+from reelmart.sources.folders import Folder
 
 
 class Dumps:
@@ -23,14 +24,10 @@ class Dumps:
         self._read = cache(read)
         self._opening = {name: Lock() for name in DATASETS}
 
-    @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> "Dumps":
+    @staticmethod
+    def at(spark: SparkSession, data_dir: str) -> "StoredDumps":
         """The tables stored as `<data_dir>/<dataset>.parquet`, each a file or a folder."""
-        return cls(
-            lambda dataset: spark.read.schema(dataset.bronze_schema).parquet(
-                f"{data_dir}/{dataset.name}.parquet"
-            )
-        )
+        return StoredDumps(Folder(spark, data_dir))
 
     def __getitem__(self, dataset: Dataset) -> DataFrame:
         with self._opening[dataset.name]:
@@ -67,11 +64,51 @@ class Dumps:
 
     def on(self, day: date | None) -> "Dumps":
         """The single dump of that day from each table."""
-        return Dumps(lambda dataset: single_dump(self[dataset], day))
+        return Dumps(lambda dataset: self._dump(dataset, day))
 
     def latest(self) -> "Dumps":
         """Each table's own newest dump; their dates need not agree."""
-        return Dumps(lambda dataset: single_dump(self[dataset], latest_date(self[dataset])))
+        return Dumps(lambda dataset: self._dump(dataset, self.latest_date(dataset)))
+
+    def latest_date(self, dataset: Dataset) -> date | None:
+        """A table's newest date with rows. As a literal it lets later scans skip other dumps."""
+        return self[dataset].agg(F.max(DATE)).collect()[0][0]
+
+    def _dump(self, dataset: Dataset, day: date | None) -> DataFrame:
+        return single_dump(self[dataset], day)
+
+
+class StoredDumps(Dumps):
+    """Raw tables in a data folder.
+
+    Where one is partitioned by date, a single dump is read without listing or opening the others.
+    """
+
+    def __init__(self, root: Folder):
+        super().__init__(lambda dataset: self._scan(dataset, self.folder(dataset)))
+        self._root = root
+
+    def folder(self, dataset: Dataset) -> Folder:
+        """Where a table lies."""
+        return self._root / f"{dataset.name}.parquet"
+
+    def latest_date(self, dataset: Dataset) -> date | None:
+        if not (days := self._partitions(dataset)):
+            return super().latest_date(dataset)
+        return next((day for day in reversed(days) if not self._dump(dataset, day).isEmpty()), None)
+
+    def _dump(self, dataset: Dataset, day: date | None) -> DataFrame:
+        partition = self.folder(dataset) / f"{DATE}={day}"
+        if not partition.exists():
+            return super()._dump(dataset, day)
+        return single_dump(self._scan(dataset, partition, basePath=self.folder(dataset).path), day)
+
+    def _partitions(self, dataset: Dataset) -> list[date]:
+        named = (child.partition("=") for child in self.folder(dataset).children())
+        return [date.fromisoformat(value) for column, _, value in named if column == DATE]
+
+    def _scan(self, dataset: Dataset, folder: Folder, **options: str) -> DataFrame:
+        return folder.spark.read.load(folder.path, "parquet", dataset.bronze_schema, **options)
 
 
 def dump_dates(frame: DataFrame) -> list[date]:
@@ -79,11 +116,6 @@ def dump_dates(frame: DataFrame) -> list[date]:
     return sorted(row[DATE] for row in frame.select(DATE).distinct().collect())
 
 
-def latest_date(frame: DataFrame) -> date | None:
-    """The newest date with rows. As a literal it lets later scans skip the other dumps."""
-    return frame.agg(F.max(DATE)).collect()[0][0]
-
-
 def single_dump(frame: DataFrame, day: date | None) -> DataFrame:
     """The rows of one date, without the date column. No date gives no rows."""
     return frame.where(F.col(DATE) == F.lit(day)).drop(DATE)

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_LINE_BYTES = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,10 +61,31 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
-    def unsplit_bytes(self) -> int:
-        """The size of the path if it is one file, and 0 if it is a folder of parts."""
-        status = self._file_system.getFileStatus(self._location)
-        return status.getLen() if status.isFile() else 0
+    def files(self) -> dict["Folder", int]:
+        """The file at this path, or all files below it that Spark would read, with their sizes."""
+        found = {}
+        for entry in self._file_system.listStatus(self._location):
+            child = Folder(self.spark, entry.getPath().toString())
+            if not child.name.startswith(("_", ".")):
+                found |= child.files() if entry.isDirectory() else {child: entry.getLen()}
+        return found
+
+    def uri(self) -> str:
+        """The path with special characters escaped, as a scan's metadata spells it."""
+        return self._location.toUri().toString()
+
+    def first_line(self) -> str | None:
+        """A text file up to its first line feed, unzipped if need be. None if it is empty."""
+        hadoop = self.spark._jvm.org.apache.hadoop
+        codecs = hadoop.io.compress.CompressionCodecFactory(self._file_system.getConf())
+        stream, line = self._file_system.open(self._location), hadoop.io.Text()
+        try:
+            if codec := codecs.getCodec(self._location):
+                stream = codec.createInputStream(stream)
+            consumed = hadoop.util.LineReader(stream, b"\n").readLine(line, _MAX_LINE_BYTES)
+        finally:
+            stream.close()
+        return line.toString().removeprefix("\N{BYTE ORDER MARK}") if consumed else None
 
     def require_only(self, prefix: str) -> None:
         """Raise if the folder holds anything but hidden markers and names that start with `prefix`.

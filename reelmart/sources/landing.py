@@ -1,23 +1,28 @@
 """The landing zone: delivered dump files that wait to be loaded.
 
-Its manifest has one row per delivery, a handful a day however large the files are. Jobs choose
-files from the manifest with Spark and fetch only the description of the chosen ones.
+Its manifest has one row per delivery, a handful a day however large the files are. Jobs fetch those
+descriptions and the first lines of the files that they consider; all other lines stay in Spark.
 """
 
+import logging
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import utc_day, utc_midnight
-from reelmart.operators.ranking import top
-from reelmart.session import lookup_frame, stack
-from reelmart.sources.datasets import DATASETS, DATE, Dataset
-from reelmart.sources.text_files import read_dump_file
+from reelmart.session import lookup_frame
+from reelmart.sources.datasets import DATASETS, DATE, Dataset, Layout
+from reelmart.sources.folders import Folder
+from reelmart.sources.text_files import numbered_lines
+
+log = logging.getLogger(__name__)
+
+ZIPPED_BYTES_PER_TASK = 32 << 20
 
 MANIFEST_SCHEMA = (
     "file_id bigint, dataset string, file_path string, modified_at timestamp, landed_at timestamp"
@@ -44,12 +49,17 @@ class Landing(ABC):
         self.spark = manifest.sparkSession
 
     @abstractmethod
-    def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
-        """The data lines of one or more files: source columns, `file_id` and `ingestion_date`."""
+    def header(self, delivery: Delivery) -> str | None:
+        """The first line of a file, if it has one."""
 
     @abstractmethod
-    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
-        """The first line of each of these files that has one, by file id."""
+    def lines_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """All lines of these files: `file_id`, `line_no` and `line_text`."""
+
+    @cached_property
+    def deliveries(self) -> list[Delivery]:
+        """The files of known datasets, in the order in which they landed."""
+        return deliveries_in(self.manifest)
 
     def days(self) -> list[date]:
         """The UTC days on which anything landed, oldest first."""
@@ -57,22 +67,72 @@ class Landing(ABC):
         return sorted(day for (day,) in days.collect())
 
     def last_of_each_day(self, day: date | None = None) -> list[Delivery]:
-        """Per dataset, the file that landed last on `day`, or on every day if none is given."""
-        files = self.manifest.withColumn("day", utc_day("landed_at"))
-        if day:
-            files = files.where(F.col("day") == day)
-        order = [F.desc("landed_at"), F.desc("file_id")]
-        return deliveries_in(top(files, ["dataset", "day"], order, 1))
+        """Per dataset, the usable file that landed last on `day`, or on every day without one."""
+        chosen = {}
+        for each in reversed(self.deliveries):
+            slot = (each.dataset, each.landed_on)
+            if day in (None, each.landed_on) and slot not in chosen and self.accepts(each):
+                chosen[slot] = each
+        return list(chosen.values())
+
+    def newest(self, deliveries: Iterable[Delivery]) -> Delivery | None:
+        """The first delivery of the newest usable file among these."""
+        newest_first = sorted(deliveries, key=lambda each: -each.file_date)
+        return next(filter(self.accepts, newest_first), None)
+
+    def accepts(self, delivery: Delivery) -> bool:
+        """Whether a file can be loaded. By position, any can."""
+        return True
+
+    def layout(self, delivery: Delivery) -> Layout:
+        """How a file's lines become rows."""
+        return delivery.dataset.by_position(self.header(delivery))
+
+    def rows(
+        self, dataset: Dataset, deliveries: Sequence[Delivery], absent: str | None = None
+    ) -> DataFrame:
+        """The data lines of one or more files: source columns, `file_id` and `ingestion_date`.
+
+        Lines split at tabs and nothing else, and cells are not trimmed. Surplus cells are dropped,
+        empty and absent ones become `absent`, and a column that the file lacks is null. Lines of
+        nothing but spaces and tabs give no row.
+        """
+        layouts, text = {each: self.layout(each) for each in deliveries}, F.col("line_text")
+        crlf = _per_file({each: layout.crlf for each, layout in layouts.items()})
+        mismatch = F.raise_error("the parts of a dump differ in their first lines")
+        line = (
+            F.when(F.col("line_no") == 1, F.when(~self._same_header(deliveries, crlf), mismatch))
+            .when(crlf & text.endswith("\r"), F.left(text, F.length(text) - 1))
+            .otherwise(text)
+        )
+        last = max(place or 0 for layout in layouts.values() for place in layout.places)
+        split = self.lines_of(deliveries).where(_has_data(line))
+        split = split.select("file_id", F.split(line, "\t", last + 2).alias("cells"))
+
+        def column(number: int) -> Column:
+            place = _per_file({each: layout.places[number] for each, layout in layouts.items()})
+            return F.when(place.isNotNull(), F.coalesce(cell_at(place.cast("int")), F.lit(absent)))
+
+        return split.select(
+            *(column(number).alias(name) for number, name in enumerate(dataset.columns)),
+            "file_id",
+            _per_file({each: each.landed_on for each in deliveries}).alias(DATE),
+        )
 
-    def newest(self, until: date | None = None) -> list[Delivery]:
-        """Per dataset, the first delivery of its newest file, among those landed up to `until`."""
-        files = self.manifest.where(utc_day("landed_at") <= until) if until else self.manifest
-        order = [F.desc("modified_at"), "landed_at", "file_id"]
-        return deliveries_in(top(files, ["dataset"], order, 1))
+    def _same_header(self, deliveries: Sequence[Delivery], crlf: Column) -> Column:
+        """Whether a part's first line agrees with its dump's in all that the layout relies on."""
+        return F.col("line_text").endswith("\r") == crlf
 
 
 class LandedFiles(Landing):
-    """Deliveries as gzipped, tab-separated files at the manifest's `file_path`."""
+    """Deliveries as gzipped, tab-separated files at the manifest's `file_path`.
+
+    A path may also be a folder of parts that each start with the header.
+    """
+
+    def __init__(self, manifest: DataFrame):
+        super().__init__(manifest)
+        self._listings: dict[Delivery, dict[Folder, int]] = {}
 
     @classmethod
     def scan(cls, spark: SparkSession, folder: str, today: date) -> "LandedFiles":
@@ -88,7 +148,7 @@ class LandedFiles(Landing):
             .options(pathGlobFilter="*.gz", recursiveFileLookup=True)
             .load(folder)
             .groupBy(F.regexp_extract(decoded, r"(.*?\.tsv\.gz)(/|$)", 1).alias("file_path"))
-            .agg(F.max("modificationTime").alias("modified_at"))
+            .agg(F.max("modificationTime").alias("modified_at"), F.sum("length").alias("size"))
             .where(F.col("file_path") != "")
         )
         name = F.substring_index("file_path", "/", -1)
@@ -99,7 +159,7 @@ class LandedFiles(Landing):
         landed_at = F.timestamp_micros(F.unix_micros(midnight) + F.row_number().over(same_day))
         return cls(
             dumps.select(
-                F.xxhash64("file_path", "modified_at").alias("file_id"),
+                F.xxhash64("file_path", "modified_at", "size").alias("file_id"),
                 F.coalesce(*known, name).alias("dataset"),
                 "file_path",
                 "modified_at",
@@ -107,22 +167,32 @@ class LandedFiles(Landing):
             )
         )
 
-    def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
-        return stack(
-            [
-                read_dump_file(self.spark, each.path, dataset).withColumns(
-                    {"file_id": F.lit(each.file_id).cast("long"), DATE: F.lit(each.landed_on)}
-                )
-                for each in deliveries
-            ]
-        )
-
-    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
-        return {
-            each.file_id: line.value
-            for each in deliveries
-            for line in self.spark.read.text(each.path, recursiveFileLookup=True).take(1)
-        }
+    def header(self, delivery: Delivery) -> str | None:
+        parts = sorted(self._parts(delivery), key=lambda part: part.path)
+        return next((line for line in map(Folder.first_line, parts) if line is not None), None)
+
+    def lines_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """One task has to unzip a file, so the lines of a large single one are dealt out."""
+        parts = {each: self._parts(each) for each in deliveries}
+        lines = numbered_lines(self.spark, [each.path for each in deliveries])
+        if len(deliveries) == 1:
+            lines = lines.withColumn("file_id", F.lit(deliveries[0].file_id).cast("long"))
+        else:
+            owners = [(part.uri(), each.file_id) for each in deliveries for part in parts[each]]
+            owners = lookup_frame(self.spark, owners, "file_uri string, file_id bigint")
+            unlisted = F.raise_error(F.concat("file_uri", F.lit(" arrived during the load")))
+            lines = lines.join(owners, "file_uri", "left")
+            lines = lines.withColumn("file_id", F.coalesce("file_id", unlisted))
+        lines = lines.select("file_id", "line_no", "line_text")
+        tasks = [sum(own.values()) // ZIPPED_BYTES_PER_TASK for own in parts.values()]
+        too_large = any(len(own) == 1 < needed for own, needed in zip(parts.values(), tasks))
+        return lines.repartition(sum(tasks)) if too_large else lines
+
+    def _parts(self, delivery: Delivery) -> dict[Folder, int]:
+        if delivery not in self._listings:
+            files = Folder(self.spark, delivery.path).files()
+            self._listings[delivery] = {part: size for part, size in files.items() if size}
+        return self._listings[delivery]
 
 
 class LandedLines(Landing):
@@ -133,46 +203,59 @@ class LandedLines(Landing):
         self.lines = lines
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> "LandedLines":
-        """The tables `landed_files.parquet` and `landed_lines.parquet` in `data_dir`."""
+    def at(cls, spark: SparkSession, data_dir: str, zone: str = "landed") -> "LandedLines":
+        """The tables `<zone>_files.parquet` and `<zone>_lines.parquet` in `data_dir`."""
         return cls(
-            spark.read.schema(MANIFEST_SCHEMA).parquet(f"{data_dir}/landed_files.parquet"),
-            spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/landed_lines.parquet"),
+            spark.read.schema(MANIFEST_SCHEMA).parquet(f"{data_dir}/{zone}_files.parquet"),
+            spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/{zone}_lines.parquet"),
         )
 
-    def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
-        days = {each.file_id: each.landed_on for each in deliveries}
-        files = lookup_frame(self.spark, list(days.items()), f"file_id bigint, {DATE} date")
-        cells = (cell_at(place).alias(name) for place, name in enumerate(dataset.columns))
-        lines = split_data_lines(self.lines.where(F.col("file_id").isin(*days)))
-        return lines.join(files, "file_id").select(*cells, "file_id", DATE)
+    def header(self, delivery: Delivery) -> str | None:
+        return self._headers.get(delivery.file_id)
+
+    def lines_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return self.lines.where(F.col("file_id").isin([each.file_id for each in deliveries]))
 
-    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
-        chosen = F.col("file_id").isin([each.file_id for each in deliveries])
-        first_lines = self.lines.where(chosen & (F.col("line_no") == 1))
-        return dict(first_lines.groupBy("file_id").agg(F.min("line_text")).collect())
+    @cached_property
+    def _headers(self) -> dict[int, str]:
+        first_lines = self.lines_of(self.deliveries).where(F.col("line_no") == 1)
+        return dict(first_lines.select("file_id", "line_text").collect())
 
 
 class ByHeader(Landing):
     """Another landing zone, read by the column names in each file's header instead of by position.
 
-    This undoes swapped columns. A file whose header does not name the dataset's columns is still
-    read by position.
+    So columns may be swapped, left out or added. A file whose header is refused is passed over with
+    a warning, as if it had not been delivered.
     """
 
     def __init__(self, landing: Landing):
         super().__init__(landing.manifest)
         self._landing = landing
 
-    def rows(self, dataset: Dataset, deliveries: Sequence[Delivery]) -> DataFrame:
-        headers, layouts = self.headers(deliveries), defaultdict(list)
-        for each in deliveries:
-            layouts[dataset.arranged_as(headers.get(each.file_id, ""))].append(each)
-        rows = stack([self._landing.rows(layout, files) for layout, files in layouts.items()])
-        return rows.select(*dataset.columns, "file_id", DATE)
+    @property
+    def deliveries(self) -> list[Delivery]:
+        return self._landing.deliveries
+
+    def header(self, delivery: Delivery) -> str | None:
+        return self._landing.header(delivery)
+
+    def lines_of(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return self._landing.lines_of(deliveries)
+
+    def accepts(self, delivery: Delivery) -> bool:
+        layout = self.layout(delivery)
+        if layout.refusal:
+            log.warning("%s is passed over: its header %s", delivery.path, layout.refusal)
+        elif layout.unknown:
+            log.warning("%s: unknown columns are dropped: %s", delivery.path, layout.unknown)
+        return not layout.refusal
+
+    def layout(self, delivery: Delivery) -> Layout:
+        return delivery.dataset.by_name(self.header(delivery))
 
-    def headers(self, deliveries: Sequence[Delivery]) -> dict[int, str]:
-        return self._landing.headers(deliveries)
+    def _same_header(self, deliveries: Sequence[Delivery], crlf: Column) -> Column:
+        return F.col("line_text") == _per_file({each: self.header(each) for each in deliveries})
 
 
 def is_known_dataset() -> Column:
@@ -186,28 +269,36 @@ def dataset_property(value: Callable[[Dataset], object]) -> Column:
     return F.coalesce(*(F.when(dataset == name, value(each)) for name, each in DATASETS.items()))
 
 
-def changed_deliveries(manifest: DataFrame) -> list[Delivery]:
-    """The files whose date is later than that of all that landed before them for their dataset."""
-    earlier = (
-        Window.partitionBy("dataset")
-        .orderBy("landed_at", "file_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_new = F.coalesce(F.col("modified_at") > F.max("modified_at").over(earlier), F.lit(True))
-    return deliveries_in(manifest.withColumn("is_new", is_new).where("is_new"))
+def changed_deliveries(
+    deliveries: Iterable[Delivery], accepts: Callable[[Delivery], bool] = lambda _: True
+) -> list[Delivery]:
+    """The accepted files whose date is later than that of all before them for their dataset."""
+    changed, newest = [], {}
+    for each in deliveries:
+        is_new = each.dataset not in newest or each.file_date > newest[each.dataset]
+        if is_new and accepts(each):
+            changed.append(each)
+            newest[each.dataset] = each.file_date
+    return changed
 
 
 def deliveries_in(manifest: DataFrame) -> list[Delivery]:
-    """Describe the files of known datasets in a selection from the manifest."""
+    """Describe a manifest's files of known datasets, in the order in which they landed."""
     files = manifest.where(is_known_dataset()).select(
-        "file_id", "dataset", "file_path", F.unix_micros("modified_at"), utc_day("landed_at")
+        F.unix_micros("landed_at"),
+        "file_id",
+        "dataset",
+        "file_path",
+        F.unix_micros("modified_at"),
+        utc_day("landed_at"),
     )
-    return [Delivery(file_id, DATASETS[name], *rest) for file_id, name, *rest in files.collect()]
+    in_order = sorted(files.collect())
+    return [Delivery(file_id, DATASETS[name], *rest) for _, file_id, name, *rest in in_order]
 
 
 def is_data_line() -> Column:
     """Whether a numbered line is neither the header nor only spaces and tabs."""
-    return (F.col("line_no") != 1) & (F.btrim("line_text", F.lit(" \t")) != "")
+    return (F.col("line_no") != 1) & _has_data(F.col("line_text"))
 
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
@@ -216,6 +307,19 @@ def split_data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_data_line()).select("file_id", "line_no", cells)
 
 
-def cell_at(place: int) -> Column:
+def cell_at(place: Column | int) -> Column:
     """One of a split line's `cells`, counted from 0; null if it is empty or absent."""
     return F.nullif(F.get("cells", place), F.lit(""))
+
+
+def _has_data(line: Column) -> Column:
+    return line.rlike("[^ \t]")
+
+
+def _per_file(values: Mapping[Delivery, object]) -> Column:
+    """The value that belongs to a line's file. Usually all have the same, and it is a constant."""
+    first, *others = values.values()
+    if all(other == first for other in others):
+        return F.lit(first)
+    file_ids = F.lit([each.file_id for each in values]).cast("array<bigint>")
+    return F.map_from_arrays(file_ids, F.lit([first, *others]))[F.col("file_id")]

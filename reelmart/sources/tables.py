@@ -1,4 +1,4 @@
-"""Parquet tables with a declared schema, in the three ways that the warehouse writes them.
+"""Parquet tables with a declared schema, in the four ways that the warehouse writes them.
 
 All of them read as empty until they are first written, and count their rows during the write
 instead of in a second job. Each table expects one writer at a time.
@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 
 DELETED = "deleted"
 
+# Markers of a partition without rows: loaded and found empty, or left out of a full replacement.
+_EMPTIED = "_emptied"
+_DROPPED = "_dropped"
+
 _PATCH = "patch"
 _COMMIT = "_commit"
 _MAX_PATCHES = 12
@@ -70,6 +74,15 @@ class LogTable(Table):
         return _write(self._conformed(rows), self.folder, "append")
 
 
+class PlainTable(Table):
+    """A folder of Parquet files and nothing else, which is only ever replaced whole."""
+
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the whole content. Without rows, one file still tells the columns."""
+        self.folder.require_only("part-")
+        return _write(self._conformed(rows), self.folder, "overwrite")
+
+
 class PartitionedTable(Table):
     """A plain partitioned table, which any Parquet reader can open."""
 
@@ -78,17 +91,30 @@ class PartitionedTable(Table):
         self.partition_by = partition_by
 
     def partitions(self) -> list[str]:
-        """The stored values of the first partition column, as text."""
-        prefix = f"{self.partition_by[0]}="
-        children = self.folder.children()
-        return [child.removeprefix(prefix) for child in children if child.startswith(prefix)]
+        """The values of the first partition column that have rows, as text."""
+        return [value for value in self._folders() if not self._marked(value, _EMPTIED, _DROPPED)]
+
+    def emptied(self) -> list[str]:
+        """The values that were loaded again and then had no rows."""
+        return [value for value in self._folders() if self._marked(value, _EMPTIED)]
+
+    def count_partitions(self, values: Sequence[object]) -> dict[object, int]:
+        """The stored rows with each of these values, from the Parquet footers."""
+        column = F.col(self.partition_by[0])
+        return dict(self.read().where(column.isin(*values)).groupBy(column).count().collect())
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole content. Empty input is skipped, so it never wipes the table."""
+        """Replace the whole content. Empty input is skipped, so it never wipes the table.
+
+        Old partitions give way only after the write, whose own count tells whether it had rows.
+        """
         self.folder.require_only(f"{self.partition_by[0]}=")
-        if self.partitions() and rows.isEmpty():
-            return self._report(0)
-        return self._overwrite(rows, "static")
+        if not (stored := self.partitions()):
+            return self._overwrite(rows, "static")
+        written, missing = self._overwrite_among(rows, stored)
+        if written:
+            self._clear(missing, _DROPPED)
+        return written
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> int:
         """Replace the partitions that occur in `rows` and leave the others untouched.
@@ -96,18 +122,42 @@ class PartitionedTable(Table):
         `covering` lists values of the first partition column that `rows` speaks for in full:
         those among them that no longer have rows are emptied.
         """
-        at_stake = set(map(str, covering))
-        if at_stake:
-            at_stake &= set(self.partitions())
-        if not at_stake:
+        if not (at_stake := self._stored_among(covering)):
             return self._overwrite(rows, "dynamic")
-        column, seen = self.partition_by[0], Observation()
-        values = F.concat_ws(",", F.collect_set(F.col(column).cast("string"))).alias("values")
-        written = self._overwrite(rows.observe(seen, values), "dynamic")
-        for value in at_stake - set(seen.get["values"].split(",")):
-            _write(self._no_rows().drop(column), self.folder / f"{column}={value}", "overwrite")
+        written, missing = self._overwrite_among(rows, at_stake)
+        self._clear(missing, _EMPTIED)
         return written
 
+    def empty_partitions(self, values: Iterable[object]) -> None:
+        """Replace these partitions by no rows."""
+        self._clear(self._stored_among(values), _EMPTIED)
+
+    def _folders(self) -> list[str]:
+        prefix = f"{self.partition_by[0]}="
+        children = self.folder.children()
+        return [child.removeprefix(prefix) for child in children if child.startswith(prefix)]
+
+    def _partition(self, value: str) -> Folder:
+        return self.folder / f"{self.partition_by[0]}={value}"
+
+    def _marked(self, value: str, *markers: str) -> bool:
+        return any((self._partition(value) / marker).exists() for marker in markers)
+
+    def _stored_among(self, values: Iterable[object]) -> list[str]:
+        present = (value for value in map(str, values) if self._partition(value).exists())
+        return [value for value in present if not self._marked(value, _EMPTIED, _DROPPED)]
+
+    def _clear(self, values: Iterable[str], marker: str) -> None:
+        for value in values:
+            _write(self._no_rows().drop(self.partition_by[0]), self._partition(value), "overwrite")
+            self._partition(value).mark(marker)
+
+    def _overwrite_among(self, rows: DataFrame, values: Iterable[str]) -> tuple[int, set[str]]:
+        """Write the partitions of `rows`; their number, and which of `values` they lack."""
+        column, seen = F.col(self.partition_by[0]).cast("string"), Observation()
+        rows = rows.observe(seen, F.concat_ws(",", F.collect_set(column)).alias("values"))
+        return self._overwrite(rows, "dynamic"), set(values) - set(seen.get["values"].split(","))
+
     def _overwrite(self, rows: DataFrame, scope: str) -> int:
         rows = self._conformed(rows)
         return self._report(_write(rows, self.folder, "overwrite", self.partition_by, scope))

@@ -1,19 +1,17 @@
 """The two text formats at the warehouse's edges: tab-separated dumps in, CSV exports out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from reelmart.sources.datasets import Dataset
 from reelmart.sources.folders import Folder
 
-_ZIPPED_BYTES_PER_TASK = 32 << 20
-
-# The dumps know no quoting, so the quote is a character that cannot occur within a line. Line by
-# line, Spark would also discard lines of control characters, which `multiLine` keeps.
-_DUMP_FORMAT = {"sep": "\t", "header": True, "quote": "\n", "lineSep": "\n", "multiLine": True}
+# A row's generated id has its place within its task in these low bits.
+_PLACE_IN_TASK = (1 << 33) - 1
 
 # RFC 4180, as spreadsheets expect it: quotes are doubled, and backslashes mean nothing.
 _EXPORT_FORMAT = {
@@ -26,21 +24,30 @@ _EXPORT_FORMAT = {
 }
 
 
-def read_dump_file(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The data lines of a gzipped dump, or of a folder of parts that each start with a header.
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of these files or folders, in one scan: `file_uri`, `line_no` and `line_text`.
 
-    Cells are taken by position, untrimmed. Surplus cells are dropped; empty and absent ones are
-    null; lines of nothing but spaces and tabs give no row. One task has to unzip a file, so the
-    rows of a large one are dealt out before any further work.
+    Only a line feed ends a line. Each file has a task to itself, so a line's number is its place in
+    that task, and no line has to be told from a header by what it says.
     """
-    rows = (
-        spark.read.schema(f"{dataset.text_schema}, ragged_line string")
-        .options(**_DUMP_FORMAT, columnNameOfCorruptRecord="ragged_line", recursiveFileLookup=True)
-        .csv(path)
+    reader = _one_file_per_task(spark).read.options(lineSep="\n", recursiveFileLookup=True)
+    lines = reader.text(list(paths)).select(
+        "_metadata.file_path",
+        F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK) + 1,
+        "value",
     )
-    rows = rows.where(F.concat_ws("", *rows.columns).rlike("[^ \t\n]")).drop("ragged_line")
-    tasks = Folder(spark, path).unsplit_bytes() // _ZIPPED_BYTES_PER_TASK
-    return rows.repartition(tasks) if tasks > 1 else rows
+    # The union hands the scan over to the caller's session, whose settings then plan the rest.
+    return spark.sql("SELECT '' file_uri, 0L line_no, '' line_text WHERE false").union(lines)
+
+
+@lru_cache(1)
+def _one_file_per_task(spark: SparkSession) -> SparkSession:
+    """A sibling session whose scans neither split a file nor pack two together."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1t")
+    session.conf.set("spark.sql.files.openCostInBytes", "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
 
 @dataclass(frozen=True)

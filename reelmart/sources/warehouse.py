@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE, LOADED, PEOPLE
-from reelmart.sources.dumps import Dumps
+from reelmart.sources.dumps import Dumps, StoredDumps
 from reelmart.sources.folders import Folder
-from reelmart.sources.tables import LogTable, PartitionedTable, SnapshotTable, Table
+from reelmart.sources.tables import LogTable, PartitionedTable, PlainTable, SnapshotTable, Table
 
 ERROR_LOG = "proc_name string, error_row string, error_desc string, logged_at timestamp"
 CAST_CREW = "movie_id string, person_id string, person_name string, role string"
@@ -22,6 +22,7 @@ MOVIE_POPULARITY = (
     "movie_id string, title string, average_rating double, num_votes int, popularity_score double"
 )
 RUN_STAMPS = "dw_create_date date, dw_update_date date"
+_GOLD_STAMPS = f"{RUN_STAMPS}, create_run int, update_run int"
 
 _POPULARITY = (
     "movie_id string, title string, year int, popularity_score double, num_votes int, "
@@ -58,14 +59,14 @@ _CURRENT_SILVER = {
     "cast_crew": (CAST_CREW, ["movie_id", "person_id"]),
 }
 _CURRENT_GOLD = {
-    "movie_popularity": (f"{MOVIE_POPULARITY}, {RUN_STAMPS}", ["movie_id"]),
+    "movie_popularity": (f"{MOVIE_POPULARITY}, {_GOLD_STAMPS}", ["movie_id"]),
     "top_by_genre": (
         "genre string, movie_id string, title string, popularity_score double, num_votes int, "
-        + RUN_STAMPS,
+        + _GOLD_STAMPS,
         ["genre", "movie_id"],
     ),
     "director_analytics": (
-        f"director string, avg_popularity_score double, movie_count int, {RUN_STAMPS}",
+        f"director string, avg_popularity_score double, movie_count int, {_GOLD_STAMPS}",
         ["director"],
     ),
     "top_rated_by_genre": (
@@ -145,11 +146,16 @@ class DatedWarehouse(Warehouse):
             for name, columns in _DATED_GOLD.items()
         }
 
+    def dumps(self) -> StoredDumps:
+        self.create("bronze")
+        return StoredDumps(self.root / "bronze")
+
 
 class CurrentWarehouse(Warehouse):
     """The newest dump in bronze and silver; gold accumulates by key.
 
-    `text` holds the optional silver tables that have the same shape as bronze.
+    `text` holds the optional silver tables that have the same shape as bronze, and `published`
+    the copies of the gold tables that other tools read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -166,6 +172,10 @@ class CurrentWarehouse(Warehouse):
             name: SnapshotTable(self.root / "gold" / name, columns, key)
             for name, (columns, key) in _CURRENT_GOLD.items()
         }
+        self.published = {
+            name: PlainTable(self.root / "published" / name, table.schema)
+            for name, table in self.gold.items()
+        }
 
     def tables(self) -> Iterator[tuple[str, Table]]:
         yield from super().tables()

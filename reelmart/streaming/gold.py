@@ -1,31 +1,44 @@
 """Popularity and the genre ranking, kept current from a stream of ratings."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.scores import popularity, published
-from reelmart.operators.merge import upsert
+from reelmart.operators.merge import any_differs, upsert
 from reelmart.operators.ranking import top
 from reelmart.plans.merged_gold import genre_leaders
 from reelmart.plans.strict_silver import Catalogue, stage_ratings, valid_ratings
+from reelmart.session import run_together
 from reelmart.sources.datasets import DATE, LOADED, RATINGS
-from reelmart.sources.folders import Folder, scratch_path, stash
+from reelmart.sources.folders import Folder, Scratch, scratch_path
 from reelmart.sources.tables import SnapshotTable
 from reelmart.sources.warehouse import MOVIE_POPULARITY
 from reelmart.streaming.runner import drain, dump_stream
 
 # Of two ratings of a movie, the one that is greater in these columns wins.
 _PRECEDENCE = (DATE, LOADED, "num_votes", "average_rating")
+_ARRIVAL = f"{DATE} date, {LOADED} timestamp"
 
 
 class LivePopularity:
-    """The newest valid rating of every movie, and optionally each genre's leaders by it."""
+    """The newest valid rating of every movie, and optionally each genre's leaders by it.
+
+    `ratings` has the winning rating of every title, movie or not. `scores` can be made from it
+    again for any list of movies, so a new title dump does not need the stream to be replayed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = Folder(spark, root)
+        self.ratings = SnapshotTable(
+            self.root / "silver" / "live_ratings",
+            f"movie_id string, average_rating double, num_votes int, {_ARRIVAL}",
+            ["movie_id"],
+        )
         self.scores = SnapshotTable(
             self.root / "gold" / "live_popularity",
-            f"{MOVIE_POPULARITY}, {DATE} date, {LOADED} timestamp",
+            f"{MOVIE_POPULARITY}, {_ARRIVAL}",
             ["movie_id"],
         )
         self.ranking = SnapshotTable(
@@ -35,25 +48,41 @@ class LivePopularity:
         )
 
     def follow(self, ratings: DataFrame, movies: DataFrame, *, rank_genres: bool = True) -> None:
-        """Upsert the ratings of `movies` batch by batch.
+        """Bring the scores in line with `movies`, then upsert the ratings batch by batch.
 
         A stored rating gives way only to one of higher precedence. So a late, older dump changes
         nothing, and neither does a replayed batch. The ranking is rebuilt from all scores, because
         a leader's score can fall and let any other movie in.
         """
-        movies = stash(movies.select("movie_id", "title", "genres"))
 
-        def merge(batch: DataFrame, _batch_id: int) -> None:
-            newest = top(batch, ["movie_id"], [F.desc(name) for name in _PRECEDENCE], 1)
-            source = newest.join(movies.drop("genres"), "movie_id")
-            source = source.withColumn("popularity_score", published(popularity()))
-            upsert(self.scores, source, update_when=_takes_precedence, sparse=True)
+        def scored(winners: DataFrame) -> DataFrame:
+            rows = winners.join(movies.drop("genres"), "movie_id")
+            return rows.withColumn("popularity_score", published(popularity()))
+
+        def rank() -> None:
             if rank_genres:
-                scored = self.scores.read().join(movies.drop("title"), "movie_id")
-                self.ranking.replace(genre_leaders(scored))
+                candidates = self.scores.read().join(movies.drop("title"), "movie_id")
+                self.ranking.replace(genre_leaders(candidates))
 
-        valid = valid_ratings(stage_ratings(ratings, keep=[LOADED]))
-        drain(valid.writeStream.foreachBatch(merge), self.root, "live_popularity")
+        def merge(batch: DataFrame, _batch_id: int) -> None:
+            newest = top(batch, ["movie_id"], [F.desc(name) for name in _PRECEDENCE], 1)
+            store = partial(upsert, update_when=_takes_precedence, sparse=True)
+            writes = {
+                "ratings": partial(store, self.ratings, newest),
+                "scores": partial(store, self.scores, scored(newest)),
+            }
+            run_together(self.root.spark, writes)
+            rank()
+
+        with Scratch(self.root.spark) as scratch:
+            movies = scratch.stash(movies.select("movie_id", "title", "genres"))
+            if self.ratings.revision().generation or self.scores.revision().generation:
+                differs = any_differs("title", *_PRECEDENCE)
+                current = scored(self.ratings.read())
+                upsert(self.scores, current, update_when=differs, delete_missing=True)
+                rank()
+            valid = valid_ratings(stage_ratings(ratings, keep=[LOADED]))
+            drain(valid.writeStream.foreachBatch(merge), self.root, "live_popularity")
 
 
 def stream_merge_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from reelmart.sources.landing import (
     LandedLines,
     cell_at,
     changed_deliveries,
+    deliveries_in,
     split_data_lines,
 )
 from reelmart.sources.tables import SnapshotTable, Table
@@ -37,7 +38,7 @@ def ingest_lines(lines: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
         lines.sparkSession,
         [
             (each.file_id, each.dataset.name, len(each.dataset.columns), each.landed_on)
-            for each in changed_deliveries(manifest)
+            for each in changed_deliveries(deliveries_in(manifest))
         ],
         f"file_id bigint, dataset string, width int, {DATE} date",
     )

@@ -1,20 +1,23 @@
 """Cleaning as rows arrive: deduplicating titles, validating ratings and linking credits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import fullest_row
 from reelmart.operators.skew import Skew
 from reelmart.plans.strict_silver import rating_faults, stage_credits, stage_ratings, valid_ratings
-from reelmart.session import run_together
+from reelmart.session import broadcast_if_few, run_together, stack
 from reelmart.sources.datasets import CREDITS, DATE, PEOPLE, RATINGS, TITLES
 from reelmart.sources.dumps import dump_dates, read_cells
-from reelmart.sources.folders import Folder, scratch_path
+from reelmart.sources.folders import Folder, Scratch, scratch_path
 from reelmart.sources.tables import SnapshotTable
 from reelmart.sources.warehouse import CAST_CREW, ERROR_LOG
 from reelmart.streaming.runner import BATCH, BatchLog, drain, dump_stream, mirrored_in
 
 _MOVIE_CELLS = ("primary_title", "start_year", "runtime_minutes", "genres")
+_LINK_KEY = ["person_id", DATE]
 
 
 def track_fullest_titles(titles: DataFrame, root: str) -> DataFrame:
@@ -85,30 +88,34 @@ def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
 
     Either side may come at any time, so nothing can ever be forgotten. A stream-stream join would
     keep all of it in the state store, with every credit of the placeholder person in one partition.
-    Here both sides are kept in a table instead: a batch reads only the dates that it adds to, and
-    joins with salted keys.
+    Here both sides are kept in a table instead: a batch reads only the dates that it adds to, picks
+    the stored rows of its own people before any shuffle, and joins with salted keys.
     """
     folder = Folder(credits.sparkSession, root)
     seen = BatchLog(folder / "silver" / "seen_rows", f"{CAST_CREW}, side string", "side")
     links = BatchLog(folder / "silver" / "credit_links", CAST_CREW)
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        earlier, fresh = F.col(BATCH) < batch_id, F.col(BATCH) == batch_id
-        unseen = batch.distinct()
-        if batch_id:
-            known = _on_dates_of(batch, seen.read().where(earlier))
-            unseen = unseen.subtract(known.select(batch.columns))
-        seen.add(unseen, batch_id)
-
-        stored = seen.read()
-        stored = _on_dates_of(stored.where(fresh), stored)
-        cast = stored.where(F.col("side") == "credit").drop("side", "person_name")
-        names = stored.where(F.col("side") == "name").drop("side", "movie_id", "role")
-        skew, key = Skew.measure(cast, "person_id", "movie_id"), ["person_id", DATE]
-        found = skew.join(cast.where(fresh), names, key)
+        earlier = seen.read().where(F.col(BATCH) < batch_id).select(batch.columns)
+        with Scratch(folder.spark) as scratch:
+            unseen = batch.distinct()
+            if batch_id:
+                unseen = scratch.stash(unseen)
+                earlier = earlier.where(F.col(DATE).isin(dump_dates(unseen)))
+                unseen = unseen.subtract(touched_by(earlier, unseen, batch.columns))
+            seen.add(unseen, batch_id)
+
+        cast, names = _sides(seen.read().where(F.col(BATCH) == batch_id).drop(BATCH))
+        pairings = [(cast, names)]
         if batch_id:
-            found = found.union(skew.join(cast.where(earlier), names.where(fresh), key))
-        links.add(found.drop(BATCH), batch_id)
+            old_cast, old_names = _sides(earlier)
+            all_names = names.unionByName(touched_by(old_names, cast, _LINK_KEY))
+            pairings = [(cast, all_names), (touched_by(old_cast, names, _LINK_KEY), names)]
+        found = [
+            Skew.measure(left, "person_id", "movie_id").join(left, right, _LINK_KEY)
+            for left, right in pairings
+        ]
+        links.add(stack(found), batch_id)
 
     named = read_cells(people, person_id="nconst", person_name="primary_name").dropna()
     arrivals = (
@@ -120,6 +127,16 @@ def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
     return links.read().select(DATE, "movie_id", "person_id", "person_name", "role")
 
 
+def touched_by(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least the stored rows that equal a row of a stored batch in `columns`.
+
+    Hashes of the batch's values are broadcast if it is small, and the other stored rows then never
+    reach a shuffle.
+    """
+    hashes = broadcast_if_few(batch.select(F.xxhash64(*columns).alias("touch")), batch.count())
+    return stored.join(hashes, F.xxhash64(*columns) == F.col("touch"), "left_semi")
+
+
 def stream_fullest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all title rows; the most complete movie row of every dump and id.
 
@@ -147,5 +164,9 @@ def stream_link_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_credits(credits, people, scratch_path(spark, "stream"))
 
 
-def _on_dates_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    return stored.where(F.col(DATE).isin(dump_dates(batch)))
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credits and the names among rows of both kinds."""
+    return (
+        rows.where(F.col("side") == "credit").drop("side", "person_name"),
+        rows.where(F.col("side") == "name").drop("side", "movie_id", "role"),
+    )

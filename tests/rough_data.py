@@ -49,7 +49,7 @@ DELIVERIES = [(name, 0, 0, 1) for name in DATASETS] + [
 
 
 class RoughCatalogue:
-    """Makes the six tables from a seed."""
+    """Makes the eight tables from a seed."""
 
     def __init__(self, seed: int = 1, titles: int = 400, people: int = 300):
         self.random = random.Random(seed)
@@ -65,7 +65,7 @@ class RoughCatalogue:
             ]
             for name, offsets in DUMP_DAYS.items()
         }
-        return tables | self._landing()
+        return tables | self._landing() | self._drifted_landing()
 
     def _dump(self, name: str) -> list[tuple]:
         rows = [row for make in self._makers(name) for row in self._versions(make)]
@@ -160,6 +160,23 @@ class RoughCatalogue:
         self.random.shuffle(lines)
         return {"landed_files": files, "landed_lines": lines}
 
+    def _drifted_landing(self) -> dict[str, list[tuple]]:
+        """Deliveries whose columns are shuffled, left out, added or named twice."""
+        files, lines = [], []
+        for file_id, (name, modified, landed, hour) in enumerate(DELIVERIES):
+            times = at(FIRST_DAY + timedelta(modified)), at(FIRST_DAY + timedelta(landed), hour)
+            files.append((file_id, name, f"drifted/{file_id}", *times))
+            declared = DATASETS[name.lower()].columns
+            columns = [*declared[: -1 if file_id % 3 else None], "note", "note"]
+            columns += declared[1:2] * (file_id % 6 == 0)
+            self.random.shuffle(columns)
+            header = "\t".join(f" {column.title().replace('_', '')}" for column in columns)
+            rows = (dict(zip(declared, cells)) for cells in self._dump(name.lower())[:300])
+            texts = [header, "", *(self._line(tuple(map(row.get, columns))) for row in rows)]
+            end = "\r" * (file_id % 2)
+            lines += [(file_id, number, text + end) for number, text in enumerate(texts, 1)]
+        return {"drifted_files": files, "drifted_lines": lines}
+
     def _line(self, cells: tuple) -> str:
         cells = [(cell or "").replace("\n", " ") for cell in cells]
         return "\t".join(self.random.choices([cells, cells[:-2], [*cells, "x"]], [30, 1, 1])[0])

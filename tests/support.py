@@ -48,6 +48,7 @@ SCHEMAS = {
         [("file_id", pa.int64()), ("line_no", pa.int64()), ("line_text", pa.string())]
     ),
 }
+SCHEMAS |= {"drifted_files": SCHEMAS["landed_files"], "drifted_lines": SCHEMAS["landed_lines"]}
 
 
 def at(day: date, hour: int = 1, minute: int = 0) -> datetime:
@@ -117,6 +118,13 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
 
 
+def make_unreadable(folder: Path) -> None:
+    """Corrupt the Parquet files under a folder for the test, keeping their sizes and dates."""
+    for path, modified in data_files(folder).items():
+        path.write_bytes(bytes(path.stat().st_size))
+        os.utime(path, ns=(modified, modified))
+
+
 def outage(*_arguments, **_options):
     """Stands in for a write that fails."""
     raise OSError("made-up outage")
@@ -134,6 +142,25 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list has the rows that each of its stages wrote to a shuffle."""
+    context, written = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    for stage in filter(tracker.getStageInfo, stages):
+        written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The stashed tables that exist just now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("reelmart-stash-*"))
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain("formatted")

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from reelmart.operators.sampling import Sample
 from reelmart.plans.bronze import DeliveryArchive, IngestCounts, ingest_dumps, reload_dumps
 from reelmart.plans.steps import StepFailed
 from reelmart.sources.datasets import RATINGS
@@ -46,7 +47,7 @@ def test_a_dump_can_come_as_a_folder_of_parts(folder, scan, current):
     for part in "abc":
         named = replace(RATINGS, file_name=f"part-{part}.tsv.gz")
         land_file(folder / str(DAY_1) / RATINGS.file_name, named, [rating(part)], at(DAY_1))
-    reload_dumps(current, ByHeader(scan()), only_changed=True)
+    reload_dumps(current, scan(), only_changed=True)
     assert rows_of(current.dumps().ratings, "tconst") == [("a",), ("b",), ("c",)]
 
 
@@ -99,12 +100,69 @@ def test_the_archive_remembers_file_dates_between_runs(spark, tmp_path, folder,
 @pytest.mark.parametrize(
     ("header", "expected"),
     [
-        (("tconst", "numVotes", "averageRating"), ("tt1", "second", "first")),
-        (("tconst", "num_votes", "num_votes"), ("tt1", "first", "second")),
+        (("numVotes", " TCONST ", "averageRating"), ("b", "c", "a")),
+        (("tconst", "numVotes"), ("a", None, "b")),
+        (("tconst", "note", "num_votes", "note", "average_rating"), ("a", "\\N", "c")),
+        (("\ufefftconst", "average_rating", "num_votes\r"), ("a", "b", "c")),
     ],
-    ids=["swapped", "unusable"],
+    ids=["swapped", "fewer", "more", "byte order mark and CRLF"],
 )
-def test_columns_can_be_matched_by_their_header(folder, scan, current, header, expected):
-    land_file(folder, replace(RATINGS, columns=header), [("tt1", "first", "second")], at(DAY_1))
-    reload_dumps(current, ByHeader(scan()), only_changed=True)
+def test_cells_go_to_the_columns_that_their_header_names(
+    folder, scan, current, caplog, header, expected
+):
+    land_file(folder, replace(RATINGS, columns=header), [("a", "b", "c", "d")], at(DAY_1))
+    reload_dumps(current, scan(), only_changed=True)
     assert rows_of(current.dumps().ratings, *RATINGS.columns) == [expected]
+    assert ("unknown columns" in caplog.text) == ("note" in header)
+
+
+@pytest.mark.parametrize(
+    ("header", "fault"),
+    [
+        (("tconst", "num_votes", "numVotes"), "names num_votes twice"),
+        (("tt7", "9.5", "100"), "lacks tconst"),
+        (("",), "lacks tconst"),
+    ],
+    ids=["repeated", "a row of data", "empty"],
+)
+def test_a_file_with_a_refused_header_is_passed_over(folder, scan, current, caplog, header, fault):
+    land_day(folder, DAY_1, title_ratings=[rating("sound")])
+    land_file(folder / str(DAY_2), replace(RATINGS, columns=header), [rating("bad")], at(DAY_2))
+    reload_dumps(current, scan(), only_changed=True)
+    assert rows_of(current.dumps().ratings, "tconst") == [("sound",)]
+    assert f"is passed over: its header {fault}" in caplog.text
+
+    land_day(folder, DAY_3, modified=DAY_2, title_ratings=[rating("corrected")])
+    assert reload_dumps(current, scan(), only_changed=True) == {"title_ratings": 1}
+
+
+def test_files_with_different_layouts_share_one_scan(spark, tmp_path, folder, scan):
+    for day, header in ((DAY_1, ("tconst", "numVotes")), (DAY_2, ("averageRating", "tconst"))):
+        land_file(folder / str(day), replace(RATINGS, columns=header), [("a", "b")], at(day))
+    warehouse = DatedWarehouse(spark, str(tmp_path / "warehouse"))
+    ingest_dumps(warehouse, ByHeader(scan()))
+    stored = rows_of(warehouse.dumps().ratings, *RATINGS.columns, "ingestion_date")
+    assert stored == [("a", None, "b", DAY_1), ("b", "a", None, DAY_2)]
+
+
+def test_parts_with_different_headers_are_refused(folder, scan, current):
+    for part, header in (("a", RATINGS.columns), ("b", RATINGS.columns[::-1])):
+        named = replace(RATINGS, file_name=f"part-{part}.tsv.gz", columns=header)
+        land_file(folder / RATINGS.file_name, named, [rating(part)], at(DAY_1))
+    with pytest.raises(StepFailed, match="differ in their first lines"):
+        reload_dumps(current, scan(), only_changed=True)
+
+
+def test_a_sample_depends_on_the_lines_and_not_on_their_files(spark, tmp_path, folder, scan):
+    rows = [rating(f"tt{number}") for number in range(1000)] + [rating("copy")] * 1000
+    land_file(folder / str(DAY_1), RATINGS, rows, at(DAY_1))
+    for part in range(3):
+        named = replace(RATINGS, file_name=f"{part}.gz")
+        land_file(folder / str(DAY_2) / RATINGS.file_name, named, rows[part::3], at(DAY_2))
+    warehouse = DatedWarehouse(spark, str(tmp_path / "warehouse"))
+
+    counts = ingest_dumps(warehouse, scan(), sample=Sample(0.1, seed=3))["title_ratings"]
+
+    whole, parted = (rows_of(warehouse.dumps().on(day).ratings, "tconst") for day in (DAY_1, DAY_2))
+    assert whole == parted and list(counts.rows_per_file.values()) == [len(whole)] * 2
+    assert 60 < whole.count(("copy",)) < 140 and 60 < len(set(whole)) < 140

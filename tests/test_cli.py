@@ -24,12 +24,13 @@ def run(spark, tmp_path):
 
 
 def test_the_dated_flow_feeds_sql_jobs_and_streams(spark, run, tmp_path, capsys):
-    assert run(f"run --root ROOT --landing LANDING --date {DAY_1} --incremental") == 0
+    assert run(f"run --root ROOT --landing LANDING --date {DAY_1} --incremental --by-header") == 0
+    assert run("backfill --root ROOT") == 0
 
     run("sql --root ROOT --flow dated", "SELECT person_name FROM gold_top_directors")
     assert "Some Name" in capsys.readouterr().out
 
-    run("job silver_ratings --data ROOT/bronze --output OUT --format csv")
+    run("job silver_ratings --data ROOT/bronze --output OUT --format csv --single-file")
     (export,) = (tmp_path / "OUT" / "silver_ratings.csv").glob("*.csv")
     assert "tt1,7.0,10000" in export.read_text().splitlines()
 
@@ -42,18 +43,19 @@ def test_the_current_flow_runs_step_by_step_or_daily(spark, run, tmp_path):
     land_day(tmp_path / "LANDING", DAY_2, **studio("100000", movies=1))
     commands = [
         "init --root ROOT",
-        f"load-bronze --root ROOT --landing LANDING --date {DAY_1} --by-header",
+        f"load-bronze --root ROOT --landing LANDING --date {DAY_1}",
         "load-silver --root ROOT --text-tables",
         f"load-gold --root ROOT --date {DAY_1}",
         "top-rated --root ROOT --top-n 2",
         f"daily --root ROOT --landing LANDING --date {DAY_2}",
         "purge --root ROOT",
+        "publish --root ROOT",
     ]
     assert [run(line) for line in commands] == [0] * len(commands)
 
     warehouse = CurrentWarehouse(spark, str(tmp_path / "ROOT"))
-    assert rows_of(warehouse.gold["movie_popularity"].read()) == [
-        ("tt1", "A title", 7.0, 100_000, 35.0, DAY_1, DAY_2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "ROOT/published/movie_popularity"))) == [
+        ("tt1", "A title", 7.0, 100_000, 35.0, DAY_1, DAY_2, 1, 2)
     ]
     assert warehouse.gold["top_rated_by_genre"].read().count() == 2
     assert warehouse.text["title_basics"].read().count() == 3
@@ -65,6 +67,17 @@ def test_a_stream_can_write_out_its_table(spark, run, tmp_path, small_dir, name)
     assert not spark.read.parquet(str(tmp_path / "OUT" / f"{name}.parquet")).isEmpty()
 
 
+def test_csv_output_is_written_in_parts_unless_one_file_is_asked_for(run, tmp_path):
+    run("sql --root ROOT --output OUT --format csv", "SELECT id FROM range(0, 100, 1, 4)")
+    assert len(list((tmp_path / "OUT" / "result.csv").glob("*.csv"))) == 4
+
+
+def test_a_run_can_load_a_sample(spark, run, tmp_path):
+    land_day(tmp_path / "LANDING", DAY_2, **studio(movies=200))
+    run(f"run --root ROOT --landing LANDING --date {DAY_2} --layer bronze --sample 0.25 --seed 4")
+    assert 25 < spark.read.parquet(str(tmp_path / "ROOT/bronze/title_basics.parquet")).count() < 75
+
+
 def test_bronze_needs_a_landing_folder(run):
     with pytest.raises(SystemExit, match="--landing"):
         run("run --root ROOT")

@@ -1,11 +1,12 @@
 """The current flow on stored tables: repeated loads, merges, purges and failures."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart.operators.merge import MergeCounts
 from reelmart.plans.change_merges import MergedCastCrew, TrackedPopularity
-from reelmart.plans.daily import run_daily
-from reelmart.plans.merged_gold import last_merge_date, merge_gold, purge_stale, stacked_gold
+from reelmart.plans.daily import run_daily, run_per_delivery
+from reelmart.plans.merged_gold import merge_gold, publish_tables, purge_stale, stacked_gold
 from reelmart.plans.silver_load import TableCounts, refresh_silver
 from reelmart.plans.steps import StepFailed
 from reelmart.plans.strict_silver import CleanedDumps, CleanTables
@@ -79,7 +80,7 @@ def test_former_leaders_stay_until_they_are_purged(warehouse, dump):
     merge_gold(warehouse, CleanedDumps(dump(studio(movies=2))), DAY_2)
     assert stacked_gold(warehouse).count() == 7
 
-    purged = purge_stale(warehouse, last_merge_date(warehouse))
+    purged = purge_stale(warehouse)
 
     assert rows_of(purged, "table_name", "entry_key", "last_seen") == [
         ("director_analytics", "Some Name", DAY_1),
@@ -90,6 +91,31 @@ def test_former_leaders_stay_until_they_are_purged(warehouse, dump):
     assert left == [("tt1", DAY_1, DAY_2)] * 2 + [("tt2", DAY_1, DAY_2)] * 2
 
 
+@pytest.mark.parametrize("movies", [1, 0])
+def test_a_purge_after_a_rerun_on_the_same_day_leaves_that_rerun(warehouse, dump, movies):
+    merge_gold(warehouse, CleanedDumps(dump(studio())), DAY_1)
+    merge_gold(warehouse, CleanedDumps(dump(studio("100000", movies=movies))), DAY_1)
+    assert purge_stale(warehouse).count() == 7 - 2 * movies
+    assert rows_of(stacked_gold(warehouse), "entry_key", "score") == [("tt1", 35.0)] * 2 * movies
+
+
+def test_published_tables_equal_the_merged_ones_for_any_reader(warehouse, dump, tmp_path):
+    def assert_published(counts: list[int]) -> None:
+        published = publish_tables(warehouse)
+        assert list(published.values()) == counts
+        for name in published:
+            plain = pq.read_table(tmp_path / "warehouse" / "published" / name)
+            assert plain.column_names == warehouse.gold[name].columns
+            assert rows_of(plain) == rows_of(warehouse.gold[name].read())
+
+    assert_published([0, 0, 0])
+    merge_gold(warehouse, CleanedDumps(dump(studio())), DAY_1)
+    merge_gold(warehouse, CleanedDumps(dump(studio("100000", movies=2))), DAY_2)
+    assert_published([3, 3, 1])
+    purge_stale(warehouse)
+    assert_published([2, 2, 0])
+
+
 def test_the_best_rated_table_is_rebuilt_whole(warehouse, dump):
     catalogue = CleanedDumps(dump(studio(movies=7)))
     report = refresh_top_rated(warehouse, catalogue)
@@ -110,7 +136,23 @@ def test_the_daily_run_reloads_what_changed_and_notices_errors(spark, warehouse,
     assert len(first.reloaded) == 4 and not first.error_log_grew
     assert second.reloaded == {"title_ratings": 2} and second.error_log_grew
     directors = warehouse.gold["director_analytics"].read()
-    assert rows_of(directors) == [("Some Name", 29.33, 3, DAY_1, DAY_2)]
+    assert rows_of(directors) == [("Some Name", 29.33, 3, DAY_1, DAY_2, 1, 2)]
+
+
+def test_each_changed_file_gets_one_run_despite_a_crash(spark, warehouse, tmp_path, monkeypatch):
+    def refresh() -> list:
+        landing = LandedFiles.scan(spark, str(tmp_path / "landing"), DAY_2)
+        return [list(run.silver.tables) for run in run_per_delivery(warehouse, landing)]
+
+    land_day(tmp_path / "landing", DAY_1, title_basics=[title("tt1")])
+    land_day(tmp_path / "landing", DAY_2, title_ratings=[rating("tt1")])
+    with monkeypatch.context() as patched, pytest.raises(StepFailed):
+        patched.setattr(warehouse.silver["ratings"], "replace", outage)
+        refresh()
+
+    assert refresh() == [["ratings"]] and refresh() == []
+    scores = warehouse.gold["movie_popularity"].read()
+    assert rows_of(scores, "popularity_score", "dw_create_date", "create_run") == [(28.0, DAY_2, 2)]
 
 
 def test_the_change_feed_has_each_change_once_despite_a_crash(spark, tmp_path, monkeypatch):

@@ -2,11 +2,26 @@
 
 import pytest
 
+from reelmart.plans.backfill import backfill
 from reelmart.plans.dated_run import LAYERS, RunOptions, run_layers, stacked_gold
+from reelmart.plans.dated_silver import build_silver
 from reelmart.plans.steps import StepFailed
+from reelmart.sources.datasets import RATINGS
+from reelmart.sources.dumps import Dumps
 from reelmart.sources.landing import LandedFiles
 from reelmart.sources.warehouse import DatedWarehouse
-from tests.support import DAY_1, DAY_2, data_files, land_day, outage, rows_of, studio, title
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    add_rows,
+    data_files,
+    land_day,
+    outage,
+    rows_of,
+    shuffled_rows,
+    studio,
+    title,
+)
 
 
 @pytest.fixture
@@ -16,8 +31,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def land(day, tables) -> LandedFiles:
-        land_day(tmp_path / "landing", day, **tables)
+    def land(day, tables, modified=None) -> LandedFiles:
+        land_day(tmp_path / "landing", day, modified, **tables)
         return LandedFiles.scan(spark, str(tmp_path / "landing"), day)
 
     return land
@@ -57,11 +72,12 @@ def test_an_incremental_run_replaces_its_own_date_only(warehouse, deliver, tmp_p
     assert history.items() <= data_files(tmp_path / "warehouse").items()
 
 
-def test_a_date_whose_corrected_file_has_no_movies_ends_up_without_any(warehouse, deliver):
+def test_a_date_whose_corrected_file_has_no_movies_ends_up_without_any(warehouse, deliver, caplog):
     options = RunOptions(DAY_1, incremental=True)
     run_layers(warehouse, options, deliver(DAY_1, studio()))
     run_layers(warehouse, options, deliver(DAY_1, {"title_basics": [title("tt1", year="1950")]}))
     assert warehouse.silver["movies"].read().isEmpty() and not gold(warehouse)
+    assert f"gold is skipped for {DAY_1}" in caplog.text
 
 
 def test_the_date_filter_decides_what_silver_cleans(warehouse, deliver):
@@ -97,6 +113,46 @@ def test_a_stopped_run_goes_on_without_its_files(warehouse, deliver, tmp_path, m
     assert entry.error_row == "silver.ratings" and "outage" in entry.error_desc and entry.logged_at
 
 
+def test_a_stopped_run_loads_files_that_were_delivered_again(warehouse, deliver, tmp_path):
+    deliver(DAY_1, studio(movies=1))
+    # This file is corrupted for the test.
+    (tmp_path / "landing" / str(DAY_1) / RATINGS.file_name).write_bytes(b"not gzip")
+    with pytest.raises(StepFailed, match="bronze.title_ratings"):
+        run_layers(warehouse, RunOptions(DAY_1), deliver(DAY_1, {}))
+
+    again = {name: rows for name, rows in studio().items() if name != "name_basics"}
+    report = run_layers(warehouse, RunOptions(DAY_1), deliver(DAY_1, again, modified=DAY_2))
+
+    assert set(report.rows_written["bronze"]) == set(again)
+    assert gold(warehouse) == gold_of_studio(DAY_1, 28.0)
+
+
+def test_a_full_rerun_shuffles_no_more_than_the_first_run(spark, warehouse, rough_dir):
+    totals = []
+    for _ in range(2):
+        with shuffled_rows(spark) as stages:
+            build_silver(warehouse, Dumps.at(spark, rough_dir))
+        totals.append(sum(stages))
+    assert 0 < totals[1] <= totals[0]
+
+
+def test_a_backfill_rebuilds_just_the_dates_with_late_rows(warehouse, tmp_path):
+    bronze = tmp_path / "warehouse" / "bronze"
+    for day in (DAY_1, DAY_2):
+        add_rows(bronze, **studio(day=day))
+    assert backfill(warehouse).count() == 16
+    built = data_files(tmp_path / "warehouse")
+
+    add_rows(bronze, title_basics=[title("tt3", year="1950"), title("new"), title("newer")])
+    report = {row[0]: row[1:] for row in rows_of(backfill(warehouse))}
+
+    assert len(report) == 8 and report["movies"] == (DAY_1, 3, 4, 2, 1)
+    assert report["names"] == (DAY_1, 1, 1, 0, 0) and report["top_directors"] == (DAY_1, 1, 0, 0, 1)
+    rebuilt = data_files(tmp_path / "warehouse")
+    assert all(rebuilt[path] == built[path] for path in built if str(DAY_2) in str(path))
+    assert backfill(warehouse).isEmpty() and data_files(tmp_path / "warehouse") == rebuilt
+
+
 def test_an_unknown_layer_is_refused():
     with pytest.raises(ValueError, match="platinum"):
         RunOptions(DAY_1, "platinum")

@@ -13,9 +13,12 @@ from reelmart.analytics.estimates import (
     approx_people_per_genre,
     approx_vote_quantiles,
 )
+from reelmart.operators.sampling import Sample
 from reelmart.quality.profiles import sample_titles
+from reelmart.session import small_frame
+from reelmart.sources.datasets import CREDITS
 from reelmart.sources.dumps import Dumps
-from tests.support import DAY_1, credit, data_files, dumps_of, expected_rows, rows_of, with_settings
+from tests.support import DAY_1, credit, expected_rows, make_unreadable, rows_of, with_settings
 
 
 @pytest.fixture(params=["large_dir", "rough_dir", "empty_dir"])
@@ -60,22 +63,23 @@ def test_frequent_people(spark, data_dir):
         assert exact[person_id] >= 0.00025 * total >= abs(rows - exact[person_id])
 
 
-def test_settled_dumps_are_not_sketched_again(spark, tmp_path):
-    sketches = CreditSketches(spark, str(tmp_path))
-    days = [DAY_1 + timedelta(offset) for offset in (0, 10, 20)]
+def test_late_rows_are_counted_and_unchanged_dumps_are_not_read_again(spark, tmp_path):
+    sketches, table = CreditSketches(spark, str(tmp_path)), tmp_path / "title_principals.parquet"
+    days = [DAY_1 + timedelta(offset) for offset in (0, 10, 40)]
 
-    def arrive(*credits: tuple) -> None:
-        sketches.update(dumps_of(spark, tmp_path / "data", title_principals=credits).credits)
+    def arrive(*credits: tuple) -> list[tuple]:
+        rows = small_frame(spark, credits, CREDITS.bronze_schema)
+        rows.write.parquet(str(table), "append", "ingestion_date")
+        sketches.update(Dumps.at(spark, str(tmp_path)))
+        return [row[1:] for row in sorted(sketches.totals().collect())]
 
-    arrive(credit("tt1", "nm1", day=days[0]), credit("tt1", None, day=days[1]))
-    assert rows_of(sketches.totals()) == [(days[0], 1, 1, 1), (days[1], 1, 0, 1)]
-    settled = tmp_path / "gold" / "credit_sketches" / f"ingestion_date={days[0]}"
-    before = data_files(settled)
+    punctual = zip(["nm1", None, "nm1"], days)
+    totals = arrive(*(credit("tt1", nconst, day=day) for nconst, day in punctual))
+    assert totals == [(1, 1, 1), (1, 0, 1), (1, 1, 1)]
+    for unchanged in (days[0], days[2]):
+        make_unreadable(table / f"ingestion_date={unchanged}")
 
-    arrive(credit("tt2", "late", day=days[1]), credit("tt1", "nm1", day=days[2]))
-    totals = rows_of(sketches.totals())
-    assert totals == [(days[0], 1, 1, 1), (days[1], 2, 1, 2), (days[2], 1, 1, 2)]
-    assert before and data_files(settled) == before
+    assert arrive(credit("tt2", "30 days late", day=days[1])) == [(1, 1, 1), (2, 1, 2), (1, 1, 2)]
 
 
 def test_the_sample_takes_a_twentieth_of_every_dump_and_type(spark, data_dir):
@@ -88,3 +92,15 @@ def test_the_sample_takes_a_twentieth_of_every_dump_and_type(spark, data_dir):
             assert abs(drawn[key] - 0.05 * size) <= 5 + 1.5 * size**0.5
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         assert rows_of(sample_titles(spark, data_dir)) == kept
+
+
+def test_the_sample_is_the_same_from_other_files_and_formats(spark, rough_dir, tmp_path):
+    titles = Dumps.at(spark, rough_dir).titles
+    titles.repartition(3).write.parquet(str(tmp_path / "title_basics.parquet"))
+    assert rows_of(sample_titles(spark, str(tmp_path))) == rows_of(sample_titles(spark, rough_dir))
+
+    ids = spark.range(2000).selectExpr("string(id % 500) AS id")
+    ids.write.csv(str(tmp_path / "ids"), sep="\t")
+    text = spark.read.csv(str(tmp_path / "ids"), ids.schema, sep="\t")
+    assert rows_of(Sample().draw(text)) == rows_of(Sample().draw(ids))
+    assert rows_of(Sample(seed=1).draw(text)) != rows_of(Sample().draw(ids))

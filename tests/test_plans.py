@@ -6,12 +6,12 @@ import pytest
 
 from reelmart.history.ratings import rating_history
 from reelmart.plans.dated_gold import dated_popularity, dated_top_by_genre, dated_top_directors
-from reelmart.plans.strict_silver import silver_cast_crew, silver_movies
+from reelmart.plans.strict_silver import clean_movies, silver_cast_crew, silver_movies
 from reelmart.quality.after_load import reconcile_popularity
 from reelmart.quality.links import orphan_titles
 from reelmart.sources.dumps import Dumps
 from reelmart.sources.warehouse import DatedWarehouse
-from tests.support import AS_IF_LARGE, plan_of, with_settings
+from tests.support import AS_IF_LARGE, make_unreadable, plan_of, rows_of, with_settings
 
 
 def shuffles_of(spark, job, data_dir: str) -> int:
@@ -31,7 +31,7 @@ def shuffles_of(spark, job, data_dir: str) -> int:
         (dated_top_by_genre, 3, 3),
         (silver_cast_crew, 3, 4),
         (reconcile_popularity, 4, 4),
-        (dated_top_directors, 6, 8),
+        (dated_top_directors, 7, 9),
     ],
 )
 def test_the_number_of_shuffles(spark, large_dir, rough_dir, job, usually, with_a_flood_of_copies):
@@ -55,3 +55,23 @@ def test_stored_bronze_is_pruned_by_partition(spark, rough_dir, tmp_path):
     bronze["title_basics"].replace(Dumps.at(spark, rough_dir).titles)
     plan = plan_of(silver_movies(spark, str(tmp_path / "bronze")))
     assert re.search(r"PartitionFilters: .*ingestion_date#\d+ = \d{4}-", plan)
+
+
+def test_the_newest_dump_is_found_without_opening_an_older_one(spark, rough_dir, tmp_path):
+    table = DatedWarehouse(spark, str(tmp_path)).bronze["title_basics"]
+    dumps = Dumps.at(spark, rough_dir)
+    table.replace(dumps.titles)
+    *older, newest, emptied = dumps.title_dates
+    table.empty_partitions([emptied])
+    for day in older:
+        make_unreadable(tmp_path / "bronze" / "title_basics.parquet" / f"ingestion_date={day}")
+    expected = rows_of(clean_movies(dumps.on(newest).titles))
+    assert rows_of(silver_movies(spark, str(tmp_path / "bronze"))) == expected != []
+
+
+def test_names_are_compared_only_for_the_leading_directors(spark, rough_dir):
+    with with_settings(spark, AS_IF_LARGE):
+        plan = plan_of(dated_top_directors(spark, rough_dir))
+    tree = plan.partition("\n\n")[0]
+    assert tree.index("Exchange") < tree.index("BroadcastHashJoin") < tree.index("Scan parquet")
+    assert len(re.findall(r"\) Exchange\nInput .*person_name", plan)) == 1

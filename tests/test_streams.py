@@ -29,17 +29,20 @@ from tests.support import (
     person,
     rating,
     rows_of,
+    scratch_tables,
+    shuffled_rows,
     studio,
+    title,
 )
 
 
 @pytest.fixture
-def interrupted(tmp_path):
+def interrupted(spark, tmp_path):
     """Feed a job the shuffled rough tables in three files, with a restart and a replayed batch."""
     data_dir, root = tmp_path / "arrivals", tmp_path / "root"
 
     def feed(job, *names: str):
-        tables = RoughCatalogue().tables()
+        tables, stashed = RoughCatalogue().tables(), scratch_tables(spark)
         for name in names:
             random.Random(name).shuffle(tables[name])
         add_rows(data_dir, **{name: tables[name][0::3] for name in names})
@@ -54,6 +57,7 @@ def interrupted(tmp_path):
             add_rows(data_dir, **{name: tables[name][part::3] for name in names})
         result = job(str(data_dir), str(root))
         assert {"0", "1", "2"} <= {entry.name for entry in commits.iterdir()}
+        assert scratch_tables(spark) == stashed
         return result
 
     return feed
@@ -136,3 +140,34 @@ def test_a_fallen_leader_makes_room_and_an_older_dump_changes_nothing(spark, tmp
     assert leaders_after(title_ratings=[rating("tt1", "1.0", day=DAY_2)]) == movies - {"tt1"}
     late = rating("tt1", "10", day=DAY_1, loaded=at(DAY_3))
     assert leaders_after(title_ratings=[late]) == movies - {"tt1"}
+
+
+def test_a_restart_after_a_new_title_dump_equals_a_fresh_start(spark, tmp_path):
+    def follow(root: str) -> tuple[list, list]:
+        live, data_dir = LivePopularity(spark, str(tmp_path / root)), str(tmp_path / "arrivals")
+        live.follow(dump_stream(spark, data_dir, RATINGS), Catalogue.latest(spark, data_dir).movies)
+        return rows_of(live.scores.read()), rows_of(live.ranking.read(), "movie_id", "title")
+
+    ratings = [rating(each) for each in ("withdrawn", "renamed", "new")]
+    titles = [title("withdrawn"), title("renamed", "Old")]
+    add_rows(tmp_path / "arrivals", title_basics=titles, title_ratings=ratings)
+    follow("restarted")
+    titles = [title("new", "Fresh", day=DAY_2), title("renamed", "Other", day=DAY_2)]
+    add_rows(tmp_path / "arrivals", title_basics=titles)
+
+    scores, ranking = follow("restarted")
+    assert ranking == [("new", "Fresh"), ("renamed", "Other")]
+    assert (scores, ranking) == follow("fresh")
+
+
+def test_a_small_batch_shuffles_only_the_stored_rows_that_it_touches(spark, tmp_path):
+    def arrive(**tables):
+        data_dir = add_rows(tmp_path / "arrivals", **tables)
+        sides = (dump_stream(spark, data_dir, each) for each in (CREDITS, PEOPLE))
+        return link_credits(*sides, str(tmp_path / "root"))
+
+    ids = [f"nm{number}" for number in range(3000)]
+    arrive(title_principals=[credit("tt1", each) for each in ids], name_basics=map(person, ids[1:]))
+    with shuffled_rows(spark) as stages:
+        links = arrive(title_principals=[credit("tt2", "nm1")], name_basics=[person("nm0")])
+    assert 0 < sum(stages) < 50 and links.count() == 3001

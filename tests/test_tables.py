@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.merge import KeyViolation, MergeCounts, any_differs, full_refresh, upsert
 from reelmart.session import small_frame
-from reelmart.sources.folders import Folder, scratch_path, stash
+from reelmart.sources.folders import Folder, Scratch, scratch_path, stash
 from reelmart.sources.tables import LogTable, PartitionedTable, SnapshotTable
 from reelmart.sources.warehouse import RUN_STAMPS
-from tests.support import DAY_1, DAY_2, DAY_3, data_files, plan_of, rows_of
+from tests.support import DAY_1, DAY_2, DAY_3, data_files, plan_of, rows_of, scratch_tables
 
 KEYED = "key string, value int"
 DATED = "value int, ingestion_date date"
@@ -62,11 +62,12 @@ def test_a_conditional_merge_writes_only_the_changes(spark, keyed, tmp_path):
 
 
 def test_a_sparse_merge_picks_its_stored_rows_before_any_shuffle(spark, keyed, monkeypatch):
-    monkeypatch.setattr("reelmart.operators.merge.apply_matches", apply := Mock())
-    upsert(keyed, small_frame(spark, [("a", 2)], KEYED), sparse=True)
-    _, matches, _ = apply.call_args.args
-    assert "BroadcastHashJoin LeftSemi" in plan_of(matches)
-    assert rows_of(matches, "key", "action") == [("a", "update")]
+    def inspect(_table, matches, *_stamps, **_options):
+        return plan_of(matches), rows_of(matches, "key", "action")
+
+    monkeypatch.setattr("reelmart.operators.merge.apply_matches", inspect)
+    plan, actions = upsert(keyed, small_frame(spark, [("a", 2)], KEYED), sparse=True)
+    assert "BroadcastHashJoin LeftSemi" in plan and actions == [("a", "update")]
 
 
 def test_a_long_series_of_merges_agrees_with_a_dictionary(spark, keyed):
@@ -140,6 +141,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    before = scratch_tables(spark)
+    with Scratch(spark) as scratch:
+        scratch.stash(spark.range(1))
+        kept = scratch.keep(scratch.stash(spark.range(2)))
+    assert kept.count() == 2 and len(scratch_tables(spark) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,12 +5,14 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from reelmart.session import small_frame
 from reelmart.sources.datasets import RATINGS
 from reelmart.sources.folders import Folder
-from reelmart.sources.text_files import export_csv, read_dump_file
-from tests.support import assert_same_rows, rows_of
+from reelmart.sources.landing import LandedFiles
+from reelmart.sources.text_files import export_csv
+from tests.support import DAY_1, assert_same_rows, rows_of
 
 LINES = {
     "tt1\t7.0\t10": ("tt1", "7.0", "10"),
@@ -22,6 +24,9 @@ LINES = {
     "\t\t\tx": (None, None, None),
     RATINGS.header: RATINGS.columns,
     "tt7\t" + "x" * 100_000: ("tt7", "x" * 100_000, None),
+    "tt8\t1\t2" + "\tsurplus" * 25_000: ("tt8", "1", "2"),
+    "tt9\tlone\rreturn\t\r": ("tt9", "lone\rreturn", "\r"),
+    "\x0c": ("\x0c", None, None),
 }
 TITLES = ["plain", 'a "b", c', '"open', "back\\", '\\"', " padded ", "😀", "#x"]
 TITLES += ["null", "a\rb", None]
@@ -38,11 +43,40 @@ def lines_of(export) -> list[list[str]]:
         return list(csv.reader(text))
 
 
-def test_dump_lines_are_split_at_tabs_and_nothing_else(spark, tmp_path):
-    path = tmp_path / RATINGS.file_name
-    text = "\n".join([RATINGS.header, *LINES, "", " \t ", *LINES])
-    path.write_bytes(gzip.compress(text.encode()))
-    assert_same_rows(rows_of(read_dump_file(spark, str(path), RATINGS)), [*LINES.values()] * 2)
+def read_dump(spark, folder: Path, *parts: str):
+    """The rows of a ratings dump with this text, or of one that comes in several such parts."""
+    path = folder / RATINGS.file_name
+    for number, text in enumerate(parts):
+        file = path if len(parts) == 1 else path / f"{number}.gz"
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(gzip.compress(text.encode()))
+    landing = LandedFiles.scan(spark, str(folder), DAY_1)
+    return landing.rows(RATINGS, landing.deliveries).select(*RATINGS.columns)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_dump_lines_are_split_at_tabs_and_nothing_else(spark, tmp_path, line_end):
+    text = line_end.join([RATINGS.header, *LINES, "", " \t ", *LINES])
+    assert_same_rows(rows_of(read_dump(spark, tmp_path, text)), [*LINES.values()] * 2)
+
+
+@pytest.mark.parametrize("first_line", ["", " ", "tt1\t7\t9"])
+def test_exactly_the_first_line_of_each_part_is_dropped(spark, tmp_path, first_line):
+    parts = [f"{first_line}\ntt1\t7\t9\n", "", first_line, f"{first_line}\ntt2"]
+    assert rows_of(read_dump(spark, tmp_path, *parts)) == [("tt1", "7", "9"), ("tt2", None, None)]
+
+
+def test_parts_with_different_line_ends_are_refused(spark, tmp_path):
+    with pytest.raises(PySparkException, match="differ in their first lines"):
+        read_dump(spark, tmp_path, "header\ntt1\n", "header\r\ntt2\r\n").collect()
+
+
+def test_the_lines_of_a_large_file_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmart.sources.landing.ZIPPED_BYTES_PER_TASK", 1000)
+    ids = [f"tt{number}" for number in range(3000)]
+    rows = read_dump(spark, tmp_path, "\n".join(["", *ids]))
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert rows_of(rows, "tconst") == sorted((each,) for each in ids)
 
 
 @pytest.mark.parametrize("titles", [TITLES, [*TITLES, "two\nlines"]], ids=["flat", "broken"])
