@@ -6,6 +6,9 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with
 stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from reelmart.llm.mixing import corpus_mixture, mix_sources, word_count
 from reelmart.llm.order_minhash import drop_near_duplicates
 from reelmart.llm.quality import ACCEPT_FROM, corpus_voters, score_quality
 from reelmart.llm.repeated_passages import remove_repeats
+from reelmart.session import build_session
 from reelmart.sources.folders import Scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -90,3 +94,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if previous is not documents:
                 scratch.release(previous)
         return scratch.keep(docs)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages on a data folder and store the tokenized mixture."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
