@@ -9,7 +9,7 @@ from corpus_pipeline import (
     cut_repeated_passages,
     keep_good_documents,
     keep_one_of_each,
-    run,
+    main,
 )
 from reelmart.llm.mixing import CORPUS_SHARE
 from reelmart.session import small_frame
@@ -56,8 +56,9 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_dir, stage, kept):
     assert apply(spark, docs.limit(0), small_dir).isEmpty()
 
 
-def test_the_sample_documents_become_a_tokenized_mixture(spark, small_dir):
-    result = run(spark, small_dir).toArrow().to_pandas()
+def test_the_sample_documents_become_a_tokenized_mixture(spark, small_dir, tmp_path):
+    main([small_dir, str(tmp_path / "tokens.parquet")])
+    result = sample_table(str(tmp_path), "tokens").to_pandas()
     documents = sample_table(small_dir, "documents").to_pandas().set_index("doc_id")
     labels = sample_table(small_dir, "labels").to_pandas()
     assert result.round_trips.all() and (result.token_ids.map(len) == result.n_tokens).all()
