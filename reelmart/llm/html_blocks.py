@@ -62,6 +62,7 @@ _INNERMOST = len(_TAG_BITS) + len(CUE_WORDS)
 _PATH_BYTES = -(-2 * _INNERMOST // 8)
 _BOX_BITS = sum(_TAG_BITS[tag] for tag in _BOXES)
 _CLUTTER_BITS = sum(set(_CUE_BITS.values())) - _CUE_BITS["content"]
+_PLACE_COUNTS = 14
 _WORD_CELLS = 128
 
 # The words of a name such as `top-menu` or `adSlot2`, but not the letters within a hash.
@@ -100,17 +101,17 @@ def block_vectors(pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
     bits = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, _PATH_BYTES), axis=1)
     words = split_words(pc.utf8_lower(pa.array(texts, pa.large_string())))
     hashed = term_vectors(words.hashes(), words.bounds, _WORD_CELLS)
-    measures = _measures(np.array(places, np.int64).reshape(len(places), 13).T, bounds)
+    measures = _measures(np.array(places, np.int64).reshape(-1, _PLACE_COUNTS).T, bounds)
     return np.hstack([bits, measures, hashed], dtype=np.float32), bounds
 
 
 def _measures(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A block's size, links and steps in the tree, and the same for the regions around it."""
-    length, linked, is_sentence, is_title, is_headline, depth, joint, *regions = places
+    length, linked, is_sentence, is_title, is_headline, in_clutter, depth, joint, *regions = places
     start, end = (np.repeat(edge, np.diff(bounds)) for edge in (bounds[:-1], bounds[1:]))
     prose, links, headlines = map(bounds_of, (length - linked, linked, is_headline))
     steps_in, steps_out = depth - joint, depth - np.roll(joint, -1)
-    columns = [np.log1p(length) / 4 - 1, linked / length, is_sentence, is_title]
+    columns = [np.log1p(length) / 4 - 1, linked / length, is_sentence, is_title, in_clutter]
     columns += [steps > count for steps in (steps_in, steps_out) for count in range(4)]
     columns += [headlines[1:] > headlines[start], headlines[end] > headlines[1:]]
     for first, last in zip(start + regions[::2], start + regions[1::2]):
@@ -209,7 +210,8 @@ class _BlockReader(HTMLParser):
         page = Page([], [], [])
         for text, holder, linked, joint in self._blocks:
             box, outer, clutter = holder.box, holder.outer_box, holder.clutter
-            marks = text[-1] in ".!?", text[:40] in self._title, holder.path & _TAG_BITS["h1"] > 0
+            marks = [text[-1] in ".!?", text[:40] in self._title]
+            marks += [holder.path & bits > 0 for bits in (_TAG_BITS["h1"], _CLUTTER_BITS)]
             regions = box.first, box.last, outer.first, outer.last, clutter.first, clutter.last
             page.texts.append(text)
             page.paths.append(holder.vector)

@@ -47,6 +47,7 @@ class Layouts:
         self._sentences += _STOCK_PHRASES["footer"].split("|")
         self._random = Random(seed)
         self._dialects: Sequence[str] = ()
+        self._busyness = 1.0
 
     def html(self) -> str:
         """The next page, with its main text flagged."""
@@ -54,19 +55,9 @@ class Layouts:
         self._dialects = random.choice(
             [["tags"], ["names"], ["tags", "names"], ["bare"], ["bare", "tags", "names"]]
         )
+        self._busyness = random.choices([0, 0.3, 1], [1, 2, 12])[0]
         headline = self._label(3, 9)
-        before = self._some(0.15, "navigation", "advert")
-        after = self._some(0.2, "sidebar", "advert", "comments", "comments", "form")
-        columns = [self._wrapped(before + self._article(headline) + after)]
-        for _ in range(random.choice([0, 1, 1, 2])):
-            columns.insert(random.choice([0, 9, 9]), self._clutter("sidebar"))
-        top = self._some(0.6, "header", "navigation") + self._some(0.3, "notice", "advert")
-        bottom = self._some(0.15, "comments", "advert", "form") + self._some(0.85, "footer")
-        body = top + self._wrapped("".join(columns)) + bottom
-        if self._chance(0.25):
-            rows = ("".join(map(self._cell, row)) for row in ([top], columns, [bottom]))
-            body = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
-        body = self._wrapped(self._some(0.2, "notice") + body)
+        body = self._body(headline)
         if self._chance(0.08):
             opening = random.choice(["form", "div class='has-sidebar'", "div class='menu-closed'"])
             body = f"<{opening}>{body}</{opening.split()[0]}>"
@@ -79,35 +70,52 @@ class Layouts:
         plain = [text.replace(_MAIN, "") for text in page.texts]
         return page._replace(texts=plain), [_MAIN in text for text in page.texts]
 
+    def _body(self, headline: str) -> str:
+        article = self._article(headline) if "bare" in self._dialects or self._chance(0.96) else ""
+        before = self._some(0.15, "navigation", "advert")
+        after = self._some(0.2, "sidebar", "advert", "comments", "comments", "form")
+        middle = self._wrapped(before + article + after)
+        columns = [self._some(0.3, "sidebar"), middle, self._some(0.6, "sidebar")]
+        top = self._some(0.6, "header", "navigation") + self._some(0.3, "notice", "advert")
+        bottom = self._some(0.15, "comments", "advert", "form") + self._some(0.85, "footer")
+        body = top + self._wrapped("".join(columns)) + bottom
+        if self._chance(0.25):
+            rows = ("".join(map(self._cell, row)) for row in ([top], columns, [bottom]))
+            body = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+        return self._wrapped(self._some(0.2, "notice") + body)
+
     def _article(self, headline: str) -> str:
         random = self._random
         form = random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>"])
         rich, interrupted = random.choice([0, 0.3]), random.choice([0, 0, 0.2])
         parts = []
         for _ in range(random.choice([1, 2, 3, 5, 8, 12, 20])):
-            parts.append(form.format(_MAIN + self._prose(6)))
-            if self._chance(rich):
-                parts[-1] += self._inset()
-            if self._chance(interrupted):
-                parts[-1] += self._clutter(random.choice(["advert", "advert", "sidebar", "notice"]))
+            text = self._prose(6) if self._chance(0.9) else self._label()
+            inset = self._inset() if self._chance(rich) else ""
+            kind = random.choice(["advert", "advert", "sidebar", "notice", "form"])
+            parts.append(form.format(_MAIN + text) + inset + self._some(interrupted, kind))
         if self._chance(0.15):
             tag = random.choice(["section", "div"])
             parts = [f"<{tag}>{''.join(parts[i : i + 3])}</{tag}>" for i in range(0, len(parts), 3)]
         body = "".join(parts) + self._some(0.12, "sharing", "form", "comments", "footer")
-        level = random.choice([1, 1, 1, 1, 2])
-        heading = f"<h{level}>{_MAIN}{headline}</h{level}>" if self._chance(0.9) else ""
+        level, link = random.choice([1, 1, 1, 1, 2]), "<a href='#'>" * self._chance(0.08)
+        heading = f"<h{level}>{link}{_MAIN}{headline}</h{level}>"
+        heading *= self._chance(0.5 + 0.4 * self._busyness)
         if self._chance(0.25):
             heading = self._region("header", heading) if self._chance(0.6) else heading
             body = self._wrapped(body)
-        return self._region("content", heading + self._some(0.1, "sharing") + body)
+        inner = heading + self._some(0.1, "sharing") + body
+        is_loose = self._chance(0.5 - 0.45 * self._busyness)
+        return inner if is_loose else self._region("content", inner)
 
     def _inset(self) -> str:
         """Main text that is no plain paragraph."""
         random = self._random
         short = [_MAIN + self._label(1, 8) for _ in range(random.randint(2, 4))]
+        link = "<a href='#'>" * ("bare" not in self._dialects and self._chance(0.25))
         tag = random.choice("h2 h2 h3 h4 h5 ul ul ol dl blockquote pre table figure".split())
         inner = {
-            "ul": "".join(f"<li>{text}" for text in short),
+            "ul": "".join(f"<li>{link}{text}</li>" for text in short),
             "ol": "".join(f"<li>{_MAIN}{self._prose(2)}" for _ in short),
             "dl": f"<dt>{short[0]}<dd>{_MAIN}{self._prose(2)}",
             "figure": f"<img src='#'><figcaption>{short[0]}</figcaption>",
@@ -117,57 +125,64 @@ class Layouts:
         return f"<{tag}>{inner.get(tag, short[0])}</{tag}>"
 
     def _clutter(self, kind: str) -> str:
+        """A region that is no main text. If its markup does not tell, its last part always does."""
+        dialect = self._random.choice(self._dialects)
+        *optional, telling = {
+            "header": [self._heading, self._text, self._links],
+            "navigation": [self._links],
+            "sidebar": [self._heading, self._text, self._text, self._links],
+            "footer": [self._links, self._text, self._text],
+            "notice": [self._text, self._button],
+            "advert": [self._text, self._text, self._links],
+            "form": [self._heading, self._text, self._button],
+            "sharing": [self._links],
+            "comments": [self._heading, self._paragraphs, self._posts],
+        }[kind]
+        parts = [make(kind) for make in optional if self._chance(0.6)]
+        if dialect == "bare" or not parts or self._chance(0.5):
+            parts.insert(self._random.choice([1, len(parts)]), telling(kind))
+        return self._region(kind, "".join(parts), dialect)
+
+    def _phrase(self, kind: str) -> str:
+        stock = _STOCK_PHRASES[kind].split("|")
+        return self._random.choice(stock) if self._chance(0.5) else self._label()
+
+    def _heading(self, kind: str) -> str:
+        level = self._random.choice([1, 2, 3] if kind == "header" else [2, 3, 3, 4])
+        return f"<h{level}>{self._phrase(kind)}</h{level}>"
+
+    def _text(self, kind: str) -> str:
+        form = self._random.choice(["<p>{}</p>", "<p>{}</p>", "{} ", "<div>{}</div>"])
+        return form.format(self._prose(4) if self._chance(0.65) else self._phrase(kind))
+
+    def _paragraphs(self, _kind: str) -> str:
+        return "".join(f"<p>{self._prose(6)}</p>" for _ in range(self._random.randint(1, 6)))
+
+    def _links(self, kind: str) -> str:
+        long = kind in ("sidebar", "advert") and self._chance(0.5)
+        count = self._random.randint(1, 6)
+        names = (self._label(4, 10) if long else self._phrase(kind) for _ in range(count))
+        anchors = [f"<a href='#'>{name}</a>" for name in names]
+        listed = f"<ul><li>{'<li>'.join(anchors)}</ul>"
+        return self._random.choice([listed, listed, " | ".join(anchors), "<br>".join(anchors)])
+
+    def _button(self, kind: str) -> str:
+        field = f"<label>{self._phrase(kind)}<input></label>" * self._chance(0.4)
+        return f"{field}<button>{self._phrase(kind)}</button>"
+
+    def _posts(self, _kind: str) -> str:
         random = self._random
+        tag = random.choice(["div", "div", "li", "article"])
+        author = random.choice(["", "<b>{}</b> ", "<div><a>{}</a> says:</div>", "<h4>{}</h4>"])
+        said = random.choice(["<p>{}</p>", "<p>{}</p>", "<div class='text'>{}</div>", "{}"])
+        return "".join(
+            f"<{tag}>{author.format(self._label(1, 2))}{said.format(self._prose(5))}</{tag}>"
+            for _ in range(random.randint(1, 6))
+        )
 
-        def phrase() -> str:
-            stock = _STOCK_PHRASES[kind].split("|")
-            return random.choice(stock) if self._chance(0.5) else self._label()
-
-        def heading() -> str:
-            level = random.choice([1, 2, 3] if kind == "header" else [2, 3, 3, 4])
-            return f"<h{level}>{phrase()}</h{level}>"
-
-        def text() -> str:
-            form = random.choice(["<p>{}</p>", "<p>{}</p>", "{} ", "<div>{}</div>"])
-            return form.format(self._prose(4) if self._chance(0.65) else phrase())
-
-        def links() -> str:
-            long = kind in ("sidebar", "advert") and self._chance(0.5)
-            names = (self._label(4, 10) if long else phrase() for _ in range(random.randint(1, 6)))
-            anchors = [f"<a href='#'>{name}</a>" for name in names]
-            listed = f"<ul><li>{'<li>'.join(anchors)}</ul>"
-            return random.choice([listed, listed, " | ".join(anchors), "<br>".join(anchors)])
-
-        def button() -> str:
-            return f"<label>{phrase()}<input></label>" * self._chance(0.4) + f"<button>{phrase()}"
-
-        def posts() -> str:
-            tag = random.choice(["div", "div", "li", "article"])
-            author = random.choice(["", "<b>{}</b> ", "<div><a>{}</a> says:</div>", "<h4>{}</h4>"])
-            said = random.choice(["<p>{}</p>", "<p>{}</p>", "<div class='text'>{}</div>", "{}"])
-            return "".join(
-                f"<{tag}>{author.format(self._label(1, 2))}{said.format(self._prose(5))}</{tag}>"
-                for _ in range(random.randint(1, 6))
-            )
-
-        recipes = {
-            "header": [heading, text, links],
-            "navigation": [links],
-            "sidebar": [heading, text, links, text],
-            "footer": [links, text, text],
-            "notice": [text, button],
-            "advert": [text, links, text],
-            "form": [heading, text, button],
-            "sharing": [links],
-        }
-        if kind == "comments":
-            return self._region(kind, heading() * self._chance(0.7) + posts())
-        chosen = [make for make in recipes[kind] if self._chance(0.6)] or recipes[kind][-1:]
-        return self._region(kind, "".join(make() for make in chosen))
-
-    def _region(self, kind: str, inner: str) -> str:
+    def _region(self, kind: str, inner: str, dialect: str | None = None) -> str:
         """`inner` in an element that shows its kind by tag, by name, or not at all."""
-        random, dialect = self._random, self._random.choice(self._dialects)
+        random, dialect = self._random, dialect or self._random.choice(self._dialects)
         tag, name = random.choice(["div", "div", "div", "section"]), ""
         if kind == "form" and dialect != "names":
             tag = "form"
@@ -175,7 +190,8 @@ class Layouts:
             tag = random.choice(_SEMANTIC_TAGS[kind])
         elif dialect != "bare":
             name = CUE_WORDS[kind].split()[0] + random.choice(["", "", "", "-content", "-banner"])
-            name = "content" if kind == "content" else name
+            if kind == "content":
+                name = random.choices(["content", "content with-comments"], [9, 1])[0]
             tag = "p" if "<" not in inner and self._chance(0.3) else tag
         return f"<{tag} class='{name}'>{inner}</{tag}>"
 

@@ -40,19 +40,24 @@ def test_junk_copies_and_passages_go_and_clean_documents_stay(spark, small_dir):
 
 @pytest.mark.parametrize(
     ("stage", "kept"),
-    zip(STAGES, [{3, 4, None}, {1, 3, 4, None}, {1, 2, 4, None}, {3, 4, None}, {1, 2, 3, 4, None}]),
-    ids=[name for name, _ in STAGES],
+    [
+        ("quality_classifier", {3, 4, None}),
+        ("minhash_near_dedup", {1, 3, 4, None}),
+        ("suffix_array_dedup", {1, 2, 4, None}),
+        ("source_mixing", {3, 4, None}),
+        ("byte_level_bpe", {1, 2, 3, 4, None}),
+    ],
 )
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_dir, stage, kept):
     rows = [(1, None, None, None, None), (2, "", "en", None, 0), (None, prose(1, 80), "de", "a", 1)]
     rows += [(3, prose(2, 80), None, "src1", 1)] * 2 + [(4, prose(3, 60_000), "en", "src0", None)]
     clashing = {name: F.lit(0) for name in ("score", "row", "kept", "spans", "epoch", "token_ids")}
-    docs, (_, apply) = small_frame(spark, rows, SCHEMA).withColumns(clashing), stage
+    docs, apply = small_frame(spark, rows, SCHEMA).withColumns(clashing), dict(STAGES)[stage]
 
     result = apply(spark, docs, small_dir)
 
     assert {doc_id for (doc_id,) in rows_of(result, "doc_id")} == kept
-    assert result.columns == DOCUMENT_COLUMNS or stage == STAGES[-1]
+    assert result.columns == DOCUMENT_COLUMNS or stage == "byte_level_bpe"
     assert apply(spark, docs.limit(0), small_dir).isEmpty()
 
 

@@ -41,6 +41,8 @@ PAGES = {
         <div><b>Lee</b>{COMMENT}</div></div></div><div class=x5>All rights reserved.</div>""",
     "a table": f"""<table><tr><td>{MENU}<td><h1>{HEADLINE}</h1>{"<br><br>".join(STORY)}
         <td><a href=/a>Storm warning for the north</a><br><a href=/b>Prices rise</a></table>""",
+    "no clutter": f"<h2>{HEADLINE}</h2>{FIRST}{SECOND}{THIRD}",
+    "no container": f"<nav>{MENU}</nav><h1>{HEADLINE}</h1>{FIRST}{SECOND}{THIRD}<footer>Imprint",
 }
 
 
@@ -106,10 +108,11 @@ def test_held_out_layouts_in_other_words_are_labelled_well(labeller):
 def test_odd_pages_get_defined_texts(spark, labeller):
     long = f"<nav>{MENU}</nav><article>{FIRST * 20_000}</article>"
     pages = [None, "", "<script>never closed", f"<nav>{MENU}</nav>", long]
-    pages += [PAGES["landmarks"]] * 2
+    pages += [PAGES["landmarks"]] * 2 + ["no tags at all", "<p>Hello</p>"]
     frame = small_frame(spark, list(enumerate(pages)), SCHEMA).withColumn("text", F.lit(1))
     article = "\n".join([HEADLINE, *STORY])
     expected = ["", "", "", "", "\n".join([STORY[0]] * 20_000), article, article]
+    expected += ["no tags at all", "Hello"]
     assert in_order(extract_main_text(frame, labeller), "text") == expected
 
 
