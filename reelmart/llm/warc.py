@@ -114,7 +114,7 @@ def write_warc(
         )
         rows = Skew.measure(digests, "digest").join(rows, originals, ["digest"], "left", ["key"])
         revisited = F.when(F.col("page_id") > F.col("original.page_id"), F.col("original.key"))
-        rows = rows.withColumn("revisited", revisited).drop("original")
+        rows = rows.withColumn("revisited", revisited).drop("original", "copies")
         members = map_batches(rows, partial(_members, layout=layout, date=date), "member binary")
         # The text writer ends each row with the separator, which restores a member's last byte.
         writer = members.select(F.col("member").cast("string")).write
