@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import distinct_items
@@ -27,8 +27,8 @@ from reelmart.plans.dated_silver import (
     roles_with,
 )
 from reelmart.plans.steps import Steps
-from reelmart.plans.strict_silver import DIRECTOR
-from reelmart.session import stack
+from reelmart.plans.strict_silver import DIRECTOR, credit_skew
+from reelmart.session import run_together, stack
 from reelmart.sources.datasets import DATASETS, DATE
 from reelmart.sources.dumps import Dumps, read_cells
 from reelmart.sources.folders import scratch_path
@@ -189,8 +189,7 @@ def dated_top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     The minimum keeps one hit from making a career. A movie without a score counts towards it, but
     not towards the mean.
     """
-    dumps = Dumps.at(spark, data_dir)
-    return _top_directors_of(dumps, lenient_popularity(dumps))
+    return _top_directors_of(Dumps.at(spark, data_dir), F.lit(True))
 
 
 def top_directors_min_votes(
@@ -200,9 +199,7 @@ def top_directors_min_votes(
 
     Compare it with `dated_top_directors` to see how much that ranking owes to obscure movies.
     """
-    dumps = Dumps.at(spark, data_dir)
-    well_known = lenient_popularity(dumps).where(F.col("num_votes") >= min_votes)
-    return _top_directors_of(dumps, well_known)
+    return _top_directors_of(Dumps.at(spark, data_dir), F.col("num_votes") >= min_votes)
 
 
 def export_popularity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,10 +252,15 @@ def _candidates(stored_cast: DataFrame, scored: DataFrame) -> DataFrame:
     return director_candidates(skew.join(directors, scored, ["movie_id", DATE]))
 
 
-def _top_directors_of(dumps: Dumps, scored: DataFrame) -> DataFrame:
+def _top_directors_of(dumps: Dumps, movie_counts: Column) -> DataFrame:
     """Only ids decide who is listed. Names are chosen last, for the five people of each date."""
-    candidates = director_candidates(roles_with(dumps.credits, scored, "movie_id"))
-    listed = read_cells(dumps.people, person_id="nconst")
+    preparations = {
+        "scored": lambda: lenient_popularity(dumps).where(movie_counts),
+        "skew": partial(credit_skew, dumps.credits),
+        "listed": lambda: read_cells(dumps.people, person_id="nconst"),
+    }
+    scored, skew, listed = run_together(dumps.credits.sparkSession, preparations).values()
+    candidates = director_candidates(roles_with(dumps.credits, scored, "movie_id", skew))
     leaders = top_directors(candidates.join(listed, ["person_id", DATE], "left_semi"))
     leaders = person_names(dumps.people, F.broadcast(leaders))
     return leaders.select(DATE, "person_id", "person_name", "avg_popularity", "movie_count")

@@ -6,13 +6,15 @@ Unreadable numbers become null and stay; only negative numbers and missing keys
 import logging
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import to_decimal, to_integer
 from reelmart.operators.dedup import flags_after, keep_fullest
+from reelmart.operators.skew import Skew
 from reelmart.plans.steps import Steps
 from reelmart.plans.strict_silver import FIRST_YEAR, credit_skew
 from reelmart.session import stack
@@ -50,12 +52,15 @@ _CAST_NAMES = {
 
 
 def typed_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """A raw table trimmed and typed, without the rows that lack a key or have a negative number."""
+    """A raw table trimmed and typed, without the rows that lack a key or have a negative number.
+
+    The filter reads a number only after a minus sign, or Spark would parse every cell twice.
+    """
     numbers = {name: read(name) for name, read in _NUMBERS.items() if name in dataset.columns}
-    rows = read_cells(raw, *dataset.columns).withColumns(numbers).dropna(subset=dataset.key)
-    for name in numbers:
-        rows = rows.where(F.coalesce(name, F.lit(0)) >= 0)
-    return rows
+    faults = [F.isnull(name) for name in dataset.key]
+    faults += [F.col(name).startswith("-") & (number < 0) for name, number in numbers.items()]
+    is_sound = ~reduce(or_, faults).eqNullSafe(True)
+    return read_cells(raw, *dataset.columns).where(is_sound).withColumns(numbers)
 
 
 def preprocess(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -109,14 +114,17 @@ def person_names(people: DataFrame, wanted: DataFrame | None = None) -> DataFram
     return keep_fullest(rows.join(wanted, key), key).select(*wanted.columns, "person_name")
 
 
-def roles_with(credits: DataFrame, lookup: DataFrame, id_column: str) -> DataFrame:
+def roles_with(
+    credits: DataFrame, lookup: DataFrame, id_column: str, skew: Skew | None = None
+) -> DataFrame:
     """The roles that `lenient_principals` keeps, joined to `lookup` on a movie or person id.
 
     It takes raw credits and shuffles them once, without their long text.
     """
     key = ["movie_id", "person_id", DATE]
     rows = flags_after(typed_rows(credits, CREDITS).withColumnsRenamed(_CAST_NAMES), key, "role")
-    joined = credit_skew(credits).join_deduplicated(rows, keep_fullest, lookup, [id_column, DATE])
+    skew = skew or credit_skew(credits)
+    joined = skew.join_deduplicated(rows, keep_fullest, lookup, [id_column, DATE])
     return joined.drop("ordering", "job", "characters")
 
 

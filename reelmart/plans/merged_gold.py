@@ -5,7 +5,7 @@ and the number of a run, since a day may have several.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -107,29 +107,9 @@ def merge_gold(
     So a movie whose rating has vanished still counts for its director with its last score. A
     failed merge is logged and raised, and leaves its table as it was.
     """
-    steps, scores = Steps(warehouse.spark), warehouse.gold["movie_popularity"]
-    run = RunJournal.open(_gold_runs(warehouse), str(run_date), resume=False)
-
-    def leaders_of_this_run() -> DataFrame:
-        merged_now = scores.read().where(_last_run() == run.number)
-        genres = catalogue.movies.select("movie_id", "genres")
-        return genre_leaders(merged_now.join(genres, "movie_id")).drop("rank")
-
-    sources = {
-        "movie_popularity": lambda: movie_popularity(catalogue),
-        "top_by_genre": leaders_of_this_run,
-        "director_analytics": lambda: director_leaders(catalogue, scores.read()),
-    }
-
-    def merge(name: str) -> MergeCounts:
-        return upsert(warehouse.gold[name], sources[name](), run_date, run.number)
-
-    with failures_logged(warehouse.error_log, "load_gold"):
-        warehouse.create("gold")
-        counts = steps.run("gold", {scores.name: partial(merge, scores.name)})
-        counts |= steps.run("gold", {name: partial(merge, name) for name in rankings})
-    run.finish()
-    return counts
+    run = _GoldRun(warehouse, catalogue, run_date)
+    run.merge_scores()
+    return run.merge_rankings(rankings)
 
 
 def replay_gold(
@@ -139,13 +119,22 @@ def replay_gold(
     *,
     publish: bool = False,
 ) -> dict[date, dict[str, MergeCounts]]:
-    """Backfill: one `merge_gold` per title dump, oldest first, on that date's dumps alone."""
-    runs = {}
+    """Backfill: one `merge_gold` per title dump, oldest first, on that date's dumps alone.
+
+    A run's small rankings are merged side by side with the next run's scores, unless each run is
+    to be published.
+    """
+    runs, previous = {}, {}
     with Scratch(warehouse.spark) as scratch:
         for day, catalogue in _catalogues_by_date(dumps, scratch):
-            runs[day] = merge_gold(warehouse, catalogue, day, rankings)
             if publish:
+                runs[day] = merge_gold(warehouse, catalogue, day, rankings)
                 publish_tables(warehouse)
+                continue
+            run = _GoldRun(warehouse, catalogue, day)
+            run_together(warehouse.spark, {"scores": run.merge_scores, **previous})
+            runs[day], previous = run.counts, {"rankings": partial(run.merge_rankings, rankings)}
+        run_together(warehouse.spark, previous)
     return runs
 
 
@@ -272,6 +261,47 @@ def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class _GoldRun:
+    """One numbered run, in its two halves. It counts as finished once the rankings are merged."""
+
+    def __init__(self, warehouse: CurrentWarehouse, catalogue: Catalogue, run_date: date):
+        self._warehouse, self._catalogue, self._date = warehouse, catalogue, run_date
+        self._journal = RunJournal.open(_gold_runs(warehouse), str(run_date), resume=False)
+        self._scores: DataFrame | None = None
+        self.counts: dict[str, MergeCounts] = {}
+
+    def merge_scores(self) -> None:
+        """Upsert popularity, and hold on to the table as this run has left it."""
+        self._warehouse.create("gold")
+        self._merge({"movie_popularity": partial(movie_popularity, self._catalogue)})
+        self._scores = self._warehouse.gold["movie_popularity"].read()
+
+    def merge_rankings(self, names: Sequence[str]) -> dict[str, MergeCounts]:
+        """Upsert these rankings. Returns the counts of the whole run."""
+        sources = {
+            "top_by_genre": self._genre_leaders,
+            "director_analytics": partial(director_leaders, self._catalogue, self._scores),
+        }
+        self._merge({name: sources[name] for name in names})
+        self._journal.finish()
+        return self.counts
+
+    def _genre_leaders(self) -> DataFrame:
+        """The stamps tell this run's scores, so movies need not meet the ratings again."""
+        merged_now = self._scores.where(_last_run() == self._journal.number)
+        genres = self._catalogue.movies.select("movie_id", "genres")
+        return genre_leaders(merged_now.join(genres, "movie_id")).drop("rank")
+
+    def _merge(self, sources: Mapping[str, Callable[[], DataFrame]]) -> None:
+        def merge(name: str) -> MergeCounts:
+            table = self._warehouse.gold[name]
+            return upsert(table, sources[name](), self._date, self._journal.number)
+
+        with failures_logged(self._warehouse.error_log, "load_gold"):
+            merges = {name: partial(merge, name) for name in sources}
+            self.counts |= Steps(self._warehouse.spark).run("gold", merges)
+
+
 def _new_warehouse(spark: SparkSession) -> CurrentWarehouse:
     warehouse = CurrentWarehouse(spark, scratch_path(spark, "warehouse"))
     warehouse.create("gold")
