@@ -181,16 +181,29 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") -> D
     )
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """Add `token_ids` as `encode` does, and their `decoded_bytes` as `decode` does.
+
+    One worker does both, where chaining the two would give every task two with a vocabulary each.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both(texts: pa.Array) -> Columns:
+        (ids,) = shared.value.encode(texts, offsets=False)
+        return ids, shared.value.decode(ids)[0]
+
+    schema = "token_ids array<int>, decoded_bytes binary"
+    return with_computed(docs, both, [whole_text(text)], schema, _ENCODE_BYTES)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, to show that tokenizing loses nothing.
 
     One row per document: its number of tokens, and SHA-256 digests of the ids and of the bytes that
     they decode to.
     """
-    vocabulary = ByteBpe()
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary, offsets=False)
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode(encoded, vocabulary).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), ByteBpe()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled_ids, 256).alias("ids_sha256"),

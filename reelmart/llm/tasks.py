@@ -4,7 +4,9 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -22,7 +24,12 @@ from reelmart.sources.folders import Folder, scratch_path
 # Work arrays are tens of times larger than their input; at this size they still fit a CPU's caches.
 SLICE_BYTES = 1 << 20
 
+# Spark's own limit is 64 MB, of which both the JVM and the worker hold several copies per task.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -102,13 +109,20 @@ def map_groups(
     return map_batches(grouped, on_whole_groups, schema, slice_bytes)
 
 
-def _slices(batches: Iterable, limit: int) -> Iterator:
-    """The batches, halved until a part has at most `limit` bytes or a single row."""
-    for rows in batches:
-        if len(rows) > 1 and rows.nbytes > limit:
-            yield from _slices((rows[: len(rows) // 2], rows[len(rows) // 2 :]), limit)
-        elif len(rows):
-            yield rows
+def _slices(batches: Iterable[Rows], limit: int) -> Iterator[Rows]:
+    """A partition in slices. Workers outlive their tasks, so freed memory is then given back."""
+    yield from chain.from_iterable(_halved(rows, limit) for rows in batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _halved(rows: Rows, limit: int) -> Iterator[Rows]:
+    """A batch, halved until a part has at most `limit` bytes or a single row."""
+    if len(rows) > 1 and rows.nbytes > limit:
+        yield from _halved(rows[: len(rows) // 2], limit)
+        yield from _halved(rows[len(rows) // 2 :], limit)
+    elif len(rows):
+        yield rows
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -121,7 +135,12 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
-    """Parse a result schema, and see to it that executors can import this library."""
+    """Parse a result schema, and see to it that executors can import this library.
+
+    The session also gets a limit on the bytes of an Arrow batch, unless it has been given one.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     if spark.sparkContext not in _supplied:
         package, content = Path(reelmart.__file__).parent, io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as bundle:
