@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.byte_bpe import ByteBpe, decode, encode
+from reelmart.llm.byte_bpe import ByteBpe, encode_and_decode
 from reelmart.llm.frames import read_table, whole_text
 from reelmart.llm.mixing import corpus_mixture, mix_sources, word_count
 from reelmart.llm.order_minhash import drop_near_duplicates
@@ -65,8 +65,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, and whether they decode to its text. A null text has none."""
-    vocabulary = ByteBpe()
-    return decode(encode(docs, vocabulary, offsets=False), vocabulary).select(
+    return encode_and_decode(docs, ByteBpe()).select(
         "doc_id",
         "lang",
         "source",
