@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.learning.casting import recommend_cast, recommend_performers
+from reelmart.learning.casting import PLACEHOLDERS, recommend_cast, recommend_performers
 from reelmart.learning.genres import predict_genres, predict_missing_genre
 from reelmart.learning.ratings import predict_movie_rating, predict_ratings
 from reelmart.learning.segments import cluster_movies
@@ -147,6 +147,7 @@ def test_recommendations_foresee_hidden_collaborations(spark, large_dir):
         for director in {director for director, _ in offers}
         for pair in [(director, each) for each in busiest if (director, each) not in known][:10]
     }
+    assert busiest[0] in PLACEHOLDERS and busiest[0] not in {performer for _, performer in offers}
     assert len(offers & hidden) > 3 * len(baseline & hidden) > 0
 
 

@@ -83,6 +83,8 @@ def test_the_rough_network_has_a_dominant_person_and_title(spark, rough_dir):
 def test_a_graph_gets_as_many_partitions_as_it_can_fill(spark):
     edges = spark.range(300_000).selectExpr("id % 50000 AS movie_id", "id AS person_id")
     with with_settings(spark, {"spark.sql.shuffle.partitions": "64"}), CreditGraph(edges) as graph:
+        # Spark learns the layout of the cached edges when the first step fills the cache.
+        assert graph.send(edges.select("person_id"), "person_id").count() == 300_000
         sent = graph.send(edges.select("person_id"), "person_id")
         assert sent.selectExpr("spark_partition_id()").distinct().count() >= 30
 
