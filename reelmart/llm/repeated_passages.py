@@ -34,6 +34,7 @@ MIN_BYTES = 400
 
 _SHARD_BYTES = 1 << 18
 _PIECES_PER_BATCH = 5000
+_BEYOND_ANY_TEXT = 1 << 32
 # With each new start, the places that an anchor can have in its window shrink by this factor.
 _NARROWING = 8
 _SPANS = "array<struct<start: long, end: long>>"
@@ -90,7 +91,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int, slack: int, max_anchor_bytes: int) -> DataFrame:
-    """A stored table of the `spans` that repeated windows cover in the `bytes` of each `owner`.
+    """A stored table of the maximal `spans` that repeated windows cover in each `owner`'s `bytes`.
 
     A row of `texts` stands for `copies` of itself. Anchors are `slack` bytes shorter than windows.
     """
@@ -125,7 +126,8 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, max_anchor_bytes:
         )
         span = F.struct(*((F.col("start") + F.col("span")[e]).alias(e) for e in ("start", "end")))
         spans = shifted.groupBy("owner").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        return scratch.keep(scratch.stash(spans))
+        merged = with_computed(spans, _merge_spans, [F.col("spans")], f"spans {_SPANS}")
+        return scratch.keep(scratch.stash(merged))
 
 
 def _anchor_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -195,14 +197,19 @@ def _search_shard(pieces: pa.RecordBatch, _: np.ndarray, window: int) -> Columns
     return pieces["digest"].take(touched), spans.take(touched)
 
 
+def _merge_spans(spans: pa.Array) -> Columns:
+    """Join each row's sorted spans where they touch or overlap."""
+    edges = np.arange(len(spans) + 1) * _BEYOND_ANY_TEXT
+    starts, ends = _end_to_end(spans, edges)
+    ends = np.maximum.accumulate(ends)
+    is_first = starts > np.r_[-1, ends[:-1]]
+    return [_span_lists(starts[is_first], ends[np.roll(is_first, -1)], edges)]
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> Columns:
-    """Merge each text's sorted spans where they touch, and remove what they cover."""
+    """What is left of each text without its spans, and the spans that were really removed."""
     data, edges = flat_bytes(texts)
-    origins = edges[spans.value_parent_indices()]
-    starts, ends = (origins + side.to_numpy() for side in spans.flatten().flatten())
-    ends = np.maximum.accumulate(ends)
-    is_first = run_starts(origins) | (starts > np.roll(ends, 1))
-    starts, ends = starts[is_first], ends[np.roll(is_first, -1)]
+    starts, ends = _end_to_end(spans, edges)
     if whole_characters:
         continues = np.append((data & 0xC0) == 0x80, False)
         while continues[starts].any() or continues[ends].any():
@@ -215,6 +222,12 @@ def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> Column
     return binary_array(kept, kept_edges), _span_lists(starts, ends, edges)
 
 
+def _end_to_end(spans: pa.Array, edges: np.ndarray) -> list[np.ndarray]:
+    """The starts and ends of all rows' spans, if the rows lie between `edges`."""
+    origins = edges[spans.value_parent_indices()]
+    return [origins + side.to_numpy() for side in spans.flatten().flatten()]
+
+
 def _span_lists(starts: np.ndarray, ends: np.ndarray, edges: np.ndarray) -> pa.ListArray:
     """Sorted spans over rows that lie end to end, as a list per row that counts from its start."""
     bounds = np.searchsorted(starts, edges)
