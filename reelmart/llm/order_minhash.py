@@ -135,7 +135,7 @@ def near_duplicate_groups(
     id_column: str = "doc_id",
     text: str = "text",
     method: OrderMinHash = OrderMinHash(),
-    slice_shingles: int = 100_000,
+    slice_shingles: int = 500_000,
 ) -> DataFrame:
     """Per input row its integer id, its `class_id`, and whether it is `kept`.
 
