@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found through spherical-cap filters and verified by exact cosines.
 
 Copies of a vector are counted and go on as one. Each distinct vector is decoded to all filters that
-it passes, and the vectors of a filter are compared in tiles. A pair belongs to the first filter
-that it shares, so links are counted exactly once without ever being listed.
+it passes. Only a coarse code travels to all of them; the whole vector follows where that cannot
+rule out a partner, and is compared there in tiles. A pair belongs to the first filter that it
+shares, so links are counted exactly once without ever being listed.
 """
 
 from collections.abc import Mapping
@@ -13,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import flat_list, list_array, spread
+from reelmart.llm.arrays import binary_array, flat_bytes, flat_list, list_array, spread
 from reelmart.llm.cap_filters import CapFilters
+from reelmart.llm.coarse_vectors import coarsen, may_have_partner
 from reelmart.llm.frames import read_table, salted_join
 from reelmart.llm.tasks import Columns, map_groups, with_computed
 from reelmart.llm.tiles import TILE, into_tiles, smallest_linked
@@ -25,6 +27,8 @@ from reelmart.sources.folders import Scratch
 MIN_COSINE = 0.93
 
 _MAX_CAP_SHARE = 1 / 16
+# Codes are small, so a task can hold those of this many slices.
+_SCREENED_SLICES = 4
 
 # Every link and what it connects, by comparing all vectors of a label, in DuckDB.
 EMBEDDING_COMPONENTS_SQL = """
@@ -94,7 +98,9 @@ def link_embeddings(
         filters = {size: own.with_recall(min_cosine, recall) for size, own in filters.items()}
         decoded = scratch.stash(_with_buckets(distinct, filters))
         scratch.release(distinct)
-        found = scratch.stash(_compare_within_filters(decoded, min_cosine, slice_rows))
+        crowded = scratch.stash(_larger_buckets(decoded, _SCREENED_SLICES * slice_rows))
+        candidates = scratch.stash(_screened(decoded, crowded, min_cosine))
+        found = scratch.stash(_compare_within_filters(candidates, min_cosine, slice_rows))
         roots = smallest_reachable(found.select("first_id", "reached_id")).toDF("first_id", "root")
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         summary = (
@@ -140,22 +146,69 @@ def _largest_labels(distinct: DataFrame) -> list[tuple[int, int]]:
 
 
 def _with_buckets(distinct: DataFrame, filters: Mapping[int, CapFilters]) -> DataFrame:
-    """Add the `buckets` of each vector: one for every filter it passes, within its label."""
+    """Add each vector's coarse `code`, its `error`, and its label's `buckets` that it passes."""
     shared = distinct.sparkSession.sparkContext.broadcast(filters)
 
+    def decode_alike(matrix: np.ndarray) -> Columns:
+        passed = list_array(*shared.value[matrix.shape[1]].passed_by(matrix))
+        codes, errors = coarsen(matrix)
+        edges = np.arange(len(codes) + 1) * codes.shape[1]
+        return passed, binary_array(codes.ravel(), edges), pa.array(errors)
+
     def decode(vectors: pa.Array) -> Columns:
-        dimensions = np.diff(flat_list(vectors)[1])
-        lists = [
-            list_array(*shared.value[size].passed_by(_matrix(vectors.filter(dimensions == size))))
-            for size in np.unique(dimensions).tolist()
-        ]
-        return [pa.concat_arrays(lists).take(np.argsort(np.argsort(dimensions, kind="stable")))]
-
-    decoded = with_computed(distinct, decode, [F.col("vector")], "filters array<long>")
+        sizes = np.diff(flat_list(vectors)[1])
+        parts = [decode_alike(_matrix(vectors.filter(sizes == size))) for size in np.unique(sizes)]
+        order = np.argsort(np.argsort(sizes, kind="stable"))
+        return [pa.concat_arrays(column).take(order) for column in zip(*parts)]
+
+    schema = "filters array<long>, code binary, error float"
+    decoded = with_computed(distinct, decode, [F.col("vector")], schema)
     buckets = F.transform("filters", lambda number: F.xxhash64("label", "dimension", number))
     return decoded.withColumn("buckets", buckets).drop("filters")
 
 
+def _larger_buckets(decoded: DataFrame, rows: int) -> DataFrame:
+    sizes = decoded.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    return sizes.where(F.col("count") > rows).select("bucket")
+
+
+def _screened(decoded: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors that may have a partner, with only the `buckets` where they may meet one.
+
+    A close pair keeps all the buckets that it shares. The `crowded` buckets are too large for one
+    task, so their members all stay, to be compared in tiles. Vectors go by a short tag here; two
+    that share one only make each other stay.
+    """
+    decoded = decoded.withColumn("tag", F.xxhash64("node"))
+    bucket = F.explode("buckets").alias("bucket")
+    members = decoded.select("tag", bucket, "dimension", "code", "error")
+    skew = Skew.measure(members, "bucket")
+    fitting, unscreened = (
+        skew.join(members, crowded, ["bucket"], how, ["tag"])
+        for how in ("left_anti", "left_semi")
+    )
+    screen = partial(_screen_buckets, min_cosine=min_cosine)
+    hopeful = (
+        map_groups(fitting, ["bucket", "dimension"], screen, "tag long, bucket long")
+        .union(unscreened.select("tag", "bucket"))
+        .groupBy("tag")
+        .agg(F.collect_set("bucket").alias("hopeful"))
+    )
+    buckets = F.array_intersect("buckets", "hopeful")
+    candidates = decoded.join(hopeful, "tag").withColumn("buckets", buckets)
+    return candidates.drop("tag", "hopeful", "code", "error")
+
+
+def _screen_buckets(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> Columns:
+    (data, edges), errors = flat_bytes(rows["code"]), rows["error"].to_numpy()
+    hopeful = np.zeros(len(rows), bool)
+    for start, end in zip(bounds, bounds[1:]):
+        if end - start > 1:
+            codes = data[edges[start] : edges[end]].reshape(end - start, -1)
+            hopeful[start:end] = may_have_partner(codes, errors[start:end], min_cosine)
+    return rows.select(["tag", "bucket"]).filter(hopeful).columns
+
+
 def _compare_within_filters(decoded: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
     """Per tile and linked vector, its `links` there and the smallest id that they reach."""
     members = decoded.select(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelmart.llm.cap_filters import CapFilters
+from reelmart.llm.coarse_vectors import coarsen, may_have_partner
 from reelmart.llm.embedding_dedup import (
     EMBEDDING_COMPONENTS_SQL,
     embedding_duplicates,
@@ -33,6 +34,26 @@ def test_list_decoding_finds_exactly_the_directions_above_the_height(dimension,
     assert np.diff(bounds).tolist() == above.sum(axis=1).tolist() and 1 < above.sum() / 60 < 4
 
 
+@pytest.mark.parametrize("dimension", [2, 3, 64, 769])
+@pytest.mark.parametrize("cosine", [0.1, 0.93, 1.0])
+def test_coarse_codes_never_rule_out_a_pair_at_the_threshold(dimension, cosine):
+    random = np.random.default_rng(4)
+    shape = (100, dimension)
+    even, peaked = random.standard_normal(shape), random.standard_cauchy(shape)
+    for vector in [*even, *peaked, *np.eye(2, dimension)]:
+        pair = np.stack([vector, at_cosine(vector, cosine, random)])
+        assert may_have_partner(*coarsen(pair), cosine).all()
+
+
+def test_coarse_codes_rule_out_unrelated_vectors():
+    random = np.random.default_rng(5)
+    vectors = random.standard_normal((500, 64))
+    vectors[7] = at_cosine(vectors[3], 0.93, random)
+    codes, errors = coarsen(vectors)
+    assert codes.shape == (500, 32)
+    assert np.flatnonzero(may_have_partner(codes, errors, 0.93)).tolist() == [3, 7]
+
+
 def test_links_and_components_are_those_of_all_pairs_even_in_tiny_tiles(spark):
     random = np.random.default_rng(2)
     vectors = list(random.standard_normal((200, 32)))
