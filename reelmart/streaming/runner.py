@@ -1,16 +1,23 @@
 """File streams, and sinks that a replayed batch cannot disturb."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.operators.merge import any_differs, upsert
+from reelmart.session import stack
 from reelmart.sources.datasets import DATE, Dataset
 from reelmart.sources.folders import Folder
 from reelmart.sources.tables import PartitionedTable, SnapshotTable
 
 BATCH = "batch_id"
 
+_MERGED = "_merged"
+_COMPLETE = "_complete"
+
 
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
@@ -63,3 +70,51 @@ class BatchLog(PartitionedTable):
     def add(self, rows: DataFrame, batch_id: int) -> int:
         """Store the rows of one batch."""
         return self.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
+
+
+class CompactedLog(BatchLog):
+    """A batch log that later batches can read back without opening a folder per earlier batch.
+
+    Every `fan_in` parts of a date are copied into one part of a second, hidden log, which is
+    compacted in the same way. Fewer than `fan_in` parts of each tier are then read, and a row is
+    copied once per tier. No part is changed afterwards, so a replayed batch finds what it needs.
+    """
+
+    def __init__(self, folder: Folder, columns: str, *also_partition_by: str, fan_in: int):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        super().__init__(folder, columns, *also_partition_by)
+        self._layout, self._fan_in = (columns, *also_partition_by), fan_in
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        parts = (self._part(date.fromisoformat(day), batch_id) for day in self._folders())
+        return self._read_parts([part for part in parts if part.exists()])
+
+    def before(self, batch_id: int, days: Sequence[date]) -> DataFrame:
+        """The rows that earlier batches, which must all be committed, stored for these dates."""
+        return stack([self._before(batch_id, day) for day in days] or [self._read_parts([])])
+
+    def _before(self, batch_id: int, day: date) -> DataFrame:
+        named = (child.partition("=") for child in self._partition(str(day)).children())
+        stored = sorted(int(value) for column, _, value in named if column == BATCH)
+        parts = [self._part(day, number) for number in stored if number < batch_id]
+        groups = len(parts) // self._fan_in
+        rest = self._read_parts(parts[groups * self._fan_in :])
+        if not groups:
+            return rest
+        merged = CompactedLog(self.folder / _MERGED, *self._layout, fan_in=self._fan_in)
+        done = (n for n in reversed(range(groups)) if (merged._part(day, n) / _COMPLETE).exists())
+        for group in range(next(done, -1) + 1, groups):
+            rows = self._read_parts(parts[group * self._fan_in :][: self._fan_in])
+            merged.add(rows.hint("rebalance"), group)
+            merged._part(day, group).mark(_COMPLETE)
+        return rest.unionByName(merged._before(groups, day))
+
+    def _part(self, day: date, number: int) -> Folder:
+        return self._partition(str(day)) / f"{BATCH}={number}"
+
+    def _read_parts(self, parts: Sequence[Folder]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*(part.path for part in parts)) if parts else self._no_rows()
+        return rows.select(self.columns).drop(BATCH)

@@ -14,7 +14,7 @@ from reelmart.sources.dumps import dump_dates, read_cells
 from reelmart.sources.folders import Folder, Scratch, scratch_path
 from reelmart.sources.tables import SnapshotTable
 from reelmart.sources.warehouse import CAST_CREW, ERROR_LOG
-from reelmart.streaming.runner import BATCH, BatchLog, drain, dump_stream, mirrored_in
+from reelmart.streaming.runner import BatchLog, CompactedLog, drain, dump_stream, mirrored_in
 
 _MOVIE_CELLS = ("primary_title", "start_year", "runtime_minutes", "genres")
 _LINK_KEY = ["person_id", DATE]
@@ -83,29 +83,30 @@ def count_outcomes(clean: DataFrame, errors: DataFrame) -> DataFrame:
     )
 
 
-def link_credits(credits: DataFrame, people: DataFrame, root: str) -> DataFrame:
+def link_credits(credits: DataFrame, people: DataFrame, root: str, fan_in: int = 16) -> DataFrame:
     """Append each distinct link of a credit to a name of the same dump, whichever arrives first.
 
     Either side may come at any time, so nothing can ever be forgotten. A stream-stream join would
     keep all of it in the state store, with every credit of the placeholder person in one partition.
     Here both sides are kept in a table instead: a batch reads only the dates that it adds to, picks
-    the stored rows of its own people before any shuffle, and joins with salted keys.
+    the stored rows of its own people before any shuffle, and joins with salted keys. A date's rows
+    are compacted whenever `fan_in` batches have added to them.
     """
     folder = Folder(credits.sparkSession, root)
-    seen = BatchLog(folder / "silver" / "seen_rows", f"{CAST_CREW}, side string", "side")
+    both_sides = f"{CAST_CREW}, side string"
+    seen = CompactedLog(folder / "silver" / "seen_rows", both_sides, "side", fan_in=fan_in)
     links = BatchLog(folder / "silver" / "credit_links", CAST_CREW)
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read().where(F.col(BATCH) < batch_id).select(batch.columns)
         with Scratch(folder.spark) as scratch:
             unseen = batch.distinct()
             if batch_id:
                 unseen = scratch.stash(unseen)
-                earlier = earlier.where(F.col(DATE).isin(dump_dates(unseen)))
+                earlier = seen.before(batch_id, dump_dates(unseen)).select(batch.columns)
                 unseen = unseen.subtract(touched_by(earlier, unseen, batch.columns))
             seen.add(unseen, batch_id)
 
-        cast, names = _sides(seen.read().where(F.col(BATCH) == batch_id).drop(BATCH))
+        cast, names = _sides(seen.of_batch(batch_id))
         pairings = [(cast, names)]
         if batch_id:
             old_cast, old_names = _sides(earlier)

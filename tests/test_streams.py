@@ -5,11 +5,13 @@ import random
 import pytest
 
 from reelmart.plans.strict_silver import Catalogue
+from reelmart.session import small_frame
 from reelmart.sources.datasets import CREDITS, PEOPLE, RATINGS, TITLES
+from reelmart.sources.folders import Folder
 from reelmart.sources.landing import LINES_SCHEMA, LandedLines
 from reelmart.streaming.gold import LivePopularity
 from reelmart.streaming.ingest import ingest_lines, monitor_load
-from reelmart.streaming.runner import dump_stream, table_stream
+from reelmart.streaming.runner import CompactedLog, dump_stream, table_stream
 from reelmart.streaming.silver import (
     count_outcomes,
     link_credits,
@@ -25,7 +27,9 @@ from tests.support import (
     assert_same_rows,
     at,
     credit,
+    data_files,
     expected_rows,
+    outage,
     person,
     rating,
     rows_of,
@@ -96,10 +100,12 @@ def test_each_rating_goes_to_one_output_once(spark, interrupted, rough_dir):
     assert_same_rows(rows_of(outcomes), expected_rows("stream_rating_rejects", rough_dir))
 
 
-def test_each_link_is_stored_once(spark, interrupted, rough_dir):
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_each_link_is_stored_once(spark, interrupted, rough_dir, fan_in):
     def job(data_dir, root):
         credits = dump_stream(spark, data_dir, CREDITS, files_per_batch=1)
-        return link_credits(credits, dump_stream(spark, data_dir, PEOPLE, files_per_batch=1), root)
+        people = dump_stream(spark, data_dir, PEOPLE, files_per_batch=1)
+        return link_credits(credits, people, root, fan_in)
 
     links = interrupted(job, CREDITS.name, PEOPLE.name)
     assert_same_rows(rows_of(links), expected_rows("stream_link_credits", rough_dir))
@@ -171,3 +177,23 @@ def test_a_small_batch_shuffles_only_the_stored_rows_that_it_touches(spark, tmp_
     with shuffled_rows(spark) as stages:
         links = arrive(title_principals=[credit("tt2", "nm1")], name_basics=[person("nm0")])
     assert 0 < sum(stages) < 50 and links.count() == 3001
+
+
+def test_earlier_batches_are_read_from_few_parts_even_after_a_crash(spark, tmp_path, monkeypatch):
+    log = CompactedLog(Folder(spark, str(tmp_path)), "number int", fan_in=2)
+    for number in range(6):
+        rows = small_frame(spark, [(number, DAY_1)], "number int, ingestion_date date")
+        log.add(rows, batch_id=number * 3)
+    with monkeypatch.context() as patched:
+        patched.setattr(Folder, "mark", outage)
+        with pytest.raises(OSError, match="made-up outage"):
+            log.before(15, [DAY_1])
+
+    earlier = log.before(15, [DAY_1, DAY_2])
+    stored = data_files(tmp_path)
+
+    assert rows_of(earlier) == [(number, DAY_1) for number in range(5)]
+    assert len(earlier.inputFiles()) == 2
+    assert rows_of(log.before(15, [DAY_1])) == rows_of(earlier) and data_files(tmp_path) == stored
+    assert rows_of(log.of_batch(15)) == [(5, DAY_1)] and log.read().count() == 6
+    assert log.before(15, []).isEmpty() and log.of_batch(1).isEmpty()
