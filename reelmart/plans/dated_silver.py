@@ -18,7 +18,7 @@ from reelmart.operators.skew import Skew
 from reelmart.plans.steps import Steps
 from reelmart.plans.strict_silver import FIRST_YEAR, credit_skew
 from reelmart.session import stack
-from reelmart.sources.datasets import CREDITS, DATE, PEOPLE, RATINGS, TITLES, Dataset
+from reelmart.sources.datasets import CREDITS, DATASETS, DATE, PEOPLE, RATINGS, TITLES, Dataset
 from reelmart.sources.dumps import Dumps, read_cells
 from reelmart.sources.folders import scratch_path
 from reelmart.sources.text_files import flatten_arrays
@@ -231,11 +231,15 @@ def dated_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = DatedWarehouse(spark, scratch_path(spark, "warehouse"))
     bronze = Dumps.at(spark, data_dir)
     build_silver(warehouse, bronze)
-    rows = [
-        frame.select(F.lit(name).alias("table_name"), DATE, F.lit(stored).alias("stored"))
-        for name, dataset in _SOURCES.items()
-        for frame, stored in ((bronze[dataset], False), (warehouse.silver[name].read(), True))
-    ]
+
+    def counted_for(frame: DataFrame, tables: list[str], stored: bool) -> DataFrame:
+        table_name = F.explode(F.lit(tables)).alias("table_name")
+        return frame.select(table_name, DATE, F.lit(stored).alias("stored"))
+
+    rows = [counted_for(warehouse.silver[name].read(), [name], True) for name in _SOURCES]
+    for dataset in DATASETS.values():
+        tables = [name for name, source in _SOURCES.items() if source == dataset]
+        rows.append(counted_for(bronze[dataset], tables, False))
     stored = F.col("stored")
     return (
         stack(rows)
