@@ -10,8 +10,8 @@ from reelmart.operators.ranking import ranked_top
 from reelmart.operators.snapshots import with_calendar
 from reelmart.plans.strict_silver import clean_movies, clean_ratings
 from reelmart.session import lookup_frame
-from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, dump_dates
+from reelmart.sources.datasets import DATE, RATINGS
+from reelmart.sources.dumps import Dumps
 
 _RATING = ("average_rating", "num_votes")
 
@@ -23,7 +23,7 @@ def rating_versions(dumps: Dumps) -> DataFrame:
     number and the row's number grow together, so their difference names the run. Numbering and
     grouping share one shuffle by title, which gathers at most one clean rating per dump.
     """
-    ratings = with_calendar(clean_ratings(dumps.ratings), dump_dates(dumps.ratings))
+    ratings = with_calendar(clean_ratings(dumps.ratings), dumps.dates(RATINGS))
     same_values = Window.partitionBy("movie_id", *_RATING).orderBy("dump_number")
     return (
         ratings.repartition("movie_id")
@@ -42,7 +42,7 @@ def scores_as_of(dumps: Dumps) -> DataFrame:
     """
     matches = [
         (day, dumps.title_dates[earlier - 1])
-        for day in dump_dates(dumps.ratings)
+        for day in dumps.dates(RATINGS)
         if (earlier := bisect_right(dumps.title_dates, day))
     ]
     spark = dumps.titles.sparkSession
@@ -66,7 +66,7 @@ def scores_as_of(dumps: Dumps) -> DataFrame:
 
 def biggest_gainers(dumps: Dumps, top_n: int = TOP_MOVIES) -> DataFrame:
     """Per ratings dump, the current movies that gained most votes since the dump before it."""
-    ratings = with_calendar(clean_ratings(dumps.ratings), dump_dates(dumps.ratings))
+    ratings = with_calendar(clean_ratings(dumps.ratings), dumps.dates(RATINGS))
     history = Window.partitionBy("movie_id").orderBy(DATE)
     gained = F.col("num_votes") - F.col("old.num_votes")
     score_change = popularity() - popularity("old.average_rating", "old.num_votes")

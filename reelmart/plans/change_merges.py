@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.operators.merge import MergeCounts, any_differs, apply_matches, match_rows, upsert
 from reelmart.plans.merged_gold import popularity_by_date
 from reelmart.plans.strict_silver import CleanedDumps
-from reelmart.sources.datasets import DATE
-from reelmart.sources.dumps import Dumps, dump_dates, single_dump
+from reelmart.sources.datasets import CREDITS, DATE
+from reelmart.sources.dumps import Dumps, single_dump
 from reelmart.sources.folders import Folder, Scratch, scratch_path, stash
 from reelmart.sources.tables import PartitionedTable, SnapshotTable
 from reelmart.sources.warehouse import CAST_CREW, MOVIE_POPULARITY, RUN_STAMPS
@@ -97,6 +97,6 @@ def merge_silver_cast_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     dumps = Dumps.at(spark, data_dir)
     merged = MergedCastCrew(spark, scratch_path(spark, "warehouse"))
     cast_crew = stash(CleanedDumps(dumps).cast_crew, DATE)
-    for day in dump_dates(dumps.credits):
+    for day in dumps.dates(CREDITS):
         merged.merge(single_dump(cast_crew, day), day)
     return merged.table.read()

@@ -14,7 +14,7 @@ from reelmart.plans.dated_silver import typed_rows
 from reelmart.plans.strict_silver import contenders
 from reelmart.session import stack
 from reelmart.sources.datasets import DATASETS, DATE, LOADED, TITLES, Dataset
-from reelmart.sources.dumps import Dumps, dump_dates, read_cells
+from reelmart.sources.dumps import Dumps, read_cells
 from reelmart.sources.landing import LandedLines, dataset_property, is_data_line, is_known_dataset
 
 
@@ -105,16 +105,16 @@ def count_by_completeness(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def key_turnover(raw: DataFrame, dataset: Dataset, max_loss: float = 0.1) -> DataFrame:
+def key_turnover(dumps: Dumps, dataset: Dataset, max_loss: float = 0.1) -> DataFrame:
     """Per dump but the first: the keys that it kept, added and lost, compared with the one before.
 
     A dump `looks_truncated` if it lost more than the share `max_loss`. A full refresh from a file
     that was cut short would delete those keys without any error, so check this first.
     """
-    keys = read_cells(raw, *dataset.key).dropna().distinct().withColumn("listed", F.lit(True))
+    keys = read_cells(dumps[dataset], *dataset.key).dropna().distinct()
     was, still = F.isnotnull("old"), F.isnotnull("new")
     return (
-        beside_previous(keys, dataset.key, dump_dates(raw))
+        beside_previous(keys.withColumn("listed", F.lit(True)), dataset.key, dumps.dates(dataset))
         .where(F.isnotnull("previous_date"))
         .groupBy(DATE, "previous_date")
         .agg(
@@ -180,7 +180,8 @@ def dump_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per dataset and date but the first. The flag is set if over a tenth of the keys are
     gone.
     """
-    return _for_each_dataset(Dumps.at(spark, data_dir), key_turnover)
+    dumps = Dumps.at(spark, data_dir)
+    return _for_each_dataset(dumps, lambda _, dataset: key_turnover(dumps, dataset))
 
 
 def load_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.cells import cell
 from reelmart.sources.datasets import CREDITS, DATASETS, DATE, PEOPLE, RATINGS, TITLES, Dataset
 from reelmart.sources.folders import Folder
+from reelmart.sources.tables import PartitionedTable
 
 
 class Dumps:
@@ -52,7 +53,11 @@ class Dumps:
     @cached_property
     def title_dates(self) -> list[date]:
         """The days that have a title dump, oldest first."""
-        return dump_dates(self.titles)
+        return self.dates(TITLES)
+
+    def dates(self, dataset: Dataset) -> list[date]:
+        """The days on which a table has rows, oldest first."""
+        return dump_dates(self[dataset])
 
     def where(self, condition: Column) -> "Dumps":
         """The same tables under one filter."""
@@ -81,7 +86,8 @@ class Dumps:
 class StoredDumps(Dumps):
     """Raw tables in a data folder.
 
-    Where one is partitioned by date, a single dump is read without listing or opening the others.
+    Where one is partitioned by date, its dates come from the folder names, and a single dump is
+    read without listing or opening the others.
     """
 
     def __init__(self, root: Folder):
@@ -92,20 +98,28 @@ class StoredDumps(Dumps):
         """Where a table lies."""
         return self._root / f"{dataset.name}.parquet"
 
+    def dates(self, dataset: Dataset) -> list[date]:
+        if not (days := self._partitions(dataset)):
+            return super().dates(dataset)
+        return [day for day in days if self._partition(dataset, day).holds_data()]
+
     def latest_date(self, dataset: Dataset) -> date | None:
         if not (days := self._partitions(dataset)):
             return super().latest_date(dataset)
         return next((day for day in reversed(days) if not self._dump(dataset, day).isEmpty()), None)
 
     def _dump(self, dataset: Dataset, day: date | None) -> DataFrame:
-        partition = self.folder(dataset) / f"{DATE}={day}"
+        partition = self._partition(dataset, day)
         if not partition.exists():
             return super()._dump(dataset, day)
         return single_dump(self._scan(dataset, partition, basePath=self.folder(dataset).path), day)
 
+    def _partition(self, dataset: Dataset, day: date | None) -> Folder:
+        return self.folder(dataset) / f"{DATE}={day}"
+
     def _partitions(self, dataset: Dataset) -> list[date]:
-        named = (child.partition("=") for child in self.folder(dataset).children())
-        return [date.fromisoformat(value) for column, _, value in named if column == DATE]
+        table = PartitionedTable(self.folder(dataset), dataset.bronze_schema)
+        return list(map(date.fromisoformat, table.partitions()))
 
     def _scan(self, dataset: Dataset, folder: Folder, **options: str) -> DataFrame:
         return folder.spark.read.load(folder.path, "parquet", dataset.bronze_schema, **options)

@@ -41,6 +41,14 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds_data(self) -> bool:
+        """Whether it holds anything that Spark would read. The listing stops at the first."""
+        entries = self._file_system.listStatusIterator(self._location)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file. Fails if it is there already."""
         self._file_system.create((self / name)._location, False).close()

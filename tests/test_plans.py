@@ -69,6 +69,17 @@ def test_the_newest_dump_is_found_without_opening_an_older_one(spark, rough_dir,
     assert rows_of(silver_movies(spark, str(tmp_path / "bronze"))) == expected != []
 
 
+def test_the_dates_of_stored_bronze_are_found_without_opening_a_file(spark, rough_dir, tmp_path):
+    table = DatedWarehouse(spark, str(tmp_path)).bronze["title_basics"]
+    dumps = Dumps.at(spark, rough_dir)
+    table.replace(dumps.titles)
+    emptied, *others = dumps.title_dates
+    table.empty_partitions([emptied])
+    (table.folder / "ingestion_date=2030-01-01").create()
+    make_unreadable(tmp_path / "bronze")
+    assert Dumps.at(spark, str(tmp_path / "bronze")).title_dates == others != []
+
+
 def test_names_are_compared_only_for_the_leading_directors(spark, rough_dir):
     with with_settings(spark, AS_IF_LARGE):
         plan = plan_of(dated_top_directors(spark, rough_dir))
