@@ -6,9 +6,10 @@ the two over all circles. The whole catalogue is one more circle, with a faint a
 everyone, so that newcomers and loners get a full list too.
 
 Scoring all pairs is never needed. The best performers of a director's circles are tried first, and
-the search goes deeper for just those directors whose list could still change, until none is left.
-To go deeper, it cuts each circle's list into more slices and takes the head of each, so that no
-task ever has to rank a long list. Whether a pair has met is looked up once and then remembered.
+the search goes deeper in just those circles that could still change a director's list, until none
+is left. To go deeper, it cuts each circle's list into more slices and takes the head of each, so
+that no task ever has to rank a long list. Who has met whom is read off the titles once, so a
+candidate costs the same however long the two careers are.
 """
 
 from collections.abc import Sequence
@@ -16,12 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.learning.acquaintances import PAIR, Acquaintances
 from reelmart.learning.circles import title_circles
 from reelmart.network.graph import PERSON, TITLE
-from reelmart.operators.ranking import ranked_top
-from reelmart.operators.skew import Skew
+from reelmart.operators.ranking import ranked_top, top
+from reelmart.operators.skew import SALT, Skew
 from reelmart.plans.strict_silver import DIRECTOR, PERFORMERS, Catalogue
-from reelmart.session import run_together, stack
+from reelmart.session import run_together, stack, tasks_for
 from reelmart.sources.folders import Scratch, stash
 
 # The ids under which the publisher lists uncredited work. They are not people who can be cast.
@@ -30,7 +32,7 @@ PLACEHOLDERS = ("nm0000000",)
 _EVERYONE = 0
 _FAINT_AFFINITY = 1e-6
 _DEEPENING = 8
-_PAIR = ["director_id", "performer_id"]
+_LIST = ["circle", "crowd"]
 
 
 def recommend_performers(
@@ -47,28 +49,31 @@ def recommend_performers(
     are never offered.
     """
     skew, cast = catalogue.skew, stash(catalogue.cast_crew)
-    careers = cast.groupBy(PERSON).agg(F.count("*").alias("titles"))
-    edges = stash(skew.join(cast, careers, [PERSON]))
-    placed = stash(skew.join(edges, title_circles(edges), [TITLE], "left"))
-    castable = placed.where(~F.col(PERSON).isin(*placeholders))
-    model = run_together(
-        cast.sparkSession,
-        {
-            "interests": lambda: stash(_interests(placed, catalogue.movies, skew)),
-            "standings": lambda: stash(_standings(castable)),
-        },
+    is_castable = F.col("role").isin(*PERFORMERS) & ~F.col(PERSON).isin(*placeholders)
+    careers = cast.groupBy(PERSON).agg(
+        F.count("*").alias("titles"),
+        F.bool_or(F.col("role") == DIRECTOR).alias("directs"),
+        F.bool_or(is_castable).alias("performs"),
     )
-    interests, slices, settled = model["interests"], 1, []
     with Scratch(cast.sparkSession) as scratch:
-        search = _Search(model["standings"], edges, skew, depth, scratch)
-        while True:
-            lists = search.best_strangers(interests, top_n, slices)
-            unsettled = lists.where("is_cut_off").select("director_id")
-            settled.append(lists.join(unsettled, "director_id", "left_anti"))
-            if unsettled.isEmpty():
-                return stack(settled).select(*_PAIR, "performer_name", "score", "rank")
-            interests = scratch.stash(interests.join(unsettled, "director_id", "left_semi"))
-            slices *= _DEEPENING
+        edges = scratch.stash(skew.join(cast.select(TITLE, PERSON, "role"), careers, [PERSON]))
+        involved = edges.where("directs OR performs")
+        placed = scratch.stash(skew.join(involved, title_circles(edges), [TITLE], "left"))
+        directors, performers = placed.where("directs"), placed.where("performs")
+        model = {
+            "interests": lambda: scratch.stash(_interests(directors, catalogue.movies, skew)),
+            "standings": lambda: scratch.stash(_standings(placed.where(is_castable))),
+            "acquaintances": lambda: Acquaintances(directors, performers, skew, scratch),
+        }
+        interests, standings, acquaintances = run_together(cast.sparkSession, model).values()
+        search = _Search(standings, acquaintances, performers, skew, depth, scratch)
+        best = search.best_strangers(interests, top_n)
+    names = cast.where(is_castable).groupBy(PERSON).agg(F.min("person_name"))
+    return (
+        Skew.measure(best, "performer_id")
+        .join(best, names.toDF("performer_id", "performer_name"), ["performer_id"], spread_by=PAIR)
+        .select(*PAIR, "performer_name", "score", "rank")
+    )
 
 
 def recommend_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +110,25 @@ def _interests(placed: DataFrame, movies: DataFrame, skew: Skew) -> DataFrame:
     )
 
 
-def _standings(placed: DataFrame) -> DataFrame:
+def _standings(performances: DataFrame) -> DataFrame:
     """Per circle and performer, the `standing`."""
-    performances = placed.where(F.col("role").isin(*PERFORMERS))
     performances = performances.withColumn("circle", _circles_of_credit())
     sizes = performances.groupBy("circle").agg(F.count("*").alias("size"))
-    counts = performances.groupBy("circle", PERSON, "person_name", "titles").count()
+    counts = performances.groupBy("circle", PERSON).count()
     return (
         Skew.measure(performances, "circle")
         .join(counts, sizes, ["circle"], spread_by=[PERSON])
-        .select("circle", PERSON, "person_name", "titles", F.col("count") / F.col("size"))
-        .toDF("circle", "performer_id", "performer_name", "performer_titles", "standing")
+        .select("circle", PERSON, F.col("count") / F.col("size"))
+        .toDF("circle", "performer_id", "standing")
+    )
+
+
+def _offers(interests: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of lists, each with its `score` for every director who has an interest in it."""
+    return (
+        Skew.measure_pairs(interests, entries, "circle")
+        .join(interests, entries, _LIST, spread_by=["director_id"])
+        .withColumn("score", F.col("affinity") * F.col("standing"))
     )
 
 
@@ -123,63 +136,80 @@ class _Search:
     """Looks down the circles' performer lists for people whom a director has not met."""
 
     def __init__(
-        self, standings: DataFrame, edges: DataFrame, skew: Skew, depth: int, scratch: Scratch
+        self,
+        standings: DataFrame,
+        acquaintances: Acquaintances,
+        performers: DataFrame,
+        skew: Skew,
+        depth: int,
+        scratch: Scratch,
     ):
-        self._standings, self._edges, self._skew = standings, edges.select(TITLE, PERSON), skew
+        self._standings, self._acquaintances = standings, acquaintances
         self._circles = Skew.measure(standings, "circle")
-        self._cut_off_rank, self._scratch = depth + 1, scratch
-        self._tested: list[DataFrame] = []
-        self._met: list[DataFrame] = []
+        self._directors = skew.renamed(director_id=PERSON)
+        crowds = performers.where(F.col(TITLE).isin(list(skew.pieces[TITLE])))
+        self._crowds = crowds.select(TITLE, PERSON).toDF("crowd", "performer_id")
+        self._depth, self._scratch = depth, scratch
+
+    def best_strangers(self, interests: DataFrame, top_n: int) -> DataFrame:
+        """Each director's best `top_n`, with `score` and `rank`. They outlive the scratch space."""
+        slices, settled, found = 1, [], []
+        while True:
+            lists = self._scratch.stash(self._lists(interests, slices))
+            in_head = F.col("rank") <= self._depth
+            heads, cut_off = lists.where(in_head), lists.where(~in_head)
+            offers = _offers(interests, heads).select(*PAIR, "score")
+            strangers = self._strangers(stack([offers, *found]))
+            order = [F.desc("score"), "performer_id"]
+            best = stash(ranked_top(strangers, ["director_id"], order, top_n))
+            interests = self._scratch.stash(self._open(interests, cut_off, best, top_n))
+            if interests.isEmpty():
+                return stack([*settled, best])
+            unsettled = stash(interests.select("director_id").distinct())
+            settled.append(best.join(unsettled, "director_id", "left_anti"))
+            found = [best.join(unsettled, "director_id", "left_semi").drop("rank")]
+            self._acquaintances.narrow_to(unsettled)
+            slices *= _DEEPENING
 
-    def best_strangers(self, interests: DataFrame, top_n: int, slices: int) -> DataFrame:
-        """Each director's best `top_n` among the heads of the slices.
+    def _lists(self, interests: DataFrame, slices: int) -> DataFrame:
+        """The head of each slice, and the entry after it, which stands for all below.
 
-        The entry that follows a head stands for all below it. A director's result is final if no
-        such entry, `is_cut_off`, is among their best.
+        A crowd's cast is struck off once, not once per director.
         """
-        lists = self._lists(interests, slices)
-        offers = self._circles.join(
-            interests, lists, ["circle", "crowd"], spread_by=["director_id"]
-        ).withColumn("is_cut_off", F.col("rank") == self._cut_off_rank)
-        candidates = self._scratch.stash(
-            offers.groupBy(
-                *_PAIR, "performer_name", "director_titles", "performer_titles", "is_cut_off"
-            ).agg(F.max(F.col("affinity") * F.col("standing")).alias("score"))
-        )
-        untested = candidates.where(~F.col("is_cut_off"))
-        if self._tested:
-            untested = untested.join(stack(self._tested), _PAIR, "left_anti")
-        self._met.append(self._scratch.stash(self._acquainted(untested)))
-        self._tested.append(candidates.where(~F.col("is_cut_off")).select(_PAIR))
-        strangers = candidates.join(stack(self._met), [*_PAIR, "is_cut_off"], "left_anti")
-        order = [F.desc("score"), "performer_id", "is_cut_off"]
-        return stash(ranked_top(strangers, ["director_id"], order, top_n))
-
-    def _lists(self, interests: DataFrame, slices: int) -> DataFrame:
-        """The head of each slice. A crowd's cast is struck off once, not once per director."""
-        wanted = interests.select("circle", "crowd").distinct()
-        crowds = self._edges.where(F.col(TITLE).isin(list(self._skew.pieces[TITLE])))
+        wanted = interests.select(_LIST).distinct()
         eligible = self._circles.join(
             self._standings, wanted, ["circle"], spread_by=["performer_id"]
-        ).join(crowds.toDF("crowd", "performer_id"), ["performer_id", "crowd"], "left_anti")
+        ).join(self._crowds, ["performer_id", "crowd"], "left_anti")
         order = [F.desc("standing"), "performer_id"]
         sliced = eligible.withColumn("slice", F.pmod(F.xxhash64("performer_id"), F.lit(slices)))
-        return ranked_top(sliced, ["circle", "crowd", "slice"], order, self._cut_off_rank)
-
-    def _acquainted(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that share a title, found through the one with the shorter career."""
-        by_director = F.col("director_titles") <= F.col("performer_titles")
-        director, performer = map(F.col, _PAIR)
-        probes = candidates.select(
-            *_PAIR,
-            "is_cut_off",
-            F.when(by_director, director).otherwise(performer).alias(PERSON),
-            F.when(by_director, performer).otherwise(director).alias("partner"),
-        )
+        return ranked_top(sliced, [*_LIST, "slice"], order, self._depth + 1)
+
+    def _strangers(self, offers: DataFrame) -> DataFrame:
+        """The best offer of each pair that has not met. Offers and meetings share one shuffle."""
+        met = self._acquaintances.covering(offers).withColumn("has_met", F.lit(True))
+        rows = offers.unionByName(met, allowMissingColumns=True)
         return (
-            Skew.measure_pairs(probes, self._edges, PERSON)
-            .join(probes, self._edges, [PERSON], spread_by=_PAIR)
-            .join(self._edges.toDF(TITLE, "partner"), ["partner", TITLE], "left_semi")
-            .select(*_PAIR, "is_cut_off")
-            .distinct()
+            self._directors.scatter(rows, "director_id", ["performer_id"])
+            .repartition(tasks_for(rows.sparkSession, rows.count()), "director_id", SALT)
+            .groupBy(*PAIR, SALT)
+            .agg(F.max("score").alias("score"), F.count("has_met").alias("meetings"))
+            .where(F.col("meetings") == 0)
+            .select(*PAIR, "score")
+        )
+
+    def _open(
+        self, interests: DataFrame, cut_off: DataFrame, best: DataFrame, top_n: int
+    ) -> DataFrame:
+        """The interests whose best untried performer would enter the director's list."""
+        untried = top(cut_off, _LIST, [F.desc("standing"), "performer_id"], 1)
+        last = best.where(F.col("rank") == top_n).select(*PAIR, "score")
+        rivals = self._directors.join(
+            _offers(interests, untried),
+            last.toDF("director_id", "last_id", "last_score"),
+            ["director_id"],
+            "left",
+            ["circle"],
         )
+        return rivals.where(
+            "last_id IS NULL OR score > last_score OR score = last_score AND performer_id < last_id"
+        ).select(interests.columns)

@@ -12,7 +12,20 @@ from reelmart.learning.ratings import predict_movie_rating, predict_ratings
 from reelmart.learning.segments import cluster_movies
 from reelmart.plans.strict_silver import PERFORMERS, Catalogue, CleanTables
 from reelmart.sources.folders import stash
-from tests.support import add_rows, assert_same_rows, expected_rows, rows_of, studio, title
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    credit,
+    expected_rows,
+    person,
+    rows_of,
+    shuffled_rows,
+    studio,
+    title,
+    with_settings,
+)
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +141,40 @@ def test_recommendations_are_the_best_of_all_strangers(rough):
     assert_same_rows(rows_of(recommend_performers(rough, depth=4)), exhaustive)
 
 
+def troupes(data_dir, crews: dict[str, list[str]]) -> str:
+    """A dump of these titles. People whose id starts with d direct, and the others act."""
+    credits = [
+        credit(movie_id, each, "director" if each.startswith("d") else "actor")
+        for movie_id, crew in crews.items()
+        for each in crew
+    ]
+    people = [person(each, each.upper()) for each in set().union(*crews.values())]
+    titles = map(title, crews)
+    return add_rows(data_dir, title_basics=titles, title_principals=credits, name_basics=people)
+
+
+def test_candidates_are_not_multiplied_by_long_careers(spark, tmp_path):
+    crews = {f"tt{n}-{k}": [f"d{n:02}", f"p{n:02}"] for n in range(40) for k in range(100)}
+    data_dir = troupes(tmp_path, crews)
+    with with_settings(spark, NO_BROADCASTS), shuffled_rows(spark) as stages:
+        offers = rows_of(recommend_cast(spark, data_dir), "director_id", "performer_name")
+    strangers = {n: [other for other in range(40) if other != n][:10] for n in range(40)}
+    assert offers == [(f"d{n:02}", f"P{other:02}") for n in strangers for other in strangers[n]]
+    assert max(stages) <= 2 * sum(map(len, crews.values()))
+
+
+def test_titles_with_very_many_directors_lose_no_meeting(spark, tmp_path):
+    def crew(kind: str, group: int) -> list[str]:
+        return [f"{kind}{group % 12:02}-{n:02}" for n in range(70)]
+
+    crews = {f"tt{n}": crew("d", n) + crew("p", n)[:5] + crew("p", n + 1)[:5] for n in range(12)}
+    crews["small"] = ["d05-00", "p00-00"]
+    offers = rows_of(recommend_cast(spark, troupes(tmp_path, crews)), "director_id", "performer_id")
+    assert list(Counter(director for director, _ in offers).values()) == [10] * 12 * 70
+    for members in map(set, crews.values()):
+        assert not any(map(members.issuperset, offers))
+
+
 def test_recommendations_foresee_hidden_collaborations(spark, large_dir):
     catalogue = Catalogue.latest(spark, large_dir)
     cast, is_hidden = stash(catalogue.cast_crew), F.pmod(F.hash("movie_id"), F.lit(5)) == 0
