@@ -7,28 +7,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import SALT, Skew
 from reelmart.plans.dated_gold import build_gold
 from reelmart.plans.dated_silver import build_silver
 from reelmart.plans.steps import failures_logged
-from reelmart.session import small_frame, stack
+from reelmart.session import small_frame, stack, tasks_for
 from reelmart.sources.coverage import Coverage
 from reelmart.sources.datasets import DATASETS, DATE
+from reelmart.sources.dumps import dump_dates
 from reelmart.sources.folders import Scratch
+from reelmart.sources.tables import COMPACT_CODEC
 from reelmart.sources.warehouse import DatedWarehouse
 
 log = logging.getLogger(__name__)
 
-# What identifies a row of each table within a date.
+# What identifies a row of each table within a date. Credits are stored by person.
 _KEYS = {
     "movies": ["tconst"],
     "ratings": ["tconst"],
-    "principals": ["tconst", "nconst"],
+    "principals": ["nconst", "tconst"],
     "names": ["nconst"],
-    "cast_crew": ["movie_id", "person_id"],
+    "cast_crew": ["person_id", "movie_id"],
     "popularity": ["movie_id"],
     "top_by_genre": ["genre", "movie_id"],
     "top_directors": ["person_id"],
 }
+_PARTITION = ["table_name", DATE]
 
 
 def backfill(warehouse: DatedWarehouse) -> DataFrame:
@@ -45,7 +49,7 @@ def backfill(warehouse: DatedWarehouse) -> DataFrame:
         coverage.changed_dates(bronze, *DATASETS.values()) as dates,
     ):
         log.info("dates to rebuild: %s", ", ".join(map(str, dates)) or "none")
-        before = scratch.stash(_stored_keys(warehouse, dates))
+        before = scratch.stash(_stored_keys(warehouse, dates), compression=COMPACT_CODEC)
         if dates:
             build_silver(warehouse, bronze, *dates, incremental=True)
             build_gold(warehouse, dates)
@@ -54,22 +58,26 @@ def backfill(warehouse: DatedWarehouse) -> DataFrame:
 
 
 def _stored_keys(warehouse: DatedWarehouse, dates: Sequence[date]) -> DataFrame:
+    """Every stored row's `key`, and its `subkey` in the tables where a key has two parts."""
     return stack(
         [
             table.read()
             .where(F.col(DATE).isin(dates))
-            .select(F.lit(name).alias("table_name"), DATE, F.array(*_KEYS[name]).alias("key"))
+            .select(F.lit(name), DATE, *[*_KEYS[name], F.lit("")][:2])
+            .toDF(*_PARTITION, "key", "subkey")
             for name, table in {**warehouse.silver, **warehouse.gold}.items()
         ]
     )
 
 
 def _compare(before: DataFrame, after: DataFrame, dates: Sequence[date]) -> DataFrame:
-    was, still, partition = F.isnotnull("was"), F.isnotnull("still"), ["table_name", DATE]
+    """On a date that had no rows, every key is new. Those are counted without being shuffled."""
+    had_rows, was, still = F.col(DATE).isin(dump_dates(before)), F.col("was"), F.col("still")
+    before = before.withColumns({"was": F.lit(True), "still": F.lit(False)})
+    after = after.withColumns({"was": F.lit(False), "still": F.lit(True)})
     counts = (
-        before.withColumn("was", F.lit(True))
-        .join(after.withColumn("still", F.lit(True)), [*partition, "key"], "full")
-        .groupBy(partition)
+        stack([_once_per_key(stack([before, after.where(had_rows)])), after.where(~had_rows)])
+        .groupBy(_PARTITION)
         .agg(
             F.count_if(was).alias("rows_before"),
             F.count_if(still).alias("rows_after"),
@@ -79,4 +87,16 @@ def _compare(before: DataFrame, after: DataFrame, dates: Sequence[date]) -> Data
     )
     rebuilt = [(name, day) for name in _KEYS for day in dates]
     rebuilt = small_frame(before.sparkSession, rebuilt, f"table_name string, {DATE} date")
-    return rebuilt.join(counts, partition, "left").fillna(0)
+    return rebuilt.join(counts, _PARTITION, "left").fillna(0)
+
+
+def _once_per_key(keys: DataFrame) -> DataFrame:
+    """Merge a key's old and new row. A person's credits travel together, which compresses well."""
+    return (
+        Skew.measure(keys, "key")
+        .scatter(keys, "key", ["subkey"])
+        .repartition(tasks_for(keys.sparkSession, keys.count()), *_PARTITION, "key", SALT)
+        .groupBy(*_PARTITION, "key", "subkey", SALT)
+        .agg(F.bool_or("was").alias("was"), F.bool_or("still").alias("still"))
+        .drop(SALT)
+    )

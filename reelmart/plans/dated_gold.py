@@ -131,12 +131,15 @@ def build_gold(
     def store(name: str, rows: DataFrame) -> int:
         return warehouse.gold[name].replace_partitions(rows, covering=dates)
 
-    scored = score_movies(silver("movies"), silver("ratings"))
+    with_movies = set(map(date.fromisoformat, warehouse.silver["movies"].partitions()))
+    ratings = silver("ratings").where(F.col(DATE).isin(sorted(with_movies.intersection(dates))))
+    scored = score_movies(silver("movies"), ratings)
     written = steps.run("gold", {"popularity": partial(store, "popularity", scored)})
     stored = warehouse.gold["popularity"].read().where(in_scope)
 
     def rank_directors() -> int:
-        return store("top_directors", top_directors(_candidates(silver("cast_crew"), stored)))
+        cast = silver("cast_crew")
+        return store("top_directors", _named(top_directors(_candidates(cast, stored)), cast))
 
     rankings = {
         "top_by_genre": partial(store, "top_by_genre", top_by_genre(stored)),
@@ -247,11 +250,17 @@ def dated_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(stored_cast: DataFrame, scored: DataFrame) -> DataFrame:
-    directors = stored_cast.where(F.col("role") == DIRECTOR)
+    directors = stored_cast.where(F.col("role") == DIRECTOR).drop("person_name")
     skew = Skew.measure(directors, "movie_id", "person_id")
     return director_candidates(skew.join(directors, scored, ["movie_id", DATE]))
 
 
+def _named(leaders: DataFrame, stored_cast: DataFrame) -> DataFrame:
+    """The few leaders of each date with their names, so that no other name has to be shuffled."""
+    credits = stored_cast.join(F.broadcast(leaders), ["person_id", DATE])
+    return credits.select(*leaders.columns, "person_name").distinct()
+
+
 def _top_directors_of(dumps: Dumps, movie_counts: Column) -> DataFrame:
     """Only ids decide who is listed. Names are chosen last, for the five people of each date."""
     preparations = {

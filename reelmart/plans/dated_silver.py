@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.cells import to_decimal, to_integer
 from reelmart.operators.dedup import flags_after, keep_fullest
-from reelmart.operators.skew import Skew
+from reelmart.operators.skew import SALT, Skew
 from reelmart.plans.steps import Steps
 from reelmart.plans.strict_silver import FIRST_YEAR, credit_skew
 from reelmart.session import stack
@@ -63,17 +63,21 @@ def typed_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return read_cells(raw, *dataset.columns).where(is_sound).withColumns(numbers)
 
 
-def preprocess(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The fullest of the typed rows per date and key."""
+def preprocess(
+    raw: DataFrame,
+    dataset: Dataset,
+    choose: Callable[[DataFrame, list[str]], DataFrame] = keep_fullest,
+) -> DataFrame:
+    """The fullest of the typed rows per date and key, which `choose(rows, key)` finds."""
     values = (name for name in dataset.columns if name not in dataset.key)
-    chosen = keep_fullest(typed_rows(raw, dataset), [*dataset.key, DATE])
+    chosen = choose(typed_rows(raw, dataset), [*dataset.key, DATE])
     return chosen.select(DATE, *dataset.key, *values)
 
 
 def lenient_movies(titles: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """Movies since `first_year` with all source columns, and genres as a never-empty array."""
     return (
-        preprocess(titles, TITLES)
+        preprocess(titles, TITLES, _fullest_titles)
         .where((F.col("title_type") == "movie") & (F.col("start_year") >= first_year))
         .withColumn("genres", F.split(F.coalesce("genres", F.lit(UNKNOWN_GENRE)), ","))
     )
@@ -86,7 +90,7 @@ def lenient_ratings(ratings: DataFrame) -> DataFrame:
 
 def lenient_principals(credits: DataFrame) -> DataFrame:
     """One credit per date, title and person."""
-    return preprocess(credits, CREDITS)
+    return preprocess(credits, CREDITS, _fullest_credits)
 
 
 def lenient_names(people: DataFrame) -> DataFrame:
@@ -246,3 +250,35 @@ def dated_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", DATE)
         .agg(F.count_if(~stored).alias("rows_read"), F.count_if(stored).alias("rows_written"))
     )
+
+
+def _fullest_titles(rows: DataFrame, key: list[str]) -> DataFrame:
+    """`keep_fullest`, with the values of all but movies blanked to keep the shuffle small.
+
+    Another type of row can only oust a movie. Its count of values and its type decide that.
+    """
+    is_movie = F.col("title_type") == "movie"
+    blanked = {
+        name: F.when(is_movie, F.col(name)).when(F.isnotnull(name), 0 if name in _NUMBERS else "")
+        for name in rows.columns
+        if name not in (*key, "title_type")
+    }
+    return keep_fullest(rows.withColumns(blanked), key)
+
+
+def _fullest_credits(rows: DataFrame, key: list[str]) -> DataFrame:
+    """`keep_fullest`, with alike rows side by side so that they compress well.
+
+    They enter the shuffle by role, and leave it by person for the files and the link to the names.
+    Only if both a title and a person are hot could one key alone be large. The plain choice then
+    cuts such copies before the shuffle.
+    """
+    skew = Skew.measure(rows, *CREDITS.key)
+    if all(skew.pieces.values()):
+        return keep_fullest(rows, key)
+    by_person = (
+        skew.scatter(rows, "nconst")
+        .sortWithinPartitions("category", "job", "ordering", "nconst")
+        .repartition("nconst", DATE, SALT)
+    )
+    return keep_fullest(by_person, [DATE, "nconst", SALT, "tconst"]).drop(SALT)

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 DELETED = "deleted"
 
+# Partitioned tables hold every dump, so their size matters more than the speed of the codec.
+COMPACT_CODEC = "zstd"
+
 # Markers of a partition without rows: loaded and found empty, or left out of a full replacement.
 _EMPTIED = "_emptied"
 _DROPPED = "_dropped"
@@ -160,7 +163,8 @@ class PartitionedTable(Table):
 
     def _overwrite(self, rows: DataFrame, scope: str) -> int:
         rows = self._conformed(rows)
-        return self._report(_write(rows, self.folder, "overwrite", self.partition_by, scope))
+        written = _write(rows, self.folder, "overwrite", self.partition_by, scope, COMPACT_CODEC)
+        return self._report(written)
 
     def _report(self, written: int) -> int:
         if written:
@@ -255,9 +259,10 @@ def _write(
     mode: str,
     partition_by: Sequence[str] = (),
     overwrite_scope: str = "static",
+    compression: str | None = None,
 ) -> int:
     tally = Observation()
     writer = rows.observe(tally, F.count("*").alias("rows")).write.mode(mode)
     writer.option("partitionOverwriteMode", overwrite_scope).partitionBy(*partition_by)
-    writer.parquet(folder.path)
+    writer.parquet(folder.path, compression=compression)
     return tally.get["rows"]

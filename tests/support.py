@@ -3,7 +3,7 @@
 import gzip
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time
 from io import StringIO
@@ -156,6 +156,23 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
         written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
 
 
+def shuffle_writes(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int, int]]:
+    """Run `job`; the rows and the bytes that each of its tasks wrote to a shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first, written = context.dagScheduler().numTotalJobs(), []
+    job()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for each in jobs for stage in tracker.getJobInfo(each).stageIds}
+    for stage in filter(None, map(tracker.getStageInfo, stages)):
+        tasks = context.statusStore().taskList(stage.stageId, 0, max(stage.numTasks, 1))
+        for place in range(tasks.size()):
+            if (metrics := tasks.apply(place).taskMetrics()).isDefined():
+                shuffle = metrics.get().shuffleWriteMetrics()
+                written.append((shuffle.recordsWritten(), shuffle.bytesWritten()))
+    return written
+
+
 def scratch_tables(spark: SparkSession) -> set[Path]:
     """The stashed tables that exist just now."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("reelmart-stash-*"))

@@ -1,10 +1,12 @@
 """The dated flow on stored tables: layer by layer, day by day, and after a failure."""
 
+from random import Random
+
 import pytest
 
 from reelmart.plans.backfill import backfill
 from reelmart.plans.dated_run import LAYERS, RunOptions, run_layers, stacked_gold
-from reelmart.plans.dated_silver import build_silver
+from reelmart.plans.dated_silver import build_silver, dated_movies
 from reelmart.plans.steps import StepFailed
 from reelmart.sources.datasets import RATINGS
 from reelmart.sources.dumps import Dumps
@@ -14,10 +16,13 @@ from tests.support import (
     DAY_1,
     DAY_2,
     add_rows,
+    credit,
     data_files,
     land_day,
     outage,
+    person,
     rows_of,
+    shuffle_writes,
     shuffled_rows,
     studio,
     title,
@@ -153,6 +158,34 @@ def test_a_backfill_rebuilds_just_the_dates_with_late_rows(warehouse, tmp_path):
     assert backfill(warehouse).isEmpty() and data_files(tmp_path / "warehouse") == rebuilt
 
 
+def test_a_backfill_shuffles_keys_only_for_dates_that_had_rows(spark, warehouse, tmp_path):
+    bronze, people = tmp_path / "warehouse" / "bronze", [f"nm{n}" for n in range(20)]
+    credits = [credit(f"tt{n}", each, "actor") for n in range(100) for each in people]
+    add_rows(bronze, title_principals=credits, name_basics=map(person, people[1:]))
+    with shuffled_rows(spark) as stages:
+        report = {row[0]: row[2:] for row in rows_of(backfill(warehouse))}
+    assert report["principals"] == (0, 2000, 2000, 0) and report["cast_crew"] == (0, 1900, 1900, 0)
+    assert max(stages) <= len(credits)
+
+    add_rows(bronze, title_principals=[credit(f"tt{n}", "nm1") for n in range(50, 1100)])
+    add_rows(bronze, **studio(day=DAY_2))
+    report = {row[:2]: row[2:] for row in rows_of(backfill(warehouse))}
+    assert report["cast_crew", DAY_1] == (1900, 2900, 1000, 0)
+    assert report["cast_crew", DAY_2] == (0, 3, 3, 0)
+
+
+def test_other_titles_oust_movies_without_their_text_being_shuffled(spark, tmp_path):
+    def short(tconst: str, name: str | None) -> tuple:
+        return (tconst, "short", *title(tconst, name)[2:])
+
+    rivals = [title("ousted", None), short("ousted", "A"), title("tie", "Z"), short("tie", "A")]
+    rivals += [title("fuller", genres=None), short("fuller", None)]
+    shorts = [short(f"tt{n}", Random(n).randbytes(500).hex()) for n in range(500)]
+    movies = dated_movies(spark, add_rows(tmp_path, title_basics=rivals + shorts))
+    assert sum(size for _, size in shuffle_writes(spark, movies.collect)) < 100_000
+    assert rows_of(movies, "tconst", "primary_title") == [("fuller", "A title"), ("tie", "Z")]
+
+
 def test_an_unknown_layer_is_refused():
     with pytest.raises(ValueError, match="platinum"):
         RunOptions(DAY_1, "platinum")
