@@ -19,6 +19,7 @@ from tests.support import (
     expected_rows,
     person,
     rows_of,
+    shuffle_writes,
     shuffled_rows,
     studio,
     title,
@@ -87,6 +88,19 @@ def test_genres_are_predicted_without_test_genres(rough):
     assert again != rows and [row[2:] for row in again] == [row[2:] for row in rows]
 
 
+def test_many_votes_from_few_rows_do_not_pile_up_in_one_task(spark, tmp_path):
+    genres = [f"Genre {number:03}" for number in range(200)]
+    titles = [title(f"tt{n}", "A very long title", genres=genres[n % 200]) for n in range(10_000)]
+    data_dir, rows = add_rows(tmp_path, title_basics=titles), []
+    full_tasks = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    with with_settings(spark, NO_BROADCASTS | full_tasks):
+        predictions = predict_missing_genre(spark, data_dir)
+        tasks = shuffle_writes(spark, lambda: rows.extend(rows_of(predictions)))
+    sizes = Counter(genre for _, genre, subset, _ in rows if subset == "train")
+    assert [row[3] for row in rows] == [max(genres, key=sizes.get)] * 10_000
+    assert max(ballots for ballots, _ in tasks) < 1_500_000
+
+
 def test_a_catalogue_with_nothing_to_learn_from(spark, tmp_path):
     data_dir = add_rows(tmp_path, title_basics=[title("tt1", genres=",")])
     assert rows_of(predict_movie_rating(spark, data_dir)) == [("tt1", None, "unrated", 5.0)]
