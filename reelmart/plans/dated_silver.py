@@ -101,7 +101,7 @@ def lenient_names(people: DataFrame) -> DataFrame:
 def link_cast(principals: DataFrame, names: DataFrame) -> DataFrame:
     """Cleaned credits with their person's name; dropped if that date does not list the person."""
     sides = (side.withColumnsRenamed(_CAST_NAMES) for side in (principals, names))
-    linked = credit_skew(principals).join(*sides, ["person_id", DATE])
+    linked = credit_skew(principals).sized_for(principals).join(*sides, ["person_id", DATE])
     return linked.select(DATE, *_CAST_NAMES.values())
 
 

@@ -81,6 +81,14 @@ def test_a_value_with_few_rows_but_many_pairs_is_spread(spark):
         assert pairs.count() == 400 * 400 + 19_600 and largest_share(pairs) < 0.12
 
 
+def test_a_join_of_many_compressible_rows_gets_tasks_by_their_number(spark):
+    tasks, skew = spark.sparkContext.defaultParallelism + 3, Skew({"id": {}})
+    rows, lookup = spark.range(tasks * 500_000), spark.range(1000)
+    joined = skew.sized_for(rows).join(rows, lookup, ["id"])
+    places = rows_of(joined.selectExpr("spark_partition_id()"))
+    assert len(places) == 1000 and len(set(places)) == tasks and skew.sized_for(lookup) == skew
+
+
 def test_only_few_rows_are_marked_for_broadcast(spark, facts):
     many = lookup_frame(spark, [(key,) for key in range(100_001)], "key bigint")
     with with_settings(spark, AS_IF_LARGE):
